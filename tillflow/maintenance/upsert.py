@@ -1,0 +1,30 @@
+"""Changing a partitioned folder by rewriting only the partitions that new rows touch."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillflow.functions.times import utc_date
+from tillflow.operators.columns import cached
+from tillflow.sources.folders import Folder
+
+
+def upsert(table: Folder, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], write_id: str) -> None:
+    """Merge ``changes`` into ``table``, once per ``write_id``.
+
+    ``combine`` reduces any rows to one per key, in the table's layout, and also accepts its own output.
+    """
+    if table.has_write(write_id):
+        return
+    with cached(combine(changes)) as combined:
+        touched = [row[0] for row in combined.select(table.partition_by).distinct().collect()]
+        if touched:
+            table.rewrite(lambda stored: combine(stored.unionByName(combined)), touched, write_id)
+
+
+def days_of(rows: DataFrame, *instants: Column) -> set[date | None]:
+    """The UTC dates on which any of the ``instants`` of any row falls."""
+    days = rows.select(F.explode(F.array(*map(utc_date, instants)))).distinct()
+    return {row[0] for row in days.collect()}
