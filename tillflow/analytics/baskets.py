@@ -38,8 +38,9 @@ def bundle_groups(events: DataFrame, min_percent: int = 5) -> DataFrame:
     members = products.select("product_id", F.col("product_id").alias("group_id"))
     for fact in facts:
         members = members.unionByName(fact, allowMissingColumns=True)
-    members = materialize(members.groupBy("product_id").agg(F.min("group_id").alias("group_id"), F.count("link").alias("links")))
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    members = members.groupBy("product_id").agg(F.min("group_id").alias("group_id"), F.count("link").alias("links"))
+    members = materialize(members)
+    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select("product_id", "group_id", "group_size", "links")
 
 

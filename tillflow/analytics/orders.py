@@ -1,12 +1,17 @@
-"""Figures over typed, faultless orders with one row per order id."""
+"""Figures over typed, faultless orders. Unless a function says otherwise, it takes one row per order id."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.events import PURCHASE, VIEW, is_type
+from tillflow.feeds.messages import MESSAGE_ID, SEND_ORDER
 from tillflow.feeds.orders import catalogue
 from tillflow.functions.money import cents, from_cents, money_sum
+from tillflow.functions.times import HOUR, time_slot
+from tillflow.operators.dedup import first_per_key
 from tillflow.operators.ranks import medians
+from tillflow.operators.running import greatest, least, with_preceding
+from tillflow.schemas import TYPED_ORDER
 from tillflow.sources.scratch import materialize
 
 
@@ -53,12 +58,34 @@ def interest_and_sales(events: DataFrame, orders: DataFrame, master: DataFrame)
 
 def price_outliers(orders: DataFrame, factor: float = 5.0, min_orders: int = 3) -> DataFrame:
     """Orders whose unit price is above ``factor`` times, or below that fraction of, their product's exact median."""
-    prices = materialize(orders.select("order_id", "product_id", (F.col("amount") / F.col("quantity")).alias("unit_price")))
+    unit_price = (F.col("amount") / F.col("quantity")).alias("unit_price")
+    prices = materialize(orders.select("order_id", "product_id", unit_price))
     usual = medians(prices, ["product_id"], "unit_price").where(F.col("size") >= min_orders)
     price, median = F.col("unit_price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     # Faultless orders name at most 1,000 products.
     compared = prices.join(F.broadcast(usual), "product_id").select(
-        *prices.columns, median.alias("median_price"), F.col("size").alias("product_orders"), direction.alias("direction")
+        *prices.columns,
+        median.alias("median_price"),
+        F.col("size").alias("product_orders"),
+        direction.alias("direction"),
     )
     return compared.where(F.isnotnull("direction"))
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Every state that an order has been in, from all its faultless rows, with ``valid_from`` and ``valid_to``.
+
+    A message that changes nothing starts no version. The present version has no ``valid_to``.
+    """
+    details = [name for name in TYPED_ORDER.names if name != "order_id"]
+    messages = materialize(first_per_key(versions, ["order_id", *MESSAGE_ID], ["load_time"]))
+    hour = time_slot("msg_timestamp", HOUR)
+
+    state = F.struct(*SEND_ORDER, F.struct(*details).alias("details"))
+    compared = with_preceding(messages, ["order_id"], [hour], SEND_ORDER, previous=greatest(state))
+    changes = materialize(compared.where(~F.col("previous.details").eqNullSafe(F.struct(*details))).drop("previous"))
+
+    newest_first = [F.desc(name) for name in SEND_ORDER]
+    closed = with_preceding(changes, ["order_id"], [-hour], newest_first, valid_to=least("msg_timestamp"))
+    return closed.select(*TYPED_ORDER.names, F.col("msg_timestamp").alias("valid_from"), "valid_to")

@@ -30,8 +30,8 @@ def match_purchases(purchases: DataFrame, attempts: DataFrame) -> DataFrame:
 
     Both sides are timed by ``event_time``. One attempt may serve several purchases.
     """
-    successful_id = F.when(succeeded(), F.col("payment_id"))
-    matched = look_ahead(purchases, attempts, ["user_id", "amount"], "event_time", PAYMENT_WINDOW_SECONDS, successful_id)
+    paying_id = F.when(succeeded(), F.col("payment_id"))
+    matched = look_ahead(purchases, attempts, ["user_id", "amount"], "event_time", PAYMENT_WINDOW_SECONDS, paying_id)
     status = F.when(F.isnotnull("picked"), "paid").when(F.col("followers") > 0, "failed").otherwise("missing")
     return matched.select(
         *purchases.columns,
@@ -64,8 +64,8 @@ def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:
         succeeded().alias("recovered"),
     )
     # An open streak has no place, and null sorts first.
-    runs = pieces.unionByName(open_streaks.withColumn("run", F.lit(0)), allowMissingColumns=True).groupBy("user_id", "run")
-    streaks = runs.agg(
+    pieces = pieces.unionByName(open_streaks.withColumn("run", F.lit(0)), allowMissingColumns=True)
+    streaks = pieces.groupBy("user_id", "run").agg(
         F.min(F.struct("place", "first_payment_id"))["first_payment_id"].alias("first_payment_id"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),

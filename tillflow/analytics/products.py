@@ -13,6 +13,7 @@ from tillflow.sources.scratch import materialize
 
 _JOURNEY = ["user_id", "session_id", "product_id"]
 _JOURNEY_SALTS = 256
+_FUNNEL_STEPS = ("viewed", "carted", "purchased")
 
 
 def product_metrics(events: DataFrame) -> DataFrame:
@@ -28,8 +29,10 @@ def product_metrics(events: DataFrame) -> DataFrame:
 
 def top_products(events: DataFrame, places: int = 10) -> DataFrame:
     """Each day's best-selling products by revenue, ties going to the smaller id."""
-    purchases = events.where(is_type(PURCHASE) & present("event_date", "product_id")).groupBy("event_date", "product_id")
-    sales = purchases.agg(F.count("*").alias("purchases"), money_sum("amount").alias("revenue"))
+    purchases = events.where(is_type(PURCHASE) & present("event_date", "product_id"))
+    sales = purchases.groupBy("event_date", "product_id").agg(
+        F.count("*").alias("purchases"), money_sum("amount").alias("revenue")
+    )
     rank = F.row_number().over(Window.partitionBy("event_date").orderBy(F.desc("revenue"), "product_id"))
     ranked = sales.select("event_date", rank.alias("rank_no"), "product_id", "purchases", "revenue")
     return ranked.where(F.col("rank_no") <= places)
@@ -60,14 +63,14 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 
     # Those four times settle every journey except the rare one whose first cart is too early and whose last
     # is too late. Only these look at their other carts, salted because such a journey may be a huge one.
-    straddling = journeys.where((F.col("first_cart") < F.col("first_view")) & (F.col("last_cart") > F.col("last_purchase")))
+    straddling = journeys.where("first_cart < first_view AND last_cart > last_purchase")
     straddling = straddling.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOURNEY_SALTS - 1))))
     carts = steps.where(is_type(CART)).select(*_JOURNEY, "event_time").distinct()
     carts = carts.withColumn("salt", F.pmod(F.hash("event_time"), F.lit(_JOURNEY_SALTS)))
     bought = straddling.join(carts, [*_JOURNEY, "salt"]).where(on_the_way("event_time")).select(*_JOURNEY).distinct()
 
     marks = settled.unionByName(bought.select("product_id", F.lit(True).alias("purchased")), allowMissingColumns=True)
-    funnel = marks.groupBy("product_id").agg(*[F.count_if(step).alias(step) for step in ("viewed", "carted", "purchased")])
+    funnel = marks.groupBy("product_id").agg(*[F.count_if(step).alias(step) for step in _FUNNEL_STEPS])
     return funnel.withColumn("conversion", F.col("purchased") / F.col("viewed"))
 
 
@@ -82,7 +85,8 @@ def navigation_rank(events: DataFrame) -> DataFrame:
         previous=greatest(F.struct("event_time", "product_id")),
     )
     source = F.nullif("previous.product_id", "product_id").alias("source")
-    arrivals = materialize(arrivals.groupBy(source, F.col("product_id").alias("target")).agg(F.count(source).alias("moves")))
+    target = F.col("product_id").alias("target")
+    arrivals = materialize(arrivals.groupBy(source, target).agg(F.count(source).alias("moves")))
 
     ends = arrivals.select("moves", F.posexplode(F.array("target", "source")).alias("outgoing", "node")).dropna()
     nodes = ends.groupBy("node").agg(

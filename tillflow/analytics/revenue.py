@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.feeds.events import PURCHASE, is_type
 from tillflow.functions.money import amount_if, cents, from_cents, money_sum
 from tillflow.functions.times import HOUR, MINUTE, plus_seconds, slot_start
+from tillflow.operators.dedup import first_per_key
 
 _QUARTER_HOUR = 15 * MINUTE
 
@@ -21,7 +22,8 @@ def revenue_trend(events: DataFrame) -> DataFrame:
     # These windows see one row per day, however many events there are.
     by_day = Window.orderBy("event_date")
     selling_days = daily_revenue(events.where(F.isnotnull("event_date")))
-    gaps = selling_days.withColumn("gap", F.coalesce(F.datediff(F.lead("event_date").over(by_day), "event_date"), F.lit(1)))
+    days_to_next = F.datediff(F.lead("event_date").over(by_day), "event_date")
+    gaps = selling_days.withColumn("gap", F.coalesce(days_to_next, F.lit(1)))
     calendar = gaps.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1))).select(
         F.date_add("event_date", "step").alias("event_date"),
         F.when(F.col("step") == 0, F.col("revenue")).otherwise(0.0).alias("revenue"),
@@ -36,6 +38,25 @@ def revenue_trend(events: DataFrame) -> DataFrame:
     )
 
 
+def overcounted_revenue(events: DataFrame) -> DataFrame:
+    """Per event date, the purchases and revenue that :func:`daily_revenue` owes to repeats of an event id.
+
+    Retries and replayed batches repeat an id. Its earliest purchase row is the real one; a row without a
+    time counts as the latest.
+    """
+    purchases = events.where(is_type(PURCHASE)).select("event_id", "event_time", "event_date", "amount")
+    order = ["untimed", "event_time", "event_date", "amount"]
+    real = first_per_key(purchases.withColumn("untimed", F.isnull("event_time")), ["event_id"], order)
+    ledger = purchases.select("event_date", "amount", F.lit(1).alias("sign"))
+    ledger = ledger.union(real.select("event_date", "amount", F.lit(-1)))
+    return ledger.groupBy("event_date").agg(
+        F.count_if(F.col("sign") > 0).alias("orders"),
+        F.sum("sign").alias("excess_orders"),
+        money_sum(amount_if(F.col("sign") > 0)).alias("revenue"),
+        money_sum(F.col("amount") * F.col("sign")).alias("excess_revenue"),
+    )
+
+
 def quarter_hour_totals(events: DataFrame) -> DataFrame:
     """Events, purchases and revenue in cents per quarter hour."""
     quarters = events.where(F.isnotnull("event_time")).groupBy(slot_start("event_time", _QUARTER_HOUR).alias("quarter"))

@@ -18,7 +18,8 @@ def session_fragments(events: DataFrame) -> DataFrame:
     No pause within half an hour can end a session, so nothing is lost, and even a shared account shrinks to
     48 rows a day before its rows are brought together.
     """
-    slots = events.where(F.isnotnull("event_time")).groupBy("user_id", time_slot("event_time", SESSION_GAP_SECONDS).alias("slot"))
+    slot = time_slot("event_time", SESSION_GAP_SECONDS).alias("slot")
+    slots = events.where(F.isnotnull("event_time")).groupBy("user_id", slot)
     fragments = slots.agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),

@@ -34,7 +34,9 @@ def users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     return sketches.where(F.col("event_date").between(first, last)).agg(_distinct_users(F.col("users")).alias("users"))
 
 
-def heavy_hitters(events: DataFrame, columns: tuple[str, ...] = ("user_id", "product_id"), share: float = 0.01) -> DataFrame:
+def heavy_hitters(
+    events: DataFrame, columns: tuple[str, ...] = ("user_id", "product_id"), share: float = 0.01
+) -> DataFrame:
     """The values of ``columns`` held by ``share`` of the rows or more, with estimated counts.
 
     Estimates may be slightly off, so the report starts at three quarters of that share.
@@ -42,9 +44,13 @@ def heavy_hitters(events: DataFrame, columns: tuple[str, ...] = ("user_id", "pro
     reported_share = 0.75 * share
     # One place more than can reach the share, since the sketch counts null as a value.
     places = int(1 / reported_share) + 1
-    tops = [F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(_TRACKED_VALUES)) for name in columns]
-    texts = [top.cast("array<struct<key_value string, estimated_rows bigint>>").alias(name) for top, name in zip(tops, columns)]
-    summary = events.agg(F.count("*").alias("rows"), *texts).unpivot("rows", list(columns), "key_name", "top")
+
+    def top_values(name: str) -> Column:
+        top = F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(_TRACKED_VALUES))
+        return top.cast("array<struct<key_value string, estimated_rows bigint>>").alias(name)
+
+    summary = events.agg(F.count("*").alias("rows"), *map(top_values, columns))
+    summary = summary.unpivot("rows", list(columns), "key_name", "top")
     values = summary.select("rows", "key_name", F.inline("top")).where(F.isnotnull("key_value"))
     return values.where(F.col("estimated_rows") >= F.col("rows") * reported_share).drop("rows")
 

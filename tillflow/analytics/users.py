@@ -57,7 +57,8 @@ def rfm_scores(events: DataFrame) -> DataFrame:
         )
     )
     buyer_count, today = buyers.agg(F.count("*"), F.max("last_day")).first()
-    ranks = value_ranks(buyers.unpivot([], ["last_day", "purchases", "spend"], "measure", "value"), ["measure"], "value")
+    measures = buyers.unpivot([], ["last_day", "purchases", "spend"], "measure", "value")
+    ranks = value_ranks(measures, ["measure"], "value")
     earned = (F.floor(F.col("below") * _TOP_SCORE / max(buyer_count, 1)) + 1).alias("score")
     thresholds = ranks.groupBy("measure", earned).agg(F.min("value").alias("value")).collect()
 

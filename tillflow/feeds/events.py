@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.feeds.messages import SEND_ORDER
 from tillflow.functions.times import parse_iso_time, utc_date
 from tillflow.operators.columns import all_of, conform, with_computed_once
-from tillflow.operators.dedup import first_per_key
+from tillflow.operators.dedup import Watermark, first_per_key
 from tillflow.operators.payloads import with_fields
 from tillflow.schemas import EVENT_PAYLOAD, SILVER_EVENT, TEXT, record
 
@@ -53,9 +53,9 @@ def rejection_reason() -> Column:
     return F.coalesce(*[F.when(fault, reason) for reason, fault in faults.items()])
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
+def first_deliveries(events: DataFrame, watermark: Watermark | None = None) -> DataFrame:
     """The earliest message of every parsed event, valid or not."""
-    firsts = first_per_key(events.select(*EVENT_PAYLOAD.names, *SEND_ORDER), EVENT_KEY, SEND_ORDER)
+    firsts = first_per_key(events.select(*EVENT_PAYLOAD.names, *SEND_ORDER), EVENT_KEY, SEND_ORDER, watermark)
     return firsts.withColumn("event_date", utc_date("event_time"))
 
 

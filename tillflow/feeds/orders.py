@@ -20,7 +20,12 @@ PRODUCT_ID_FORMAT = r"^P\d{3}\z"
 ORDER_KEY = ("order_id",)
 LOAD_ORDER = ("load_time", *SEND_ORDER)
 
-_NUMBERS = {"order_id": "order_id_num", "customer_id": "cust_id_num", "quantity": "quantity_num", "amount": "amount_num"}
+_TYPED_NAMES = {
+    "order_id_num": "order_id",
+    "cust_id_num": "customer_id",
+    "quantity_num": "quantity",
+    "amount_num": "amount",
+}
 
 
 def parse_order_texts(raw: DataFrame) -> DataFrame:
@@ -35,17 +40,28 @@ def with_numbers(texts: DataFrame) -> DataFrame:
 
 
 def parse_orders(raw: DataFrame) -> DataFrame:
+    """Add the six texts and their numbers to raw orders."""
     return with_numbers(parse_order_texts(raw))
 
 
 def typed(orders: DataFrame) -> DataFrame:
     """Parsed orders with their numbers in place of their texts, and ``cust_id`` as ``customer_id``."""
-    return orders.withColumns({name: F.col(number) for name, number in _NUMBERS.items()}).drop("cust_id", *_NUMBERS.values())
+    return orders.drop("order_id", "cust_id", "quantity", "amount").withColumnsRenamed(_TYPED_NAMES)
+
+
+def is_acceptable() -> Column:
+    """Whether a parsed order passes the lenient checks for the valid table."""
+    return present(*ORDER_PAYLOAD.names) & _within_limits()
+
+
+def is_faulty() -> Column:
+    """Whether a parsed order fails a lenient check. One that only lacks region or customer neither passes nor fails."""
+    return ~(present("product_id", "order_id", "amount_num", "quantity_num") & _within_limits())
 
 
 def first_acceptable_orders(raw: DataFrame) -> DataFrame:
     """The first row of every order id among those that pass the lenient checks; unreadable ids count as one."""
-    acceptable = typed(parse_orders(raw).where(present(*ORDER_PAYLOAD.names) & _within_limits()))
+    acceptable = typed(parse_orders(raw).where(is_acceptable()))
     return first_per_key(acceptable.select(*TYPED_ORDER.names, "job_id", *LOAD_ORDER), ORDER_KEY, LOAD_ORDER)
 
 
@@ -59,8 +75,7 @@ def to_valid(firsts: DataFrame, master: DataFrame, job_id: str) -> DataFrame:
 
 def to_invalid(raw: DataFrame, master: DataFrame) -> DataFrame:
     """Rows of the invalid table: raw orders that fail a lenient check and whose product the master lacks."""
-    passes = present("product_id", "order_id", "amount_num", "quantity_num") & _within_limits()
-    failing = parse_orders(raw).where(~passes)
+    failing = parse_orders(raw).where(is_faulty())
     return conform(failing.join(master.select("product_id"), "product_id", "left_anti"), INVALID_ORDER)
 
 

@@ -14,31 +14,28 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, parse_events, repair_events, silver_events, verdict
 from tillflow.feeds.messages import MESSAGE_ID
-from tillflow.functions.times import midnight
-from tillflow.maintenance.upsert import days_of
+from tillflow.functions.times import DAY, time_slot
+from tillflow.layers import event_folder, strict_event_routes
 from tillflow.operators.columns import absent_from, any_of
 from tillflow.schemas import BRONZE
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch, materialize
-from tillflow.streaming.events import event_folder, strict_event_routes
 
 FILE_BYTES = 128 * 1024 * 1024
-_MAX_TIME_RANGES = 16
+_MAX_TIME_RANGES = 32
 
 
 def backfill_days(spark: SparkSession, bronze: str, silver: str, first: date, last: date) -> None:
     """Rebuild the event dates from ``first`` to ``last`` out of bronze, leaving the files of all others alone."""
-    if last < first:
-        raise ValueError(f"the last date {last} is before the first, {first}")
+    days = _days_between(first, last)
     # All copies of an event share its time, so other days can go before the shuffle that drops re-deliveries.
-    events = parse_events(Folder(spark, bronze, BRONZE).existing().read()).where(F.col("event_date").between(first, last))
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    events = _parsed_bronze(spark, bronze).where(F.col("event_date").between(first, last))
     event_folder(spark, silver).rewrite(lambda _: silver_events(events), days)
 
 
 def merge_bronze(spark: SparkSession, bronze: str, silver: str) -> None:
     """Add to silver those valid events of a bronze folder that it does not hold yet."""
-    insert_absent(event_folder(spark, silver), silver_events(parse_events(Folder(spark, bronze, BRONZE).existing().read())))
+    insert_absent(event_folder(spark, silver), silver_events(_parsed_bronze(spark, bronze)))
 
 
 def insert_absent(silver: Folder, events: DataFrame) -> None:
@@ -47,31 +44,34 @@ def insert_absent(silver: Folder, events: DataFrame) -> None:
         silver.append(_not_yet_stored(scratch.keep(events), silver))
 
 
-def compact_silver(spark: SparkSession, silver: str, file_bytes: int = FILE_BYTES) -> None:
-    """Rewrite every date as few files of about ``file_bytes``, keeping rows that are equal in all columns once."""
+def compact_silver(
+    spark: SparkSession,
+    silver: str,
+    first: date | None = None,
+    last: date | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> None:
+    """Rewrite all dates, or those from ``first`` to ``last``, as few files of about ``file_bytes``.
+
+    Rows that are equal in all columns are kept once. Columns beyond the silver layout are preserved.
+    """
+    if (first is None) != (last is None):
+        raise ValueError("give both the first and the last date, or neither")
+    days = _days_between(first, last) if first else None
     folder = event_folder(spark, silver).existing()
     folder.finish_interrupted()
     day_bytes = Counter()
-    for file, size in folder.file_sizes().items():
+    for file, size in folder.file_sizes(days).items():
         day_bytes[folder.partition_of(file)] += size
     if not day_bytes:
         return
 
-    # Every date gets a run of consecutive file numbers, and each of its rows one of them.
-    runs, file_count = [], 0
-    for size in day_bytes.values():
-        files = math.ceil(size / file_bytes)
-        runs.append([file_count, files])
-        file_count += files
-    days = F.lit([day or "" for day in day_bytes])
-    run = F.map_from_arrays(days, F.lit(runs))[F.coalesce(F.col("event_date").cast("string"), F.lit(""))]
-
-    def compacted(rows: DataFrame) -> DataFrame:
-        return rows.distinct().repartitionById(file_count, (run[0] + F.pmod(F.hash(*rows.columns), run[1])).cast("int"))
-
-    # Columns beyond the silver layout, such as those of the strict split, are kept.
-    stored = Folder(spark, silver).read().withColumn("event_date", F.col("event_date").cast("date")).schema
-    Folder(spark, silver, stored, "event_date").rewrite(compacted, cluster=False)
+    day_files = {day: math.ceil(size / file_bytes) for day, size in day_bytes.items()}
+    stored = Folder(spark, silver, partition_by="event_date").read(days)
+    schema = stored.withColumn("event_date", F.col("event_date").cast("date")).schema
+    Folder(spark, silver, schema, "event_date").rewrite(
+        lambda rows: _one_task_per_file(rows.distinct(), day_files), days, cluster=False
+    )
 
 
 def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
@@ -94,23 +94,48 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return added
 
 
+def _parsed_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    return parse_events(Folder(spark, bronze, BRONZE).existing().read())
+
+
+def _days_between(first: date, last: date) -> list[date]:
+    if last < first:
+        raise ValueError(f"the last date {last} is before the first, {first}")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def _one_task_per_file(rows: DataFrame, day_files: dict[str | None, int]) -> DataFrame:
+    """Give every date a run of as many tasks as it is to have files, and spread its rows evenly over them."""
+    runs, tasks = [], 0
+    for files in day_files.values():
+        runs.append([tasks, files])
+        tasks += files
+    run_of_day = F.map_from_arrays(F.lit([day or "" for day in day_files]), F.lit(runs))
+    run = run_of_day[F.coalesce(F.col("event_date").cast("string"), F.lit(""))]
+    first_task, files = run[0], run[1]
+    return rows.repartitionById(tasks, (first_task + F.pmod(F.hash(*rows.columns), files)).cast("int"))
+
+
 def _not_yet_stored(events: DataFrame, silver: Folder) -> DataFrame:
     silver.finish_interrupted()
-    nearby = silver.read().where(_timed_on(days_of(events, F.col("event_time"))))
+    nearby = silver.read().where(_timed_like(events))
     return absent_from(events, nearby.select(*EVENT_KEY).distinct(), EVENT_KEY)
 
 
-def _timed_on(days: set[date | None]) -> Column:
-    """A filter, simple enough for Parquet statistics to answer, that holds at least for all events of ``days``.
+def _timed_like(events: DataFrame) -> Column:
+    """A filter, simple enough for Parquet statistics to answer, that covers the days of all ``events``.
 
     It looks at ``event_time`` because a stored ``event_date`` need not agree with it.
     """
-    known = sorted(days - {None})
-    gaps = sorted(zip(known, known[1:]), key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1]
-    borders = sorted([*known[:1], *(day for gap in gaps if (gap[1] - gap[0]).days > 1 for day in gap), *known[-1:]])
     time = F.col("event_time")
-    ranges = [
-        (time >= midnight(first)) & (time < midnight(last + timedelta(days=1)))
-        for first, last in zip(borders[::2], borders[1::2])
-    ]
+    days = {row[0] for row in events.select(time_slot(time, DAY)).distinct().collect()}
+    starts = sorted(day for day in days - {None} if day - 1 not in days)
+    ends = sorted(day + 1 for day in days - {None} if day + 1 not in days)
+    if len(starts) > _MAX_TIME_RANGES:
+        starts, ends = starts[:1], ends[-1:]
+
+    def midnight(day: int) -> Column:
+        return F.timestamp_seconds(F.lit(day * DAY))
+
+    ranges = [(time >= midnight(start)) & (time < midnight(end)) for start, end in zip(starts, ends)]
     return any_of([time.isNull() if None in days else F.lit(False), *ranges])

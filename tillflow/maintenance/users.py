@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents, from_cents
-from tillflow.maintenance.upsert import upsert
+from tillflow.layers import event_folder
 from tillflow.schemas import DOUBLE, INT, LONG, TIMESTAMP, record
 from tillflow.sources.folders import Folder
-from tillflow.streaming.events import event_folder
+from tillflow.sources.upsert import upsert
 
 # Part of the stored layout: a table has to be rebuilt if this changes.
 _BUCKETS = 16

@@ -2,29 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.columns import cached
+from tillflow.sources.scratch import Scratch
 
 
 def predict_held_out(examples: DataFrame, features: Sequence[Column], label: str, is_training: Column) -> DataFrame:
     """The examples outside the training set, with the ``probability`` that their boolean ``label`` is true.
 
-    Training examples with equal features and label become one weighted row, so with coarse features the
-    optimizer passes over a table that hardly grows with the data.
+    Training examples with equal features become one weighted row, so with coarse features the solver passes
+    over a table that hardly grows with the data.
     """
     values = [feature.cast("double") for feature in features]
-    held_out = examples.where(~is_training)
-    weighted = examples.where(is_training).groupBy(F.array(*values).alias("point"), F.col(label).cast("double").alias("label")).count()
-    with cached(weighted.withColumn("features", array_to_vector(F.col("point")))) as training:
-        rows_by_label = dict(training.groupBy("label").agg(F.sum("count")).collect())
-        if len(rows_by_label) < 2:
-            smoothed_rate = (rows_by_label.get(1.0, 0) + 1) / (sum(rows_by_label.values()) + 2)
-            return held_out.withColumn("probability", F.lit(smoothed_rate))
-        model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(training)
-    # As a plain expression, scoring stays in generated code and no model is shipped to the tasks.
-    margin = sum((float(weight) * value for weight, value in zip(model.coefficients, values)), F.lit(model.intercept))
-    return held_out.withColumn("probability", 1 / (1 + F.exp(-margin)))
+    alike = examples.where(is_training).groupBy(F.array(*values).alias("point"))
+    points = alike.agg(F.count("*").alias("weight"), F.avg(F.col(label).cast("double")).alias("label"))
+    with Scratch(examples.sparkSession) as scratch:
+        probability = _fitted(scratch.keep(points), values)
+    return examples.where(~is_training).withColumn("probability", probability)
+
+
+def _fitted(points: DataFrame, values: Sequence[Column]) -> Column:
+    """The model as a plain expression, so that scoring stays in generated code."""
+    rows, positives, rates_differ = points.agg(
+        F.sum("weight"), F.sum(F.col("weight") * F.col("label")), F.min("label") < F.max("label")
+    ).first()
+    if not rates_differ:
+        return F.lit(((positives or 0) + 1) / ((rows or 0) + 2))
+
+    # Reweighted least squares needs a handful of passes where a gradient method needs dozens.
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)
+    model = solver.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    terms = [float(coefficient) * value for coefficient, value in zip(model.coefficients, values)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

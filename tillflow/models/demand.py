@@ -2,40 +2,48 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.events import PURCHASE, is_type
-from tillflow.operators.columns import present
 from tillflow.sources.scratch import materialize
 
 _WEEK = 7
 
 
 def forecast_demand(events: DataFrame, first_day: date, weekly_decay: float = 0.8) -> DataFrame:
-    """A forecast of daily purchases for the week from ``first_day``, beside the actual ones, for every product sold before.
+    """Forecast and actual daily purchases in the week from ``first_day``, for every product sold before it.
 
-    Most products sell too rarely to show a rhythm of their own. Each therefore gets its own weekly level, a
-    mean in which older weeks count for less, and all share the shop's profile over the days of the week.
+    Most products sell too rarely to show a rhythm of their own. Each therefore gets its share of the shop's
+    sales, and that share of the shop's usual sales on each weekday. Older weeks count for less in both.
     """
-    purchases = events.where(is_type(PURCHASE) & present("product_id") & (F.col("event_date") < first_day + timedelta(_WEEK)))
-    sales = materialize(purchases.groupBy("product_id", F.datediff("event_date", F.lit(first_day)).alias("day")).count())
-    day, count = F.col("day"), F.col("count")
-    weighted = F.sum(F.when(day < 0, count * F.pow(F.lit(weekly_decay), -F.floor(day / _WEEK))))
-
-    weekdays = sales.where(day < 0).groupBy(F.pmod(day, F.lit(_WEEK))).agg(weighted, F.min(day)).collect()
-    earliest = min((first for *_, first in weekdays), default=-1)
-    all_weighted = sum(sold for _, sold, _ in weekdays)
-    factors = [0.0] * _WEEK
-    for weekday, sold, _ in weekdays:
-        weeks_observed = (weekday - earliest) // _WEEK
-        factors[weekday] = sold and sold / sum(weekly_decay**age for age in range(1, weeks_observed + 1)) / all_weighted
+    purchases = events.where(is_type(PURCHASE) & F.isnotnull("product_id"))
+    purchases = purchases.where(F.col("event_date") < first_day + timedelta(_WEEK))
+    days_ahead = F.datediff("event_date", F.lit(first_day)).alias("day")
+    sales = materialize(purchases.groupBy("product_id", days_ahead).count())
 
+    day, count = F.col("day"), F.col("count")
+    decayed_sales = F.sum(F.when(day < 0, count * F.pow(F.lit(weekly_decay), -F.floor(day / _WEEK))))
+    factors = _weekday_factors(sales.where(day < 0), decayed_sales, weekly_decay)
     actuals = F.array(*[F.sum(F.when(day == ahead, count).otherwise(0)) for ahead in range(_WEEK)])
-    products = sales.groupBy("product_id").agg(weighted.alias("level"), actuals.alias("actuals")).where(F.isnotnull("level"))
-    return products.select("*", F.posexplode("actuals").alias("ahead", "actual")).select(
+    products = sales.groupBy("product_id").agg(decayed_sales.alias("level"), actuals.alias("actuals"))
+    days = products.where(F.isnotnull("level")).select("*", F.posexplode("actuals").alias("ahead", "actual"))
+    return days.select(
         "product_id",
         F.date_add(F.lit(first_day), "ahead").alias("forecast_date"),
         "actual",
         (F.col("level") * F.lit(factors)[F.col("ahead")]).alias("forecast"),
     )
+
+
+def _weekday_factors(past: DataFrame, decayed_sales: Column, weekly_decay: float) -> list[float]:
+    """For each of the seven days ahead, the purchases to expect per unit of a product's decayed sales."""
+    weekdays = past.groupBy(F.pmod("day", F.lit(_WEEK))).agg(decayed_sales, F.min("day")).collect()
+    earliest = min((first for *_, first in weekdays), default=-1)
+    all_sales = sum(sold for _, sold, _ in weekdays)
+    factors = [0.0] * _WEEK
+    for weekday, sold, _ in weekdays:
+        weeks_observed = (weekday - earliest) // _WEEK
+        if sold:
+            factors[weekday] = sold / all_sales / sum(weekly_decay**age for age in range(1, weeks_observed + 1))
+    return factors

@@ -2,54 +2,66 @@
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import midnight
 from tillflow.operators.running import total, with_preceding
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import Scratch, materialize
 
-# Damps the affinities of products that few users have met.
-_SHRINKAGE = 10
+# A user's profile has at most this many entries, however large the catalogue or busy the account.
+_PROFILE_SLOTS = 8192
+# Keeps a profile of only universally known products away from zero, where it would have no direction.
+_MIN_WEIGHT = 0.01
 
 
-def recommend_products(
-    events: DataFrame, train_before: date, places: int = 10, context: int = 3, neighbours: int = 30
-) -> DataFrame:
-    """For every user with events before ``train_before``, the best products that are new to them.
+def recommend_products(events: DataFrame, train_before: date, places: int = 10, tastes: int = 24) -> DataFrame:
+    """For every user with events before ``train_before``, the best ``places`` products that are new to them.
 
-    This is an item-based nearest-neighbour model. Two products are related when users discover them within
-    ``context`` steps of each other, which keeps the work linear in the length of a history. Each product votes
-    for its closest ``neighbours``. Popularity ranks all other products, so a list is short only if the
-    catalogue runs out.
+    Users are clustered into ``tastes`` by the products they have met, and each taste ranks the whole
+    catalogue by the share of its users who met a product. A user who knows n products finds their best new
+    ones among the first n + ``places`` of that chart, so the work is linear and no candidate is left out.
     """
     training = events.where(F.isnotnull("product_id") & (F.col("event_time") < midnight(train_before)))
-    known = materialize(training.groupBy("user_id", "product_id").agg(F.min("event_time").alias("discovered")))
-    related = materialize(_nearest_products(known, context, neighbours))
-    votes = known.join(related, "product_id").select("user_id", F.col("neighbour").alias("product_id"), "score")
-
-    evidence = votes.unionByName(_most_popular(known, places)).withColumn("is_known", F.lit(False))
-    evidence = evidence.unionByName(known.select("user_id", "product_id", F.lit(True).alias("is_known")), allowMissingColumns=True)
-    candidates = evidence.groupBy("user_id", "product_id").agg(F.sum("score").alias("score"), F.max("is_known").alias("is_known"))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-    ranked = candidates.where(~F.col("is_known")).select("user_id", rank.alias("rank_no"), "product_id", "score")
-    return ranked.where(F.col("rank_no") <= places)
-
-
-def _nearest_products(known: DataFrame, context: int, neighbours: int) -> DataFrame:
-    # A user has one row per product here, so the catalogue bounds even a shared account.
-    history = Window.partitionBy("user_id").orderBy("discovered", "product_id")
-    around = F.array(*[F.lead("product_id", step).over(history) for step in range(-context, context + 1) if step])
-    pairs = known.withColumn("around", around).select("product_id", F.explode("around").alias("neighbour")).dropna()
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("count"), "neighbour")
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("product_id")) + _SHRINKAGE)
-    scored = pairs.groupBy("product_id", "neighbour").count().withColumns({"score": share, "place": F.row_number().over(closest_first)})
-    return scored.where(F.col("place") <= neighbours).select("product_id", "neighbour", "score")
-
-
-def _most_popular(known: DataFrame, places: int) -> DataFrame:
-    """Faint votes for enough of the most popular products that ``places`` of them must be new to the user."""
-    audiences = known.groupBy("product_id").count()
-    chart = materialize(with_preceding(audiences, [], [-F.col("count")], ["product_id"], place=total(F.lit(1))))
-    wanted = known.groupBy("user_id").count().select("user_id", F.explode(F.sequence(F.lit(0), F.col("count") + places - 1)).alias("place"))
-    return wanted.join(chart, "place").select("user_id", "product_id", (1e-6 / (F.col("place") + 1)).alias("score"))
+    known = materialize(training.select("user_id", "product_id").distinct())
+    users = _with_taste(known, tastes)
+
+    wanted = users.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("products") + places - 1)))
+    offers = wanted.join(_charts(known, users, tastes), ["taste", "place"])
+    novel = offers.join(known, ["user_id", "product_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    return novel.select("user_id", rank.alias("rank_no"), "product_id", "score").where(F.col("rank_no") <= places)
+
+
+def _with_taste(known: DataFrame, tastes: int) -> DataFrame:
+    """Every user's number of ``products`` and their ``taste``, by cosine k-means in which rare products weigh most."""
+    slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS))
+    with Scratch(known.sparkSession) as scratch:
+        users = known.groupBy("user_id").agg(F.count("*").alias("products"), F.collect_set(slot).alias("slots"))
+        if known.isEmpty():
+            return users.select("user_id", "products", F.lit(0).alias("taste"))
+        hasher = HashingTF(inputCol="slots", outputCol="met", numFeatures=_PROFILE_SLOTS, binary=True)
+        profiles = hasher.transform(scratch.keep(users))
+        rarity = IDF(inputCol="met").fit(profiles).idf + _MIN_WEIGHT
+        profiles = ElementwiseProduct(inputCol="met", outputCol="features", scalingVec=rarity).transform(profiles)
+        clustering = KMeans(
+            k=tastes, predictionCol="taste", distanceMeasure="cosine", initMode="random", maxIter=8, seed=0
+        )
+        return materialize(clustering.fit(profiles).transform(profiles).select("user_id", "products", "taste"))
+
+
+def _charts(known: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
+    """Every product's ``score`` and ``place``, counted from 0, for every taste."""
+    sizes = dict(users.groupBy("taste").count().collect())
+    fans_by_taste = F.array(*[F.count_if(F.col("taste") == taste) for taste in range(tastes)])
+    products = known.join(users, "user_id").groupBy("product_id")
+    products = products.agg(F.count("*").alias("audience"), fans_by_taste.alias("fans"))
+    entries = products.select("product_id", "audience", F.posexplode("fans").alias("taste", "fans"))
+
+    # Every taste gets one more member, who is the average user. That ranks the products its own have not met.
+    members = F.lit([sizes.get(taste, 0) + 1 for taste in range(tastes)])[F.col("taste")]
+    score = (F.col("fans") + F.col("audience") / max(sum(sizes.values()), 1)) / members
+    scored = materialize(entries.select("taste", "product_id", score.alias("score")))
+    return materialize(with_preceding(scored, ["taste"], [-F.col("score")], ["product_id"], place=total(F.lit(1))))

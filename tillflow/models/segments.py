@@ -37,8 +37,8 @@ def segment_users(events: DataFrame, segments: int = 4, restarts: int = 2) -> Da
         centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
     # Numbering the centres by activity keeps the segments comparable from one run to the next.
     distances = [sum((x - c) ** 2 for x, c in zip(scaled, centre)) for centre in sorted(c.tolist() for c in centres)]
-    nearest = F.array_min(F.array(*[F.struct(d.alias("distance"), F.lit(n).alias("segment")) for n, d in enumerate(distances)]))
-    return users.withColumn("segment", nearest["segment"])
+    choices = [F.struct(distance.alias("distance"), F.lit(n).alias("segment")) for n, distance in enumerate(distances)]
+    return users.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
 def _logarithm(measure: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.feeds.events import PURCHASE, is_type, rejection_reason
+from tillflow.feeds.events import PURCHASE, first_deliveries, is_type, rejection_reason, verdict
 from tillflow.feeds.messages import MESSAGE_ID, SEND_ORDER
 from tillflow.functions.times import HOUR, MICROS, MINUTE, seconds_between, slot_start, time_slot, utc_date
 from tillflow.operators.running import greatest, with_preceding
@@ -75,8 +75,8 @@ def delay_quantiles(events: DataFrame) -> DataFrame:
 
 def allowance_losses(events: DataFrame, allowances_minutes: Sequence[int] = (1, 2, 10, 60, 1440)) -> DataFrame:
     """What each lateness allowance would drop at worst, that is, if the watermark moved after every message."""
-    timed = events.where(F.isnotnull("event_time"))
-    timed = materialize(timed.select(*SEND_ORDER, F.unix_micros("event_time").alias("time"), is_type(PURCHASE).alias("bought")))
+    facts = F.unix_micros("event_time").alias("time"), is_type(PURCHASE).alias("bought")
+    timed = materialize(events.where(F.isnotnull("event_time")).select(*SEND_ORDER, *facts))
     blocks = [time_slot("msg_timestamp", HOUR), time_slot("msg_timestamp", 5)]
     messages = with_preceding(timed, [], blocks, SEND_ORDER, newest=greatest("time"))
 
@@ -91,3 +91,16 @@ def allowance_losses(events: DataFrame, allowances_minutes: Sequence[int] = (1,
         )
 
     return messages.agg(F.array(*map(losses, allowances_minutes)).alias("report")).select(F.inline("report"))
+
+
+def day_completeness(events: DataFrame) -> DataFrame:
+    """Per event date, the silver events first sent 0, 1, 2 and more days after it, and the share in by then.
+
+    This tells when a date can be closed: compacted, backfilled for the last time, or reported as final.
+    """
+    arrived = first_deliveries(events.where(F.isnotnull("event_time"))).where(verdict())
+    days_after = F.datediff(utc_date("msg_timestamp"), "event_date").alias("days_after")
+    arrivals = arrived.groupBy("event_date", days_after).agg(F.count("*").alias("events"))
+    day = Window.partitionBy("event_date")
+    so_far = F.sum("events").over(day.orderBy("days_after"))
+    return arrivals.withColumn("complete_share", so_far / F.sum("events").over(day))

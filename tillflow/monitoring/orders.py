@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.feeds.orders import parse_orders, with_defects, with_numbers
+from tillflow.feeds.orders import (
+    LOAD_ORDER,
+    PRODUCT_ID_FORMAT,
+    is_acceptable,
+    is_faulty,
+    parse_order_texts,
+    parse_orders,
+    with_defects,
+    with_numbers,
+)
 from tillflow.functions.times import utc_date
+from tillflow.operators.columns import with_computed_once
 from tillflow.operators.running import total, with_preceding
 from tillflow.schemas import ORDER_PAYLOAD
 
@@ -38,9 +48,8 @@ def text_profile(rows: DataFrame) -> DataFrame:
         F.count(value).alias("distinct_values"),
     )
     filled = F.col("total_rows") - F.col("null_rows")
-    return columns.withColumns(
-        {"null_rate": F.try_divide("null_rows", "total_rows"), "repeat_rate": F.try_divide(filled - F.col("distinct_values"), filled)}
-    )
+    repeat_rate = F.try_divide(filled - F.col("distinct_values"), filled)
+    return columns.withColumns({"null_rate": F.try_divide("null_rows", "total_rows"), "repeat_rate": repeat_rate})
 
 
 def defect_reasons(records: DataFrame, master: DataFrame) -> DataFrame:
@@ -59,3 +68,46 @@ def daily_defects(raw: DataFrame, master: DataFrame) -> DataFrame:
     reasons = sized.withColumn("reason", F.explode("defects")).groupBy("sent_date", "reason")
     counts = reasons.agg(F.sum("count").alias("defect_rows"), F.max("day_rows").alias("day_rows"))
     return counts.withColumn("defect_rate", F.col("defect_rows") / F.col("day_rows"))
+
+
+def row_accounting(raw: DataFrame, master: DataFrame) -> DataFrame:
+    """What the lenient rules do with the raw rows: how many reach the valid or invalid table, and why others do not.
+
+    Those that reach neither are a ``repeat`` of an order id, have an ``unknown_product`` but no other fault,
+    are ``faulty_with_known_product``, or are ``incomplete``: without a region or a customer.
+    """
+    known = master.select("product_id", F.lit(True).alias("listed")).distinct()
+    orders = parse_orders(raw).join(known, "product_id", "left")
+    rejected = F.when(F.col("listed"), "faulty_with_known_product").otherwise("invalid")
+    accepted = F.when(F.col("listed"), "valid").otherwise("unknown_product")
+    refusal = F.when(is_acceptable(), None).when(is_faulty(), rejected).otherwise("incomplete")
+    judged = with_computed_once(orders, refusal=refusal)
+    order_id = F.when(F.isnull("refusal"), F.col("order_id_num"))
+    groups = judged.groupBy("refusal", order_id).agg(
+        F.count("*").alias("rows"), F.min_by(accepted, F.struct(*LOAD_ORDER)).alias("first")
+    )
+    first = F.struct(F.coalesce("refusal", "first").alias("outcome"), F.lit(1).alias("rows"))
+    rest = F.struct(F.coalesce("refusal", F.lit("repeat")).alias("outcome"), (F.col("rows") - 1).alias("rows"))
+    outcomes = groups.select(F.inline(F.array(first, rest))).where(F.col("rows") > 0)
+    return outcomes.groupBy("outcome").agg(F.sum("rows").alias("row_count"))
+
+
+def master_problems(raw: DataFrame, master: DataFrame) -> DataFrame:
+    """Well-formed product ids that the master gets wrong, with the number of raw orders that name each.
+
+    A ``missing`` product loses its orders, a ``repeated`` one doubles them in the valid table, one with
+    ``two_categories`` makes rollups arbitrary, and one ``listed_late`` was ordered before it was listed.
+    """
+    sent = parse_order_texts(raw).select("product_id", utc_date("msg_timestamp").alias("ordered_on"))
+    mentions = sent.unionByName(master.select("product_id", "category", "listed_on"), allowMissingColumns=True)
+    products = mentions.where(F.col("product_id").rlike(PRODUCT_ID_FORMAT)).groupBy("product_id")
+    listings = F.count_if(F.isnull("ordered_on"))
+    checks = {
+        "missing": listings == 0,
+        "repeated": listings > 1,
+        "two_categories": F.min("category") != F.max("category"),
+        "listed_late": F.min("ordered_on") < F.min("listed_on"),
+    }
+    problems = F.concat_ws(",", *[F.when(failed, name) for name, failed in checks.items()]).alias("problems")
+    report = products.agg(problems, listings.alias("listings"), F.count("ordered_on").alias("order_rows"))
+    return report.where(F.col("problems") != "")

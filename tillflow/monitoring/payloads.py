@@ -4,48 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillflow.operators.columns import with_computed_once
-from tillflow.operators.payloads import with_members
-from tillflow.schemas import EVENT_PAYLOAD, TEXT
-
-_FINDINGS = ("unreadable", "absent", "null_valued", "wrong_type", "conforming")
+from tillflow.operators.payloads import json_type, with_members
+from tillflow.schemas import DOUBLE, EVENT_PAYLOAD, INT, TEXT
 
 
 def contract_violations(bronze: DataFrame, required: StructType = EVENT_PAYLOAD) -> DataFrame:
     """For every required field, how many messages break the requirement in which way, and how many meet it."""
     messages = with_members(bronze.select("raw_event"), "raw_event")
-    by_name = with_computed_once(messages, members=F.map_from_arrays("members.name", "members"))
-    findings = by_name.groupBy(*[_finding(field).alias(field.name) for field in required]).count()
-
-    def counts(name: str) -> Column:
-        totals = [F.sum(F.when(F.col(name) == finding, F.col("count"))) for finding in _FINDINGS]
-        return F.struct(
-            F.lit(name).alias("field_name"), *[F.coalesce(n, F.lit(0)).alias(finding) for n, finding in zip(totals, _FINDINGS)]
-        )
-
-    return findings.agg(F.array(*map(counts, required.names)).alias("report")).select(F.inline("report"))
+    # Explode hands over the members one by one, and a row of nulls for a message that has none.
+    members = messages.select(F.isnotnull("members").alias("readable"), F.posexplode_outer("members"))
+    name, value = F.col("key"), F.col("value")
+    kinds = members.groupBy(
+        "readable",
+        (F.coalesce("pos", F.lit(0)) == 0).alias("opens_message"),
+        F.when(name.isin(required.names), name).alias("name"),
+        json_type(value).alias("json_type"),
+        F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int")).isNotNull().alias("is_int"),
+    ).count()
+    return kinds.agg(F.array(*map(_findings, required)).alias("report")).select(F.inline("report"))
 
 
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Every top-level member name and JSON type seen per ``feed``, how often, and from when to when."""
-    members = with_members(bronze, "raw_event").select("feed", "msg_timestamp", F.inline("members"))
-    return members.groupBy("feed", F.col("name").alias("member_name"), "json_type").agg(
+    members = with_members(bronze, "raw_event").select("feed", "msg_timestamp", F.explode("members"))
+    return members.groupBy("feed", F.col("key").alias("member_name"), json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("messages"),
         F.min("msg_timestamp").alias("first_seen"),
         F.max("msg_timestamp").alias("last_seen"),
     )
 
 
-def _finding(field: StructField) -> Column:
-    member = F.col("members")[field.name]
-    if field.dataType == TEXT:
-        well_typed = member["json_type"] == "string"
-    else:
-        well_typed = (member["json_type"] == "number") & member["text"].try_cast(field.dataType).isNotNull()
-    return (
-        F.when(F.isnull("members"), "unreadable")
-        .when(member.isNull(), "absent")
-        .when(member["json_type"] == "null", "null_valued")
-        .when(well_typed, "conforming")
-        .otherwise("wrong_type")
+def _findings(field: StructField) -> Column:
+    """Aggregate over the counted kinds of members: one field's row of the report."""
+
+    def count_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    found, named, opens = F.col("json_type"), F.col("name") == field.name, F.col("opens_message")
+    well_typed = {TEXT: found == "string", DOUBLE: found == "number", INT: F.col("is_int")}[field.dataType]
+    return F.struct(
+        F.lit(field.name).alias("field_name"),
+        count_where(opens & ~F.col("readable")).alias("unreadable"),
+        (count_where(opens & F.col("readable")) - count_where(named)).alias("absent"),
+        count_where(named & (found == "null")).alias("null_valued"),
+        count_where(named & (found != "null") & ~well_typed).alias("wrong_type"),
+        count_where(named & well_typed).alias("conforming"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds.messages import MESSAGE_ID
-from tillflow.functions.times import DAY, HOUR, MICROS, parse_load_time, slot_start
+from tillflow.functions.times import DAY, HOUR, MICROS, parse_load_time, seconds_between, slot_start
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.running import greatest, total, with_preceding
 from tillflow.sources.scratch import materialize
@@ -32,13 +32,35 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def time_disorder(messages: DataFrame) -> DataFrame:
+    """Per ``feed`` and partition, how many messages are stamped earlier than one at a lower offset, and by how much.
+
+    A replay that stops at the first message stamped after its end time misses these, unless it reads on for
+    ``max_seconds_behind``.
+    """
+    neighbours = with_preceding(
+        messages.select("feed", *MESSAGE_ID, "msg_timestamp"),
+        keys=["feed", "msg_partition"],
+        blocks=[F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)],
+        order=["msg_offset"],
+        newest=greatest("msg_timestamp"),
+    )
+    behind = F.greatest(seconds_between("msg_timestamp", "newest"), F.lit(0.0))
+    return neighbours.groupBy("feed", "msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.count_if(behind > 0).alias("out_of_order"),
+        F.max(behind).alias("max_seconds_behind"),
+    )
+
+
 def partition_load(messages: DataFrame) -> DataFrame:
     """Messages and payload bytes per ``feed``, partition and hour, and the partition's share of that hour."""
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
     hours = messages.groupBy("feed", "msg_partition", slot_start("msg_timestamp", HOUR).alias("hour_start")).agg(
         F.count("*").alias("messages"), F.sum(size).alias("payload_bytes"), F.max(size).alias("max_payload_bytes")
     )
-    return hours.withColumn("hour_share", F.col("messages") / F.sum("messages").over(Window.partitionBy("feed", "hour_start")))
+    hour_total = F.sum("messages").over(Window.partitionBy("feed", "hour_start"))
+    return hours.withColumn("hour_share", F.col("messages") / hour_total)
 
 
 def loader_lag(raw: DataFrame) -> DataFrame:

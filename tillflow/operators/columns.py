@@ -30,7 +30,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
-    return spark.sql("SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

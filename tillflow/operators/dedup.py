@@ -5,41 +5,67 @@ one task. An aggregation picks the same copy in every run and combines copies be
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import with_computed_once
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+class Watermark(NamedTuple):
+    """Rows whose ``time``, which must be one of the keys, trails the newest by ``seconds`` or more are late."""
+
+    time: str
+    seconds: int
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], watermark: Watermark | None = None
+) -> DataFrame:
     """The least row by ``order`` for every value of ``keys``, nulls being equal.
 
-    On a stream, which must run in update mode, a key comes out only in the batch that first sees it. Keys
-    are remembered for good unless one of them carries a watermark.
+    On a stream, which must run in update mode, a key comes out only in the batch that first sees it. With a
+    ``watermark`` the stream drops late rows and forgets their keys; without one it remembers every key.
     """
     others = [name for name in rows.columns if name not in keys and name not in order]
     first = F.min(F.struct(*order, *others)).alias("_first")
-    if rows.isStreaming:
-        # Within a stream the clock stands still for the length of a batch, and is restored for a replay.
-        stamped = rows.withColumn("_batch_time", F.current_timestamp())
-        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-        firsts = stamped.groupBy(*keys).agg(first, is_new).where("_is_new")
-    else:
-        firsts = rows.groupBy(*keys).agg(first)
+    firsts = _new_keys(rows, keys, first, watermark) if rows.isStreaming else rows.groupBy(*keys).agg(first)
     return firsts.select(*[name if name in keys else f"_first.{name}" for name in rows.columns])
 
 
-def with_claims(stream: DataFrame, eligible: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_claims(
+    stream: DataFrame, eligible: Column, keys: Sequence[str], order: Sequence[str], watermark: Watermark | None = None
+) -> DataFrame:
     """All rows of a stream, plus a claim that points to the first ``eligible`` row of every new key.
 
     This is for jobs that must also keep the later copies. ``order`` has to identify a row; only it and the
     keys go into the state store. :func:`settle_claims` turns each batch back into plain rows.
     """
-    claims = first_per_key(stream.where(eligible).select(*keys, *order), keys, order)
-    claims = claims.select(*order, F.lit(True).alias("_claim"))
-    return stream.withColumn("_claim", F.lit(False)).unionByName(claims, allowMissingColumns=True)
+    # Rows and claims read the same shuffle, so the source is read and parsed once. It spreads evenly
+    # however many copies a key has, and it is the very shuffle that settling the claims needs.
+    details = {name: F.col(name) for name in stream.columns if name not in order}
+    rows = with_computed_once(stream.repartition(*order), **details)
+    firsts = first_per_key(rows.where(eligible).select(*keys, *order), keys, order, watermark)
+    claims = firsts.select(*order, F.lit(True).alias("_claim")).repartition(*order)
+    # Fresh aliases keep the union from renaming below the shuffle, which would make its two uses differ.
+    unclaimed = rows.select(*[F.col(name).alias(name) for name in rows.columns], F.lit(False).alias("_claim"))
+    return unclaimed.unionByName(claims, allowMissingColumns=True)
 
 
 def settle_claims(batch: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows of one batch of :func:`with_claims`, with the flag ``first_copy``."""
     claimed = F.max("_claim").over(Window.partitionBy(*order))
     return batch.withColumn("first_copy", claimed).where(~F.col("_claim")).drop("_claim")
+
+
+def _new_keys(stream: DataFrame, keys: Sequence[str], first: Column, watermark: Watermark | None) -> DataFrame:
+    if watermark:
+        # Spark's watermark starts at 1970, which would make a clock reset to zero late even in the first batch.
+        time, start = F.col(watermark.time), F.timestamp_millis(F.lit(1))
+        clocked = stream.withColumn("_clock", F.when(time < start, start).otherwise(time))
+        stream, keys = clocked.withWatermark("_clock", f"{watermark.seconds} seconds"), [*keys, "_clock"]
+    # Within a stream the processing time stands still for the length of a batch, and is restored for a replay.
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen_in_one_batch = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*keys).agg(first, seen_in_one_batch).where("_is_new")

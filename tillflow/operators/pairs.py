@@ -10,7 +10,9 @@ from tillflow.sources.scratch import materialize
 _ITEMS_PER_SHARD = 64
 
 
-def repeated_pairs(contents: DataFrame, basket: Sequence[str], item: str, shard_size: int = _ITEMS_PER_SHARD) -> DataFrame:
+def repeated_pairs(
+    contents: DataFrame, basket: Sequence[str], item: str, shard_size: int = _ITEMS_PER_SHARD
+) -> DataFrame:
     """``(a, b, together)`` for all items ``a < b`` that share at least two baskets. ``contents`` must be distinct.
 
     This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). With baskets
@@ -19,17 +21,15 @@ def repeated_pairs(contents: DataFrame, basket: Sequence[str], item: str, shard_
     nor does an item that was bought once. One lookup per candidate then adds the basket that was left out.
     """
     sizes = materialize(contents.groupBy(*basket).agg(F.count("*").alias("size")).where("size > 1"))
-    held = contents.join(sizes, list(basket)).select(F.struct("size", *basket).alias("basket"), F.col(item).alias("item"))
-    held = materialize(held)
+    sized = contents.join(sizes, list(basket))
+    held = materialize(sized.select(F.struct("size", *basket).alias("basket"), F.col(item).alias("item")))
     largest = materialize(held.groupBy("item").agg(F.max("basket").alias("largest")))
     prefixes = held.join(largest, "item").where(F.col("basket") < F.col("largest"))
 
     # A large basket is cut into shards, each of which meets the basket's other items in a task of its own.
-    shards = F.ceil(F.col("basket.size") / shard_size)
-    left = prefixes.select("basket", F.pmod(F.xxhash64("item"), shards).alias("shard"), F.struct("largest", "item").alias("a"))
-    right = prefixes.select(
-        "basket", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), F.struct("largest", "item").alias("b")
-    )
+    shards, partner = F.ceil(F.col("basket.size") / shard_size), F.struct("largest", "item")
+    left = prefixes.select("basket", F.pmod(F.xxhash64("item"), shards).alias("shard"), partner.alias("a"))
+    right = prefixes.select("basket", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), partner.alias("b"))
     met = left.join(right.hint("merge"), ["basket", "shard"]).where(F.col("a.item") < F.col("b.item"))
     candidates = met.groupBy("a", "b").count()
 

@@ -11,8 +11,8 @@ from tillflow.schemas import BOOLEAN, DOUBLE, TEXT, record
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
-# The JSON type that each first character of a tagged value stands for; any other starts a number.
-_TYPE_BY_INITIAL = {_STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# How the schema of a variant begins, and the JSON type that stands for. All others are numbers.
+_JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
 
 
 def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
@@ -21,51 +21,64 @@ def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     A payload is readable if it is exactly one JSON object; otherwise all fields are null. A missing or
     mistyped member nulls its own field only, and text fields take other values as their JSON text.
     """
-    body = F.col("_body")
+    body = _body_of(F.col("_frame"))
     fields = {field.name: body[field.name] for field in schema}
     for field in schema:
         if field.dataType == DOUBLE:
             fields[field.name] = _unless_quoted(fields[field.name], payload, field.name)
-    parsed = _with_body(rows, F.col(payload), schema)
-    return parsed.withColumns(fields | {"readable": body.isNotNull()}).drop("_body")
+    parsed = with_computed_once(rows, _frame=F.from_json(_framed(F.col(payload)), _frame(schema), _STRICT_JSON))
+    return parsed.withColumns(fields | {"readable": body.isNotNull()}).drop("_frame")
 
 
 def with_members(rows: DataFrame, payload: str) -> DataFrame:
     """Add ``members``: the payload's top-level members, whatever their names, or null if it is no JSON object.
 
-    It is an array of ``(name, json_type, text)``. A repeated name occurs once, with its last value.
+    It maps each name to a variant of the member's JSON type; a repeated name counts with its last value.
+    """
+    as_variant = F.try_parse_json(_framed(F.col(payload)))
+    frame = F.try_variant_get(as_variant, "$", _frame(MapType(TEXT, VariantType())).simpleString())
+    members = F.coalesce(_body_of(F.col("_frame")), _irregular_members(payload))
+    return with_computed_once(with_computed_once(rows, _frame=frame), members=members).drop("_frame")
+
+
+def json_type(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``, for a value of ``members``."""
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
+
+
+def _framed(text: Column) -> Column:
+    """Spark's parsers stop after the first value. The member added here is reached only if nothing else follows."""
+    return F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+
+
+def _frame(body: DataType) -> StructType:
+    return record(body=body, closed=BOOLEAN)
+
+
+def _body_of(frame: Column) -> Column:
+    return F.when(frame["closed"], frame["body"])
+
+
+def _irregular_members(payload: str) -> Column:
+    """The slow way to ``members``, for the rare objects that a variant refuses: with repeated names or bare NaN.
+
+    A map of texts reads those but cannot tell "7" from 7, so every string gets a tag first.
     """
-    # A map of texts cannot tell "7" from 7, so every string gets a tag first. Unlike a variant, this also
-    # reads objects with repeated names and bare NaN.
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_STRING_TAG}$1')
-    names, entries = F.map_keys("_body"), F.map_entries("_body")
-    last_of_name = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry.key))
-    distinct = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_name)
-    parsed = _with_body(rows, tagged, MapType(TEXT, TEXT))
-    return with_computed_once(parsed, members=F.transform(distinct, _untagged_member)).drop("_body")
+    texts = _body_of(F.from_json(_framed(tagged), _frame(MapType(TEXT, TEXT)), _STRICT_JSON))
 
+    def put(members: Column, entry: Column) -> Column:
+        name, text = F.substr(entry.key, F.lit(len(_STRING_TAG) + 1)), F.coalesce(entry.value, F.lit("null"))
+        alike = F.when(text.startswith(_STRING_TAG), '""').when(text.startswith("{"), "{}")
+        alike = alike.when(text.startswith("["), "[]").otherwise(text)
+        value = F.coalesce(F.try_parse_json(alike), F.lit(float("nan")).cast("variant"))
+        return F.map_concat(F.map_filter(members, lambda other, _: other != name), F.create_map(name, value))
 
-def _with_body(rows: DataFrame, text: Column, data_type: DataType) -> DataFrame:
-    # from_json stops after the first value. Inside a frame, a member that follows the payload is reached
-    # only if the payload is well formed to its very end.
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    frame = F.from_json(framed, record(body=data_type, closed=BOOLEAN), _STRICT_JSON)
-    return with_computed_once(rows, _body=frame).withColumn("_body", F.when(F.col("_body.closed"), F.col("_body.body")))
+    return F.aggregate(F.map_entries(texts), F.create_map().cast("map<string, variant>"), put)
 
 
 def _unless_quoted(number: Column, payload: str, name: str) -> Column:
     """Spark refuses quoted numbers except "NaN" and "Infinity"; only those rare rows are parsed a second time."""
-    member = F.from_json(payload, record(**{name: VariantType()}), _STRICT_JSON)[name]
-    return F.when(number.isNull() | is_finite(number), number).when(F.schema_of_variant(member) != "STRING", number)
-
-
-def _untagged_member(entry: Column) -> Column:
-    initial = F.substring(entry.value, 1, 1)
-    json_type = F.when(entry.value.isNull(), "null")
-    for character, type_name in _TYPE_BY_INITIAL.items():
-        json_type = json_type.when(initial == character, type_name)
-    return F.struct(
-        F.substr(entry.key, F.lit(2)).alias("name"),
-        json_type.otherwise("number").alias("json_type"),
-        F.when(initial == _STRING_TAG, F.substr(entry.value, F.lit(2))).otherwise(entry.value).alias("text"),
-    )
+    as_sent = F.from_json(payload, record(**{name: VariantType()}), _STRICT_JSON)[name]
+    return F.when(number.isNull() | is_finite(number), number).when(F.schema_of_variant(as_sent) != "STRING", number)

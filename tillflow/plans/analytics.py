@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.analytics import baskets, orders, products, revenue, sketches, users
+from tillflow.feeds.orders import faultless_orders
 from tillflow.plans import inputs
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
@@ -25,7 +26,8 @@ def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and rolling weekly active users, estimated from one stored sketch per day."""
-    return sketches.active_users(_stored(sketches.daily_user_sketches(inputs.history(spark, data_dir)), "user_sketches"))
+    daily = sketches.daily_user_sketches(inputs.history(spark, data_dir))
+    return sketches.active_users(_stored(daily, "user_sketches"))
 
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,8 @@ def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gold table of order sales by region and product category, with subtotals."""
-    return _stored(orders.region_rollup(inputs.good_orders(spark, data_dir), inputs.master(spark, data_dir)), "region_sales")
+    sales = orders.region_rollup(inputs.good_orders(spark, data_dir), inputs.master(spark, data_dir))
+    return _stored(sales, "region_sales")
 
 
 def product_cross_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,17 @@ def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.price_outliers(inputs.good_orders(spark, data_dir))
 
 
+def orders_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each order has had, and from when to when it held."""
+    versions = faultless_orders(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+    return orders.version_history(versions)
+
+
+def daily_revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's gold revenue comes from purchases that were retried or written twice."""
+    return revenue.overcounted_revenue(inputs.history(spark, data_dir))
+
+
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     gold = Folder(rows.sparkSession, Scratch(rows.sparkSession).path(f"gold/{name}"), rows.schema)
     gold.replace(rows)

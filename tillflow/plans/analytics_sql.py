@@ -1,6 +1,6 @@
 """The results of :mod:`tillflow.plans.analytics` in DuckDB SQL."""
 
-from tillflow.plans.inputs_sql import STRICT_ORDERS, money
+from tillflow.plans.inputs_sql import SEND_ORDER, STRICT_ORDERS, money
 
 _DATED_PURCHASES = "event_history WHERE event_type = 'purchase' AND event_date IS NOT NULL"
 
@@ -39,7 +39,8 @@ FROM buyers
 DAILY_REVENUE_TREND = f"""
 WITH sold AS (SELECT event_date, {money()} AS revenue FROM {_DATED_PURCHASES} GROUP BY event_date),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM sold
+    SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date
+    FROM sold
 ),
 days AS (
     SELECT event_date, coalesce(revenue, 0) AS revenue, round(coalesce(revenue, 0) * 100) AS cents
@@ -56,7 +57,8 @@ WITH sales AS (
     SELECT event_date, product_id, count(*) AS purchases, {money()} AS revenue
     FROM {_DATED_PURCHASES} AND product_id IS NOT NULL GROUP BY ALL
 )
-SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date ORDER BY revenue DESC, product_id) AS INT) AS rank_no,
+SELECT event_date,
+    CAST(row_number() OVER (PARTITION BY event_date ORDER BY revenue DESC, product_id) AS INT) AS rank_no,
     product_id, purchases, revenue
 FROM sales QUALIFY rank_no <= 10
 """
@@ -74,7 +76,8 @@ after_cart AS (
 )
 SELECT product_id, count(DISTINCT (user_id, session_id)) AS viewed,
     count(DISTINCT (user_id, session_id)) FILTER (WHERE carted_at IS NOT NULL) AS carted,
-    count(DISTINCT (user_id, session_id)) FILTER (WHERE event_type = 'purchase' AND event_time >= carted_at) AS purchased,
+    count(DISTINCT (user_id, session_id))
+        FILTER (WHERE event_type = 'purchase' AND event_time >= carted_at) AS purchased,
     purchased / viewed AS conversion
 FROM after_cart GROUP BY product_id
 """
@@ -128,7 +131,8 @@ WITH {STRICT_ORDERS},
 interest AS (
     SELECT CASE WHEN regexp_full_match(product_id, ' *[Pp][0-9]+ *')
             THEN 'P' || regexp_extract('00' || trim(product_id, ' Pp'), '^0*([0-9]{{3,}})$', 1) END AS event_key,
-        count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+        count(*) FILTER (WHERE event_type = 'view') AS views,
+        count(*) FILTER (WHERE event_type = 'purchase') AS purchases
     FROM event_history GROUP BY event_key
 ),
 sales AS (SELECT product_id AS order_key, count(*) AS sold, {money()} AS sold_for FROM good_orders GROUP BY product_id)
@@ -151,3 +155,29 @@ SELECT order_id, product_id, unit_price, median_price, product_orders,
     CASE WHEN unit_price > 5 * median_price THEN 'high' WHEN unit_price < median_price / 5 THEN 'low' END AS direction
 FROM prices JOIN usual USING (product_id) WHERE direction IS NOT NULL
 """
+
+ORDERS_VERSION_HISTORY = f"""
+WITH {STRICT_ORDERS},
+sent AS (
+    SELECT *, (customer_id, region, product_id, quantity, amount) AS details
+    FROM judged_orders WHERE outcome <> 'quarantine'
+    QUALIFY row_number() OVER (PARTITION BY order_id, msg_partition, msg_offset ORDER BY load_time) = 1
+),
+changes AS (
+    SELECT * FROM sent QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY order_id ORDER BY {SEND_ORDER})
+)
+SELECT order_id, customer_id, region, product_id, quantity, amount, msg_timestamp AS valid_from,
+    lead(msg_timestamp) OVER (PARTITION BY order_id ORDER BY {SEND_ORDER}) AS valid_to
+FROM changes
+"""
+
+DAILY_REVENUE_OVERCOUNT = f"""
+WITH purchases AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY event_id ORDER BY event_time NULLS LAST, event_date NULLS FIRST, amount) > 1 AS is_repeat
+    FROM event_history WHERE event_type = 'purchase'
+)
+SELECT event_date, count(*) AS orders, count(*) FILTER (WHERE is_repeat) AS excess_orders, {money()} AS revenue,
+    coalesce({money(where="is_repeat")}, 0) AS excess_revenue
+FROM purchases GROUP BY event_date
+"""

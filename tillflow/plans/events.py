@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.feeds.messages import MESSAGE_ID
+from tillflow.layers import silver_routes, strict_event_routes
 from tillflow.maintenance.publish import republish_events
 from tillflow.operators.columns import conform
 from tillflow.operators.payloads import with_fields
@@ -15,7 +16,7 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.bronze import TAILED_MESSAGE, start_bronze, start_tail
-from tillflow.streaming.events import silver_routes, start_silver, start_strict_events, strict_event_routes
+from tillflow.streaming.events import start_silver, start_strict_events
 from tillflow.streaming.flows import run_event_flow
 from tillflow.streaming.routing import read_routes
 from tillflow.streaming.runner import DRAIN, wait
@@ -31,7 +32,8 @@ def events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze folder after the whole event topic has been landed in it."""
     run = Scratch(spark)
-    wait(start_bronze(spark, inputs.location(data_dir, "event_topic"), run.path("bronze"), run.path("checkpoint"), DRAIN))
+    topic = inputs.location(data_dir, "event_topic")
+    wait(start_bronze(spark, topic, run.path("bronze"), run.path("checkpoint"), DRAIN))
     return Folder(spark, run.path("bronze"), BRONZE).read()
 
 

@@ -35,6 +35,7 @@ EVENTS_TAIL_FROM_LATEST = f"""
 WITH {messages("sent", "event_topic")}
 SELECT msg_partition, msg_offset, payload AS message FROM sent
 QUALIFY coalesce(
-    msg_offset > max(msg_offset) FILTER (WHERE msg_timestamp < TIMESTAMP '2025-03-09') OVER (PARTITION BY msg_partition),
+    msg_offset > max(msg_offset) FILTER (WHERE msg_timestamp < TIMESTAMP '2025-03-09')
+        OVER (PARTITION BY msg_partition),
     true)
 """

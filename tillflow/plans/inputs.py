@@ -1,5 +1,6 @@
 """The tables that the plans read: one Parquet file or folder ``<name>.parquet`` each, below ``data_dir``."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,12 @@ def good_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_faultless_orders(read(spark, data_dir, "orders_raw"), master(spark, data_dir))
 
 
-def across_feeds(spark: SparkSession, data_dir: str, shape=lambda messages: messages, feeds=tuple(TOPIC_OF_FEED)) -> DataFrame:
+def across_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    shape: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+    feeds: Sequence[str] = tuple(TOPIC_OF_FEED),
+) -> DataFrame:
     """What ``shape`` makes of the messages of each feed, together, with the feed's name in ``feed``."""
     parts = [shape(read(spark, data_dir, TOPIC_OF_FEED[feed])).select(F.lit(feed).alias("feed"), "*") for feed in feeds]
     return reduce(DataFrame.unionByName, parts)

@@ -20,7 +20,8 @@ def messages(name: str, table: str, payload: str = "decode(msg_value)") -> str:
 
 
 def _integer(member: str) -> str:
-    return f"CASE WHEN json_type(body, '{member}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(body ->> '{member}' AS INT) END"
+    whole = "('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN json_type(body, '{member}') IN {whole} THEN TRY_CAST(body ->> '{member}' AS INT) END"
 
 
 def _number(member: str) -> str:
@@ -153,7 +154,8 @@ STRICT_ORDERS = f"""{PARSED_ORDERS}, {ORDER_DEFECTS},
 judged_orders AS (
     SELECT msg_partition, msg_offset, msg_timestamp, load_time,
         CASE WHEN reasons <> '' THEN 'quarantine'
-            WHEN row_number() OVER (PARTITION BY reasons, order_id_num ORDER BY load_time, {SEND_ORDER}) = 1 THEN 'valid'
+            WHEN row_number() OVER (PARTITION BY reasons, order_id_num ORDER BY load_time, {SEND_ORDER}) = 1
+                THEN 'valid'
             ELSE 'duplicate' END AS outcome,
         order_id_num AS order_id, cust_id_num AS customer_id, region, product_id, quantity_num AS quantity,
         amount_num AS amount

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.analytics.products import product_metrics
 from tillflow.feeds.events import silver_events
 from tillflow.feeds.messages import to_bronze
+from tillflow.layers import event_folder
 from tillflow.maintenance.raw_orders import repair_reloads
 from tillflow.maintenance.silver import insert_absent, repair_quarantine
 from tillflow.maintenance.users import read_user_totals, upsert_user_totals
@@ -19,7 +20,7 @@ from tillflow.schemas import BRONZE, INT, LONG, PARSED_EVENT, PRODUCT_METRICS, R
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.tables import Table
-from tillflow.streaming.events import event_folder, start_strict_events
+from tillflow.streaming.events import start_strict_events
 from tillflow.streaming.runner import DRAIN, wait
 
 INCREMENT_START = date(2025, 2, 24)
@@ -54,7 +55,8 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Scratch(spark)
     topic = inputs.location(data_dir, "event_topic")
     wait(start_strict_events(spark, topic, run.path("events"), run.path("checkpoint"), DRAIN))
-    return conform(repair_quarantine(spark, run.path("events")), record(PARSED_EVENT, msg_partition=INT, msg_offset=LONG))
+    repaired = repair_quarantine(spark, run.path("events"))
+    return conform(repaired, record(PARSED_EVENT, msg_partition=INT, msg_offset=LONG))
 
 
 def gold_user_upsert(spark: SparkSession, data_dir: str, increment_start: date = INCREMENT_START) -> DataFrame:

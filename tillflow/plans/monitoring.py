@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds.messages import peek_user, to_bronze
-from tillflow.monitoring import events, orders, payloads, topics
+from tillflow.feeds.payments import parse_payments
+from tillflow.monitoring import events, orders, payloads, payments, topics
 from tillflow.plans import inputs
 from tillflow.schemas import REJECT_ALERTS
 from tillflow.sources.folders import Folder
@@ -83,3 +84,28 @@ def orders_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the order loader was behind at each of its runs."""
     return topics.loader_lag(inputs.read(spark, data_dir, "orders_raw"))
+
+
+def orders_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw orders reach the valid or the invalid table, and why the others reach neither."""
+    return orders.row_accounting(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+
+
+def product_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that the master lacks, repeats, files twice or listed late, and how many orders name them."""
+    return orders.master_problems(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+
+
+def event_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each date's silver events had arrived by the end of that day and of the following ones."""
+    return events.day_completeness(inputs.parsed_events(spark, data_dir))
+
+
+def topic_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the timestamps of each topic partition are out of step with its offsets."""
+    return topics.time_disorder(inputs.across_feeds(spark, data_dir))
+
+
+def payment_status_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that were sent again with another status, which silver does not show."""
+    return payments.status_reversals(parse_payments(to_bronze(inputs.read(spark, data_dir, "payment_topic"))))

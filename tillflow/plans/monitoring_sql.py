@@ -3,11 +3,14 @@
 from tillflow.plans.inputs_sql import (
     EVENT_FIELDS,
     FEEDS,
+    KNOWN_REGION,
     ORDER_DEFECTS,
     ORDER_TEXTS,
     PARSED_EVENTS,
     PARSED_ORDERS,
+    PAYMENTS,
     SEND_ORDER,
+    SILVER_ORDERS,
     messages,
     order_numbers,
 )
@@ -33,7 +36,8 @@ FROM members GROUP BY ALL
 
 TOPIC_OFFSET_GAPS = f"""
 WITH {FEEDS}
-SELECT feed, msg_partition, lag(msg_offset) OVER (PARTITION BY feed, msg_partition ORDER BY msg_offset) + 1 AS first_missing,
+SELECT feed, msg_partition,
+    lag(msg_offset) OVER (PARTITION BY feed, msg_partition ORDER BY msg_offset) + 1 AS first_missing,
     msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing_count, msg_timestamp AS resumed_at
 FROM feeds QUALIFY missing_count > 0
 """
@@ -63,7 +67,8 @@ findings AS (
     FROM (SELECT body, unnest(string_split('{EVENT_FIELDS}', ', ')) AS field_name FROM sent)
 )
 SELECT field_name, count(*) FILTER (WHERE finding = 'unreadable') AS unreadable,
-    count(*) FILTER (WHERE finding = 'absent') AS absent, count(*) FILTER (WHERE finding = 'null_valued') AS null_valued,
+    count(*) FILTER (WHERE finding = 'absent') AS absent,
+    count(*) FILTER (WHERE finding = 'null_valued') AS null_valued,
     count(*) FILTER (WHERE finding = 'wrong_type') AS wrong_type,
     count(*) FILTER (WHERE finding = 'conforming') AS conforming
 FROM fields LEFT JOIN findings USING (field_name) GROUP BY field_name
@@ -123,7 +128,8 @@ ORDERS_FEED_PROFILE = " UNION ALL ".join(
 
 ORDERS_DEFECT_REASONS = f"""
 WITH {order_numbers("order_outbox")}, {ORDER_DEFECTS}
-SELECT {ORDER_TEXTS}, reasons, CAST(len(regexp_extract_all(reasons, '[^,]+')) AS INT) AS defect_count FROM checked_orders
+SELECT {ORDER_TEXTS}, reasons, CAST(len(regexp_extract_all(reasons, '[^,]+')) AS INT) AS defect_count
+FROM checked_orders
 """
 
 ORDERS_DEFECT_COUNTS = f"""
@@ -155,3 +161,78 @@ SELECT *, (
         AND waiting.msg_timestamp <= runs.loaded_at AND waiting.loaded_at > runs.loaded_at) AS backlog
 FROM runs
 """
+
+ORDERS_ROW_ACCOUNTING = f"""
+WITH {PARSED_ORDERS}, {SILVER_ORDERS},
+passing AS (
+    SELECT region IS NULL OR cust_id IS NULL AS is_incomplete FROM parsed_orders
+    WHERE order_id IS NOT NULL AND amount_num > 0 AND quantity_num > 0
+        AND regexp_full_match(product_id, 'P[0-9]{{3}}') AND coalesce({KNOWN_REGION}, true)
+),
+totals AS (
+    SELECT (SELECT count(*) FROM parsed_orders) AS loaded, (SELECT count(*) FROM passing) AS passed,
+        (SELECT count(*) FROM passing WHERE is_incomplete) AS lacking, (SELECT count(*) FROM first_orders) AS firsts,
+        (SELECT count(*) FROM first_orders SEMI JOIN product_master USING (product_id)) AS accepted,
+        (SELECT count(*) FROM invalid_orders) AS rejected
+)
+SELECT * FROM (
+    SELECT unnest(['valid', 'unknown_product', 'repeat', 'incomplete', 'invalid', 'faulty_with_known_product'])
+            AS outcome,
+        unnest([accepted, firsts - accepted, passed - lacking - firsts, lacking, rejected, loaded - passed - rejected])
+            AS row_count
+    FROM totals)
+WHERE row_count > 0
+"""
+
+PRODUCT_MASTER_AUDIT = f"""
+WITH {PARSED_ORDERS},
+ordered AS (
+    SELECT product_id, count(*) AS orders, CAST(min(msg_timestamp) AS DATE) AS first_ordered
+    FROM parsed_orders GROUP BY product_id
+),
+listed AS (
+    SELECT product_id, count(*) AS entries, count(DISTINCT category) AS categories, min(listed_on) AS first_listed
+    FROM product_master GROUP BY product_id
+)
+SELECT product_id,
+    concat_ws(',', CASE WHEN entries IS NULL THEN 'missing' WHEN entries > 1 THEN 'repeated' END,
+        CASE WHEN categories > 1 THEN 'two_categories' END,
+        CASE WHEN first_ordered < first_listed THEN 'listed_late' END) AS problems,
+    coalesce(entries, 0) AS listings, coalesce(orders, 0) AS order_rows
+FROM ordered FULL JOIN listed USING (product_id) WHERE regexp_full_match(product_id, 'P[0-9]{{3}}') AND problems <> ''
+"""
+
+EVENT_DAY_COMPLETENESS = f"""
+WITH {PARSED_EVENTS},
+arrivals AS (
+    SELECT event_date, CAST(CAST(msg_timestamp AS DATE) - event_date AS INT) AS days_after, count(*) AS events
+    FROM silver_events WHERE event_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(events) OVER (PARTITION BY event_date ORDER BY days_after)
+    / sum(events) OVER (PARTITION BY event_date) AS complete_share
+FROM arrivals
+"""
+
+TOPIC_TIME_DISORDER = f"""
+WITH {FEEDS},
+compared AS (
+    SELECT feed, msg_partition, epoch_us(max(msg_timestamp) OVER (PARTITION BY feed, msg_partition ORDER BY msg_offset))
+        - epoch_us(msg_timestamp) AS micros_behind
+    FROM feeds
+)
+SELECT feed, msg_partition, count(*) AS messages, count(*) FILTER (WHERE micros_behind > 0) AS out_of_order,
+    max(micros_behind) / 1e6 AS max_seconds_behind
+FROM compared GROUP BY ALL
+"""
+
+PAYMENT_STATUS_REVERSALS = f"""
+WITH {PAYMENTS},
+latest AS (
+    SELECT * FROM judged_payments WHERE outcome = 'duplicate'
+    QUALIFY row_number() OVER (
+        PARTITION BY payment_id ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1
+)
+SELECT payment_id, kept.user_id, kept.amount, kept.payment_status AS kept_status,
+    latest.payment_status AS latest_status, kept.msg_timestamp AS first_sent_at, latest.msg_timestamp AS reversed_at
+FROM payments AS kept JOIN latest USING (payment_id) WHERE kept_status <> latest_status
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.messages import MESSAGE_ID
 from tillflow.feeds.orders import first_acceptable_orders, parse_order_texts, parse_orders, to_valid
+from tillflow.layers import strict_order_routes
 from tillflow.maintenance.publish import publish_orders
 from tillflow.monitoring.orders import latest_loaded, numbered_by_load
 from tillflow.monitoring.streams import progress_report
@@ -27,7 +28,8 @@ def orders_publish(spark: SparkSession, data_dir: str, topic_name: str = "orders
     """The messages written by publishing the outbox, each with the six fields read back from it."""
     topic = Scratch(spark).path(topic_name)
     publish_orders(spark, inputs.location(data_dir, "order_outbox"), topic)
-    return parse_order_texts(conform(FolderTopic(spark, topic).read(), record(topic=TEXT, msg_key=TEXT, msg_value=TEXT)))
+    written = conform(FolderTopic(spark, topic).read(), record(topic=TEXT, msg_key=TEXT, msg_value=TEXT))
+    return parse_order_texts(written)
 
 
 def orders_raw_ingest(spark: SparkSession, data_dir: str, job_id: str = "raw-1") -> DataFrame:
@@ -88,7 +90,8 @@ def orders_silver_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_valid_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid orders, numbered and listed by load time and then by order id."""
-    valid = to_valid(first_acceptable_orders(inputs.read(spark, data_dir, "orders_raw")), inputs.master(spark, data_dir), "")
+    firsts = first_acceptable_orders(inputs.read(spark, data_dir, "orders_raw"))
+    valid = to_valid(firsts, inputs.master(spark, data_dir), "silver-1")
     return numbered_by_load(materialize(valid.select("load_time", *TYPED_ORDER.names))).orderBy("row_no")
 
 
@@ -105,7 +108,7 @@ def orders_strict_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw order in the split that loses none."""
     run = Scratch(spark)
     wait(orders.start_strict_orders(spark, *_raw_and_master(data_dir), run.path("orders"), run.path("checkpoint")))
-    rows = read_routes(orders.strict_order_routes(spark, run.path("orders")))
+    rows = read_routes(strict_order_routes(spark, run.path("orders")))
     return rows.select(*MESSAGE_ID, "load_time", "outcome", *TYPED_ORDER.names)
 
 
@@ -113,7 +116,8 @@ def orders_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest faultless version, with when it was first and last sent."""
     run = Scratch(spark)
     wait(orders.start_current_orders(spark, *_raw_and_master(data_dir), run.path("current"), run.path("checkpoint")))
-    return orders.current_orders(spark, run.path("current")).read().select(*TYPED_ORDER.names, "created_at", "updated_at")
+    current = orders.current_orders(spark, run.path("current")).read()
+    return current.select(*TYPED_ORDER.names, "created_at", "updated_at")
 
 
 def _raw_and_master(data_dir: str) -> tuple[str, str]:

@@ -9,7 +9,10 @@ SELECT decode(msg_key) AS msg_key, payload AS msg_value, topic, msg_partition, m
     'raw-1' AS job_id
 FROM sent
 """
-VALID_ORDERS_UNSTAMPED = f"WITH {PARSED_ORDERS}, {SILVER_ORDERS} SELECT *, 'silver-1' AS silver_job_id FROM valid_orders"
+VALID_ORDERS_UNSTAMPED = f"""
+WITH {PARSED_ORDERS}, {SILVER_ORDERS}
+SELECT *, 'silver-1' AS silver_job_id FROM valid_orders
+"""
 
 SECURED_BROKER_INGEST = """
 SELECT topic, msg_partition, 'folder' AS transport, count(*) AS messages, min(msg_offset) AS min_offset,

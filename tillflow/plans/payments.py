@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.analytics.payments import unreconciled_days
 from tillflow.feeds.events import silver_events
 from tillflow.feeds.payments import silver_payments
+from tillflow.layers import payment_routes
 from tillflow.plans import inputs
 from tillflow.schemas import BRONZE, PAYMENT_METHOD_METRICS, PAYMENT_PAYLOAD, POSITION
 from tillflow.sources.folders import Folder
@@ -27,7 +28,7 @@ def payments_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment message, parsed, and whether it ended in silver, as a duplicate or in quarantine."""
     run = Scratch(spark)
     wait(payments.start_silver_payments(spark, _topic(data_dir), run.path("payments"), run.path("checkpoint"), DRAIN))
-    rows = read_routes(payments.payment_routes(spark, run.path("payments")))
+    rows = read_routes(payment_routes(spark, run.path("payments")))
     return rows.select(*POSITION.names, "outcome", *PAYMENT_PAYLOAD.names)
 
 

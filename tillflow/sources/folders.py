@@ -33,7 +33,9 @@ class Folder:
     ``_superseded`` until whoever owns the storage expires them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema

@@ -10,6 +10,8 @@ from tillflow.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_in_use: set["Scratch"] = set()
+
 
 class Scratch:
     """A new folder below ``spark.checkpoint.dir``. Used in a ``with`` block, it is removed at the end."""
@@ -18,12 +20,20 @@ class Scratch:
         self.spark = spark
         self.name = f"tillflow_{uuid.uuid4().hex}"
         self.root = f"{_shared_folder(spark)}/{self.name}"
+        self._has_database = False
+        _in_use.add(self)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        if self._has_database:
+            self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
         Files(self.spark, self.root).remove_own(self.root)
+        _in_use.discard(self)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -32,6 +42,7 @@ class Scratch:
         """The full name of a table in a database that keeps its files in this folder."""
         location = self.path("tables").replace("'", r"\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{location}'")
+        self._has_database = True
         return f"{self.name}.{name}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -50,6 +61,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+def clear_scratch() -> None:
+    """Remove every scratch folder that this process has made. DataFrames that read from them become unusable."""
+    for scratch in list(_in_use):
+        scratch.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -11,12 +11,12 @@ from tillflow.schemas import record
 from tillflow.sources.files import Files
 from tillflow.sources.folders import Folder, file_stream_reader
 
-_NAME = re.compile(r"(?:(\w+)\.)?(\w+)", re.ASCII)
+_NAME = re.compile(r"(?:((?:\w+\.)?\w+)\.)?(\w+)", re.ASCII)
 _GENERATION = re.compile(r"v(\d+)")
 
 
 class Table:
-    """An external table, ``name`` or ``database.name``, that accepts added columns.
+    """An external table, named ``[[catalog.]database.]name``, that accepts added columns.
 
     Its files lie in ``<database location>/<name>/v<generation>`` and the checkpoint of the stream that fills
     it carries the same generation. Starting a new generation therefore lets go of rows and progress in one
@@ -29,7 +29,7 @@ class Table:
             raise ValueError(f"{name!r} is not a table name")
         database = spark.catalog.getDatabase(parts[1] or spark.catalog.currentDatabase())
         self.spark = spark
-        self.name = f"{database.name}.{parts[2]}".lower()
+        self.name = f"{database.catalog}.{database.name}.{parts[2]}".lower()
         self._root = f"{database.locationUri.rstrip('/')}/{parts[2].lower()}"
         self._files = Files(spark, self._root)
         generations = filter(None, map(_GENERATION.fullmatch, self._files.names(self._root)))

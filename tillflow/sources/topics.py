@@ -71,8 +71,15 @@ class KafkaTopic:
         return options | dict(parse_qsl(self._url.query))
 
     def stream_options(self, start: str) -> dict[str, str]:
-        """Offsets that retention has removed are passed over; the offset gap report finds them afterwards."""
-        return {"subscribe": self.name, "startingOffsets": start, "failOnDataLoss": "false"} | self.connection_options()
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": start,
+            # Offsets that retention has removed are passed over; the offset gap report finds them afterwards.
+            "failOnDataLoss": "false",
+            # Cuts large offset ranges into several tasks, so that a crowded partition does not set the pace.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        return options | self.connection_options()
 
     def _stream(self, start: str) -> DataFrame:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(start)).load())
@@ -107,7 +114,7 @@ class FolderTopic:
         return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
 
     def publish(self, records: DataFrame) -> None:
-        """Append ``topic``, ``msg_key`` and ``msg_value``. Each task continues one partition, so nothing is shuffled."""
+        """Append ``topic``, ``msg_key`` and ``msg_value``. Each task continues one partition, without a shuffle."""
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.col("msg_partition").cast("long"), 33)
         first_offset = F.coalesce(_by_partition(self.end_offsets()) + 1, F.lit(0))
         placed = records.withColumn("msg_partition", F.spark_partition_id())

@@ -1,7 +1,7 @@
 """Changing a partitioned folder by rewriting only the partitions that new rows touch."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,12 @@ def upsert(table: Folder, changes: DataFrame, combine: Callable[[DataFrame], Dat
             table.rewrite(lambda stored: combine(stored.unionByName(combined)), touched, write_id)
 
 
-def days_of(rows: DataFrame, *instants: Column) -> set[date | None]:
-    """The UTC dates on which any of the ``instants`` of any row falls."""
-    days = rows.select(F.explode(F.array(*map(utc_date, instants)))).distinct()
-    return {row[0] for row in days.collect()}
+def days_of(rows: DataFrame, *instants: Column) -> set[date]:
+    """The UTC dates, within the years 1 to 9999, on which any of the ``instants`` of any row falls."""
+    days = rows.select(F.explode(F.array(*map(utc_date, instants))).alias("day")).distinct()
+    return {row.day for row in days.where(F.year("day").between(MINYEAR, MAXYEAR)).collect()}
+
+
+def with_next_days(days: set[date]) -> set[date]:
+    """``days`` and the day after each."""
+    return days | {day + timedelta(days=1) for day in days if day < date.max}

@@ -51,8 +51,9 @@ def start_tail(
     """Follow a topic from its end, skipping the backlog, into a folder or, without a target, onto the console."""
     messages = open_topic(spark, topic).stream_from_end(checkpoint, as_of)
     writer = messages.select(*MESSAGE_ID, F.col("msg_value").cast("string").alias("message")).writeStream
-    sink = writer.format("parquet").option("path", target) if target else writer.format("console").option("truncate", False)
-    return start_writer(spark, sink, checkpoint, interval)
+    if target is None:
+        return start_writer(writer.format("console").option("truncate", False), checkpoint, interval)
+    return start_writer(writer.format("parquet").option("path", target), checkpoint, interval)
 
 
 def start_resend_filter(

@@ -9,20 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, layer, parse_events, rejection_reason
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.functions.times import MICROS, MINUTE, utc_date
+from tillflow.layers import EVENT_REFERENCE, silver_routes, strict_event_routes
 from tillflow.operators.columns import cached
-from tillflow.operators.dedup import settle_claims, with_claims
-from tillflow.schemas import BRONZE, DATE, INT, LONG, POSITION, SILVER_EVENT, TEXT, TIMESTAMP, record
+from tillflow.operators.dedup import Watermark, settle_claims, with_claims
+from tillflow.schemas import BRONZE, DATE, INT, LONG, SILVER_EVENT, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
 from tillflow.streaming.marks import HighWaterMark
-from tillflow.streaming.routing import Routes, WriteListener, append_routes, start_lossless_split
-from tillflow.streaming.runner import DEFAULT_INTERVAL, Batch, start_stream
+from tillflow.streaming.routing import WriteListener, append_routes, start_lossless_split
+from tillflow.streaming.runner import DEFAULT_INTERVAL, ONLY_BATCHES_WITH_DATA, Batch, start_stream
 
 LATENESS_SECONDS = 2 * MINUTE
 AUDITED_OUTCOMES = ("late", "duplicate", "silver", "quarantine", "unrouted")
 
-_IDENTIFIED = record(POSITION, event_id=TEXT, event_time=TIMESTAMP)
-LATE_EVENT = record(_IDENTIFIED, batch_date=DATE, cutoff_time=TIMESTAMP, raw_event=TEXT)
+LATE_EVENT = record(EVENT_REFERENCE, batch_date=DATE, cutoff_time=TIMESTAMP, raw_event=TEXT)
 BATCH_AUDIT = record(
     record(batch_no=LONG, batch_date=DATE, msg_partition=INT, min_offset=LONG, max_offset=LONG, input_rows=LONG),
     **{f"{outcome}_rows": LONG for outcome in AUDITED_OUTCOMES},
@@ -31,23 +31,6 @@ BATCH_AUDIT = record(
 log = logging.getLogger(__name__)
 
 
-def event_folder(spark: SparkSession, path: str) -> Folder:
-    """A folder in the silver layout."""
-    return Folder(spark, path, SILVER_EVENT, "event_date")
-
-
-def silver_routes(spark: SparkSession, silver: str, quarantine: str) -> Routes:
-    return {"quarantine": event_folder(spark, quarantine), "silver": event_folder(spark, silver)}
-
-
-def strict_event_routes(spark: SparkSession, target: str) -> Routes:
-    return {
-        "silver": Folder(spark, f"{target}/silver", record(POSITION, SILVER_EVENT), "event_date"),
-        "duplicate": Folder(spark, f"{target}/duplicate", _IDENTIFIED),
-        "quarantine": Folder(spark, f"{target}/quarantine", record(_IDENTIFIED, reason=TEXT, raw_event=TEXT)),
-    }
-
-
 def log_write(outcome: str, batch: Batch, rows: int) -> None:
     log.info("batch %d put %d rows in %s", batch.number, rows, outcome)
 
@@ -65,20 +48,19 @@ def start_silver(
 ) -> StreamingQuery:
     """Parse bronze events, drop re-deliveries, and split the rest into a silver folder and a quarantine.
 
-    Events that trail the newest by more than ``lateness_seconds`` are dropped, which lets their keys leave
+    Events that trail the newest by ``lateness_seconds`` or more are dropped, which lets their keys leave
     the state store. Without that limit nothing is late and every key is remembered.
     """
     routes = silver_routes(spark, silver, quarantine)
     routes["silver"].create()
     events = parse_events(Folder(spark, bronze, BRONZE).stream())
-    if lateness_seconds is not None:
-        events = events.withWatermark("event_time", f"{lateness_seconds} seconds")
+    watermark = None if lateness_seconds is None else Watermark("event_time", lateness_seconds)
 
     def split(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             append_routes(rows, routes, batch, on_written)
 
-    routed = first_deliveries(events).select(*SILVER_EVENT.names, layer().alias("outcome"))
+    routed = first_deliveries(events, watermark).select(*SILVER_EVENT.names, layer().alias("outcome"))
     return start_stream(routed, split, checkpoint, interval, "update")
 
 
@@ -89,7 +71,8 @@ def start_strict_events(
     events = _parsed_stream(spark, topic).withColumn("reason", rejection_reason())
     faulty = F.isnotnull("reason")
     flagged = events.withColumns({"faulty": faulty, "raw_event": F.when(faulty, F.col("raw_event"))})
-    return start_lossless_split(flagged, EVENT_KEY, SEND_ORDER, strict_event_routes(spark, target), checkpoint, interval)
+    routes = strict_event_routes(spark, target)
+    return start_lossless_split(flagged, EVENT_KEY, SEND_ORDER, routes, checkpoint, interval)
 
 
 def start_audited_silver(
@@ -112,14 +95,13 @@ def start_audited_silver(
         outcome = F.when(late, "late").when(~F.col("first_copy"), "duplicate").otherwise(layer())
         with cached(settle_claims(claimed, SEND_ORDER).withColumn("outcome", outcome)) as routed:
             newest.advance(batch, _newest_time(routed))
-            if not routed.isEmpty():
-                append_routes(routed, routes, batch, log_write)
+            if append_routes(routed, routes, batch, log_write):
                 audit_table.append(_audit_rows(routed, batch), batch.write_id)
 
     # Spark's watermark, which never runs ahead of the cutoff, only serves to clear out old keys.
-    events = _parsed_stream(spark, topic).drop("raw_event").withWatermark("event_time", f"{lateness_seconds} seconds")
-    claimed_events = with_claims(events, F.lit(True), EVENT_KEY, SEND_ORDER)
-    return start_stream(claimed_events, split_and_count, checkpoint, interval, "update")
+    watermark = Watermark("event_time", lateness_seconds)
+    events = with_claims(_parsed_stream(spark, topic).drop("raw_event"), F.lit(True), EVENT_KEY, SEND_ORDER, watermark)
+    return start_stream(events, split_and_count, checkpoint, interval, "update", ONLY_BATCHES_WITH_DATA)
 
 
 def start_late_capture(
@@ -142,7 +124,7 @@ def start_late_capture(
             newest.advance(batch, _newest_time(marked))
             append_routes(marked, routes, batch, log_write)
 
-    stream = _parsed_stream(spark, topic).select(*_IDENTIFIED.names, "raw_event", _batch_date())
+    stream = _parsed_stream(spark, topic).select(*EVENT_REFERENCE.names, "raw_event", _batch_date())
     return start_stream(stream, capture, checkpoint, interval)
 
 

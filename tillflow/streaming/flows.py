@@ -25,10 +25,13 @@ def run_event_flow(spark: SparkSession, topic: str, lake: str, interval: str = D
     finishes before the next starts, so that it finds all of its input waiting.
     """
     bronze, silver, checkpoints = f"{lake}/bronze", f"{lake}/silver", f"{lake}/checkpoints"
+    gold_jobs = [
+        partial(job, spark, silver, f"{lake}/gold/{name}", f"{checkpoints}/{name}") for name, job in _GOLD_JOBS.items()
+    ]
     stages = [
         [partial(start_bronze, spark, topic, bronze, f"{checkpoints}/bronze")],
         [partial(start_silver, spark, bronze, silver, f"{lake}/quarantine", f"{checkpoints}/silver")],
-        [partial(job, spark, silver, f"{lake}/gold/{name}", f"{checkpoints}/{name}") for name, job in _GOLD_JOBS.items()],
+        gold_jobs,
     ]
     queries = []
     try:

@@ -15,10 +15,10 @@ from tillflow.analytics.revenue import daily_revenue, quarter_hour_totals, slidi
 from tillflow.analytics.users import approximate_user_metrics
 from tillflow.feeds.events import parse_events
 from tillflow.feeds.messages import to_bronze
+from tillflow.layers import event_folder, payment_folder
 from tillflow.monitoring.events import reject_alerts
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.events import event_folder
 from tillflow.streaming.runner import DEFAULT_INTERVAL, start_stream
 
 
@@ -58,7 +58,7 @@ def start_payment_methods(
     spark: SparkSession, silver: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep attempts, success rate and amounts per day and payment method current, from silver payments."""
-    totals = method_metrics(Folder(spark, silver, schemas.SILVER_PAYMENT).stream())
+    totals = method_metrics(payment_folder(spark, silver).stream())
     return _keep_current(totals, Folder(spark, target, schemas.PAYMENT_METHOD_METRICS), checkpoint, interval)
 
 

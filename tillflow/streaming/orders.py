@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import orders
 from tillflow.feeds.messages import MESSAGE_ID, to_raw
-from tillflow.maintenance.upsert import upsert
+from tillflow.layers import LOADED_POSITION, product_check_routes, strict_order_routes
 from tillflow.schemas import (
     INT,
     INVALID_ORDER,
     LONG,
     ORDER_PAYLOAD,
-    POSITION,
     PRODUCT_MASTER,
     RAW_ORDER,
     TEXT,
@@ -27,10 +26,10 @@ from tillflow.schemas import (
 from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table, open_rows
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.routing import Routes, start_lossless_split
-from tillflow.streaming.runner import DRAIN, Batch, on_whole_batch, start_stream
+from tillflow.sources.upsert import upsert
+from tillflow.streaming.routing import start_lossless_split
+from tillflow.streaming.runner import COUNT_STATE_ROWS, DRAIN, Batch, on_whole_batch, start_stream
 
-_LOADED = record(POSITION, load_time=TEXT)
 _VERSION_ORDER = ("updated_at", *MESSAGE_ID, "load_time")
 # Order ids rise with time, so a batch touches few of the 1,024 ranges that 32 bits are cut into.
 _ID_RANGE_BITS = 22
@@ -45,19 +44,6 @@ CURRENT_ORDER = record(
 )
 
 
-def strict_order_routes(spark: SparkSession, target: str) -> Routes:
-    loaded_order = record(_LOADED, TYPED_ORDER)
-    return {
-        "valid": Folder(spark, f"{target}/valid", loaded_order),
-        "duplicate": Folder(spark, f"{target}/duplicate", loaded_order),
-        "quarantine": Folder(spark, f"{target}/quarantine", record(loaded_order, reasons=TEXT, msg_value=TEXT)),
-    }
-
-
-def product_check_routes(spark: SparkSession, target: str) -> Routes:
-    return {name: Folder(spark, f"{target}/{name}", record(_LOADED, ORDER_PAYLOAD)) for name in ("matched", "unmatched")}
-
-
 def current_orders(spark: SparkSession, target: str) -> Folder:
     return Folder(spark, target, CURRENT_ORDER, "id_range")
 
@@ -86,7 +72,7 @@ def start_valid_orders(
         target.append(orders.to_valid(firsts, _master(spark, master), job_id), batch.write_id)
 
     firsts = orders.first_acceptable_orders(_raw_stream(spark, raw))
-    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update")
+    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", COUNT_STATE_ROWS)
 
 
 def start_invalid_orders(
@@ -110,7 +96,7 @@ def start_strict_orders(
     rows = _raw_stream(spark, raw).withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     faulty = F.size("defects") > 0
     flagged = orders.typed(orders.with_defects(orders.parse_orders(rows), _master(spark, master))).select(
-        *_LOADED.names,
+        *LOADED_POSITION.names,
         *TYPED_ORDER.names,
         "copy",
         faulty.alias("faulty"),
@@ -128,8 +114,8 @@ def start_current_orders(
     table = current_orders(spark, target)
 
     def apply_corrections(rows: DataFrame, batch: Batch) -> None:
-        sent = F.col("msg_timestamp")
-        versions = orders.faultless_orders(rows, _master(spark, master)).withColumns({"created_at": sent, "updated_at": sent})
+        times = {"created_at": F.col("msg_timestamp"), "updated_at": F.col("msg_timestamp")}
+        versions = orders.faultless_orders(rows, _master(spark, master)).withColumns(times)
         upsert(table, versions, _latest_versions, batch.write_id)
 
     return start_stream(_raw_stream(spark, raw), apply_corrections, checkpoint, interval)
@@ -151,7 +137,7 @@ def start_product_check(
 
     # Both writes of a batch must meet the same master, even if it is replaced or the job dies between them.
     seen = Folder(spark, f"{checkpoint}/master_seen", record(product_id=TEXT))
-    stream = orders.parse_order_texts(_raw_stream(spark, raw)).select(*_LOADED.names, *ORDER_PAYLOAD.names)
+    stream = orders.parse_order_texts(_raw_stream(spark, raw)).select(*LOADED_POSITION.names, *ORDER_PAYLOAD.names)
     return start_stream(stream, check, checkpoint, interval)
 
 
@@ -168,4 +154,5 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     merged = versions.groupBy("order_id").agg(
         F.min("created_at").alias("created_at"), F.max(F.struct(*_VERSION_ORDER, *details)).alias("latest")
     )
-    return merged.select("order_id", "created_at", "latest.*", F.shiftright("order_id", _ID_RANGE_BITS).alias("id_range"))
+    id_range = F.shiftright("order_id", _ID_RANGE_BITS).alias("id_range")
+    return merged.select("order_id", "created_at", "latest.*", id_range)

@@ -1,7 +1,5 @@
 """Jobs over the payment topic."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,24 +10,12 @@ from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.feeds.payments import PAYMENT_KEY, parse_payments, rejection_reason, silver_payments
 from tillflow.functions.money import from_cents
 from tillflow.functions.times import plus_seconds, utc_date
-from tillflow.maintenance.upsert import days_of
-from tillflow.schemas import (
-    BOOLEAN,
-    DATE,
-    DOUBLE,
-    INT,
-    LONG,
-    PAYMENT_PAYLOAD,
-    POSITION,
-    SILVER_PAYMENT,
-    TEXT,
-    TIMESTAMP,
-    record,
-)
+from tillflow.layers import event_folder, payment_routes
+from tillflow.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.events import event_folder
-from tillflow.streaming.routing import Routes, start_lossless_split
+from tillflow.sources.upsert import days_of, with_next_days
+from tillflow.streaming.routing import start_lossless_split
 from tillflow.streaming.runner import DEFAULT_INTERVAL, DRAIN, Batch, on_whole_batch, start_stream
 
 MIN_STREAK = 3
@@ -48,15 +34,6 @@ STREAK = record(
 )
 
 
-def payment_routes(spark: SparkSession, target: str) -> Routes:
-    parsed = record(POSITION, PAYMENT_PAYLOAD)
-    return {
-        "silver": Folder(spark, f"{target}/silver", SILVER_PAYMENT, "payment_date"),
-        "duplicate": Folder(spark, f"{target}/duplicate", parsed),
-        "quarantine": Folder(spark, f"{target}/quarantine", record(parsed, reason=TEXT, raw_event=TEXT)),
-    }
-
-
 def start_silver_payments(
     spark: SparkSession, topic: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
@@ -66,9 +43,7 @@ def start_silver_payments(
     flagged = payments.withColumn("reason", rejection_reason()).withColumns(
         {"faulty": faulty, "raw_event": F.when(faulty, F.col("raw_event"))}
     )
-    routes = payment_routes(spark, target)
-    routes["silver"].create()
-    return start_lossless_split(flagged, PAYMENT_KEY, SEND_ORDER, routes, checkpoint, interval)
+    return start_lossless_split(flagged, PAYMENT_KEY, SEND_ORDER, payment_routes(spark, target), checkpoint, interval)
 
 
 def start_purchase_match(
@@ -90,9 +65,9 @@ def start_purchase_match(
         attempts.append(rows.where(F.isnotnull("payment_id")).withColumn("day", day), batch.write_id)
 
         def judged(stored: DataFrame) -> DataFrame:
-            purchases = stored.select(*_PURCHASE.names).union(rows.where(F.isnull("payment_id")).select(*_PURCHASE.names))
-            in_reach = attempts.read(days | {each + timedelta(days=1) for each in days})
-            return match_purchases(purchases, in_reach).withColumn("day", day)
+            arrived = rows.where(F.isnull("payment_id")).select(*_PURCHASE.names)
+            in_reach = attempts.read(with_next_days(days))
+            return match_purchases(stored.select(*_PURCHASE.names).union(arrived), in_reach).withColumn("day", day)
 
         verdicts.rewrite(judged, days, batch.write_id)
 
@@ -103,6 +78,7 @@ def start_purchase_match(
 
 
 def read_verdicts(spark: SparkSession, target: str) -> DataFrame:
+    """The present verdict on every purchase."""
     return Folder(spark, target, VERDICT).read().drop("day")
 
 
@@ -127,4 +103,5 @@ def start_failure_streaks(
 def read_failure_streaks(spark: SparkSession, target: str) -> DataFrame:
     """The stored streaks of three or more failures, ended or not."""
     streaks = Folder(spark, target, STREAK).read().where(F.col("failures") >= MIN_STREAK)
-    return streaks.withColumn("failed_cents", from_cents(F.col("failed_cents"))).withColumnRenamed("failed_cents", "failed_amount")
+    streaks = streaks.withColumnRenamed("failed_cents", "failed_amount")
+    return streaks.withColumn("failed_amount", from_cents(F.col("failed_amount")))

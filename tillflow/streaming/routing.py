@@ -1,25 +1,25 @@
 """Sending the rows of one stream to several folders."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.layers import Routes
 from tillflow.operators.columns import cached, present
 from tillflow.operators.dedup import settle_claims, with_claims
-from tillflow.sources.folders import Folder
 from tillflow.streaming.runner import Batch, start_stream
 
-Routes = Mapping[str, Folder]
 WriteListener = Callable[[str, Batch, int], None]
 
 
-def append_routes(rows: DataFrame, routes: Routes, batch: Batch, on_written: WriteListener | None = None) -> None:
+def append_routes(rows: DataFrame, routes: Routes, batch: Batch, on_written: WriteListener | None = None) -> int:
     """Append every row of a cached batch to the folder named by its ``outcome``; one without rows gets no file.
 
     The folders are served in order. After each, ``on_written`` is told its name, the batch and the row count.
+    Returns the number of rows in the batch, routed or not.
     """
     counts = dict(rows.groupBy("outcome").count().collect())
     for outcome, folder in routes.items():
@@ -27,6 +27,7 @@ def append_routes(rows: DataFrame, routes: Routes, batch: Batch, on_written: Wri
             folder.append(rows.where(F.col("outcome") == outcome), batch.write_id)
         if on_written:
             on_written(outcome, batch, counts.get(outcome, 0))
+    return sum(counts.values())
 
 
 def read_routes(routes: Routes) -> DataFrame:
@@ -44,6 +45,7 @@ def start_lossless_split(
     ``order`` per value of ``keys`` is accepted, as is every row with a null key, and nothing is ever late.
     """
     accepted, duplicate, quarantine = routes
+    routes[accepted].create()
     comparable = ~F.col("faulty") & present(*keys)
     outcome = F.when(F.col("faulty"), quarantine).when(comparable & ~F.col("first_copy"), duplicate).otherwise(accepted)
 

@@ -5,7 +5,7 @@ waiting and then stop.
 """
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
@@ -27,7 +27,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Settings that single jobs ask for. Counting the rows of the state costs one more lookup per write.
+COUNT_STATE_ROWS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 _starting = threading.Lock()
 
 
@@ -42,7 +47,12 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 def start_stream(
-    rows: DataFrame, handle: BatchHandler, checkpoint: str, interval: str, mode: str = "append"
+    rows: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    interval: str,
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with every micro-batch of ``rows``. It must read all of a batch if the stream keeps state."""
     spark = rows.sparkSession
@@ -55,13 +65,14 @@ def start_stream(
         write_id = f"{stream_id()}_{number}"
         handle(_in_session(spark, batch_rows, f"batch_{write_id}"), Batch(number, write_id))
 
-    return start_writer(spark, rows.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
+    with _starting, _defaults(spark, {**_STATE_DEFAULTS, **(settings or {})}):
+        return start_writer(rows.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
 
 
-def start_writer(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+def start_writer(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+    """Start a stream whose sink is already chosen."""
     trigger = {"availableNow": True} if interval == DRAIN else {"processingTime": interval}
-    with _starting, _state_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def on_whole_batch(handle: BatchHandler) -> BatchHandler:
@@ -96,12 +107,11 @@ def _in_session(spark: SparkSession, rows: DataFrame, view: str) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a starting stream copies them."""
-    defaults = dict(_STATE_DEFAULTS)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in those ``settings`` that the session leaves open, just while a starting stream copies them."""
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        settings = settings | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -20,11 +20,11 @@ from tillflow.analytics.shoppers import (
 from tillflow.feeds.events import CART, PURCHASE, is_type
 from tillflow.functions.money import from_cents
 from tillflow.functions.times import MICROS, plus_seconds, utc_date
-from tillflow.maintenance.upsert import days_of
+from tillflow.layers import event_folder
 from tillflow.operators.columns import cached, present
 from tillflow.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
-from tillflow.streaming.events import event_folder
+from tillflow.sources.upsert import days_of, with_next_days
 from tillflow.streaming.marks import HighWaterMark
 from tillflow.streaming.runner import DRAIN, Batch, start_stream
 
@@ -47,12 +47,12 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of each user's sessions, cut at pauses of more than 30 minutes; a late event may join two."""
     sessions = Folder(spark, target, SESSION, "end_day")
+    reach = plus_seconds("session_start", -SESSION_GAP_SECONDS), plus_seconds("session_end", SESSION_GAP_SECONDS)
 
     def absorb(events: DataFrame, batch: Batch) -> None:
         if sessions.has_write(batch.write_id):
             return
         with cached(session_fragments(events)) as fragments:
-            reach = plus_seconds("session_start", -SESSION_GAP_SECONDS), plus_seconds("session_end", SESSION_GAP_SECONDS)
 
             def merged(stored: DataFrame) -> DataFrame:
                 joined = merge_sessions(stored.drop("end_day").unionByName(fragments))
@@ -66,6 +66,7 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The stored sessions, open ones included."""
     sessions = Folder(spark, target, SESSION).read()
     return sessions.withColumn("revenue", from_cents(F.col("revenue_cents"))).drop("revenue_cents", "end_day")
 
@@ -91,7 +92,7 @@ def start_abandoned_carts(
 
             def judged(stored: DataFrame) -> DataFrame:
                 added = stored.select(*_CART.names).union(actions.where(is_type(CART)).select(*_CART.names))
-                unbought = unbought_carts(added, purchases.read(days | {each + timedelta(days=1) for each in days}))
+                unbought = unbought_carts(added, purchases.read(with_next_days(days)))
                 expired = F.unix_micros("event_time") + CART_WAIT_SECONDS * MICROS <= now
                 return unbought.withColumns({"abandoned": expired, "day": day})
 
@@ -104,6 +105,7 @@ def start_abandoned_carts(
 
 
 def read_abandoned_carts(spark: SparkSession, target: str) -> DataFrame:
+    """The stored carts whose hour has passed without a purchase."""
     abandoned = Folder(spark, target, UNBOUGHT_CART).read().where("abandoned")
     return abandoned.select(*_CART.names).withColumnRenamed("event_time", "carted_at")
 
