@@ -30,25 +30,42 @@ def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
 
 
 def ordered(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: [f"{v + 0.0:.9g}" if isinstance(v, float) else repr(v) for v in row])
+    return sorted(map(tuple, rows), key=lambda row: list(map(_sort_key, row)))
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Both hold the same rows, in any order, with floats equal to twelve digits."""
     found, wanted = rows_of(actual), ordered(expected)
+    sizes = f"found {len(found)} rows, wanted {len(wanted)}"
     for got, want in zip(found, wanted):
-        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want}; {len(found)} and {len(wanted)} rows"
-    assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
+        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want}; {sizes}"
+    assert len(found) == len(wanted), sizes
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, ignore_other_columns: bool = False) -> None:
     """``actual`` has the columns and the rows that DuckDB computes for ``sql``."""
     with connect(data_dir) as connection:
         expected = pa.table(connection.sql(sql))
+    if ignore_other_columns:
+        actual = actual.select(*expected.column_names)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return rows_of(pa.table(connection.sql(sql)))
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """The values of one column, sorted as text."""
+    return [value for (value,) in rows_of(rows.select(column))]
+
+
+def _sort_key(value) -> str:
+    return f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value)
+
+
 def _naive(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -16,7 +16,7 @@ from tillflow.feeds.events import EVENT_KEY, first_deliveries, parse_events, rep
 from tillflow.feeds.messages import MESSAGE_ID
 from tillflow.functions.times import DAY, time_slot
 from tillflow.layers import event_folder, strict_event_routes
-from tillflow.operators.columns import absent_from, any_of
+from tillflow.operators.columns import absent_from, any_of, look_up
 from tillflow.schemas import BRONZE
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch, materialize
@@ -106,12 +106,11 @@ def _days_between(first: date, last: date) -> list[date]:
 
 def _one_task_per_file(rows: DataFrame, day_files: dict[str | None, int]) -> DataFrame:
     """Give every date a run of as many tasks as it is to have files, and spread its rows evenly over them."""
-    runs, tasks = [], 0
-    for files in day_files.values():
-        runs.append([tasks, files])
+    runs, tasks = {}, 0
+    for day, files in day_files.items():
+        runs[day or ""] = [tasks, files]
         tasks += files
-    run_of_day = F.map_from_arrays(F.lit([day or "" for day in day_files]), F.lit(runs))
-    run = run_of_day[F.coalesce(F.col("event_date").cast("string"), F.lit(""))]
+    run = look_up(runs, F.coalesce(F.col("event_date").cast("string"), F.lit("")))
     first_task, files = run[0], run[1]
     return rows.repartitionById(tasks, (first_task + F.pmod(F.hash(*rows.columns), files)).cast("int"))
 

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import no_rows
+from tillflow.schemas import LONG, TEXT, record
+from tillflow.sources.folders import Folder
+
+_REPORT = record(column_name=TEXT, data_type=TEXT, row_count=LONG, null_count=LONG)
+
 
 def describe_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Report the columns found in a Parquet folder, with their types, the row count and their nulls."""
+    if Folder(spark, folder).existing().is_bare():
+        return no_rows(spark, _REPORT)
     rows = show_layer(spark, folder)
     columns = [
         F.struct(

@@ -1,6 +1,6 @@
 """Small helpers for shaping and matching rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_, or_
@@ -23,6 +23,13 @@ def present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def look_up(table: Mapping, key: Column) -> Column:
+    """The value for ``key`` in a small Python mapping, or null."""
+    if not table:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
     return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])

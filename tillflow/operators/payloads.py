@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
 from tillflow.functions.numbers import is_finite
-from tillflow.operators.columns import with_computed_once
+from tillflow.operators.columns import look_up, with_computed_once
 from tillflow.schemas import BOOLEAN, DOUBLE, TEXT, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
@@ -13,6 +13,8 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 # How the schema of a variant begins, and the JSON type that stands for. All others are numbers.
 _JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
+# How a value begins in a map of tagged texts, and JSON of the same type. Spark puts NaN and Infinity in quotes.
+_STAND_INS = {_STRING_TAG: '""', "{": "{}", "[": "[]", '"': "0.5"}
 
 
 def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
@@ -43,8 +45,7 @@ def with_members(rows: DataFrame, payload: str) -> DataFrame:
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``, for a value of ``members``."""
-    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.coalesce(F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
+    return F.coalesce(look_up(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
 
 
 def _framed(text: Column) -> Column:
@@ -70,9 +71,7 @@ def _irregular_members(payload: str) -> Column:
 
     def put(members: Column, entry: Column) -> Column:
         name, text = F.substr(entry.key, F.lit(len(_STRING_TAG) + 1)), F.coalesce(entry.value, F.lit("null"))
-        alike = F.when(text.startswith(_STRING_TAG), '""').when(text.startswith("{"), "{}")
-        alike = alike.when(text.startswith("["), "[]").otherwise(text)
-        value = F.coalesce(F.try_parse_json(alike), F.lit(float("nan")).cast("variant"))
+        value = F.parse_json(F.coalesce(look_up(_STAND_INS, F.substring(text, 1, 1)), text))
         return F.map_concat(F.map_filter(members, lambda other, _: other != name), F.create_map(name, value))
 
     return F.aggregate(F.map_entries(texts), F.create_map().cast("map<string, variant>"), put)

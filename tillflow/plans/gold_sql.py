@@ -51,3 +51,6 @@ WHERE event_type = 'add_to_cart' AND event_time + INTERVAL 1 HOUR <= (SELECT max
             AND later.event_time BETWEEN cart.event_time AND cart.event_time + INTERVAL 1 HOUR)
 GROUP BY user_id, product_id, event_time
 """
+
+# The user metrics without their estimated session count.
+USER_TOTALS = f"SELECT user_id, count(*) AS total_events, {money()} AS total_spend FROM event_history GROUP BY user_id"

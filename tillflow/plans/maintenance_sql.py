@@ -25,7 +25,7 @@ _COLUMN_REPORTS = " UNION ALL ".join(
 LAYER_READBACK = f"""
 WITH bronze AS ({EVENTS_BRONZE_INGEST}), payment_bronze AS ({PAYMENTS_BRONZE_INGEST}),
 silver AS (SELECT * FROM event_history), gold AS ({GOLD_PRODUCT_METRICS})
-{_COLUMN_REPORTS}
+SELECT * FROM ({_COLUMN_REPORTS}) WHERE layer <> 'silver' OR row_count > 0
 """
 
 SILVER_MERGE_NEW_EVENTS = f"""

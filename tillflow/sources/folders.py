@@ -65,6 +65,10 @@ class Folder:
             raise FileNotFoundError(self.path)
         return self
 
+    def is_bare(self) -> bool:
+        """Whether no data file has ever been put here, so that there is not even a schema to find."""
+        return not self._files.names(self.path)
+
     def partition_of(self, file: str) -> str | None:
         """The partition value, as text, of a file named by :meth:`file_sizes`."""
         value = file.partition("/")[0].removeprefix(f"{self.partition_by}=")

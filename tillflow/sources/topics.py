@@ -15,7 +15,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.columns import conform
+from tillflow.operators.columns import conform, look_up
 from tillflow.schemas import MESSAGE
 from tillflow.sources.files import Files
 from tillflow.sources.folders import Folder
@@ -105,7 +105,7 @@ class FolderTopic:
         files, note = Files(self.spark, checkpoint), f"{checkpoint}/skipped_offsets.json"
         if not files.exists(note):
             files.create_json(note, list(self.end_offsets(as_of).items()))
-        skipped = _by_partition(dict(files.read_json(note)))
+        skipped = look_up(dict(files.read_json(note)), F.col("msg_partition"))
         return self.stream().where(F.coalesce(F.col("msg_offset") > skipped, F.lit(True)))
 
     def end_offsets(self, as_of: datetime | None = None) -> dict[int, int]:
@@ -116,7 +116,7 @@ class FolderTopic:
     def publish(self, records: DataFrame) -> None:
         """Append ``topic``, ``msg_key`` and ``msg_value``. Each task continues one partition, without a shuffle."""
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.col("msg_partition").cast("long"), 33)
-        first_offset = F.coalesce(_by_partition(self.end_offsets()) + 1, F.lit(0))
+        first_offset = F.coalesce(look_up(self.end_offsets(), F.col("msg_partition")).cast("long") + 1, F.lit(0))
         placed = records.withColumn("msg_partition", F.spark_partition_id())
         self._folder.append(
             placed.withColumns({"msg_offset": first_offset + place_in_task, "msg_timestamp": F.current_timestamp()})
@@ -133,12 +133,5 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return conform(records.withColumnsRenamed(_KAFKA_COLUMNS), MESSAGE)
 
 
-def _by_partition(offsets: dict[int, int]) -> Column:
-    if not offsets:
-        return F.lit(None).cast("long")
-    lookup = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
-    return F.try_element_at(lookup, F.col("msg_partition")).cast("long")
-
-
 def _jaas_quoted(secret: str) -> str:
     return '"' + secret.replace("\\", "\\\\").replace('"', '\\"') + '"'
