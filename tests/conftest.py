@@ -14,7 +14,7 @@ from tillflow.sources.scratch import clear_scratch
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("tillflow tests", cores=3, memory="4g")
+    session = local_session("tillflow tests", cores=4, memory="4g")
     session.sparkContext.setLogLevel("OFF")
     # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -1,7 +1,7 @@
-"""Models are judged on rows that they were not trained on, and must not see what they predict."""
+"""Models are scored on rows that they were not trained on, and must not see what they predict."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from itertools import islice
 
 import numpy as np
@@ -20,7 +20,7 @@ from tillflow.models.recommendations import recommend_products
 from tillflow.models.segments import segment_users
 from tillflow.plans import inputs, models
 from tillflow.plans.models import LAST_EVENT_WEEK
-from tillflow.schemas import SILVER_EVENT
+from tillflow.schemas import SILVER_EVENT, SILVER_PAYMENT
 
 
 def area_under_curve(scored: pd.DataFrame, label: str) -> float:
@@ -88,7 +88,10 @@ def test_failure_model_ranks_and_is_calibrated(spark, large_tables):
 
 
 def test_failure_model_uses_only_strictly_earlier_payments(spark, awkward_tables):
+    start = datetime.combine(LAST_EVENT_WEEK, time())
+    tied = [(9, n, start, f"tied-{n}", 1, 10.0, "upi", "SUCCESS", LAST_EVENT_WEEK) for n in range(3)]
     payments = silver_payments(inputs.read(spark, awkward_tables, "payment_topic"))
+    payments = payments.unionByName(frame(spark, SILVER_PAYMENT, tied))
     held_out = F.col("msg_timestamp") >= midnight(LAST_EVENT_WEEK)
     all_failing = payments.withColumn("payment_status", F.when(held_out, "FAILED").otherwise(F.col("payment_status")))
     earliest = payments.where(F.col("msg_timestamp") == midnight(LAST_EVENT_WEEK)).select("payment_id")
@@ -96,7 +99,7 @@ def test_failure_model_uses_only_strictly_earlier_payments(spark, awkward_tables
         dict(failure_risk(rows, LAST_EVENT_WEEK).join(earliest, "payment_id")["payment_id", "probability"].collect())
         for rows in (payments, all_failing)
     )
-    assert len(seen) > 1 and blind == pytest.approx(seen)
+    assert len(seen) >= len(tied) and blind == pytest.approx(seen)
 
 
 def test_forecast_beats_zero_and_last_week(spark, large_tables):
@@ -140,3 +143,11 @@ def test_models_cope_with_hardly_any_rows(spark, users):
     assert segment_users(events).dropna(subset="segment").count() == users
     assert recommend_products(events, tomorrow).count() == users * (users - 1)
     assert purchase_propensity(events, at().date()).first().probability == 0.5
+
+
+def test_clustering_copes_with_a_crowd_of_equal_users(spark):
+    crowd = [silver_row("view", 0, user=user) for user in range(200)]
+    events = frame(spark, SILVER_EVENT, [*crowd, silver_row("purchase", 0, user=200, product="P2")])
+    assert sorted(Counter(row.segment for row in segment_users(events).collect()).values()) == [1, 200]
+    offers = recommend_products(events, at(days=1).date()).collect()
+    assert Counter(row.product_id for row in offers) == {"P2": 200, "P1": 1}

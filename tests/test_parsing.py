@@ -1,4 +1,4 @@
-"""How single payloads are read and judged. All are made up, and many are corrupted on purpose."""
+"""How single payloads are read and checked. All are made up, and many are corrupted on purpose."""
 
 from datetime import datetime
 from math import inf, nan
@@ -132,7 +132,7 @@ def test_order_defects_are_listed_in_field_order(spark):
     }
     master = frame(spark, PRODUCT_MASTER, [("P001", None, None, None)] * 2)
     checked = orders.with_defects(orders.parse_orders(frame(spark, RAW_ORDER, raw_rows(*expected))), master)
-    assert_rows(checked.select("msg_value", F.array_join("defects", ",")), expected.items())
+    assert_rows(checked.select("msg_value", "reasons"), expected.items())
 
 
 def test_drift_reads_repeated_names_and_bare_nan(spark):

@@ -1,6 +1,6 @@
 """Figures over silver payments, alone and set against purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds.events import PURCHASE, is_type
@@ -9,7 +9,6 @@ from tillflow.feeds.payments import succeeded
 from tillflow.functions.money import amount_if, cents, from_cents, money_sum
 from tillflow.functions.times import MINUTE, time_slot, utc_date
 from tillflow.operators.look_ahead import look_ahead
-from tillflow.operators.running import total, with_preceding
 
 PAYMENT_WINDOW_SECONDS = 15 * MINUTE
 
@@ -45,16 +44,15 @@ def match_purchases(purchases: DataFrame, attempts: DataFrame) -> DataFrame:
 def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:
     """Every run of failures in ``payments``, where a user's first run continues their row in ``open_streaks``.
 
-    A run is identified by the number of the user's successes before it, and ``recovered`` if one follows.
+    A run is ``recovered`` if a success follows it. Runs are first found within each minute, which spreads a
+    busy account over many tasks. Only the first and last of a minute can go on beyond it, and only those
+    are then brought together per user.
     """
-    numbered = with_preceding(
-        payments, ["user_id"], [time_slot("msg_timestamp", 10 * MINUTE)], SEND_ORDER, run=total(succeeded().cast("int"))
-    )
     failed = ~succeeded()
     failed_at = F.when(failed, F.col("msg_timestamp"))
-    pieces = numbered.select(
+    pieces = payments.select(
         "user_id",
-        "run",
+        time_slot("msg_timestamp", MINUTE).alias("block"),
         F.struct(*SEND_ORDER).alias("place"),
         F.col("payment_id").alias("first_payment_id"),
         failed_at.alias("started_at"),
@@ -63,17 +61,11 @@ def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:
         cents(amount_if(failed)).alias("failed_cents"),
         succeeded().alias("recovered"),
     )
-    # An open streak has no place, and null sorts first.
-    pieces = pieces.unionByName(open_streaks.withColumn("run", F.lit(0)), allowMissingColumns=True)
-    streaks = pieces.groupBy("user_id", "run").agg(
-        F.min(F.struct("place", "first_payment_id"))["first_payment_id"].alias("first_payment_id"),
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("failures").alias("failures"),
-        F.sum("failed_cents").alias("failed_cents"),
-        F.bool_or("recovered").alias("recovered"),
-    )
-    return streaks.where(F.col("failures") > 0).drop("run")
+    enclosed = (F.col("run") > 0) & F.col("recovered")
+    runs = _joined_runs(pieces).withColumn("block", F.when(enclosed, F.col("block")))
+    # An open streak has no block and no place, and null sorts first.
+    streaks = _joined_runs(runs.unionByName(open_streaks, allowMissingColumns=True))
+    return streaks.where(F.col("failures") > 0).drop("block", "place", "run")
 
 
 def unreconciled_days(events: DataFrame, payments: DataFrame) -> DataFrame:
@@ -91,3 +83,19 @@ def unreconciled_days(events: DataFrame, payments: DataFrame) -> DataFrame:
     )
     difference = from_cents(cents(F.col("revenue")) - cents(F.col("collected")))
     return days.withColumn("difference", difference).where(F.col("difference") != 0)
+
+
+def _joined_runs(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of each user and block up to every success; ``run`` counts the successes before them."""
+    earlier = Window.partitionBy("user_id", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = pieces.withColumn("run", F.count_if("recovered").over(earlier))
+    first = F.min(F.struct("place", "first_payment_id"))
+    return numbered.groupBy("user_id", "block", "run").agg(
+        first["place"].alias("place"),
+        first["first_payment_id"].alias("first_payment_id"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failures").alias("failures"),
+        F.sum("failed_cents").alias("failed_cents"),
+        F.bool_or("recovered").alias("recovered"),
+    )

@@ -89,7 +89,7 @@ def catalogue(master: DataFrame) -> DataFrame:
 
 
 def with_defects(orders: DataFrame, master: DataFrame) -> DataFrame:
-    """Add ``defects`` to parsed orders: for each field the first code that applies, none for a faultless order."""
+    """Add ``reasons`` to parsed orders: each field's first code that applies, joined by commas, or the empty text."""
     product, amount, quantity = F.col("product_id"), F.col("amount_num"), F.col("quantity_num")
     checks_by_field = [
         {
@@ -114,12 +114,21 @@ def with_defects(orders: DataFrame, master: DataFrame) -> DataFrame:
     ]
     codes = [F.coalesce(*[F.when(failed, code) for code, failed in checks.items()]) for checks in checks_by_field]
     looked_up = orders.join(F.broadcast(catalogue(master).select("product_id", "listings")), "product_id", "left")
-    return with_computed_once(looked_up, defects=F.array_compact(F.array(*codes))).drop("listings")
+    return with_computed_once(looked_up, reasons=F.concat_ws(",", *codes)).drop("listings")
+
+
+def has_defects() -> Column:
+    return F.col("reasons") != ""
+
+
+def defect_codes() -> Column:
+    """The ``reasons`` of an order as an array, which is null for a faultless one."""
+    return F.when(has_defects(), F.split("reasons", ","))
 
 
 def faultless_orders(raw: DataFrame, master: DataFrame) -> DataFrame:
     """Every raw row without defects, typed."""
-    faultless = with_defects(parse_orders(raw), master).where(F.size("defects") == 0)
+    faultless = with_defects(parse_orders(raw), master).where(~has_defects())
     return typed(faultless).select(*TYPED_ORDER.names, *LOAD_ORDER)
 
 

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import midnight
+from tillflow.models.clustering import fit_clusters
 from tillflow.operators.running import total, with_preceding
 from tillflow.sources.scratch import Scratch, materialize
 
@@ -46,10 +46,9 @@ def _with_taste(known: DataFrame, tastes: int) -> DataFrame:
         profiles = hasher.transform(scratch.keep(users))
         rarity = IDF(inputCol="met").fit(profiles).idf + _MIN_WEIGHT
         profiles = ElementwiseProduct(inputCol="met", outputCol="features", scalingVec=rarity).transform(profiles)
-        clustering = KMeans(
-            k=tastes, predictionCol="taste", distanceMeasure="cosine", initMode="random", maxIter=8, seed=0
-        )
-        return materialize(clustering.fit(profiles).transform(profiles).select("user_id", "products", "taste"))
+        model = fit_clusters(profiles, tastes, distanceMeasure="cosine", initMode="random", maxIter=8)
+        assigned = model.transform(profiles) if model else profiles.withColumn("prediction", F.lit(0))
+        return materialize(assigned.select("user_id", "products", F.col("prediction").alias("taste")))
 
 
 def _charts(known: DataFrame, users: DataFrame, tastes: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """Groups of users who shop alike."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from tillflow.feeds.events import PURCHASE, is_type
 from tillflow.functions.money import amount_if, money_sum
 from tillflow.functions.numbers import is_finite
-from tillflow.operators.columns import cached
+from tillflow.models.clustering import fit_clusters
 from tillflow.sources.scratch import materialize
 
 _MEASURES = ("total_events", "total_sessions", "purchases", "spend")
@@ -28,15 +27,15 @@ def segment_users(events: DataFrame, segments: int = 4, restarts: int = 2) -> Da
     users = materialize(users)
     logs = [_logarithm(F.col(name)) for name in _MEASURES]
     moments = users.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if not any(spread for _, spread in moments):
+    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
+    points = users.select(array_to_vector(F.array(*scaled)).alias("features"))
+    model = fit_clusters(points, segments, restarts, initSteps=segments - 1, maxIter=40, tol=5e-3)
+    if model is None:
         return users.withColumn("segment", F.lit(0))
 
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
-    with cached(users.select(array_to_vector(F.array(*scaled)).alias("features"))) as points:
-        fits = [KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3).fit(points) for seed in range(restarts)]
-        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
     # Numbering the centres by activity keeps the segments comparable from one run to the next.
-    distances = [sum((x - c) ** 2 for x, c in zip(scaled, centre)) for centre in sorted(c.tolist() for c in centres)]
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    distances = [sum((x - c) ** 2 for x, c in zip(scaled, centre)) for centre in centres]
     choices = [F.struct(distance.alias("distance"), F.lit(n).alias("segment")) for n, distance in enumerate(distances)]
     return users.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.feeds.orders import (
     LOAD_ORDER,
     PRODUCT_ID_FORMAT,
+    defect_codes,
     is_acceptable,
     is_faulty,
     parse_order_texts,
@@ -54,18 +55,17 @@ def text_profile(rows: DataFrame) -> DataFrame:
 
 def defect_reasons(records: DataFrame, master: DataFrame) -> DataFrame:
     """Every order record with the codes of all its defects."""
-    return with_defects(with_numbers(records), master).select(
-        *ORDER_PAYLOAD.names, F.array_join("defects", ",").alias("reasons"), F.size("defects").alias("defect_count")
-    )
+    defect_count = F.coalesce(F.array_size(defect_codes()), F.lit(0)).alias("defect_count")
+    return with_defects(with_numbers(records), master).select(*ORDER_PAYLOAD.names, "reasons", defect_count)
 
 
 def daily_defects(raw: DataFrame, master: DataFrame) -> DataFrame:
     """How many of each day's raw orders have each defect."""
     # Days have few combinations of defects, so those are counted first and only then taken apart.
     sent_date = utc_date("msg_timestamp").alias("sent_date")
-    combinations = with_defects(parse_orders(raw), master).groupBy(sent_date, "defects").count()
+    combinations = with_defects(parse_orders(raw), master).groupBy(sent_date, "reasons").count()
     sized = combinations.withColumn("day_rows", F.sum("count").over(Window.partitionBy("sent_date")))
-    reasons = sized.withColumn("reason", F.explode("defects")).groupBy("sent_date", "reason")
+    reasons = sized.withColumn("reason", F.explode(defect_codes())).groupBy("sent_date", "reason")
     counts = reasons.agg(F.sum("count").alias("defect_rows"), F.max("day_rows").alias("day_rows"))
     return counts.withColumn("defect_rate", F.col("defect_rows") / F.col("day_rows"))
 
@@ -81,9 +81,9 @@ def row_accounting(raw: DataFrame, master: DataFrame) -> DataFrame:
     rejected = F.when(F.col("listed"), "faulty_with_known_product").otherwise("invalid")
     accepted = F.when(F.col("listed"), "valid").otherwise("unknown_product")
     refusal = F.when(is_acceptable(), None).when(is_faulty(), rejected).otherwise("incomplete")
-    judged = with_computed_once(orders, refusal=refusal)
+    checked = with_computed_once(orders, refusal=refusal)
     order_id = F.when(F.isnull("refusal"), F.col("order_id_num"))
-    groups = judged.groupBy("refusal", order_id).agg(
+    groups = checked.groupBy("refusal", order_id).agg(
         F.count("*").alias("rows"), F.min_by(accepted, F.struct(*LOAD_ORDER)).alias("first")
     )
     first = F.struct(F.coalesce("refusal", "first").alias("outcome"), F.lit(1).alias("rows"))

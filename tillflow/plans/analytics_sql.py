@@ -160,7 +160,7 @@ ORDERS_VERSION_HISTORY = f"""
 WITH {STRICT_ORDERS},
 sent AS (
     SELECT *, (customer_id, region, product_id, quantity, amount) AS details
-    FROM judged_orders WHERE outcome <> 'quarantine'
+    FROM sorted_orders WHERE outcome <> 'quarantine'
     QUALIFY row_number() OVER (PARTITION BY order_id, msg_partition, msg_offset ORDER BY load_time) = 1
 ),
 changes AS (

@@ -95,7 +95,7 @@ typed_payments AS (
         body ->> 'payment_method' AS payment_method, body ->> 'payment_status' AS payment_status
     FROM payment_messages
 ),
-judged_payments AS (
+sorted_payments AS (
     SELECT *, CASE WHEN NOT is_valid THEN 'quarantine'
         WHEN row_number() OVER (PARTITION BY is_valid, payment_id ORDER BY {SEND_ORDER}) = 1 THEN 'silver'
         ELSE 'duplicate' END AS outcome
@@ -106,7 +106,7 @@ judged_payments AS (
         FROM typed_payments
     )
 ),
-payments AS (SELECT *, payment_status = 'SUCCESS' AS succeeded FROM judged_payments WHERE outcome = 'silver')"""
+payments AS (SELECT *, payment_status = 'SUCCESS' AS succeeded FROM sorted_payments WHERE outcome = 'silver')"""
 
 _ORDER_MEMBERS = ", ".join(f"body ->> '{name}' AS {name}" for name in ORDER_TEXTS.split(", "))
 ORDERS_OF_MESSAGES = order_numbers(f"(SELECT *, {_ORDER_MEMBERS} FROM order_messages)")
@@ -151,7 +151,7 @@ checked_orders AS (
 )"""
 
 STRICT_ORDERS = f"""{PARSED_ORDERS}, {ORDER_DEFECTS},
-judged_orders AS (
+sorted_orders AS (
     SELECT msg_partition, msg_offset, msg_timestamp, load_time,
         CASE WHEN reasons <> '' THEN 'quarantine'
             WHEN row_number() OVER (PARTITION BY reasons, order_id_num ORDER BY load_time, {SEND_ORDER}) = 1
@@ -161,4 +161,4 @@ judged_orders AS (
         amount_num AS amount
     FROM checked_orders
 ),
-good_orders AS (SELECT * FROM judged_orders WHERE outcome = 'valid')"""
+good_orders AS (SELECT * FROM sorted_orders WHERE outcome = 'valid')"""

@@ -92,14 +92,14 @@ lags AS (
             - epoch_us(event_time) AS lag_micros
     FROM parsed_events WHERE event_time IS NOT NULL
 ),
-judged AS (
+compared AS (
     SELECT *, lag_micros >= allowance_minutes * CAST(60000000 AS BIGINT) AS lost
     FROM (SELECT unnest([1, 2, 10, 60, 1440]) AS allowance_minutes) LEFT JOIN lags ON true
 )
 SELECT allowance_minutes, count(event_time) AS timed_messages, count(*) FILTER (WHERE lost) AS lost_messages,
     count(*) FILTER (WHERE lost AND event_type = 'purchase') AS lost_purchases,
     lost_messages / nullif(timed_messages, 0) AS lost_share
-FROM judged GROUP BY allowance_minutes
+FROM compared GROUP BY allowance_minutes
 """
 
 QUARANTINE_REVIEW_SAMPLE = f"""
@@ -228,7 +228,7 @@ FROM compared GROUP BY ALL
 PAYMENT_STATUS_REVERSALS = f"""
 WITH {PAYMENTS},
 latest AS (
-    SELECT * FROM judged_payments WHERE outcome = 'duplicate'
+    SELECT * FROM sorted_payments WHERE outcome = 'duplicate'
     QUALIFY row_number() OVER (
         PARTITION BY payment_id ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1
 )

@@ -56,13 +56,13 @@ SELECT row_number() OVER (ORDER BY load_time, order_id NULLS FIRST) AS row_no,
 FROM valid_orders
 """
 
-ORDERS_STRICT_SPLIT = f"WITH {STRICT_ORDERS} SELECT * EXCLUDE (msg_timestamp) FROM judged_orders"
+ORDERS_STRICT_SPLIT = f"WITH {STRICT_ORDERS} SELECT * EXCLUDE (msg_timestamp) FROM sorted_orders"
 
 ORDERS_CURRENT_UPSERT = f"""
 WITH {STRICT_ORDERS}
 SELECT order_id, customer_id, region, product_id, quantity, amount,
     min(msg_timestamp) OVER (PARTITION BY order_id) AS created_at, msg_timestamp AS updated_at
-FROM judged_orders WHERE outcome <> 'quarantine'
+FROM sorted_orders WHERE outcome <> 'quarantine'
 QUALIFY row_number() OVER (
     PARTITION BY order_id ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC, load_time DESC) = 1
 """

@@ -10,7 +10,7 @@ SELECT payload AS raw_event, topic, msg_partition, msg_offset, msg_timestamp FRO
 PAYMENTS_SILVER_SPLIT = f"""
 WITH {PAYMENTS}
 SELECT msg_partition, msg_offset, msg_timestamp, outcome, payment_id, user_id, amount, payment_method, payment_status
-FROM judged_payments
+FROM sorted_payments
 """
 
 GOLD_PAYMENT_METHODS = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has Parquet statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -10,17 +11,24 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams of a flow share their compiled code, and keep it from one micro-batch to the next.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-LOCAL_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # A local disk lists a few hundred folders faster than Spark can start a job to list them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+LOCAL_CHECKPOINT_SETTINGS = {
     # The default manager starts a shell process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # The local file system already keeps a checksum beside every file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+LOCAL_SETTINGS = LOCAL_CHECKPOINT_SETTINGS | {
+    "spark.ui.showConsoleProgress": "false",
+    # A local disk lists a few hundred folders faster than Spark can start a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

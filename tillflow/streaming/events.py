@@ -17,7 +17,7 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
 from tillflow.streaming.marks import HighWaterMark
 from tillflow.streaming.routing import WriteListener, append_routes, start_lossless_split
-from tillflow.streaming.runner import DEFAULT_INTERVAL, ONLY_BATCHES_WITH_DATA, Batch, start_stream
+from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, ONLY_BATCHES_WITH_DATA, Batch, start_stream
 
 LATENESS_SECONDS = 2 * MINUTE
 AUDITED_OUTCOMES = ("late", "duplicate", "silver", "quarantine", "unrouted")
@@ -61,7 +61,7 @@ def start_silver(
             append_routes(rows, routes, batch, on_written)
 
     routed = first_deliveries(events, watermark).select(*SILVER_EVENT.names, layer().alias("outcome"))
-    return start_stream(routed, split, checkpoint, interval, "update")
+    return start_stream(routed, split, checkpoint, interval, "update", LARGE_STATE)
 
 
 def start_strict_events(
@@ -101,7 +101,7 @@ def start_audited_silver(
     # Spark's watermark, which never runs ahead of the cutoff, only serves to clear out old keys.
     watermark = Watermark("event_time", lateness_seconds)
     events = with_claims(_parsed_stream(spark, topic).drop("raw_event"), F.lit(True), EVENT_KEY, SEND_ORDER, watermark)
-    return start_stream(events, split_and_count, checkpoint, interval, "update", ONLY_BATCHES_WITH_DATA)
+    return start_stream(events, split_and_count, checkpoint, interval, "update", LARGE_STATE | ONLY_BATCHES_WITH_DATA)
 
 
 def start_late_capture(

@@ -3,7 +3,7 @@
 No row is ever too late for these totals.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,7 @@ from tillflow.layers import event_folder, payment_folder
 from tillflow.monitoring.events import reject_alerts
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.runner import DEFAULT_INTERVAL, start_stream
+from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, start_stream
 
 
 def start_daily_revenue(
@@ -43,7 +43,8 @@ def start_user_metrics(
 ) -> StreamingQuery:
     """Keep events, estimated sessions and spend per user current."""
     totals = approximate_user_metrics(event_folder(spark, silver).stream())
-    return _keep_current(totals, Folder(spark, target, schemas.USER_METRICS), checkpoint, interval)
+    table = Folder(spark, target, schemas.USER_METRICS)
+    return _keep_current(totals, table, checkpoint, interval, settings=LARGE_STATE)
 
 
 def start_revenue_windows(
@@ -76,6 +77,7 @@ def _keep_current(
     checkpoint: str,
     interval: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     # No write id: a replayed batch has to be computed again to commit its state, and gives the same table.
-    return start_stream(totals, lambda rows, _: target.replace(finish(rows)), checkpoint, interval, "complete")
+    return start_stream(totals, lambda rows, _: target.replace(finish(rows)), checkpoint, interval, "complete", settings)

@@ -28,7 +28,7 @@ from tillflow.sources.tables import Table, open_rows
 from tillflow.sources.topics import open_topic
 from tillflow.sources.upsert import upsert
 from tillflow.streaming.routing import start_lossless_split
-from tillflow.streaming.runner import COUNT_STATE_ROWS, DRAIN, Batch, on_whole_batch, start_stream
+from tillflow.streaming.runner import COUNTED_LARGE_STATE, DRAIN, Batch, on_whole_batch, start_stream
 
 _VERSION_ORDER = ("updated_at", *MESSAGE_ID, "load_time")
 # Order ids rise with time, so a batch touches few of the 1,024 ranges that 32 bits are cut into.
@@ -72,7 +72,7 @@ def start_valid_orders(
         target.append(orders.to_valid(firsts, _master(spark, master), job_id), batch.write_id)
 
     firsts = orders.first_acceptable_orders(_raw_stream(spark, raw))
-    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", COUNT_STATE_ROWS)
+    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", COUNTED_LARGE_STATE)
 
 
 def start_invalid_orders(
@@ -94,13 +94,13 @@ def start_strict_orders(
     """Split raw orders without losing a row: valid, duplicate, or quarantined with defect codes and payload."""
     # A replayed load leaves rows that are equal in every column; only their place in the files tells them apart.
     rows = _raw_stream(spark, raw).withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    faulty = F.size("defects") > 0
+    faulty = orders.has_defects()
     flagged = orders.typed(orders.with_defects(orders.parse_orders(rows), _master(spark, master))).select(
         *LOADED_POSITION.names,
         *TYPED_ORDER.names,
         "copy",
+        "reasons",
         faulty.alias("faulty"),
-        F.array_join("defects", ",").alias("reasons"),
         F.when(faulty, F.col("msg_value")).alias("msg_value"),
     )
     routes = strict_order_routes(spark, target)

@@ -16,7 +16,7 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
 from tillflow.sources.upsert import days_of, with_next_days
 from tillflow.streaming.routing import start_lossless_split
-from tillflow.streaming.runner import DEFAULT_INTERVAL, DRAIN, Batch, on_whole_batch, start_stream
+from tillflow.streaming.runner import DEFAULT_INTERVAL, DRAIN, LARGE_STATE, Batch, on_whole_batch, start_stream
 
 MIN_STREAK = 3
 
@@ -52,7 +52,7 @@ def start_purchase_match(
     """Keep a table that tells for every purchase whether it was paid, failed or never attempted.
 
     Either side may arrive first, by any margin, so no verdict is final and a stream-stream join would have to
-    keep everything in its state. Instead, payments are filed by day, and each batch judges anew the days of
+    keep everything in its state. Instead, payments are filed by day, and each batch decides anew the days of
     purchases that it can affect.
     """
     verdicts = Folder(spark, target, VERDICT, "day")
@@ -60,21 +60,21 @@ def start_purchase_match(
     day = utc_date("event_time")
 
     @on_whole_batch
-    def judge(rows: DataFrame, batch: Batch) -> None:
+    def decide(rows: DataFrame, batch: Batch) -> None:
         days = days_of(rows, F.col("event_time"), plus_seconds("event_time", -PAYMENT_WINDOW_SECONDS))
         attempts.append(rows.where(F.isnotnull("payment_id")).withColumn("day", day), batch.write_id)
 
-        def judged(stored: DataFrame) -> DataFrame:
+        def decided(stored: DataFrame) -> DataFrame:
             arrived = rows.where(F.isnull("payment_id")).select(*_PURCHASE.names)
             in_reach = attempts.read(with_next_days(days))
             return match_purchases(stored.select(*_PURCHASE.names).union(arrived), in_reach).withColumn("day", day)
 
-        verdicts.rewrite(judged, days, batch.write_id)
+        verdicts.rewrite(decided, days, batch.write_id)
 
     purchases = event_folder(spark, silver).stream().where(is_type(PURCHASE) & F.isnotnull("event_time"))
     payments = silver_payments(open_topic(spark, topic).stream()).withColumnRenamed("msg_timestamp", "event_time")
     both = purchases.select(*_PURCHASE.names).unionByName(payments.select(*_ATTEMPT.names), allowMissingColumns=True)
-    return start_stream(both, judge, checkpoint, interval, "update")
+    return start_stream(both, decide, checkpoint, interval, "update", LARGE_STATE)
 
 
 def read_verdicts(spark: SparkSession, target: str) -> DataFrame:
@@ -97,7 +97,8 @@ def start_failure_streaks(
     def extend(payments: DataFrame, batch: Batch) -> None:
         streaks.rewrite(lambda unended: extend_streaks(unended, payments).where(worth_keeping), [False], batch.write_id)
 
-    return start_stream(silver_payments(open_topic(spark, topic).stream()), extend, checkpoint, interval, "update")
+    stream = silver_payments(open_topic(spark, topic).stream())
+    return start_stream(stream, extend, checkpoint, interval, "update", LARGE_STATE)
 
 
 def read_failure_streaks(spark: SparkSession, target: str) -> DataFrame:

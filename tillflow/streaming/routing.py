@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.layers import Routes
 from tillflow.operators.columns import cached, present
 from tillflow.operators.dedup import settle_claims, with_claims
-from tillflow.streaming.runner import Batch, start_stream
+from tillflow.streaming.runner import LARGE_STATE, Batch, start_stream
 
 WriteListener = Callable[[str, Batch, int], None]
 
@@ -53,4 +53,4 @@ def start_lossless_split(
         with cached(settle_claims(claimed, order).withColumn("outcome", outcome)) as routed:
             append_routes(routed, routes, batch)
 
-    return start_stream(with_claims(rows, comparable, keys, order), split, checkpoint, interval, "update")
+    return start_stream(with_claims(rows, comparable, keys, order), split, checkpoint, interval, "update", LARGE_STATE)

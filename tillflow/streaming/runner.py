@@ -14,23 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.operators.columns import cached
-from tillflow.session import is_local
+from tillflow.session import LOCAL_CHECKPOINT_SETTINGS, is_local
 from tillflow.sources.files import Files
 
 DRAIN = "drain"
 BACK_TO_BACK = "0 seconds"
 DEFAULT_INTERVAL = "20 seconds"
 
-# Remembered ids outgrow any heap, so state is kept on disk and only its changes are uploaded per batch.
-_STATE_DEFAULTS = {
+# Settings that single jobs ask for. State per id or per user outgrows any heap, so it is kept on disk and only
+# its changes are uploaded per batch. Counting its rows costs one more lookup per write.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Settings that single jobs ask for. Counting the rows of the state costs one more lookup per write.
-COUNT_STATE_ROWS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+COUNTED_LARGE_STATE = LARGE_STATE | {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _starting = threading.Lock()
@@ -65,7 +65,7 @@ def start_stream(
         write_id = f"{stream_id()}_{number}"
         handle(_in_session(spark, batch_rows, f"batch_{write_id}"), Batch(number, write_id))
 
-    with _starting, _defaults(spark, {**_STATE_DEFAULTS, **(settings or {})}):
+    with _starting, _defaults(spark, dict(settings or {})):
         return start_writer(rows.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
 
 
@@ -110,7 +110,8 @@ def _in_session(spark: SparkSession, rows: DataFrame, view: str) -> DataFrame:
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in those ``settings`` that the session leaves open, just while a starting stream copies them."""
     if is_local(spark):
-        settings = settings | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings = settings | LOCAL_CHECKPOINT_SETTINGS | {"spark.sql.shuffle.partitions": cores}
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -84,13 +84,13 @@ def start_abandoned_carts(
     newest = HighWaterMark(spark, checkpoint)
     day = utc_date("event_time")
 
-    def judge(events: DataFrame, batch: Batch) -> None:
+    def decide(events: DataFrame, batch: Batch) -> None:
         now = newest.advance(batch, events.agg(F.max(F.unix_micros("event_time"))).first()[0])
         with cached(events.where(is_type(CART) | is_type(PURCHASE))) as actions:
             days = days_of(actions, F.col("event_time"), plus_seconds("event_time", -CART_WAIT_SECONDS))
             days |= _days_with_open_carts(newest.before(batch))
 
-            def judged(stored: DataFrame) -> DataFrame:
+            def decided(stored: DataFrame) -> DataFrame:
                 added = stored.select(*_CART.names).union(actions.where(is_type(CART)).select(*_CART.names))
                 unbought = unbought_carts(added, purchases.read(with_next_days(days)))
                 expired = F.unix_micros("event_time") + CART_WAIT_SECONDS * MICROS <= now
@@ -98,10 +98,10 @@ def start_abandoned_carts(
 
             if days:
                 purchases.append(actions.where(is_type(PURCHASE)).withColumn("day", day), batch.write_id)
-                carts.rewrite(judged, days, batch.write_id)
+                carts.rewrite(decided, days, batch.write_id)
 
     events = event_folder(spark, silver).stream().where(present("event_time", "product_id"))
-    return start_stream(events.select(*_CART.names, "event_type"), judge, checkpoint, interval)
+    return start_stream(events.select(*_CART.names, "event_type"), decide, checkpoint, interval)
 
 
 def read_abandoned_carts(spark: SparkSession, target: str) -> DataFrame:
