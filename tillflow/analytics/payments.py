@@ -7,7 +7,7 @@ from tillflow.feeds.events import PURCHASE, is_type
 from tillflow.feeds.messages import SEND_ORDER
 from tillflow.feeds.payments import succeeded
 from tillflow.functions.money import amount_if, cents, from_cents, money_sum
-from tillflow.functions.times import MINUTE, time_slot, utc_date
+from tillflow.functions.times import MINUTE, plus_seconds, time_slot, utc_date
 from tillflow.operators.look_ahead import look_ahead
 
 PAYMENT_WINDOW_SECONDS = 15 * MINUTE
@@ -41,6 +41,39 @@ def match_purchases(purchases: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_payments(events: DataFrame, payments: DataFrame) -> DataFrame:
+    """The successful payments that no purchase of their user and amount precedes by 15 minutes or less."""
+    purchases = events.where(is_type(PURCHASE) & F.isnotnull("event_time"))
+    paid = payments.where(succeeded()).select(
+        "payment_id",
+        "user_id",
+        "amount",
+        "payment_method",
+        F.col("msg_timestamp").alias("paid_at"),
+        plus_seconds("msg_timestamp", -PAYMENT_WINDOW_SECONDS).alias("event_time"),
+    )
+    searched = look_ahead(paid, purchases, ["user_id", "amount"], "event_time", PAYMENT_WINDOW_SECONDS)
+    return searched.where(F.col("followers") == 0).select(*paid.columns).drop("event_time")
+
+
+def retry_outcomes(payments: DataFrame) -> DataFrame:
+    """Per method that failed and method tried next, how often that happened and how often the retry succeeded.
+
+    A retry is the next later attempt with the same user and amount within 15 minutes. Failures without one
+    have a null ``retry_method``.
+    """
+    keys = ["user_id", "amount"]
+    failures = payments.where(~succeeded()).select(*keys, "payment_id", "payment_method", "msg_timestamp")
+    attempt = F.struct(F.col("payment_method").alias("retry_method"), succeeded().alias("worked"))
+    retried = look_ahead(failures, payments, keys, "msg_timestamp", PAYMENT_WINDOW_SECONDS, attempt, skip_ties=True)
+    retried = retried.select(F.col("payment_method").alias("failed_method"), "amount", "picked.value.*")
+    return retried.groupBy("failed_method", "retry_method").agg(
+        F.count("*").alias("failures"),
+        F.count_if("worked").alias("recovered"),
+        money_sum(amount_if(F.col("worked"))).alias("recovered_amount"),
+    )
+
+
 def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:
     """Every run of failures in ``payments``, where a user's first run continues their row in ``open_streaks``.
 

@@ -86,7 +86,7 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
     write_id = "repair-" + hashlib.sha256(" ".join(sorted(quarantine.file_sizes())).encode()).hexdigest()
     with Scratch(spark) as scratch:
         mended = scratch.keep(repair_events(parse_events(quarantine.read())).where(verdict()).drop("raw_event"))
-        added = materialize(first_deliveries(_not_yet_stored(mended, silver)))
+        added = materialize(_not_yet_stored(first_deliveries(mended), silver))
         if not mended.isEmpty():
             duplicate.append(absent_from(mended, added, MESSAGE_ID), write_id)
             silver.append(added, write_id)

@@ -1,10 +1,13 @@
 """Offsets, throughput and lag of topics. Payloads are never parsed here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds.messages import MESSAGE_ID
-from tillflow.functions.times import DAY, HOUR, MICROS, parse_load_time, seconds_between, slot_start
+from tillflow.functions.times import DAY, HOUR, MICROS, MINUTE, parse_load_time, seconds_between, slot_start
+from tillflow.operators.columns import present
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.running import greatest, total, with_preceding
 from tillflow.sources.scratch import materialize
@@ -63,6 +66,20 @@ def partition_load(messages: DataFrame) -> DataFrame:
     return hours.withColumn("hour_share", F.col("messages") / hour_total)
 
 
+def resend_horizon(
+    messages: DataFrame, key: Sequence[str], memories_minutes: Sequence[int] = (2, 10, 60, 1440)
+) -> DataFrame:
+    """How many re-sent keys would get through twice if a key were forgotten after each of ``memories_minutes``.
+
+    Those are the keys whose last copy is sent that long or longer after their first.
+    """
+    span = seconds_between(F.min("msg_timestamp"), F.max("msg_timestamp")).alias("span")
+    keys = messages.where(present(*key)).groupBy(*key).agg(F.count("*").alias("copies"), span)
+    trials = keys.where(F.col("copies") > 1).withColumn("memory_minutes", F.explode(F.lit(list(memories_minutes))))
+    outlasting = F.count_if(F.col("span") >= F.col("memory_minutes") * MINUTE)
+    return trials.groupBy("memory_minutes").agg(F.count("*").alias("resent_keys"), outlasting.alias("outlasting_keys"))
+
+
 def loader_lag(raw: DataFrame) -> DataFrame:
     """Per load and partition of a raw table: how long its messages had waited, and how many it left waiting.
 

@@ -9,12 +9,19 @@ from tillflow.functions.times import MICROS, time_slot
 
 
 def look_ahead(
-    rows: DataFrame, followers: DataFrame, keys: Sequence[str], time: str, seconds: int, pick: Column | None = None
+    rows: DataFrame,
+    followers: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    seconds: int,
+    pick: Column | None = None,
+    skip_ties: bool = False,
 ) -> DataFrame:
     """The distinct ``rows``, each with a summary of the ``followers`` of its keys from its time to ``seconds`` later.
 
-    Both ends count. The added columns are ``followers``, their number, and ``picked``, a struct of ``time``
-    and ``value`` for the earliest one with a non-null ``pick``, ties going to the least value.
+    Both ends count, or with ``skip_ties`` only the later one. The added columns are ``followers``, their
+    number, and ``picked``, a struct of ``time`` and ``value`` for the earliest one with a non-null ``pick``,
+    ties going to the least value.
 
     Time is cut into slots of ``seconds`` and a follower is shown to its own slot and the one before, so a
     busy key spreads over its slots. Within a slot, one backward scan counts the followers beyond both ends
@@ -22,7 +29,8 @@ def look_ahead(
     """
     span = seconds * MICROS
     start, slot = F.unix_micros(time), time_slot(time, seconds)
-    ends = rows.distinct().select("*", slot.alias("_slot"), F.explode(F.array(start, start + span + 1)).alias("_at"))
+    bounds = F.array(start + int(skip_ties), start + span + 1)
+    ends = rows.distinct().select("*", slot.alias("_slot"), F.explode(bounds).alias("_at"))
 
     pick = F.lit(None).cast("boolean") if pick is None else pick
     moments = followers.groupBy(*keys, time).agg(F.count("*").alias("_count"), F.min(pick).alias("value"))

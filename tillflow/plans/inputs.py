@@ -10,6 +10,7 @@ from tillflow import schemas
 from tillflow.feeds.events import parse_events
 from tillflow.feeds.messages import to_bronze
 from tillflow.feeds.orders import first_faultless_orders
+from tillflow.feeds.payments import parse_payments
 
 TABLES = {
     "event_topic": schemas.MESSAGE,
@@ -44,6 +45,10 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_events(to_bronze(read(spark, data_dir, "event_topic")))
 
 
+def parsed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_payments(to_bronze(read(spark, data_dir, "payment_topic")))
+
+
 def good_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_faultless_orders(read(spark, data_dir, "orders_raw"), master(spark, data_dir))
 

@@ -1,10 +1,14 @@
 """Reports on the health of the three feeds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.feeds.events import EVENT_KEY
 from tillflow.feeds.messages import peek_user, to_bronze
-from tillflow.feeds.payments import parse_payments
-from tillflow.monitoring import events, orders, payloads, payments, topics
+from tillflow.feeds.payments import PAYMENT_KEY
+from tillflow.monitoring import events, orders, payloads, payments, topics, traffic
 from tillflow.plans import inputs
 from tillflow.schemas import REJECT_ALERTS
 from tillflow.sources.folders import Folder
@@ -108,4 +112,20 @@ def topic_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_status_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that were sent again with another status, which silver does not show."""
-    return payments.status_reversals(parse_payments(to_bronze(inputs.read(spark, data_dir, "payment_topic"))))
+    return payments.status_reversals(inputs.parsed_payments(spark, data_dir))
+
+
+def topic_resend_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how many re-sent keys would outlast each length of memory in the job that drops their copies."""
+    feeds = {
+        "events": (inputs.parsed_events(spark, data_dir), EVENT_KEY),
+        "payments": (inputs.parsed_payments(spark, data_dir), PAYMENT_KEY),
+        "orders": (inputs.read(spark, data_dir, "order_topic"), ["msg_key"]),
+    }
+    reports = [topics.resend_horizon(*keyed).select(F.lit(feed).alias("feed"), "*") for feed, keyed in feeds.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def hourly_traffic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's silver events beside those of the same hour in earlier weeks, with drops and surges marked."""
+    return traffic.hourly_traffic(inputs.history(spark, data_dir))

@@ -3,6 +3,7 @@
 from tillflow.plans.inputs_sql import (
     EVENT_FIELDS,
     FEEDS,
+    HISTORY,
     KNOWN_REGION,
     ORDER_DEFECTS,
     ORDER_TEXTS,
@@ -236,3 +237,32 @@ SELECT payment_id, kept.user_id, kept.amount, kept.payment_status AS kept_status
     latest.payment_status AS latest_status, kept.msg_timestamp AS first_sent_at, latest.msg_timestamp AS reversed_at
 FROM payments AS kept JOIN latest USING (payment_id) WHERE kept_status <> latest_status
 """
+
+TOPIC_RESEND_HORIZON = f"""
+WITH {PARSED_EVENTS}, {PAYMENTS},
+copies AS (
+    SELECT 'events' AS feed, event_time || event_id AS key, epoch_us(msg_timestamp) AS sent FROM parsed_events
+    UNION ALL SELECT 'payments', payment_id, epoch_us(msg_timestamp) FROM typed_payments
+    UNION ALL SELECT 'orders', hex(msg_key), epoch_us(msg_timestamp) FROM order_topic
+),
+resent AS (SELECT feed, max(sent) - min(sent) AS span FROM copies GROUP BY feed, key HAVING count(key) > 1)
+SELECT feed, memory_minutes, count(*) AS resent_keys,
+    count(*) FILTER (WHERE span >= memory_minutes * 60e6) AS outlasting_keys
+FROM (SELECT *, unnest([2, 10, 60, 1440]) AS memory_minutes FROM resent) GROUP BY ALL
+"""
+
+HOURLY_TRAFFIC_CHECK = f"""
+WITH {HISTORY},
+hours AS (SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS counted FROM history GROUP BY ALL),
+calendar AS (
+    SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM hours
+),
+filled AS (SELECT hour_start, coalesce(counted, 0) AS events FROM calendar LEFT JOIN hours USING (hour_start)),
+compared AS (
+    SELECT *, (lag(events, 168) OVER in_order + lag(events, 336) OVER in_order) / 2 AS usual
+    FROM filled WINDOW in_order AS (ORDER BY hour_start)
+)
+SELECT *, CASE WHEN events >= 10 AND events > 3 * usual THEN 'surge'
+    WHEN usual >= 10 AND usual > 3 * events THEN 'drop' END AS alert
+FROM compared WHERE events + usual > 0
+"""

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.analytics.payments import unreconciled_days
+from tillflow.analytics.payments import retry_outcomes, unexplained_payments, unreconciled_days
 from tillflow.feeds.events import silver_events
 from tillflow.feeds.payments import silver_payments
 from tillflow.layers import payment_routes
 from tillflow.plans import inputs
 from tillflow.schemas import BRONZE, PAYMENT_METHOD_METRICS, PAYMENT_PAYLOAD, POSITION
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import Scratch
+from tillflow.sources.scratch import Scratch, materialize
 from tillflow.streaming import payments
 from tillflow.streaming.bronze import start_bronze
 from tillflow.streaming.gold import start_payment_methods
@@ -57,8 +57,25 @@ def payment_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and days whose purchases, from the history and the topic, differ from what was collected."""
-    events = inputs.history(spark, data_dir).unionByName(silver_events(inputs.parsed_events(spark, data_dir)))
-    return unreconciled_days(events, silver_payments(inputs.read(spark, data_dir, "payment_topic")))
+    return unreconciled_days(_all_silver_events(spark, data_dir), _silver_payments(spark, data_dir))
+
+
+def payments_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that was collected although no purchase, in the history or the topic, accounts for it."""
+    return unexplained_payments(_all_silver_events(spark, data_dir), _silver_payments(spark, data_dir))
+
+
+def payment_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which method users try after a failed payment, and how often that wins the sale back."""
+    return retry_outcomes(materialize(_silver_payments(spark, data_dir)))
+
+
+def _all_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.history(spark, data_dir).unionByName(silver_events(inputs.parsed_events(spark, data_dir)))
+
+
+def _silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_payments(inputs.read(spark, data_dir, "payment_topic"))
 
 
 def _topic(data_dir: str) -> str:

@@ -65,3 +65,31 @@ SELECT user_id, business_date, coalesce(sales, 0) AS purchases, coalesce(receipt
     coalesce(sold_for, 0) AS revenue, coalesce(received, 0) AS collected, round(revenue - collected, 2) AS difference
 FROM sold FULL JOIN paid USING (user_id, business_date) WHERE difference <> 0
 """
+
+PAYMENTS_WITHOUT_PURCHASE = f"""
+WITH {HISTORY}, {PARSED_EVENTS}, {PAYMENTS},
+sold AS (
+    SELECT user_id, event_time, amount FROM history WHERE event_type = 'purchase'
+    UNION SELECT user_id, event_time, amount FROM silver_events WHERE event_type = 'purchase'
+)
+SELECT payment_id, user_id, amount, payment_method, msg_timestamp AS paid_at
+FROM payments ANTI JOIN sold ON sold.user_id = payments.user_id AND sold.amount = payments.amount
+    AND event_time BETWEEN msg_timestamp - INTERVAL 15 MINUTE AND msg_timestamp
+WHERE succeeded
+"""
+
+PAYMENT_RETRY_OUTCOMES = f"""
+WITH {PAYMENTS},
+retried AS (
+    SELECT failure.payment_method AS failed_method, retry.payment_method AS retry_method, failure.amount,
+        retry.succeeded AS worked
+    FROM (SELECT * FROM payments WHERE NOT succeeded) AS failure
+    LEFT JOIN payments AS retry ON retry.user_id = failure.user_id AND retry.amount = failure.amount
+        AND epoch_us(retry.msg_timestamp) - epoch_us(failure.msg_timestamp) BETWEEN 1 AND 900000000
+    QUALIFY row_number() OVER (
+        PARTITION BY failure.payment_id ORDER BY retry.msg_timestamp, retry.payment_method, retry.succeeded) = 1
+)
+SELECT failed_method, retry_method, count(*) AS failures, count(*) FILTER (WHERE worked) AS recovered,
+    coalesce({money(where="worked")}, 0) AS recovered_amount
+FROM retried GROUP BY failed_method, retry_method
+"""
