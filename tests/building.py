@@ -71,7 +71,7 @@ def silver_row(event_type: str, minutes: float, user: int = 7, product: str = "P
 
 def send(topic: str, *payloads: str | None) -> None:
     """Add messages to a folder that stands in for a topic."""
-    rows = [(None, payload if payload is None else payload.encode(), *rest) for payload, *rest in bronze_rows(*payloads)]
+    rows = [(None, None if text is None else text.encode(), *rest) for text, *rest in bronze_rows(*payloads)]
     write_rows(topic, MESSAGE, rows)
 
 

@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from tests.building import event, send
+from tests.building import event, land, send
 from tillflow.cli import build_parser, run
 
 
@@ -28,15 +28,26 @@ def test_mistakes_end_with_a_usage_message(line, capsys):
 
 def test_a_stream_is_drained_and_its_folder_described(spark, path, capsys):
     send(path("topic"), event(), None)
-    run(spark, parse("bronze --interval drain", topic=path("topic"), target=path("bronze"), checkpoint=path("progress")))
+    locations = {"topic": path("topic"), "target": path("bronze"), "checkpoint": path("progress")}
+    run(spark, parse("bronze --interval drain", **locations))
     assert "is_active" in capsys.readouterr().out
     run(spark, parse("describe", folder=path("bronze")))
     assert "|raw_event|string|2|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_report_is_written_but_never_over_an_existing_folder(spark, path, awkward_tables):
-    options = parse("report orders_feed_profile", output=path("profile"), **{"data-dir": awkward_tables})
+    options = parse("report orders_feed_profile", output=path("profile"), tables=awkward_tables)
     run(spark, options)
     assert spark.read.parquet(path("profile")).count() == 6
     with pytest.raises(Exception, match="already exists"):
         run(spark, options)
+
+
+def test_a_report_runs_on_the_layers_of_a_lake(spark, path, capsys):
+    land(path("bronze"), event("a"), event("a", amount=11.0))
+    run(spark, parse("report event_id_conflicts", tables=f"event_topic={path('bronze')}"))
+    assert "|a|2|2|amount|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(LookupError, match="event_history"):
+        run(spark, parse("report weekly_retention", tables=f"event_topic={path('bronze')}"))
+    with pytest.raises(FileNotFoundError):
+        run(spark, parse("report event_id_conflicts", tables=path("mistyped")))

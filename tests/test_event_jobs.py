@@ -1,18 +1,20 @@
 """The event jobs, batch by batch. Payloads are made up, and some are corrupted on purpose."""
 
 from datetime import date
+from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tests.building import at, event, land, send, silver_row, write_rows
+from tests.building import at, bronze_rows, event, land, send, silver_row, write_rows
 from tests.comparing import assert_rows, values
-from tillflow.layers import event_folder
-from tillflow.schemas import SILVER_EVENT
+from tillflow.layers import event_folder, strict_event_routes
+from tillflow.schemas import BRONZE, SILVER_EVENT
 from tillflow.sources.folders import BATCH_BYTES_SETTING, Folder
 from tillflow.streaming import events, gold, shoppers
 from tillflow.streaming.flows import run_event_flow
-from tillflow.streaming.runner import BACK_TO_BACK, DRAIN, wait
+from tillflow.streaming.routing import read_routes
+from tillflow.streaming.runner import BACK_TO_BACK, DRAIN, run_together, wait
 
 MONDAY = date(2025, 3, 3)
 MIDNIGHT = 12 * 60
@@ -65,6 +67,21 @@ def test_a_batch_that_dies_after_a_write_lands_once(spark, path, start_silver, l
     assert (ids(spark, path("silver")), ids(spark, path("quarantine"))) == (["good", "next"], ["bad"])
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_computed_again_alike(spark, path, start_silver):
+    for batch in ([event("a"), event("bad", amount=-1)], [event("a"), event("b")]):
+        land(path("bronze"), *batch)
+        wait(start_silver(on_written=lambda *_: spark.catalog.clearCache()))
+    assert (ids(spark, path("silver")), ids(spark, path("quarantine"))) == (["a", "b"], ["bad"])
+
+
+def test_no_stream_outlives_one_that_fails_to_start(spark, path, start_silver):
+    land(path("bronze"), event())
+    doomed = partial(gold.start_daily_revenue, spark, path("mistyped"), path("gold"), path("progress"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_together(partial(start_silver, BACK_TO_BACK), doomed)
+    assert not spark.streams.active
+
+
 def test_the_whole_flow_continues_where_it_stopped(spark, path):
     for batch in ([event("a"), event("v", event_type="view", amount=0.5)], [event("a"), event("b", 1, session_id=71)]):
         send(path("topic"), *batch)
@@ -128,6 +145,13 @@ def test_the_strict_split_reads_every_message_once(spark, path):
     assert ids(spark, path("events/silver")) == ["a"]
 
 
+def test_bronze_can_be_replayed_even_if_a_message_was_landed_twice(spark, path):
+    write_rows(path("bronze"), BRONZE, bronze_rows(event("a"), "{") * 2)
+    wait(events.start_strict_events(spark, path("bronze"), path("events"), path("checkpoint"), DRAIN))
+    outcomes = values(read_routes(strict_event_routes(spark, path("events"))), "outcome")
+    assert outcomes == ["duplicate", "quarantine", "quarantine", "silver"]
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(spark, path):
     def sessions_after(*minutes):
         write_rows(path("silver"), SILVER_EVENT, [silver_row("purchase", MIDNIGHT + each) for each in minutes])

@@ -60,17 +60,19 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, dice, widths):
     assert_rows(result, [(key, place, x, *folded(key, place)) for key, place, x in rows])
 
 
-def test_look_ahead_equals_an_interval_join(spark, dice):
+@pytest.mark.parametrize("skip_ties", [False, True])
+def test_look_ahead_equals_an_interval_join(spark, dice, skip_ties):
     def moment():
         return at(dice.randrange(90), microseconds=dice.choice([-1, 0, 0, 1]))
 
     rows = [(busy_key(dice), moment()) for _ in range(150)]
     followers = [(busy_key(dice), moment(), dice.choice([None, None, "a", "b"])) for _ in range(150)]
     left, right = frame(spark, "key int, t timestamp", rows), frame(spark, "key int, t timestamp, v string", followers)
-    result = look_ahead(left, right, ["key"], "t", 300, F.col("v"))
+    result = look_ahead(left, right, ["key"], "t", 300, F.col("v"), skip_ties)
 
     def summary(key, start):
         near = [(t, v) for k, t, v in followers if k == key and 0 <= (t - start).total_seconds() <= 300]
+        near = [(t, v) for t, v in near if t > start or not skip_ties]
         return len(near), *min((each for each in near if each[1]), default=(None, None))
 
     assert_rows(result.select("key", "t", "followers", "picked.*"), [(*row, *summary(*row)) for row in set(rows)])

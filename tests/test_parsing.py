@@ -80,7 +80,8 @@ def test_event_routes_and_reasons(spark):
 
 def test_only_harmless_faults_are_mended(spark):
     mendable = [event(event_type=" View "), event(user_id="007"), event(amount="12.50"), event(user_id="7", amount="3")]
-    beyond = [event(event_type="\tview"), event(user_id="-7"), event(user_id=7.0), event(amount="1e3"), event(amount=-1)]
+    beyond = [event(event_type="\tview"), event(user_id="-7"), event(user_id=7.0)]
+    beyond += [event(amount="1e3"), event(amount=-1)]
     expected = dict.fromkeys(mendable, True) | dict.fromkeys(beyond, False)
     is_valid = events.verdict().eqNullSafe(True)
     assert_read(spark, is_valid, expected, lambda bronze: events.repair_events(events.parse_events(bronze)))

@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 from tillflow.plans import events, models, orders, orders_sql
 from tillflow.plans.catalog import PLANS
 
@@ -55,6 +55,13 @@ def test_published_orders_read_back_exactly(spark, tables):
 
 def test_republished_events_read_back_exactly(spark, tables):
     complete = """
-        SELECT DISTINCT * EXCLUDE (event_date) REPLACE (strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS event_time)
+        SELECT DISTINCT * EXCLUDE (event_date)
+            REPLACE (strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS event_time)
         FROM event_history WHERE session_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL"""
     assert_matches_sql(events.events_republish(spark, tables).drop("msg_value"), complete, tables)
+
+
+def test_progress_is_reported_while_running_and_after_the_stop(spark, odd_rows, awkward_tables):
+    report = orders.stream_progress_report(spark, awkward_tables).select("moment", "is_active", "input_rows")
+    loaded = len(odd_rows["orders_raw"])
+    assert_rows(report, [("caught_up", True, loaded), ("stopped", False, loaded)])

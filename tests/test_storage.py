@@ -54,6 +54,15 @@ def test_an_interrupted_rewrite_loses_nothing_and_applies_once(spark, open_folde
     assert_rows(open_folder().read(), [(10, 1), (2, 2), (30, None)])
 
 
+def test_a_write_to_many_partitions_is_finished_after_a_crash(spark, open_folder):
+    rows = [(n, n) for n in range(30)]
+    open_folder().append(frame(spark, SCHEMA, rows))
+    with crash_after_move("_superseded", occurrence=10):
+        open_folder().rewrite(tenfold, write_id="batch-1")
+    open_folder().finish_interrupted()
+    assert_rows(open_folder().read(), [(x * 10, part) for x, part in rows])
+
+
 def test_a_failed_write_changes_nothing(spark, open_folder):
     open_folder().append(frame(spark, SCHEMA, ROWS))
     with pytest.raises(Exception, match="broken task"):

@@ -66,12 +66,9 @@ def retry_outcomes(payments: DataFrame) -> DataFrame:
     failures = payments.where(~succeeded()).select(*keys, "payment_id", "payment_method", "msg_timestamp")
     attempt = F.struct(F.col("payment_method").alias("retry_method"), succeeded().alias("worked"))
     retried = look_ahead(failures, payments, keys, "msg_timestamp", PAYMENT_WINDOW_SECONDS, attempt, skip_ties=True)
-    retried = retried.select(F.col("payment_method").alias("failed_method"), "amount", "picked.value.*")
-    return retried.groupBy("failed_method", "retry_method").agg(
-        F.count("*").alias("failures"),
-        F.count_if("worked").alias("recovered"),
-        money_sum(amount_if(F.col("worked"))).alias("recovered_amount"),
-    )
+    retried = retried.select(F.col("payment_method").alias("failed_method"), "picked.value.*")
+    methods = retried.groupBy("failed_method", "retry_method")
+    return methods.agg(F.count("*").alias("failures"), F.count_if("worked").alias("recovered"))
 
 
 def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:

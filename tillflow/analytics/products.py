@@ -12,7 +12,6 @@ from tillflow.operators.running import greatest, with_preceding
 from tillflow.sources.scratch import materialize
 
 _JOURNEY = ["user_id", "session_id", "product_id"]
-_JOURNEY_SALTS = 256
 _FUNNEL_STEPS = ("viewed", "carted", "purchased")
 
 
@@ -54,23 +53,23 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         F.max(times(CART)).alias("last_cart"),
         F.max(times(PURCHASE)).alias("last_purchase"),
     )
-    settled = journeys.where(F.isnotnull("first_view")).select(
-        "product_id",
-        F.lit(True).alias("viewed"),
-        (F.col("last_cart") >= F.col("first_view")).alias("carted"),
-        (on_the_way("first_cart") | on_the_way("last_cart")).alias("purchased"),
+    # Those four times settle every journey except the rare one whose first cart is too early and whose last
+    # is too late. Only these are kept one by one, to look at their other carts.
+    straddles = F.expr("first_cart < first_view AND last_cart > last_purchase")
+    unsettled = F.when(straddles, F.struct("user_id", "session_id", "first_view", "last_purchase")).alias("unsettled")
+    counts = journeys.where(F.isnotnull("first_view")).groupBy("product_id", unsettled).agg(
+        F.count("*").alias("viewed"),
+        F.count_if(F.col("last_cart") >= F.col("first_view")).alias("carted"),
+        F.count_if(on_the_way("first_cart") | on_the_way("last_cart")).alias("purchased"),
     )
+    counts = materialize(counts)
 
-    # Those four times settle every journey except the rare one whose first cart is too early and whose last
-    # is too late. Only these look at their other carts, salted because such a journey may be a huge one.
-    straddling = journeys.where("first_cart < first_view AND last_cart > last_purchase")
-    straddling = straddling.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOURNEY_SALTS - 1))))
-    carts = steps.where(is_type(CART)).select(*_JOURNEY, "event_time").distinct()
-    carts = carts.withColumn("salt", F.pmod(F.hash("event_time"), F.lit(_JOURNEY_SALTS)))
-    bought = straddling.join(carts, [*_JOURNEY, "salt"]).where(on_the_way("event_time")).select(*_JOURNEY).distinct()
-
-    marks = settled.unionByName(bought.select("product_id", F.lit(True).alias("purchased")), allowMissingColumns=True)
-    funnel = marks.groupBy("product_id").agg(*[F.count_if(step).alias(step) for step in _FUNNEL_STEPS])
+    straddling = counts.where(F.isnotnull("unsettled")).select("product_id", "unsettled", "unsettled.*")
+    carts = steps.where(is_type(CART)).join(straddling, _JOURNEY).where(on_the_way("event_time"))
+    bought = carts.groupBy("product_id").agg(F.count_distinct("unsettled").alias("purchased"))
+
+    products = counts.unionByName(bought, allowMissingColumns=True).groupBy("product_id")
+    funnel = products.agg(*[F.sum(step).alias(step) for step in _FUNNEL_STEPS])
     return funnel.withColumn("conversion", F.col("purchased") / F.col("viewed"))
 
 

@@ -17,6 +17,7 @@ from tillflow.maintenance import publish, raw_orders, silver, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.streams import progress_report
 from tillflow.plans.catalog import PLANS
+from tillflow.plans.inputs import TABLES, Tables
 from tillflow.session import cluster_session, local_session
 from tillflow.sources.scratch import clear_scratch
 from tillflow.streaming import bronze, events, flows, gold, orders, payments, shoppers
@@ -97,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, function in JOBS.items():
         _add_command(jobs, name, function)
-    report = jobs.add_parser("report", help="Run a ready-made plan over a folder of input tables.")
+    report = jobs.add_parser("report", help="Run a ready-made plan; --tables is a folder, or name=location,...")
     plans = report.add_subparsers(dest="plan", required=True, metavar="plan")
     for name, function in PLANS.items():
         _add_command(plans, name, function)
@@ -128,6 +129,8 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _converter(annotation: Any) -> Callable[[str], Any]:
     """How to read a value of this type. An optional parameter also takes the word ``none``."""
+    if annotation is Tables:
+        return _tables
     kind, *optional = get_args(annotation) or [annotation]
     convert = {date: date.fromisoformat, datetime: _instant}.get(kind, kind)
 
@@ -140,3 +143,9 @@ def _converter(annotation: Any) -> Callable[[str], Any]:
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _tables(text: str) -> Tables:
+    if text.partition("=")[0] not in TABLES:
+        return text
+    return dict(pair.split("=", 1) for pair in text.split(","))

@@ -39,8 +39,8 @@ def with_claims(
 ) -> DataFrame:
     """All rows of a stream, plus a claim that points to the first ``eligible`` row of every new key.
 
-    This is for jobs that must also keep the later copies. ``order`` has to identify a row; only it and the
-    keys go into the state store. :func:`settle_claims` turns each batch back into plain rows.
+    This is for jobs that must also keep the later copies. Rows that agree in ``order`` must be equal; only it
+    and the keys go into the state store. :func:`settle_claims` turns each batch back into plain rows.
     """
     # Rows and claims read the same shuffle, so the source is read and parsed once. It spreads evenly
     # however many copies a key has, and it is the very shuffle that settling the claims needs.
@@ -54,8 +54,8 @@ def with_claims(
 
 
 def settle_claims(batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows of one batch of :func:`with_claims`, with the flag ``first_copy``."""
-    claimed = F.max("_claim").over(Window.partitionBy(*order))
+    """The rows of one batch of :func:`with_claims`, with the flag ``first_copy``, which each claim gives to one row."""
+    claimed = F.lag("_claim", default=False).over(Window.partitionBy(*order).orderBy(F.desc("_claim")))
     return batch.withColumn("first_copy", claimed).where(~F.col("_claim")).drop("_claim")
 
 

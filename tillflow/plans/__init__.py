@@ -1,6 +1,6 @@
-"""Ready-made runs of the jobs and reports over one folder of input tables.
+"""Ready-made runs of the jobs and reports.
 
-Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` holds the tables
-listed in :mod:`tillflow.plans.inputs`; whatever a plan writes goes to a new folder in the shared scratch
+Every plan is a function of ``(spark, tables)`` that returns a DataFrame. ``tables`` says where to find the
+inputs listed in :mod:`tillflow.plans.inputs`; whatever a plan writes goes to a new folder in the shared scratch
 space. Each ``*_sql`` module states the results of its neighbour a second time, in DuckDB SQL, for the tests.
 """

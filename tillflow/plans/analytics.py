@@ -5,92 +5,93 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.analytics import baskets, orders, products, revenue, sketches, users
 from tillflow.feeds.orders import faultless_orders
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 
 
-def user_metrics_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_metrics_exact(spark: SparkSession, tables: Tables) -> DataFrame:
     """Events, exact sessions and spend per user."""
-    return users.exact_user_metrics(inputs.history(spark, data_dir))
+    return users.exact_user_metrics(inputs.history(spark, tables))
 
 
-def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many users of each weekly cohort come back in later weeks."""
-    return users.retention(inputs.history(spark, data_dir))
+    return users.retention(inputs.history(spark, tables))
 
 
-def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rfm_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return users.rfm_scores(inputs.history(spark, data_dir))
+    return users.rfm_scores(inputs.history(spark, tables))
 
 
-def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_users_approx(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily and rolling weekly active users, estimated from one stored sketch per day."""
-    daily = sketches.daily_user_sketches(inputs.history(spark, data_dir))
+    daily = sketches.daily_user_sketches(inputs.history(spark, tables))
     return sketches.active_users(_stored(daily, "user_sketches"))
 
 
-def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hitter_keys(spark: SparkSession, tables: Tables) -> DataFrame:
     """The users and products that hold a hundredth of all events or more."""
-    return sketches.heavy_hitters(inputs.history(spark, data_dir))
+    return sketches.heavy_hitters(inputs.history(spark, tables))
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily revenue on a calendar without gaps, with running total, weekly mean and week-on-week ratio."""
-    return revenue.revenue_trend(inputs.history(spark, data_dir))
+    return revenue.revenue_trend(inputs.history(spark, tables))
 
 
-def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each day's ten best-selling products."""
-    return products.top_products(inputs.history(spark, data_dir))
+    return products.top_products(inputs.history(spark, tables))
 
 
-def product_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_ordered_funnel(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per product, the sessions that go from view to cart to purchase in that order."""
-    return products.ordered_funnel(inputs.history(spark, data_dir))
+    return products.ordered_funnel(inputs.history(spark, tables))
 
 
-def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_navigation_rank(spark: SparkSession, tables: Tables) -> DataFrame:
     """How central each product is in shoppers' moves from one product page to the next."""
-    return products.navigation_rank(inputs.history(spark, data_dir))
+    return products.navigation_rank(inputs.history(spark, tables))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, tables: Tables) -> DataFrame:
     """Pairs of products bought in the same sessions, and how much more often than by chance."""
-    return baskets.bought_together(inputs.history(spark, data_dir))
+    return baskets.bought_together(inputs.history(spark, tables))
 
 
-def product_bundle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_bundle_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of products that are linked, directly or through others, by being bought together."""
-    return baskets.bundle_groups(inputs.history(spark, data_dir))
+    return baskets.bundle_groups(inputs.history(spark, tables))
 
 
-def orders_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_region_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """A gold table of order sales by region and product category, with subtotals."""
-    sales = orders.region_rollup(inputs.good_orders(spark, data_dir), inputs.master(spark, data_dir))
+    sales = orders.region_rollup(inputs.good_orders(spark, tables), inputs.master(spark, tables))
     return _stored(sales, "region_sales")
 
 
-def product_cross_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_cross_feed(spark: SparkSession, tables: Tables) -> DataFrame:
     """Interest from the events beside sales from the orders, although the two feeds spell product ids differently."""
-    history, master = inputs.history(spark, data_dir), inputs.master(spark, data_dir)
-    return orders.interest_and_sales(history, inputs.good_orders(spark, data_dir), master)
+    history, master = inputs.history(spark, tables), inputs.master(spark, tables)
+    return orders.interest_and_sales(history, inputs.good_orders(spark, tables), master)
 
 
-def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_price_outliers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Orders that pass validation but whose unit price is far from their product's usual one."""
-    return orders.price_outliers(inputs.good_orders(spark, data_dir))
+    return orders.price_outliers(inputs.good_orders(spark, tables))
 
 
-def orders_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_version_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every version that each order has had, and from when to when it held."""
-    versions = faultless_orders(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+    versions = faultless_orders(inputs.read(spark, tables, "orders_raw"), inputs.master(spark, tables))
     return orders.version_history(versions)
 
 
-def daily_revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_overcount(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of each day's gold revenue comes from purchases that were retried or written twice."""
-    return revenue.overcounted_revenue(inputs.history(spark, data_dir))
+    return revenue.overcounted_revenue(inputs.history(spark, tables))
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillflow.maintenance.publish import republish_events
 from tillflow.operators.columns import conform
 from tillflow.operators.payloads import with_fields
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.schemas import BRONZE, DAILY_REVENUE, EVENT_PAYLOAD, LONG, PARSED_EVENT, TEXT, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
@@ -24,57 +25,57 @@ from tillflow.streaming.runner import DRAIN, wait
 TAIL_START = datetime(2025, 3, 9, tzinfo=timezone.utc)
 
 
-def events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_parse(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every event message as typed columns; whatever cannot be read is null."""
-    return inputs.parsed_events(spark, data_dir).select(*MESSAGE_ID, *PARSED_EVENT.names)
+    return inputs.parsed_events(spark, tables).select(*MESSAGE_ID, *PARSED_EVENT.names)
 
 
-def events_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_bronze_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The bronze folder after the whole event topic has been landed in it."""
     run = Scratch(spark)
-    topic = inputs.location(data_dir, "event_topic")
+    topic = inputs.location(tables, "event_topic")
     wait(start_bronze(spark, topic, run.path("bronze"), run.path("checkpoint"), DRAIN))
     return Folder(spark, run.path("bronze"), BRONZE).read()
 
 
-def events_silver_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_silver_and_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows of silver and of the quarantine, told apart by ``layer``, after the topic has passed through bronze."""
     run = Scratch(spark)
     bronze, silver, quarantine = map(run.path, ("bronze", "silver", "quarantine"))
-    wait(start_bronze(spark, inputs.location(data_dir, "event_topic"), bronze, run.path("checkpoints/bronze"), DRAIN))
+    wait(start_bronze(spark, inputs.location(tables, "event_topic"), bronze, run.path("checkpoints/bronze"), DRAIN))
     wait(start_silver(spark, bronze, silver, quarantine, run.path("checkpoints/silver"), interval=DRAIN))
     rows = read_routes(silver_routes(spark, silver, quarantine)).withColumnRenamed("outcome", "layer")
     return conform(rows, record(record(layer=TEXT), PARSED_EVENT))
 
 
-def events_strict_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_strict_split(spark: SparkSession, tables: Tables) -> DataFrame:
     """What became of every event message in the split that loses none."""
     run = Scratch(spark)
-    topic = inputs.location(data_dir, "event_topic")
+    topic = inputs.location(tables, "event_topic")
     wait(start_strict_events(spark, topic, run.path("events"), run.path("checkpoint"), DRAIN))
     rows = read_routes(strict_event_routes(spark, run.path("events")))
     return rows.select(*MESSAGE_ID, "event_id", "event_time", "outcome", "reason", "raw_event")
 
 
-def events_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_topic_to_gold(spark: SparkSession, tables: Tables) -> DataFrame:
     """Gold daily revenue after the whole event flow has been run and then restarted from its checkpoints."""
     lake = Scratch(spark).path("lake")
     for _ in range(2):
-        run_event_flow(spark, inputs.location(data_dir, "event_topic"), lake, DRAIN)
+        run_event_flow(spark, inputs.location(tables, "event_topic"), lake, DRAIN)
     return Folder(spark, f"{lake}/gold/daily_revenue", DAILY_REVENUE).read()
 
 
-def events_tail_from_latest(spark: SparkSession, data_dir: str, started_at: datetime = TAIL_START) -> DataFrame:
+def events_tail_from_latest(spark: SparkSession, tables: Tables, started_at: datetime = TAIL_START) -> DataFrame:
     """The messages seen by a reader who joins the event topic at its end at ``started_at``."""
     run = Scratch(spark)
-    topic = inputs.location(data_dir, "event_topic")
+    topic = inputs.location(tables, "event_topic")
     wait(start_tail(spark, topic, run.path("checkpoint"), run.path("tail"), started_at, DRAIN))
     return Folder(spark, run.path("tail"), TAILED_MESSAGE).read()
 
 
-def events_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_republish(spark: SparkSession, tables: Tables) -> DataFrame:
     """The messages written by replaying the event history to a topic, each with the members read back from it."""
     topic = Scratch(spark).path("events-replay")
-    republish_events(spark, inputs.location(data_dir, "event_history"), topic)
+    republish_events(spark, inputs.location(tables, "event_history"), topic)
     payloads = FolderTopic(spark, topic).read().select(F.col("msg_value").cast("string"))
     return with_fields(payloads, "msg_value", record(EVENT_PAYLOAD, user_id=LONG, session_id=LONG)).drop("readable")

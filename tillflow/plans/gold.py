@@ -7,44 +7,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.streaming import gold, shoppers
 from tillflow.streaming.runner import DRAIN, wait
 
 
-def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
     """Purchases and revenue per day."""
-    return Folder(spark, _drained(gold.start_daily_revenue, spark, data_dir), schemas.DAILY_REVENUE).read()
+    return Folder(spark, _drained(gold.start_daily_revenue, spark, tables), schemas.DAILY_REVENUE).read()
 
 
-def gold_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_product_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Views, carts, purchases and amounts per product."""
-    return Folder(spark, _drained(gold.start_product_metrics, spark, data_dir), schemas.PRODUCT_METRICS).read()
+    return Folder(spark, _drained(gold.start_product_metrics, spark, tables), schemas.PRODUCT_METRICS).read()
 
 
-def gold_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_user_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Events, estimated sessions and spend per user."""
-    return Folder(spark, _drained(gold.start_user_metrics, spark, data_dir), schemas.USER_METRICS).read()
+    return Folder(spark, _drained(gold.start_user_metrics, spark, tables), schemas.USER_METRICS).read()
 
 
-def revenue_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_sliding_windows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Traffic and revenue for the hour that starts at every quarter hour."""
-    return Folder(spark, _drained(gold.start_revenue_windows, spark, data_dir), schemas.REVENUE_WINDOWS).read()
+    return Folder(spark, _drained(gold.start_revenue_windows, spark, tables), schemas.REVENUE_WINDOWS).read()
 
 
-def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_sessions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every user's sessions, rebuilt from the pauses between their events."""
-    return shoppers.read_sessions(spark, _drained(shoppers.start_sessions, spark, data_dir))
+    return shoppers.read_sessions(spark, _drained(shoppers.start_sessions, spark, tables))
 
 
-def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_carts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cart additions that no purchase followed within an hour."""
-    return shoppers.read_abandoned_carts(spark, _drained(shoppers.start_abandoned_carts, spark, data_dir))
+    return shoppers.read_abandoned_carts(spark, _drained(shoppers.start_abandoned_carts, spark, tables))
 
 
-def _drained(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str) -> str:
+def _drained(start: Callable[..., StreamingQuery], spark: SparkSession, tables: Tables) -> str:
     """Run a job over the whole history and return the folder that it wrote."""
     run = Scratch(spark)
-    wait(start(spark, inputs.location(data_dir, "event_history"), run.path("gold"), run.path("checkpoint"), DRAIN))
+    wait(start(spark, inputs.location(tables, "event_history"), run.path("gold"), run.path("checkpoint"), DRAIN))
     return run.path("gold")

@@ -1,6 +1,10 @@
-"""The tables that the plans read: one Parquet file or folder ``<name>.parquet`` each, below ``data_dir``."""
+"""The tables that the plans read.
 
-from collections.abc import Callable, Sequence
+A plan's ``tables`` is either a folder with one Parquet file or folder ``<name>.parquet`` per table, or a mapping
+from names to locations, such as ``{"event_history": "lake/silver", "event_topic": "lake/bronze"}``.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +15,10 @@ from tillflow.feeds.events import parse_events
 from tillflow.feeds.messages import to_bronze
 from tillflow.feeds.orders import first_faultless_orders
 from tillflow.feeds.payments import parse_payments
+from tillflow.sources.tables import open_rows
+from tillflow.sources.topics import FolderTopic
+
+Tables = str | Mapping[str, str]
 
 TABLES = {
     "event_topic": schemas.MESSAGE,
@@ -25,40 +33,46 @@ TABLES = {
 TOPIC_OF_FEED = {"events": "event_topic", "payments": "payment_topic", "orders": "order_topic"}
 
 
-def location(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def location(tables: Tables, name: str) -> str:
+    if not isinstance(tables, Mapping):
+        return f"{str(tables).rstrip('/')}/{name}.parquet"
+    if name not in tables:
+        raise LookupError(f"this plan reads {name}, but no location was given for it")
+    return tables[name]
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(location(data_dir, table))
+def read(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    if name in TOPIC_OF_FEED.values():
+        return FolderTopic(spark, location(tables, name)).read()
+    return open_rows(spark, location(tables, name), TABLES[name]).read()
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "event_history")
+def history(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read(spark, tables, "event_history")
 
 
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "product_master")
+def master(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read(spark, tables, "product_master")
 
 
-def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(to_bronze(read(spark, data_dir, "event_topic")))
+def parsed_events(spark: SparkSession, tables: Tables) -> DataFrame:
+    return parse_events(to_bronze(read(spark, tables, "event_topic")))
 
 
-def parsed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_payments(to_bronze(read(spark, data_dir, "payment_topic")))
+def parsed_payments(spark: SparkSession, tables: Tables) -> DataFrame:
+    return parse_payments(to_bronze(read(spark, tables, "payment_topic")))
 
 
-def good_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_faultless_orders(read(spark, data_dir, "orders_raw"), master(spark, data_dir))
+def good_orders(spark: SparkSession, tables: Tables) -> DataFrame:
+    return first_faultless_orders(read(spark, tables, "orders_raw"), master(spark, tables))
 
 
 def across_feeds(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     shape: Callable[[DataFrame], DataFrame] = lambda messages: messages,
     feeds: Sequence[str] = tuple(TOPIC_OF_FEED),
 ) -> DataFrame:
     """What ``shape`` makes of the messages of each feed, together, with the feed's name in ``feed``."""
-    parts = [shape(read(spark, data_dir, TOPIC_OF_FEED[feed])).select(F.lit(feed).alias("feed"), "*") for feed in feeds]
+    parts = [shape(read(spark, tables, TOPIC_OF_FEED[feed])).select(F.lit(feed).alias("feed"), "*") for feed in feeds]
     return reduce(DataFrame.unionByName, parts)

@@ -16,6 +16,7 @@ from tillflow.maintenance.users import read_user_totals, upsert_user_totals
 from tillflow.monitoring.layers import describe_layer
 from tillflow.operators.columns import conform
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.schemas import BRONZE, INT, LONG, PARSED_EVENT, PRODUCT_METRICS, RAW_ORDER, SILVER_EVENT, TEXT, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
@@ -26,11 +27,11 @@ from tillflow.streaming.runner import DRAIN, wait
 INCREMENT_START = date(2025, 2, 24)
 
 
-def layer_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_readback(spark: SparkSession, tables: Tables) -> DataFrame:
     """The columns, types, rows and nulls found when one folder of each layer is written and read back."""
     run = Scratch(spark)
-    history = inputs.history(spark, data_dir)
-    events, payments = (to_bronze(inputs.read(spark, data_dir, topic)) for topic in ("event_topic", "payment_topic"))
+    history = inputs.history(spark, tables)
+    events, payments = (to_bronze(inputs.read(spark, tables, topic)) for topic in ("event_topic", "payment_topic"))
     Folder(spark, run.path("bronze"), BRONZE).append(events)
     Folder(spark, run.path("payment_bronze"), BRONZE).append(payments)
     event_folder(spark, run.path("silver")).append(history)
@@ -42,43 +43,43 @@ def layer_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_merge_new_events(spark: SparkSession, tables: Tables) -> DataFrame:
     """The event history after the topic's new silver events have been merged into it, with each row's ``origin``."""
     silver = Folder(spark, Scratch(spark).path("silver"), record(record(origin=TEXT), SILVER_EVENT), "event_date")
-    silver.append(inputs.history(spark, data_dir).withColumn("origin", F.lit("existing")))
-    insert_absent(silver, silver_events(inputs.parsed_events(spark, data_dir)).withColumn("origin", F.lit("inserted")))
+    silver.append(inputs.history(spark, tables).withColumn("origin", F.lit("existing")))
+    insert_absent(silver, silver_events(inputs.parsed_events(spark, tables)).withColumn("origin", F.lit("inserted")))
     return silver.read().select(*SILVER_EVENT.names, "origin")
 
 
-def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_repair(spark: SparkSession, tables: Tables) -> DataFrame:
     """The events won back for silver from the quarantine that a strict split of the topic leaves."""
     run = Scratch(spark)
-    topic = inputs.location(data_dir, "event_topic")
+    topic = inputs.location(tables, "event_topic")
     wait(start_strict_events(spark, topic, run.path("events"), run.path("checkpoint"), DRAIN))
     repaired = repair_quarantine(spark, run.path("events"))
     return conform(repaired, record(PARSED_EVENT, msg_partition=INT, msg_offset=LONG))
 
 
-def gold_user_upsert(spark: SparkSession, data_dir: str, increment_start: date = INCREMENT_START) -> DataFrame:
+def gold_user_upsert(spark: SparkSession, tables: Tables, increment_start: date = INCREMENT_START) -> DataFrame:
     """Per-user totals built from the history before ``increment_start`` and then refreshed with the rest of it."""
     target = Scratch(spark).path("user_totals")
-    history, earlier = inputs.history(spark, data_dir), F.col("event_date") < increment_start
+    history, earlier = inputs.history(spark, tables), F.col("event_date") < increment_start
     upsert_user_totals(history.where(earlier), target, load_no=1)
     upsert_user_totals(history.where(~earlier | F.isnull("event_date")), target, load_no=2)
     return read_user_totals(spark, target, since_load=2)
 
 
-def orders_raw_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_raw_schema_merge(spark: SparkSession, tables: Tables) -> DataFrame:
     """The older raw table after its job id has become text and the newer rows, with their load time, are appended."""
     table = Table(spark, Scratch(spark).table("orders_raw"))
-    table.append(inputs.read(spark, data_dir, "orders_raw_legacy"))
+    table.append(inputs.read(spark, tables, "orders_raw_legacy"))
     table.change_type("job_id", "string")
-    table.append(inputs.read(spark, data_dir, "orders_raw"))
+    table.append(inputs.read(spark, tables, "orders_raw"))
     return table.read().select(*RAW_ORDER.names)
 
 
-def orders_raw_reload_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_raw_reload_repair(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw table with every message only as first loaded, and how often it had been loaded."""
     table = Scratch(spark).table("orders_raw")
-    repair_reloads(spark, inputs.location(data_dir, "orders_raw"), table)
+    repair_reloads(spark, inputs.location(tables, "orders_raw"), table)
     return Table(spark, table).read()

@@ -11,31 +11,32 @@ from tillflow.models.purchases import purchase_propensity
 from tillflow.models.recommendations import recommend_products
 from tillflow.models.segments import segment_users
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 
 LAST_EVENT_WEEK = date(2025, 2, 24)
 LAST_PAYMENT_WEEK = date(2025, 3, 3)
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """Users clustered into four segments by activity and spend."""
-    return segment_users(inputs.history(spark, data_dir))
+    return segment_users(inputs.history(spark, tables))
 
 
-def session_purchase_model(spark: SparkSession, data_dir: str, train_before: date = LAST_EVENT_WEEK) -> DataFrame:
+def session_purchase_model(spark: SparkSession, tables: Tables, train_before: date = LAST_EVENT_WEEK) -> DataFrame:
     """How likely each later session is to hold a purchase, judging by its views and cart additions."""
-    return purchase_propensity(inputs.history(spark, data_dir), train_before)
+    return purchase_propensity(inputs.history(spark, tables), train_before)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, train_before: date = LAST_EVENT_WEEK) -> DataFrame:
+def product_recommendations(spark: SparkSession, tables: Tables, train_before: date = LAST_EVENT_WEEK) -> DataFrame:
     """Ten products for every user that are new to them."""
-    return recommend_products(inputs.history(spark, data_dir), train_before)
+    return recommend_products(inputs.history(spark, tables), train_before)
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = LAST_EVENT_WEEK) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, tables: Tables, first_day: date = LAST_EVENT_WEEK) -> DataFrame:
     """Each product's forecast and actual purchases for the week from ``first_day``."""
-    return forecast_demand(inputs.history(spark, data_dir), first_day)
+    return forecast_demand(inputs.history(spark, tables), first_day)
 
 
-def payment_failure_model(spark: SparkSession, data_dir: str, train_before: date = LAST_PAYMENT_WEEK) -> DataFrame:
+def payment_failure_model(spark: SparkSession, tables: Tables, train_before: date = LAST_PAYMENT_WEEK) -> DataFrame:
     """How likely each later payment attempt was to fail, from what was known when it was made."""
-    return failure_risk(silver_payments(inputs.read(spark, data_dir, "payment_topic")), train_before)
+    return failure_risk(silver_payments(inputs.read(spark, tables, "payment_topic")), train_before)

@@ -10,6 +10,7 @@ from tillflow.feeds.messages import peek_user, to_bronze
 from tillflow.feeds.payments import PAYMENT_KEY
 from tillflow.monitoring import events, orders, payloads, payments, topics, traffic
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.schemas import REJECT_ALERTS
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
@@ -17,115 +18,115 @@ from tillflow.streaming.gold import start_reject_alerts
 from tillflow.streaming.runner import DRAIN, wait
 
 
-def messages_peek_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_peek_user(spark: SparkSession, tables: Tables) -> DataFrame:
     """The user id of every event and payment message, to trace a user to partitions and offsets."""
-    return inputs.across_feeds(spark, data_dir, lambda messages: peek_user(to_bronze(messages)), ("events", "payments"))
+    return inputs.across_feeds(spark, tables, lambda messages: peek_user(to_bronze(messages)), ("events", "payments"))
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """The members and JSON types that each feed really carries, and since when."""
-    return payloads.schema_drift(inputs.across_feeds(spark, data_dir, to_bronze))
+    return payloads.schema_drift(inputs.across_feeds(spark, tables, to_bronze))
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The offset ranges that ingestion passes over as lost."""
-    return topics.offset_gaps(inputs.across_feeds(spark, data_dir))
+    return topics.offset_gaps(inputs.across_feeds(spark, tables))
 
 
-def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """The hourly throughput and imbalance of every topic partition."""
-    return topics.partition_load(inputs.across_feeds(spark, data_dir))
+    return topics.partition_load(inputs.across_feeds(spark, tables))
 
 
-def event_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_contract_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per required event field, how many messages lack it or carry it with the wrong type."""
-    return payloads.contract_violations(to_bronze(inputs.read(spark, data_dir, "event_topic")))
+    return payloads.contract_violations(to_bronze(inputs.read(spark, tables, "event_topic")))
 
 
-def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_id_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Event ids whose copies disagree, which dropping re-deliveries either hides or lets through twice."""
-    return events.id_conflicts(inputs.parsed_events(spark, data_dir))
+    return events.id_conflicts(inputs.parsed_events(spark, tables))
 
 
-def event_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_delay_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per day, how long events take from happening to being sent."""
-    return events.delay_quantiles(inputs.parsed_events(spark, data_dir))
+    return events.delay_quantiles(inputs.parsed_events(spark, tables))
 
 
-def lateness_allowance_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_allowance_loss(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many events and purchases each candidate lateness allowance would lose at worst."""
-    return events.allowance_losses(inputs.parsed_events(spark, data_dir))
+    return events.allowance_losses(inputs.parsed_events(spark, tables))
 
 
-def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_review_sample(spark: SparkSession, tables: Tables) -> DataFrame:
     """A stable sample of 20 rejected events per reason."""
-    return events.rejected_sample(inputs.parsed_events(spark, data_dir))
+    return events.rejected_sample(inputs.parsed_events(spark, tables))
 
 
-def reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_rate_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The hours in which more than a quarter of the event messages failed validation."""
     run = Scratch(spark)
-    topic = inputs.location(data_dir, "event_topic")
+    topic = inputs.location(tables, "event_topic")
     wait(start_reject_alerts(spark, topic, run.path("alerts"), run.path("checkpoint"), DRAIN))
     return Folder(spark, run.path("alerts"), REJECT_ALERTS).read()
 
 
-def orders_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_feed_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Nulls, empty texts, distinct values and repeats in every column of the outbox."""
-    return orders.text_profile(inputs.read(spark, data_dir, "order_outbox"))
+    return orders.text_profile(inputs.read(spark, tables, "order_outbox"))
 
 
-def orders_defect_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_defect_reasons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every outbox record with all of its defects."""
-    return orders.defect_reasons(inputs.read(spark, data_dir, "order_outbox"), inputs.master(spark, data_dir))
+    return orders.defect_reasons(inputs.read(spark, tables, "order_outbox"), inputs.master(spark, tables))
 
 
-def orders_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_defect_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each kind of defect occurs among each day's raw orders."""
-    return orders.daily_defects(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+    return orders.daily_defects(inputs.read(spark, tables, "orders_raw"), inputs.master(spark, tables))
 
 
-def orders_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_consumer_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far the order loader was behind at each of its runs."""
-    return topics.loader_lag(inputs.read(spark, data_dir, "orders_raw"))
+    return topics.loader_lag(inputs.read(spark, tables, "orders_raw"))
 
 
-def orders_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_row_accounting(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many raw orders reach the valid or the invalid table, and why the others reach neither."""
-    return orders.row_accounting(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+    return orders.row_accounting(inputs.read(spark, tables, "orders_raw"), inputs.master(spark, tables))
 
 
-def product_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_master_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The products that the master lacks, repeats, files twice or listed late, and how many orders name them."""
-    return orders.master_problems(inputs.read(spark, data_dir, "orders_raw"), inputs.master(spark, data_dir))
+    return orders.master_problems(inputs.read(spark, tables, "orders_raw"), inputs.master(spark, tables))
 
 
-def event_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_day_completeness(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of each date's silver events had arrived by the end of that day and of the following ones."""
-    return events.day_completeness(inputs.parsed_events(spark, data_dir))
+    return events.day_completeness(inputs.parsed_events(spark, tables))
 
 
-def topic_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_time_disorder(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far the timestamps of each topic partition are out of step with its offsets."""
-    return topics.time_disorder(inputs.across_feeds(spark, data_dir))
+    return topics.time_disorder(inputs.across_feeds(spark, tables))
 
 
-def payment_status_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_reversals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The payments that were sent again with another status, which silver does not show."""
-    return payments.status_reversals(inputs.parsed_payments(spark, data_dir))
+    return payments.status_reversals(inputs.parsed_payments(spark, tables))
 
 
-def topic_resend_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_resend_horizon(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per feed, how many re-sent keys would outlast each length of memory in the job that drops their copies."""
     feeds = {
-        "events": (inputs.parsed_events(spark, data_dir), EVENT_KEY),
-        "payments": (inputs.parsed_payments(spark, data_dir), PAYMENT_KEY),
-        "orders": (inputs.read(spark, data_dir, "order_topic"), ["msg_key"]),
+        "events": (inputs.parsed_events(spark, tables), EVENT_KEY),
+        "payments": (inputs.parsed_payments(spark, tables), PAYMENT_KEY),
+        "orders": (inputs.read(spark, tables, "order_topic"), ["msg_key"]),
     }
     reports = [topics.resend_horizon(*keyed).select(F.lit(feed).alias("feed"), "*") for feed, keyed in feeds.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
-def hourly_traffic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each hour's silver events beside those of the same hour in earlier weeks, with drops and surges marked."""
-    return traffic.hourly_traffic(inputs.history(spark, data_dir))
+    return traffic.hourly_traffic(inputs.history(spark, tables))

@@ -11,6 +11,7 @@ from tillflow.monitoring.orders import latest_loaded, numbered_by_load
 from tillflow.monitoring.streams import progress_report
 from tillflow.operators.columns import conform
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.schemas import TEXT, TYPED_ORDER, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch, materialize
@@ -19,32 +20,32 @@ from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import orders
 from tillflow.streaming.bronze import KEPT_MESSAGE, start_resend_filter
 from tillflow.streaming.routing import read_routes
-from tillflow.streaming.runner import DRAIN, wait
+from tillflow.streaming.runner import BACK_TO_BACK, DRAIN, stopped_afterwards, wait
 
 BROKER_SETTING = "spark.tillflow.broker"
 
 
-def orders_publish(spark: SparkSession, data_dir: str, topic_name: str = "orders") -> DataFrame:
+def orders_publish(spark: SparkSession, tables: Tables, topic_name: str = "orders") -> DataFrame:
     """The messages written by publishing the outbox, each with the six fields read back from it."""
     topic = Scratch(spark).path(topic_name)
-    publish_orders(spark, inputs.location(data_dir, "order_outbox"), topic)
+    publish_orders(spark, inputs.location(tables, "order_outbox"), topic)
     written = conform(FolderTopic(spark, topic).read(), record(topic=TEXT, msg_key=TEXT, msg_value=TEXT))
     return parse_order_texts(written)
 
 
-def orders_raw_ingest(spark: SparkSession, data_dir: str, job_id: str = "raw-1") -> DataFrame:
+def orders_raw_ingest(spark: SparkSession, tables: Tables, job_id: str = "raw-1") -> DataFrame:
     """A new raw table after the order topic has been drained into it."""
-    return _load_raw(spark, inputs.location(data_dir, "order_topic"), job_id)
+    return _load_raw(spark, inputs.location(tables, "order_topic"), job_id)
 
 
-def secured_broker_ingest(spark: SparkSession, data_dir: str, topic_name: str = "orders") -> DataFrame:
+def secured_broker_ingest(spark: SparkSession, tables: Tables, topic_name: str = "orders") -> DataFrame:
     """A receipt, per partition, for loading the order topic from the broker named in ``spark.tillflow.broker``.
 
     The connection is encrypted and signed in from the secret store. Where no broker is named, the topic's
-    export in ``data_dir`` is loaded instead; ``transport`` says which it was.
+    export among the ``tables`` is loaded instead; ``transport`` says which it was.
     """
     broker = spark.conf.get(BROKER_SETTING, None)
-    topic = f"kafka+sasl://{broker}/{topic_name}" if broker else inputs.location(data_dir, "order_topic")
+    topic = f"kafka+sasl://{broker}/{topic_name}" if broker else inputs.location(tables, "order_topic")
     return _load_raw(spark, topic, "raw-1").groupBy("topic", "msg_partition").agg(
         F.lit("SASL_SSL" if broker else "folder").alias("transport"),
         F.count("*").alias("messages"),
@@ -53,75 +54,76 @@ def secured_broker_ingest(spark: SparkSession, data_dir: str, topic_name: str =
     )
 
 
-def orders_dedup_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_dedup_within_hour(spark: SparkSession, tables: Tables) -> DataFrame:
     """The order messages that remain when each key may pass once an hour."""
     run = Scratch(spark)
-    topic = inputs.location(data_dir, "order_topic")
+    topic = inputs.location(tables, "order_topic")
     wait(start_resend_filter(spark, topic, run.path("kept"), run.path("checkpoint"), interval=DRAIN))
     return Folder(spark, run.path("kept"), KEPT_MESSAGE).read()
 
 
-def orders_latest_50(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_latest_50(spark: SparkSession, tables: Tables) -> DataFrame:
     """The 50 most recently loaded raw messages."""
-    return latest_loaded(inputs.read(spark, data_dir, "orders_raw"), 50)
+    return latest_loaded(inputs.read(spark, tables, "orders_raw"), 50)
 
 
-def orders_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_parse(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every raw order as its six texts and the numbers that can be read from them."""
-    raw = inputs.read(spark, data_dir, "orders_raw")
+    raw = inputs.read(spark, tables, "orders_raw")
     return parse_orders(raw.select(*MESSAGE_ID, "load_time", "msg_value")).drop("msg_value")
 
 
-def orders_silver_valid(spark: SparkSession, data_dir: str, job_id: str = "silver-1") -> DataFrame:
+def orders_silver_valid(spark: SparkSession, tables: Tables, job_id: str = "silver-1") -> DataFrame:
     """The valid table after all raw orders have been streamed into it."""
     run = Scratch(spark)
     table = run.table("orders_valid")
-    wait(orders.start_valid_orders(spark, *_raw_and_master(data_dir), table, run.path("checkpoints"), job_id))
+    wait(orders.start_valid_orders(spark, *_raw_and_master(tables), table, run.path("checkpoints"), job_id))
     return Table(spark, table).read()
 
 
-def orders_silver_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_silver_invalid(spark: SparkSession, tables: Tables) -> DataFrame:
     """The invalid table after all raw orders have been streamed past it."""
     run = Scratch(spark)
     table = run.table("orders_invalid")
-    wait(orders.start_invalid_orders(spark, *_raw_and_master(data_dir), table, run.path("checkpoints")))
+    wait(orders.start_invalid_orders(spark, *_raw_and_master(tables), table, run.path("checkpoints")))
     return Table(spark, table).read()
 
 
-def orders_valid_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_valid_sorted(spark: SparkSession, tables: Tables) -> DataFrame:
     """All valid orders, numbered and listed by load time and then by order id."""
-    firsts = first_acceptable_orders(inputs.read(spark, data_dir, "orders_raw"))
-    valid = to_valid(firsts, inputs.master(spark, data_dir), "silver-1")
+    firsts = first_acceptable_orders(inputs.read(spark, tables, "orders_raw"))
+    valid = to_valid(firsts, inputs.master(spark, tables), "silver-1")
     return numbered_by_load(materialize(valid.select("load_time", *TYPED_ORDER.names))).orderBy("row_no")
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The condition of the valid order stream once it has caught up with the raw table."""
+def stream_progress_report(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The condition of the valid order stream at two moments: once it has ``caught_up``, and once ``stopped``."""
     run = Scratch(spark)
-    table = run.table("orders_valid")
-    query = orders.start_valid_orders(spark, *_raw_and_master(data_dir), table, run.path("checkpoints"), "silver-1")
-    wait(query)
-    return progress_report(spark, query)
+    locations = *_raw_and_master(tables), run.table("orders_valid"), run.path("checkpoints")
+    with stopped_afterwards(orders.start_valid_orders(spark, *locations, "silver-1", BACK_TO_BACK)) as query:
+        query.processAllAvailable()
+        caught_up = progress_report(spark, query).select(F.lit("caught_up").alias("moment"), "*")
+    return caught_up.union(progress_report(spark, query).select(F.lit("stopped"), "*"))
 
 
-def orders_strict_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_strict_split(spark: SparkSession, tables: Tables) -> DataFrame:
     """What became of every raw order in the split that loses none."""
     run = Scratch(spark)
-    wait(orders.start_strict_orders(spark, *_raw_and_master(data_dir), run.path("orders"), run.path("checkpoint")))
+    wait(orders.start_strict_orders(spark, *_raw_and_master(tables), run.path("orders"), run.path("checkpoint")))
     rows = read_routes(strict_order_routes(spark, run.path("orders")))
     return rows.select(*MESSAGE_ID, "load_time", "outcome", *TYPED_ORDER.names)
 
 
-def orders_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_current_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each order's latest faultless version, with when it was first and last sent."""
     run = Scratch(spark)
-    wait(orders.start_current_orders(spark, *_raw_and_master(data_dir), run.path("current"), run.path("checkpoint")))
+    wait(orders.start_current_orders(spark, *_raw_and_master(tables), run.path("current"), run.path("checkpoint")))
     current = orders.current_orders(spark, run.path("current")).read()
     return current.select(*TYPED_ORDER.names, "created_at", "updated_at")
 
 
-def _raw_and_master(data_dir: str) -> tuple[str, str]:
-    return inputs.location(data_dir, "orders_raw"), inputs.location(data_dir, "product_master")
+def _raw_and_master(tables: Tables) -> tuple[str, str]:
+    return inputs.location(tables, "orders_raw"), inputs.location(tables, "product_master")
 
 
 def _load_raw(spark: SparkSession, topic: str, job_id: str) -> DataFrame:

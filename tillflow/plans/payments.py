@@ -7,6 +7,7 @@ from tillflow.feeds.events import silver_events
 from tillflow.feeds.payments import silver_payments
 from tillflow.layers import payment_routes
 from tillflow.plans import inputs
+from tillflow.plans.inputs import Tables
 from tillflow.schemas import BRONZE, PAYMENT_METHOD_METRICS, PAYMENT_PAYLOAD, POSITION
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch, materialize
@@ -17,66 +18,66 @@ from tillflow.streaming.routing import read_routes
 from tillflow.streaming.runner import DRAIN, wait
 
 
-def payments_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_bronze_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """The payment bronze folder after the whole topic has been landed in it."""
     run = Scratch(spark)
-    wait(start_bronze(spark, _topic(data_dir), run.path("payment_bronze"), run.path("checkpoint"), DRAIN))
+    wait(start_bronze(spark, _topic(tables), run.path("payment_bronze"), run.path("checkpoint"), DRAIN))
     return Folder(spark, run.path("payment_bronze"), BRONZE).read()
 
 
-def payments_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_silver_split(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every payment message, parsed, and whether it ended in silver, as a duplicate or in quarantine."""
     run = Scratch(spark)
-    wait(payments.start_silver_payments(spark, _topic(data_dir), run.path("payments"), run.path("checkpoint"), DRAIN))
+    wait(payments.start_silver_payments(spark, _topic(tables), run.path("payments"), run.path("checkpoint"), DRAIN))
     rows = read_routes(payment_routes(spark, run.path("payments")))
     return rows.select(*POSITION.names, "outcome", *PAYMENT_PAYLOAD.names)
 
 
-def gold_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_payment_methods(spark: SparkSession, tables: Tables) -> DataFrame:
     """Attempts, success rate and amounts per day and method, streamed from the topic through silver."""
     run = Scratch(spark)
-    wait(payments.start_silver_payments(spark, _topic(data_dir), run.root, run.path("checkpoints/silver"), DRAIN))
+    wait(payments.start_silver_payments(spark, _topic(tables), run.root, run.path("checkpoints/silver"), DRAIN))
     wait(start_payment_methods(spark, run.path("silver"), run.path("gold"), run.path("checkpoints/gold"), DRAIN))
     return Folder(spark, run.path("gold"), PAYMENT_METHOD_METRICS).read()
 
 
-def purchase_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_payment_match(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether each purchase in the history was paid, failed or never attempted."""
     run = Scratch(spark)
-    history, verdicts = inputs.location(data_dir, "event_history"), run.path("verdicts")
-    wait(payments.start_purchase_match(spark, history, _topic(data_dir), verdicts, run.path("checkpoint"), DRAIN))
+    history, verdicts = inputs.location(tables, "event_history"), run.path("verdicts")
+    wait(payments.start_purchase_match(spark, history, _topic(tables), verdicts, run.path("checkpoint"), DRAIN))
     return payments.read_verdicts(spark, verdicts)
 
 
-def payment_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_failure_streaks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every run of three or more failed payments by one user."""
     run = Scratch(spark)
-    wait(payments.start_failure_streaks(spark, _topic(data_dir), run.path("streaks"), run.path("checkpoint"), DRAIN))
+    wait(payments.start_failure_streaks(spark, _topic(tables), run.path("streaks"), run.path("checkpoint"), DRAIN))
     return payments.read_failure_streaks(spark, run.path("streaks"))
 
 
-def revenue_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_payment_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The users and days whose purchases, from the history and the topic, differ from what was collected."""
-    return unreconciled_days(_all_silver_events(spark, data_dir), _silver_payments(spark, data_dir))
+    return unreconciled_days(_all_silver_events(spark, tables), _silver_payments(spark, tables))
 
 
-def payments_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_without_purchase(spark: SparkSession, tables: Tables) -> DataFrame:
     """The money that was collected although no purchase, in the history or the topic, accounts for it."""
-    return unexplained_payments(_all_silver_events(spark, data_dir), _silver_payments(spark, data_dir))
+    return unexplained_payments(_all_silver_events(spark, tables), _silver_payments(spark, tables))
 
 
-def payment_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_retry_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which method users try after a failed payment, and how often that wins the sale back."""
-    return retry_outcomes(materialize(_silver_payments(spark, data_dir)))
+    return retry_outcomes(materialize(_silver_payments(spark, tables)))
 
 
-def _all_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.history(spark, data_dir).unionByName(silver_events(inputs.parsed_events(spark, data_dir)))
+def _all_silver_events(spark: SparkSession, tables: Tables) -> DataFrame:
+    return inputs.history(spark, tables).unionByName(silver_events(inputs.parsed_events(spark, tables)))
 
 
-def _silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_payments(inputs.read(spark, data_dir, "payment_topic"))
+def _silver_payments(spark: SparkSession, tables: Tables) -> DataFrame:
+    return silver_payments(inputs.read(spark, tables, "payment_topic"))
 
 
-def _topic(data_dir: str) -> str:
-    return inputs.location(data_dir, "payment_topic")
+def _topic(tables: Tables) -> str:
+    return inputs.location(tables, "payment_topic")

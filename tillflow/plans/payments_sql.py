@@ -81,15 +81,13 @@ WHERE succeeded
 PAYMENT_RETRY_OUTCOMES = f"""
 WITH {PAYMENTS},
 retried AS (
-    SELECT failure.payment_method AS failed_method, retry.payment_method AS retry_method, failure.amount,
-        retry.succeeded AS worked
+    SELECT failure.payment_method AS failed_method, retry.payment_method AS retry_method, retry.succeeded AS worked
     FROM (SELECT * FROM payments WHERE NOT succeeded) AS failure
     LEFT JOIN payments AS retry ON retry.user_id = failure.user_id AND retry.amount = failure.amount
         AND epoch_us(retry.msg_timestamp) - epoch_us(failure.msg_timestamp) BETWEEN 1 AND 900000000
     QUALIFY row_number() OVER (
         PARTITION BY failure.payment_id ORDER BY retry.msg_timestamp, retry.payment_method, retry.succeeded) = 1
 )
-SELECT failed_method, retry_method, count(*) AS failures, count(*) FILTER (WHERE worked) AS recovered,
-    coalesce({money(where="worked")}, 0) AS recovered_amount
+SELECT failed_method, retry_method, count(*) AS failures, count(*) FILTER (WHERE worked) AS recovered
 FROM retried GROUP BY failed_method, retry_method
 """

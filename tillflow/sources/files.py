@@ -3,14 +3,16 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_MOVES = 32
+_MAX_THREADS = 32
+_CALLS_PER_THREAD = 8
 
 
 class Files:
@@ -36,29 +38,29 @@ class Files:
 
     def sizes(self, folder: str) -> dict[str, int]:
         """The size in bytes of every visible file below ``folder``, by relative path."""
-        found = {}
-        for name, status in self._visible(folder).items():
-            if status.isDirectory():
-                found |= {f"{name}/{inner}": size for inner, size in self.sizes(f"{folder}/{name}").items()}
-            else:
-                found[name] = status.getLen()
+        entries = self._visible(folder)
+        found = {name: status.getLen() for name, status in entries.items() if status.isFile()}
+        folders = [name for name in entries if name not in found]
+        for name, inner in zip(folders, _side_by_side(lambda name: self.sizes(f"{folder}/{name}"), folders)):
+            found |= {f"{name}/{file}": size for file, size in inner.items()}
         return found
 
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def move_all(self, files: Iterable[str], source: str, target: str) -> None:
+    def move_all(self, files: Collection[str], source: str, target: str) -> None:
         """Move ``files``, given relative to the folder ``source``, to the same places below ``target``."""
-        files = list(files)
-        for folder in {posixpath.dirname(file) for file in files}:
-            self.make_folder(f"{target}/{folder}")
-        with ThreadPoolExecutor(min(_PARALLEL_MOVES, 1 + len(files) // _PARALLEL_MOVES)) as pool:
-            list(pool.map(lambda file: self.move(f"{source}/{file}", f"{target}/{file}"), files))
+        _side_by_side(self.make_folder, {f"{target}/{posixpath.dirname(file)}" for file in files})
+        _side_by_side(lambda file: self.move(f"{source}/{file}", f"{target}/{file}"), files)
 
-    def remove_own(self, path: str) -> None:
-        """Remove a file or folder. Callers pass only what they created themselves during this run."""
-        self._system.delete(self._path(path), True)
+    def still_in(self, folder: str, files: Collection[str]) -> set[str]:
+        """Those of ``files``, given relative to ``folder``, that exist."""
+        return set(compress(files, _side_by_side(lambda file: self.exists(f"{folder}/{file}"), files)))
+
+    def remove_own(self, *paths: str) -> None:
+        """Remove files or folders. Callers pass only what they created themselves during this run."""
+        _side_by_side(lambda path: self._system.delete(self._path(path), True), paths)
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
@@ -80,3 +82,11 @@ class Files:
             return {}
         entries = {status.getPath().getName(): status for status in self._system.listStatus(path)}
         return {name: status for name, status in entries.items() if not name.startswith(("_", "."))}
+
+
+def _side_by_side(call: Callable[[str], Any], paths: Collection[str]) -> list:
+    """Every call waits for the storage to answer, so many of them are made from several threads."""
+    if len(paths) <= _CALLS_PER_THREAD:
+        return [call(path) for path in paths]
+    with ThreadPoolExecutor(min(_MAX_THREADS, 1 + len(paths) // _CALLS_PER_THREAD)) as pool:
+        return list(pool.map(call, paths))

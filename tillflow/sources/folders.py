@@ -168,10 +168,9 @@ class Folder:
         added = set(self._files.sizes(staged))
         self._files.move_all(added, staged, self.path)
 
-        replaced = {file for file in note["replaced"] if self._files.exists(f"{self.path}/{file}")}
+        replaced = self._files.still_in(self.path, note["replaced"])
         self._files.move_all(replaced - self._own_files, self.path, f"{self.path}/_superseded/{write_id}")
-        for file in replaced & self._own_files:
-            self._files.remove_own(f"{self.path}/{file}")
+        self._files.remove_own(*[f"{self.path}/{file}" for file in replaced & self._own_files])
         self._own_files -= replaced
 
         self._files.move_all([write_id], f"{self.path}/_writes/pending", f"{self.path}/_writes/done")

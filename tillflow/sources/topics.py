@@ -4,7 +4,7 @@ A location is one of
 
 * ``kafka://host:port[,host:port]/topic``,
 * ``kafka+sasl://host:port/topic``, encrypted and signed in with the secrets ``api-key`` and ``api-secret``,
-* any other path, for a folder.
+* any other path, for a folder of messages or for the bronze folder that a topic was landed in.
 
 Options of the Kafka connector go in the query, as in ``kafka://broker:9092/orders?maxOffsetsPerTrigger=1000000``.
 """
@@ -12,11 +12,11 @@ Options of the Kafka connector go in the query, as in ``kafka://broker:9092/orde
 from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.columns import conform, look_up
-from tillflow.schemas import MESSAGE
+from tillflow.schemas import MESSAGE, TEXT, record
 from tillflow.sources.files import Files
 from tillflow.sources.folders import Folder
 from tillflow.sources.secrets import read_secret
@@ -86,19 +86,19 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic kept as Parquet, and named by its folder: an export of a broker's topic, or a stand-in for one."""
+    """A topic kept as Parquet, and named by its folder: an export, a bronze folder, or a stand-in for a broker."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.name = location.rstrip("/").rpartition("/")[2]
-        self._folder = Folder(spark, location, MESSAGE)
+        self._folder = Folder(spark, location, record(MESSAGE, raw_event=TEXT))
 
     def read(self) -> DataFrame:
-        return self._folder.read()
+        return _as_messages(self._folder.existing().read())
 
     def stream(self) -> DataFrame:
         """Every stored message, and all later ones."""
-        return self._folder.stream()
+        return _as_messages(self._folder.stream())
 
     def stream_from_end(self, checkpoint: str, as_of: datetime | None = None) -> DataFrame:
         """The messages beyond each partition's end, as it stood at the first start or at ``as_of``."""
@@ -110,7 +110,9 @@ class FolderTopic:
 
     def end_offsets(self, as_of: datetime | None = None) -> dict[int, int]:
         """Each partition's greatest offset, optionally among the messages sent before ``as_of``."""
-        messages = self.read() if as_of is None else self.read().where(F.col("msg_timestamp") < F.lit(as_of))
+        messages = self._folder.read()
+        if as_of is not None:
+            messages = messages.where(F.col("msg_timestamp") < F.lit(as_of))
         return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
 
     def publish(self, records: DataFrame) -> None:
@@ -118,7 +120,7 @@ class FolderTopic:
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.col("msg_partition").cast("long"), 33)
         first_offset = F.coalesce(look_up(self.end_offsets(), F.col("msg_partition")).cast("long") + 1, F.lit(0))
         placed = records.withColumn("msg_partition", F.spark_partition_id())
-        self._folder.append(
+        Folder(self.spark, self._folder.path, MESSAGE).append(
             placed.withColumns({"msg_offset": first_offset + place_in_task, "msg_timestamp": F.current_timestamp()})
         )
 
@@ -133,5 +135,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return conform(records.withColumnsRenamed(_KAFKA_COLUMNS), MESSAGE)
 
 
+def _as_messages(stored: DataFrame) -> DataFrame:
+    """Bronze keeps the payload as text in ``raw_event``, and has no key."""
+    return stored.withColumn("msg_value", F.coalesce("msg_value", F.col("raw_event").cast("binary"))).drop("raw_event")
+
+
 def _jaas_quoted(secret: str) -> str:
     return '"' + secret.replace("\\", "\\\\").replace('"', '\\"') + '"'

@@ -9,7 +9,7 @@ from tillflow.streaming import gold
 from tillflow.streaming.bronze import start_bronze
 from tillflow.streaming.events import start_silver
 from tillflow.streaming.orders import start_invalid_orders, start_raw_orders, start_valid_orders
-from tillflow.streaming.runner import DEFAULT_INTERVAL, DRAIN, wait
+from tillflow.streaming.runner import DEFAULT_INTERVAL, DRAIN, run_together, wait
 
 _GOLD_JOBS = {
     "daily_revenue": gold.start_daily_revenue,
@@ -24,25 +24,17 @@ def run_event_flow(spark: SparkSession, topic: str, lake: str, interval: str = D
     With a batch interval the five streams run side by side until one fails. When draining, each stage
     finishes before the next starts, so that it finds all of its input waiting.
     """
-    bronze, silver, checkpoints = f"{lake}/bronze", f"{lake}/silver", f"{lake}/checkpoints"
-    gold_jobs = [
-        partial(job, spark, silver, f"{lake}/gold/{name}", f"{checkpoints}/{name}") for name, job in _GOLD_JOBS.items()
+    bronze, silver, quarantine = f"{lake}/bronze", f"{lake}/silver", f"{lake}/quarantine"
+    checkpoints = f"{lake}/checkpoints"
+    land = partial(start_bronze, spark, topic, bronze, f"{checkpoints}/bronze", interval)
+    clean = partial(start_silver, spark, bronze, silver, quarantine, f"{checkpoints}/silver", interval=interval)
+    totals = [
+        partial(job, spark, silver, f"{lake}/gold/{name}", f"{checkpoints}/{name}", interval)
+        for name, job in _GOLD_JOBS.items()
     ]
-    stages = [
-        [partial(start_bronze, spark, topic, bronze, f"{checkpoints}/bronze")],
-        [partial(start_silver, spark, bronze, silver, f"{lake}/quarantine", f"{checkpoints}/silver")],
-        gold_jobs,
-    ]
-    queries = []
-    try:
-        for stage in stages:
-            for start in stage:
-                queries.append(start(interval=interval))
-            if interval == DRAIN or stage is stages[-1]:
-                wait(*queries)
-    finally:
-        for query in queries:
-            query.stop()
+    stages = [[land], [clean], totals] if interval == DRAIN else [[land, clean, *totals]]
+    for stage in stages:
+        run_together(*stage)
 
 
 def run_order_flow(
@@ -70,9 +62,9 @@ def run_silver_orders(
     invalid: str = "orders_invalid",
 ) -> None:
     """Bring the valid and invalid tables up to date with the raw table."""
-    wait(
-        start_valid_orders(spark, raw, master, valid, checkpoints, job_id),
-        start_invalid_orders(spark, raw, master, invalid, checkpoints),
+    run_together(
+        partial(start_valid_orders, spark, raw, master, valid, checkpoints, job_id),
+        partial(start_invalid_orders, spark, raw, master, invalid, checkpoints),
     )
 
 

@@ -19,7 +19,7 @@ from tillflow.layers import event_folder, payment_folder
 from tillflow.monitoring.events import reject_alerts
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, start_stream
+from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, Batch, start_stream
 
 
 def start_daily_revenue(
@@ -79,5 +79,8 @@ def _keep_current(
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    # No write id: a replayed batch has to be computed again to commit its state, and gives the same table.
-    return start_stream(totals, lambda rows, _: target.replace(finish(rows)), checkpoint, interval, "complete", settings)
+    def replace(rows: DataFrame, _: Batch) -> None:
+        # No write id: a replayed batch has to be computed again to commit its state, and gives the same table.
+        target.replace(finish(rows))
+
+    return start_stream(totals, replace, checkpoint, interval, "complete", settings)

@@ -6,7 +6,7 @@ waiting and then stop.
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from typing import NamedTuple
 
@@ -97,6 +97,21 @@ def wait(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def stopped_afterwards(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Let ``query`` run for the length of a block."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def run_together(*starts: Callable[[], StreamingQuery]) -> None:
+    """Start several streams and wait for them. None is left running if another fails, or fails to start."""
+    with ExitStack() as started:
+        wait(*[started.enter_context(stopped_afterwards(start())) for start in starts])
+
+
 def _in_session(spark: SparkSession, rows: DataFrame, view: str) -> DataFrame:
     """A stateful stream runs in a copy of the session with adaptive execution off; its writes want it on."""
     rows.createOrReplaceGlobalTempView(view)
