@@ -19,11 +19,19 @@ from tillflow.operators.graphs import connected_components, page_rank
 from tillflow.operators.look_ahead import look_ahead
 from tillflow.operators.pairs import repeated_pairs
 from tillflow.operators.ranks import medians, value_ranks
-from tillflow.operators.running import greatest, total, with_preceding
+from tillflow.operators.running import greatest, total, with_preceding, with_preceding_balanced
 from tillflow.operators.throttle import throttle
 from tillflow.sources.scratch import Scratch
 
 
+@pytest.fixture(autouse=True)
+def separate_tasks(spark):
+    """Spark would put inputs as small as these in one task, where mistakes at the borders cannot show."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def dice():
     return random.Random(0)
@@ -46,12 +54,16 @@ def test_null_keys_are_equal(spark):
     assert_rows(absent_from(rows, frame(spark, "key int", [(None,)]), ["key"]), [(0, 3, "c")])
 
 
-@pytest.mark.parametrize("widths", [[], [7], [50, 5]])
+@pytest.mark.parametrize("widths", [[], [7], [50, 5], "balanced"])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, dice, widths):
     rows = [(busy_key(dice), dice.randrange(-100, 100), dice.choice([None, *range(9)])) for _ in range(300)]
-    blocks = [F.floor(F.col("place") / width) for width in widths]
     table = frame(spark, "key int, place int, x int", rows)
-    result = with_preceding(table, ["key"], blocks, ["place"], skip_ties=True, sum=total("x"), max=greatest("x"))
+    folds = {"sum": total("x"), "max": greatest("x")}
+    if widths == "balanced":
+        result = with_preceding_balanced(table, ["key"], ["place"], skip_ties=True, **folds)
+    else:
+        blocks = [F.floor(F.col("place") / width) for width in widths]
+        result = with_preceding(table, ["key"], blocks, ["place"], skip_ties=True, **folds)
 
     def folded(key, place):
         earlier = [x for k, p, x in rows if k == key and p < place and x is not None]

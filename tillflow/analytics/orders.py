@@ -7,10 +7,9 @@ from tillflow.feeds.events import PURCHASE, VIEW, is_type
 from tillflow.feeds.messages import MESSAGE_ID, SEND_ORDER
 from tillflow.feeds.orders import catalogue
 from tillflow.functions.money import cents, from_cents, money_sum
-from tillflow.functions.times import HOUR, time_slot
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.ranks import medians
-from tillflow.operators.running import greatest, least, with_preceding
+from tillflow.operators.running import greatest, least, with_preceding_balanced
 from tillflow.schemas import TYPED_ORDER
 from tillflow.sources.scratch import materialize
 
@@ -79,13 +78,12 @@ def version_history(versions: DataFrame) -> DataFrame:
     A message that changes nothing starts no version. The present version has no ``valid_to``.
     """
     details = [name for name in TYPED_ORDER.names if name != "order_id"]
-    messages = materialize(first_per_key(versions, ["order_id", *MESSAGE_ID], ["load_time"]))
-    hour = time_slot("msg_timestamp", HOUR)
+    messages = first_per_key(versions, ["order_id", *MESSAGE_ID], ["load_time"])
 
     state = F.struct(*SEND_ORDER, F.struct(*details).alias("details"))
-    compared = with_preceding(messages, ["order_id"], [hour], SEND_ORDER, previous=greatest(state))
-    changes = materialize(compared.where(~F.col("previous.details").eqNullSafe(F.struct(*details))).drop("previous"))
+    compared = with_preceding_balanced(messages, ["order_id"], SEND_ORDER, previous=greatest(state))
+    changes = compared.where(~F.col("previous.details").eqNullSafe(F.struct(*details))).drop("previous")
 
     newest_first = [F.desc(name) for name in SEND_ORDER]
-    closed = with_preceding(changes, ["order_id"], [-hour], newest_first, valid_to=least("msg_timestamp"))
+    closed = with_preceding_balanced(changes, ["order_id"], newest_first, valid_to=least("msg_timestamp"))
     return closed.select(*TYPED_ORDER.names, F.col("msg_timestamp").alias("valid_from"), "valid_to")

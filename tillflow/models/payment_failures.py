@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.payments import PAYMENT_METHODS, succeeded
-from tillflow.functions.times import HOUR, MICROS, MINUTE, midnight, time_slot
+from tillflow.functions.times import HOUR, MICROS, midnight, time_slot
 from tillflow.models.classifier import predict_held_out
-from tillflow.operators.running import greatest, total, with_preceding
+from tillflow.operators.running import greatest, total, with_preceding_balanced
 from tillflow.sources.scratch import materialize
 
 # Keeps NaN and Infinity, which count as valid amounts, out of the optimizer.
@@ -29,10 +29,9 @@ def failure_risk(payments: DataFrame, train_before: date) -> DataFrame:
         "msg_timestamp",
         F.unix_micros("msg_timestamp").alias("at"),
     )
-    with_history = with_preceding(
-        materialize(attempts),
+    with_history = with_preceding_balanced(
+        attempts,
         keys=["user_id"],
-        blocks=[time_slot("msg_timestamp", 10 * MINUTE)],
         order=["at"],
         skip_ties=True,
         earlier_attempts=total(F.lit(1)),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.events import PURCHASE, first_deliveries, is_type, rejection_reason, verdict
 from tillflow.feeds.messages import MESSAGE_ID, SEND_ORDER
-from tillflow.functions.times import HOUR, MICROS, MINUTE, seconds_between, slot_start, time_slot, utc_date
-from tillflow.operators.running import greatest, with_preceding
+from tillflow.functions.times import HOUR, MICROS, MINUTE, seconds_between, slot_start, utc_date
+from tillflow.operators.columns import cached
+from tillflow.operators.running import greatest, with_preceding_balanced
 from tillflow.schemas import EVENT_PAYLOAD
-from tillflow.sources.scratch import materialize
 
 _SAMPLE_SHARDS = 1024
 # Puts every quantile within 0.05% of its true rank.
@@ -76,9 +76,8 @@ def delay_quantiles(events: DataFrame) -> DataFrame:
 def allowance_losses(events: DataFrame, allowances_minutes: Sequence[int] = (1, 2, 10, 60, 1440)) -> DataFrame:
     """What each lateness allowance would drop at worst, that is, if the watermark moved after every message."""
     facts = F.unix_micros("event_time").alias("time"), is_type(PURCHASE).alias("bought")
-    timed = materialize(events.where(F.isnotnull("event_time")).select(*SEND_ORDER, *facts))
-    blocks = [time_slot("msg_timestamp", HOUR), time_slot("msg_timestamp", 5)]
-    messages = with_preceding(timed, [], blocks, SEND_ORDER, newest=greatest("time"))
+    with cached(events.where(F.isnotnull("event_time")).select(*SEND_ORDER, *facts)) as timed:
+        messages = with_preceding_balanced(timed, [], SEND_ORDER, newest=greatest("time"))
 
     def losses(minutes: int) -> Column:
         lost = F.col("newest") - F.col("time") >= minutes * MINUTE * MICROS

@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.running import total, with_preceding
-
-_BLOCKS_PER_DOUBLING = 256
+from tillflow.operators.running import total, with_preceding_balanced
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct number in ``value``: how many rows are ``equal`` to it and ``below`` it."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    return with_preceding(counts, keys, [_magnitude(F.col(value))], [value], below=total("equal"))
+    return with_preceding_balanced(counts, keys, [value], below=total("equal"))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -25,9 +23,3 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     median = (value_at((F.col("size") - 1) / 2) + value_at(F.col("size") / 2)) / 2
     return value_ranks(rows, keys, value).join(sizes, list(keys)).groupBy(*keys, "size").agg(median.alias("median"))
-
-
-def _magnitude(number: Column) -> Column:
-    """A logarithmic scale, so that blocks are equally fine whatever the unit. NaN ranks last, as in Spark's sort."""
-    number = F.nanvl(number.cast("double"), F.lit(float("inf")))
-    return F.rint(F.signum(number) * F.log2(F.abs(number) + 1) * _BLOCKS_PER_DOUBLING)

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.sources.scratch import materialize
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose results over two stretches of rows can be combined by ``merge``."""
@@ -41,7 +43,7 @@ def with_preceding(
     """Add one column per fold, taken over the rows of the same ``keys`` that come earlier by ``order``.
 
     A plain window sorts all rows of a key in one task. Here they are cut into ``blocks``, expressions that
-    never decrease along ``order``, such as the hour of a time. Each block is scanned by itself, and what
+    never decrease along ``order``, such as a range of offsets. Each block is scanned by itself, and what
     precedes it comes from a scan over one summary row per block. Where even those are too many, several
     blocks, from coarse to fine, repeat the step. Keys and blocks must not be null.
 
@@ -51,6 +53,18 @@ def with_preceding(
     return _scan(rows.withColumns(dict(zip(levels, blocks))), keys, levels, order, skip_ties, folds).drop(*levels)
 
 
+def with_preceding_balanced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], skip_ties: bool = False, **folds: Fold
+) -> DataFrame:
+    """:func:`with_preceding` for an order without natural blocks of bounded size, as a burst can fill any time slot.
+
+    The blocks are the partitions of a range shuffle, which Spark sizes alike by sampling. They are stored,
+    so that every later pass and every repeated task finds the same ones.
+    """
+    blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return _scan(blocked, keys, ["_range"], order, skip_ties, folds).drop("_range")
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],
