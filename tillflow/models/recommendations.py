@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import midnight
 from tillflow.models.clustering import fit_clusters
-from tillflow.operators.running import total, with_preceding
+from tillflow.operators.running import total, with_preceding_balanced
 from tillflow.sources.scratch import Scratch, materialize
 
 # A user's profile has at most this many entries, however large the catalogue or busy the account.
@@ -62,5 +62,6 @@ def _charts(known: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
     # Every taste gets one more member, who is the average user. That ranks the products its own have not met.
     members = F.lit([sizes.get(taste, 0) + 1 for taste in range(tastes)])[F.col("taste")]
     score = (F.col("fans") + F.col("audience") / max(sum(sizes.values()), 1)) / members
-    scored = materialize(entries.select("taste", "product_id", score.alias("score")))
-    return materialize(with_preceding(scored, ["taste"], [-F.col("score")], ["product_id"], place=total(F.lit(1))))
+    scored = entries.select("taste", "product_id", score.alias("score"))
+    best_first = [F.desc("score"), "product_id"]
+    return materialize(with_preceding_balanced(scored, ["taste"], best_first, place=total(F.lit(1))))

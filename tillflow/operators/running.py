@@ -50,7 +50,8 @@ def with_preceding(
     With ``skip_ties``, ``order`` is a single integer and rows with the same value do not see each other.
     """
     levels = [f"_block_{depth}" for depth in range(len(blocks))]
-    return _scan(rows.withColumns(dict(zip(levels, blocks))), keys, levels, order, skip_ties, folds).drop(*levels)
+    blocked = _with_carried(rows.withColumns(dict(zip(levels, blocks))), keys, levels, folds)
+    return _scan_blocks(blocked, [*keys, *levels], order, skip_ties, folds).drop(*levels)
 
 
 def with_preceding_balanced(
@@ -62,27 +63,34 @@ def with_preceding_balanced(
     so that every later pass and every repeated task finds the same ones.
     """
     blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return _scan(blocked, keys, ["_range"], order, skip_ties, folds).drop("_range")
+    # Only the first key of a range can have begun in an earlier one, so there is at most one row per range.
+    carried = F.broadcast(_carried(blocked, keys, ["_range"], folds))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_task_each = blocked.join(carried, [*keys, "_range"], "left").repartitionById(tasks, "_range")
+    return _scan_blocks(one_task_each, [*keys, "_range"], order, skip_ties, folds).drop("_range")
 
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    levels: list[str],
-    order: Sequence[Column | str],
-    skip_ties: bool,
-    folds: dict[str, Fold],
-) -> DataFrame:
-    block = [*keys, *levels]
-    carried = {name: F.lit(None) for name in folds}
-    if levels:
-        summaries = rows.groupBy(*block).agg(*[f.aggregate(f.value).alias(f"_own_{name}") for name, f in folds.items()])
-        over_blocks = {name: fold._replace(value=f"_own_{name}") for name, fold in folds.items()}
-        before = _scan(summaries, keys, levels[:-1], levels[-1:], False, over_blocks)
-        rows = rows.join(before.select(*block, F.struct(*folds).alias("_carried")), block, "left")
-        carried = {name: F.col("_carried")[name] for name in folds}
+def _with_carried(rows: DataFrame, keys: Sequence[str], levels: list[str], folds: dict[str, Fold]) -> DataFrame:
+    if not levels:
+        return rows.withColumn("_carried", F.struct(*[F.lit(None).alias(name) for name in folds]))
+    return rows.join(_carried(rows, keys, levels, folds), [*keys, *levels], "left")
 
+
+def _carried(rows: DataFrame, keys: Sequence[str], levels: list[str], folds: dict[str, Fold]) -> DataFrame:
+    """For every block but the first of its key, the folds over all earlier blocks."""
+    *coarser, finest = levels
+    summaries = rows.groupBy(*keys, *levels).agg(*[f.aggregate(f.value).alias(f"_own_{n}") for n, f in folds.items()])
+    over_blocks = {name: fold._replace(value=f"_own_{name}") for name, fold in folds.items()}
+    over_blocks["_earlier_blocks"] = total(F.lit(1))
+    summaries = _with_carried(summaries, keys, coarser, over_blocks)
+    before = _scan_blocks(summaries, [*keys, *coarser], [finest], False, over_blocks)
+    return before.where(F.col("_earlier_blocks") > 0).select(*keys, *levels, F.struct(*folds).alias("_carried"))
+
+
+def _scan_blocks(
+    rows: DataFrame, block: Sequence[str], order: Sequence[Column | str], skip_ties: bool, folds: dict[str, Fold]
+) -> DataFrame:
     window = Window.partitionBy(*block).orderBy(*order)
     window = (window.rangeBetween if skip_ties else window.rowsBetween)(Window.unboundedPreceding, -1)
-    results = {name: f.merge(carried[name], f.aggregate(f.value).over(window)) for name, f in folds.items()}
+    results = {name: f.merge(F.col("_carried")[name], f.aggregate(f.value).over(window)) for name, f in folds.items()}
     return rows.withColumns(results).drop("_carried")
