@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.building import event, frame, land, order, raw_rows, send, silver_row
 from tests.comparing import assert_rows, values
@@ -15,6 +16,7 @@ from tillflow.schemas import RAW_ORDER, SILVER_EVENT
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.tables import Table
 from tillflow.streaming.events import start_strict_events
+from tillflow.streaming.gold import start_daily_revenue
 from tillflow.streaming.routing import read_routes
 from tillflow.streaming.runner import DRAIN, wait
 
@@ -72,6 +74,22 @@ def test_compaction_survives_a_crash_and_can_be_repeated(spark, silver):
         assert len(silver.file_sizes()) == 3
 
 
+def test_gold_stops_rather_than_count_compacted_rows_again(spark, path, silver):
+    def revenue(checkpoint):
+        wait(start_daily_revenue(spark, silver.path, path("gold"), path(checkpoint), DRAIN))
+        return spark.read.parquet(path("gold"))
+
+    store(silver, silver_row("purchase", 0), silver_row("purchase", 0))
+    assert_rows(revenue("old"), [(MONDAY, 2, 20.0)])
+    compact_silver(spark, silver.path)
+    with pytest.raises(StreamingQueryException, match="input was rewritten"):
+        revenue("old")
+    assert_rows(spark.read.parquet(path("gold")), [(MONDAY, 2, 20.0)])
+    assert_rows(revenue("new"), [(MONDAY, 1, 10.0)])
+    store(silver, silver_row("purchase", 1))
+    assert_rows(revenue("new"), [(MONDAY, 2, 20.0)])
+
+
 def test_a_large_day_is_compacted_into_several_files(spark, silver):
     rows = [silver_row("view", minute) for minute in range(0, DAY, 2)]
     store(silver, *rows)

@@ -1,11 +1,13 @@
 """The order jobs, run after run. Payloads are made up, and some are corrupted on purpose."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.building import frame, order, raw_rows, send, write_rows
 from tests.comparing import assert_rows
 from tests.crashing import crash_after_move
 from tillflow.layers import product_check_routes
+from tillflow.maintenance.raw_orders import repair_reloads
 from tillflow.monitoring.streams import progress_report
 from tillflow.schemas import PRODUCT_MASTER, RAW_ORDER
 from tillflow.sources.folders import Folder
@@ -71,6 +73,16 @@ def test_a_rebuild_forgets_rows_progress_and_ids(spark, path, tables, run_flow,
     assert [Table(spark, name).read().count() for name in tables.values()] == [3, 1, 1]
 
 
+def test_a_repaired_raw_table_calls_for_a_rebuild(spark, path, tables, run_flow):
+    run_flow("one", order("1"), "{")
+    repair_reloads(spark, tables["raw"], tables["raw"])
+    with pytest.raises(StreamingQueryException, match="input was rewritten"):
+        run_flow("two", order("2"))
+    flows.rebuild_silver_orders(spark, path("master"), path("checkpoints"), "again", **tables)
+    run_flow("three", order("3"))
+    assert [Table(spark, name).read().count() for name in tables.values()] == [4, 3, 1]
+
+
 def test_both_writes_of_a_batch_meet_the_same_master(spark, path, list_products):
     def check(*payloads):
         write_rows(path("raw"), RAW_ORDER, raw_rows(*payloads))

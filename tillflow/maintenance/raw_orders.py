@@ -1,7 +1,7 @@
 """Upkeep of the raw order table.
 
-Both jobs write the table's rows to new files, which a stream would take for new rows. Rebuild the silver
-order tables afterwards.
+Both jobs write the table's rows to new files. The order flow then refuses to take them for new rows, so
+rebuild the silver order tables afterwards.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,7 +1,7 @@
 """Upkeep of silver event folders.
 
-A stream reading such a folder takes every new file for new rows. After a backfill or a compaction, which
-write existing rows to new files, start the gold jobs again from fresh checkpoints.
+A backfill or a compaction writes existing rows to new files. The gold jobs then stop rather than count those
+rows twice; start them again from fresh checkpoints.
 """
 
 import hashlib

@@ -122,6 +122,10 @@ class Folder:
             self._publish(write_id)
         return self._files.exists(self._note("done", write_id))
 
+    def rewrites(self) -> list[str]:
+        """The ids of the writes that have replaced files of another job, unless those files have been expired."""
+        return self._files.names(f"{self.path}/_superseded")
+
     def finish_interrupted(self) -> None:
         """Finish every write whose rows were staged in full before its job stopped."""
         for write_id in self._files.names(f"{self.path}/_writes/pending"):
@@ -164,12 +168,14 @@ class Folder:
 
     def _publish(self, write_id: str) -> set[str]:
         note = self._files.read_json(self._note("pending", write_id))
-        staged = f"{self.path}/{note['staged']}"
-        added = set(self._files.sizes(staged))
-        self._files.move_all(added, staged, self.path)
+        staged, superseded = f"{self.path}/{note['staged']}", f"{self.path}/_superseded/{write_id}"
+        added, replaced = set(self._files.sizes(staged)), self._files.still_in(self.path, note["replaced"])
+        if replaced - self._own_files:
+            # Streams must be able to learn of a rewrite before they can see its files.
+            self._files.make_folder(superseded)
 
-        replaced = self._files.still_in(self.path, note["replaced"])
-        self._files.move_all(replaced - self._own_files, self.path, f"{self.path}/_superseded/{write_id}")
+        self._files.move_all(added, staged, self.path)
+        self._files.move_all(replaced - self._own_files, self.path, superseded)
         self._files.remove_own(*[f"{self.path}/{file}" for file in replaced & self._own_files])
         self._own_files -= replaced
 

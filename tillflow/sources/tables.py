@@ -52,6 +52,10 @@ class Table:
         self._find()
         return file_stream_reader(self.spark).table(self.name)
 
+    def rewrites(self) -> list[str]:
+        """The ids of the writes that have replaced stored rows."""
+        return Folder(self.spark, self.location).rewrites()
+
     def accept(self, schema: StructType) -> "Table":
         """Create the table, or add the columns of ``schema`` that it lacks. Older rows read as null in those."""
         if not self._find():

@@ -3,7 +3,7 @@
 No row is ever too late for these totals.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,68 +19,64 @@ from tillflow.layers import event_folder, payment_folder
 from tillflow.monitoring.events import reject_alerts
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, Batch, start_stream
+from tillflow.streaming.marks import unless_rewritten
+from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, BatchHandler, start_stream
 
 
 def start_daily_revenue(
     spark: SparkSession, silver: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep purchases and revenue per day current."""
-    totals = daily_revenue(event_folder(spark, silver).stream())
-    return _keep_current(totals, Folder(spark, target, schemas.DAILY_REVENUE), checkpoint, interval)
+    events, table = event_folder(spark, silver), Folder(spark, target, schemas.DAILY_REVENUE)
+    store = unless_rewritten(events, checkpoint, _replacing(table))
+    return start_stream(daily_revenue(events.stream()), store, checkpoint, interval, "complete")
 
 
 def start_product_metrics(
     spark: SparkSession, silver: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep views, carts, purchases and amounts per product current."""
-    totals = product_metrics(event_folder(spark, silver).stream())
-    return _keep_current(totals, Folder(spark, target, schemas.PRODUCT_METRICS), checkpoint, interval)
+    events, table = event_folder(spark, silver), Folder(spark, target, schemas.PRODUCT_METRICS)
+    store = unless_rewritten(events, checkpoint, _replacing(table))
+    return start_stream(product_metrics(events.stream()), store, checkpoint, interval, "complete")
 
 
 def start_user_metrics(
     spark: SparkSession, silver: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep events, estimated sessions and spend per user current."""
-    totals = approximate_user_metrics(event_folder(spark, silver).stream())
-    table = Folder(spark, target, schemas.USER_METRICS)
-    return _keep_current(totals, table, checkpoint, interval, settings=LARGE_STATE)
+    events, table = event_folder(spark, silver), Folder(spark, target, schemas.USER_METRICS)
+    store = unless_rewritten(events, checkpoint, _replacing(table))
+    return start_stream(approximate_user_metrics(events.stream()), store, checkpoint, interval, "complete", LARGE_STATE)
 
 
 def start_revenue_windows(
     spark: SparkSession, silver: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep traffic and revenue current for the hour that starts at every quarter hour."""
-    quarters = quarter_hour_totals(event_folder(spark, silver).stream())
-    return _keep_current(quarters, Folder(spark, target, schemas.REVENUE_WINDOWS), checkpoint, interval, sliding_hours)
+    events, table = event_folder(spark, silver), Folder(spark, target, schemas.REVENUE_WINDOWS)
+    store = unless_rewritten(events, checkpoint, _replacing(table, sliding_hours))
+    return start_stream(quarter_hour_totals(events.stream()), store, checkpoint, interval, "complete")
 
 
 def start_payment_methods(
     spark: SparkSession, silver: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep attempts, success rate and amounts per day and payment method current, from silver payments."""
-    totals = method_metrics(payment_folder(spark, silver).stream())
-    return _keep_current(totals, Folder(spark, target, schemas.PAYMENT_METHOD_METRICS), checkpoint, interval)
+    payments, table = payment_folder(spark, silver), Folder(spark, target, schemas.PAYMENT_METHOD_METRICS)
+    store = unless_rewritten(payments, checkpoint, _replacing(table))
+    return start_stream(method_metrics(payments.stream()), store, checkpoint, interval, "complete")
 
 
 def start_reject_alerts(
     spark: SparkSession, topic: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a table of the hours in which too many event messages failed validation."""
-    alerts = reject_alerts(parse_events(to_bronze(open_topic(spark, topic).stream())))
-    return _keep_current(alerts, Folder(spark, target, schemas.REJECT_ALERTS), checkpoint, interval)
+    events = parse_events(to_bronze(open_topic(spark, topic).stream()))
+    store = _replacing(Folder(spark, target, schemas.REJECT_ALERTS))
+    return start_stream(reject_alerts(events), store, checkpoint, interval, "complete")
 
 
-def _keep_current(
-    totals: DataFrame,
-    target: Folder,
-    checkpoint: str,
-    interval: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    def replace(rows: DataFrame, _: Batch) -> None:
-        # No write id: a replayed batch has to be computed again to commit its state, and gives the same table.
-        target.replace(finish(rows))
-
-    return start_stream(totals, replace, checkpoint, interval, "complete", settings)
+def _replacing(table: Folder, finish: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> BatchHandler:
+    # No write id: a replayed batch has to be computed again to commit its state, and gives the same table.
+    return lambda totals, _: table.replace(finish(totals))

@@ -1,9 +1,11 @@
-"""How far in event time a stream has come, for jobs that need to know it inside a batch."""
+"""What a stream notes beside its checkpoint: how far in event time it has come, and which input it started on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.sources.files import Files
-from tillflow.streaming.runner import Batch
+from tillflow.sources.folders import Folder
+from tillflow.sources.tables import Table
+from tillflow.streaming.runner import Batch, BatchHandler
 
 
 class HighWaterMark:
@@ -26,3 +28,21 @@ class HighWaterMark:
         if not self._files.exists(note := f"{self._folder}/{batch.number}"):
             self._files.create_json(note, mark)
         return mark
+
+
+def unless_rewritten(source: Folder | Table, checkpoint: str, handle: BatchHandler) -> BatchHandler:
+    """``handle``, but failing once rows of ``source`` have been written to new files since the stream first started.
+
+    A stream takes every new file for new rows, so after a compaction or a backfill it would count old rows again.
+    """
+    files, note = Files(source.spark, checkpoint), f"{checkpoint}/earlier_rewrites.json"
+    if not files.exists(note):
+        files.create_json(note, source.rewrites())
+    earlier = set(files.read_json(note))
+
+    def handle_appends(rows: DataFrame, batch: Batch) -> None:
+        if not earlier.issuperset(source.rewrites()):
+            raise RuntimeError(f"the input was rewritten after {checkpoint} was made; rebuild under a new checkpoint")
+        handle(rows, batch)
+
+    return handle_appends

@@ -27,6 +27,7 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table, open_rows
 from tillflow.sources.topics import open_topic
 from tillflow.sources.upsert import upsert
+from tillflow.streaming.marks import unless_rewritten
 from tillflow.streaming.routing import start_lossless_split
 from tillflow.streaming.runner import COUNTED_LARGE_STATE, DRAIN, Batch, on_whole_batch, start_stream
 
@@ -71,7 +72,7 @@ def start_valid_orders(
     def store(firsts: DataFrame, batch: Batch) -> None:
         target.append(orders.to_valid(firsts, _master(spark, master), job_id), batch.write_id)
 
-    firsts = orders.first_acceptable_orders(_raw_stream(spark, raw))
+    firsts = orders.first_acceptable_orders(_raw(spark, raw).stream())
     return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", COUNTED_LARGE_STATE)
 
 
@@ -84,16 +85,18 @@ def start_invalid_orders(
     def store(rows: DataFrame, batch: Batch) -> None:
         target.append(orders.to_invalid(rows, _master(spark, master)), batch.write_id)
 
-    stream = _raw_stream(spark, raw).select("msg_value", "load_time", "job_id")
-    return start_stream(stream, store, target.checkpoint(checkpoints), interval)
+    source, checkpoint = _raw(spark, raw), target.checkpoint(checkpoints)
+    stream = source.stream().select("msg_value", "load_time", "job_id")
+    return start_stream(stream, unless_rewritten(source, checkpoint, store), checkpoint, interval)
 
 
 def start_strict_orders(
     spark: SparkSession, raw: str, master: str, target: str, checkpoint: str, interval: str = DRAIN
 ) -> StreamingQuery:
     """Split raw orders without losing a row: valid, duplicate, or quarantined with defect codes and payload."""
+    source = _raw(spark, raw)
     # A replayed load leaves rows that are equal in every column; only their place in the files tells them apart.
-    rows = _raw_stream(spark, raw).withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    rows = source.stream().withColumn("copy", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     faulty = orders.has_defects()
     flagged = orders.typed(orders.with_defects(orders.parse_orders(rows), _master(spark, master))).select(
         *LOADED_POSITION.names,
@@ -103,8 +106,8 @@ def start_strict_orders(
         faulty.alias("faulty"),
         F.when(faulty, F.col("msg_value")).alias("msg_value"),
     )
-    routes = strict_order_routes(spark, target)
-    return start_lossless_split(flagged, orders.ORDER_KEY, [*orders.LOAD_ORDER, "copy"], routes, checkpoint, interval)
+    routes, order = strict_order_routes(spark, target), [*orders.LOAD_ORDER, "copy"]
+    return start_lossless_split(flagged, orders.ORDER_KEY, order, routes, checkpoint, interval, source)
 
 
 def start_current_orders(
@@ -118,7 +121,7 @@ def start_current_orders(
         versions = orders.faultless_orders(rows, _master(spark, master)).withColumns(times)
         upsert(table, versions, _latest_versions, batch.write_id)
 
-    return start_stream(_raw_stream(spark, raw), apply_corrections, checkpoint, interval)
+    return start_stream(_raw(spark, raw).stream(), apply_corrections, checkpoint, interval)
 
 
 def start_product_check(
@@ -126,6 +129,8 @@ def start_product_check(
 ) -> StreamingQuery:
     """Sort orders into matched and unmatched by the product master as it stands when their batch runs."""
     routes = product_check_routes(spark, target)
+    # Both writes of a batch must meet the same master, even if it is replaced or the job dies between them.
+    seen = Folder(spark, f"{checkpoint}/master_seen", record(product_id=TEXT))
 
     @on_whole_batch
     def check(rows: DataFrame, batch: Batch) -> None:
@@ -135,14 +140,13 @@ def start_product_check(
         routes["matched"].append(rows.join(products, "product_id", "left_semi"), batch.write_id)
         routes["unmatched"].append(rows.join(products, "product_id", "left_anti"), batch.write_id)
 
-    # Both writes of a batch must meet the same master, even if it is replaced or the job dies between them.
-    seen = Folder(spark, f"{checkpoint}/master_seen", record(product_id=TEXT))
-    stream = orders.parse_order_texts(_raw_stream(spark, raw)).select(*LOADED_POSITION.names, *ORDER_PAYLOAD.names)
-    return start_stream(stream, check, checkpoint, interval)
+    source = _raw(spark, raw)
+    stream = orders.parse_order_texts(source.stream()).select(*LOADED_POSITION.names, *ORDER_PAYLOAD.names)
+    return start_stream(stream, unless_rewritten(source, checkpoint, check), checkpoint, interval)
 
 
-def _raw_stream(spark: SparkSession, raw: str) -> DataFrame:
-    return open_rows(spark, raw, RAW_ORDER).stream()
+def _raw(spark: SparkSession, raw: str) -> Folder | Table:
+    return open_rows(spark, raw, RAW_ORDER)
 
 
 def _master(spark: SparkSession, master: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.layers import Routes
 from tillflow.operators.columns import cached, present
 from tillflow.operators.dedup import settle_claims, with_claims
+from tillflow.sources.folders import Folder
+from tillflow.sources.tables import Table
+from tillflow.streaming.marks import unless_rewritten
 from tillflow.streaming.runner import LARGE_STATE, Batch, start_stream
 
 WriteListener = Callable[[str, Batch, int], None]
@@ -37,12 +40,19 @@ def read_routes(routes: Routes) -> DataFrame:
 
 
 def start_lossless_split(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], routes: Routes, checkpoint: str, interval: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    routes: Routes,
+    checkpoint: str,
+    interval: str,
+    source: Folder | Table | None = None,
 ) -> StreamingQuery:
     """Write every row of a stream to exactly one of three ``routes``: accepted, duplicate and quarantine.
 
     Rows flagged ``faulty`` are quarantined and never suppress a good copy. Of the others, the first by
     ``order`` per value of ``keys`` is accepted, as is every row with a null key, and nothing is ever late.
+    If the rows come from a stored ``source``, the split stops when that is rewritten.
     """
     accepted, duplicate, quarantine = routes
     routes[accepted].create()
@@ -53,4 +63,5 @@ def start_lossless_split(
         with cached(settle_claims(claimed, order).withColumn("outcome", outcome)) as routed:
             append_routes(routed, routes, batch)
 
-    return start_stream(with_claims(rows, comparable, keys, order), split, checkpoint, interval, "update", LARGE_STATE)
+    handle = unless_rewritten(source, checkpoint, split) if source else split
+    return start_stream(with_claims(rows, comparable, keys, order), handle, checkpoint, interval, "update", LARGE_STATE)

@@ -25,7 +25,7 @@ from tillflow.operators.columns import cached, present
 from tillflow.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.upsert import days_of, with_next_days
-from tillflow.streaming.marks import HighWaterMark
+from tillflow.streaming.marks import HighWaterMark, unless_rewritten
 from tillflow.streaming.runner import DRAIN, Batch, start_stream
 
 _ACTION = record(user_id=LONG, product_id=TEXT, event_time=TIMESTAMP)
@@ -61,8 +61,9 @@ def start_sessions(
             if days := days_of(fragments, *reach):
                 sessions.rewrite(merged, _partitions_overlapping(sessions, days), batch.write_id)
 
-    events = event_folder(spark, silver).stream().select("user_id", "event_time", "event_type", "amount")
-    return start_stream(events, absorb, checkpoint, interval)
+    source = event_folder(spark, silver)
+    events = source.stream().select("user_id", "event_time", "event_type", "amount")
+    return start_stream(events, unless_rewritten(source, checkpoint, absorb), checkpoint, interval)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
