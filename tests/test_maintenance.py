@@ -112,6 +112,15 @@ def test_a_repair_keeps_every_message_in_exactly_one_folder(spark, path):
     assert_rows(stored, [*settled, ("quarantine", None, "{")])
 
 
+def test_a_good_copy_that_follows_a_repair_is_a_duplicate(spark, path):
+    for payloads in ([event("a", user_id="7")], [event("a"), event("b")], [event("a")]):
+        send(path("topic"), *payloads)
+        wait(start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))
+        repair_quarantine(spark, path("events"))
+    stored = read_routes(strict_event_routes(spark, path("events"))).select("outcome", "event_id")
+    assert_rows(stored, [("silver", "a"), ("silver", "b"), ("duplicate", "a"), ("duplicate", "a")])
+
+
 def test_an_increment_counts_once(spark, path, silver):
     store(silver, silver_row("view", 0, user=1), silver_row("view", 0, user=2, amount=0.004))
     store(silver, silver_row("view", DAY, user=2, amount=0.004), silver_row("view", DAY, user=3))

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from tillflow.schemas import (
+    INT,
+    LONG,
     ORDER_PAYLOAD,
     PAYMENT_PAYLOAD,
     POSITION,
@@ -50,6 +52,12 @@ def strict_event_routes(spark: SparkSession, target: str) -> Routes:
     }
 
 
+def repaired_events(spark: SparkSession, target: str) -> Folder:
+    """The events that repairs have added to the silver folder below ``target``, for its split to learn of."""
+    schema = record(msg_partition=INT, msg_offset=LONG, event_id=TEXT, event_time=TIMESTAMP)
+    return Folder(spark, f"{target}/repaired", schema)
+
+
 def payment_routes(spark: SparkSession, target: str) -> Routes:
     """The folders below ``target`` of the payment split, which loses no row."""
     payment = record(POSITION, PAYMENT_PAYLOAD)

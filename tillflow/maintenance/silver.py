@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, parse_events, repair_events, silver_events, verdict
 from tillflow.feeds.messages import MESSAGE_ID
 from tillflow.functions.times import DAY, time_slot
-from tillflow.layers import event_folder, strict_event_routes
+from tillflow.layers import event_folder, repaired_events, strict_event_routes
 from tillflow.operators.columns import absent_from, any_of, look_up
 from tillflow.schemas import BRONZE
 from tillflow.sources.folders import Folder
@@ -89,6 +89,7 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
         added = materialize(_not_yet_stored(first_deliveries(mended), silver))
         if not mended.isEmpty():
             duplicate.append(absent_from(mended, added, MESSAGE_ID), write_id)
+            repaired_events(spark, target).append(added, write_id)
             silver.append(added, write_id)
             quarantine.rewrite(lambda held: absent_from(held, mended, MESSAGE_ID), write_id=write_id)
     return added

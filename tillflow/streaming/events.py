@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, layer, parse_events, rejection_reason
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.functions.times import MICROS, MINUTE, utc_date
-from tillflow.layers import EVENT_REFERENCE, silver_routes, strict_event_routes
+from tillflow.layers import EVENT_REFERENCE, repaired_events, silver_routes, strict_event_routes
 from tillflow.operators.columns import cached
 from tillflow.operators.dedup import Watermark, settle_claims, with_claims
 from tillflow.schemas import BRONZE, DATE, INT, LONG, SILVER_EVENT, TEXT, TIMESTAMP, record
@@ -71,8 +71,9 @@ def start_strict_events(
     events = _parsed_stream(spark, topic).withColumn("reason", rejection_reason())
     faulty = F.isnotnull("reason")
     flagged = events.withColumns({"faulty": faulty, "raw_event": F.when(faulty, F.col("raw_event"))})
-    routes = strict_event_routes(spark, target)
-    return start_lossless_split(flagged, EVENT_KEY, SEND_ORDER, routes, checkpoint, interval)
+    # Having no time of sending, a repaired event comes before all further copies and makes them duplicates.
+    rows = flagged.unionByName(repaired_events(spark, target).create().stream(), allowMissingColumns=True)
+    return start_lossless_split(rows, EVENT_KEY, SEND_ORDER, strict_event_routes(spark, target), checkpoint, interval)
 
 
 def start_audited_silver(

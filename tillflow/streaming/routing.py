@@ -52,15 +52,19 @@ def start_lossless_split(
 
     Rows flagged ``faulty`` are quarantined and never suppress a good copy. Of the others, the first by
     ``order`` per value of ``keys`` is accepted, as is every row with a null key, and nothing is ever late.
-    If the rows come from a stored ``source``, the split stops when that is rewritten.
+
+    A row whose flag is null stands for one that another job has accepted: it takes up its key and is not
+    written. If the rows come from a stored ``source``, the split stops when that is rewritten.
     """
     accepted, duplicate, quarantine = routes
     routes[accepted].create()
-    comparable = ~F.col("faulty") & present(*keys)
-    outcome = F.when(F.col("faulty"), quarantine).when(comparable & ~F.col("first_copy"), duplicate).otherwise(accepted)
+    faulty = F.col("faulty").eqNullSafe(True)
+    comparable = ~faulty & present(*keys)
+    outcome = F.when(faulty, quarantine).when(comparable & ~F.col("first_copy"), duplicate).otherwise(accepted)
 
     def split(claimed: DataFrame, batch: Batch) -> None:
-        with cached(settle_claims(claimed, order).withColumn("outcome", outcome)) as routed:
+        arrived = settle_claims(claimed, order).where(F.isnotnull("faulty"))
+        with cached(arrived.withColumn("outcome", outcome)) as routed:
             append_routes(routed, routes, batch)
 
     handle = unless_rewritten(source, checkpoint, split) if source else split
