@@ -10,8 +10,8 @@ import pytest
 from tests.comparing import rows_of, sql_rows
 from tillflow.analytics.sketches import daily_user_sketches, users_between
 from tillflow.plans import analytics, gold, inputs, monitoring
-from tillflow.plans.analytics_sql import USER_METRICS_EXACT
-from tillflow.plans.inputs_sql import PARSED_EVENTS
+from tillflow.plans.analytics_sql import CONSECUTIVE_VIEWS, USER_METRICS_EXACT
+from tillflow.plans.monitoring_sql import SORTED_DELAYS_PER_DAY
 
 
 @pytest.fixture(params=["awkward_tables", "large_tables"])
@@ -50,11 +50,8 @@ def test_heavy_hitters(spark, tables):
 
 
 def test_delay_quantiles(spark, tables):
-    sql = f"""WITH {PARSED_EVENTS}
-        SELECT CAST(msg_timestamp AS DATE), list_sort(list((epoch_us(msg_timestamp) - epoch_us(event_time)) / 1e6))
-        FROM parsed_events WHERE event_time IS NOT NULL GROUP BY ALL"""
-    report = rows_of(monitoring.event_delay_quantiles(spark, tables))
-    for (day, n, least, *quantiles, most), (true_day, delays) in zip(report, sql_rows(sql, tables), strict=True):
+    report, exact = rows_of(monitoring.event_delay_quantiles(spark, tables)), sql_rows(SORTED_DELAYS_PER_DAY, tables)
+    for (day, n, least, *quantiles, most), (true_day, delays) in zip(report, exact, strict=True):
         assert (day, n, least, most) == (true_day, len(delays), delays[0], delays[-1])
         for level, estimate in zip((0.5, 0.9, 0.99), quantiles):
             low, high = max(math.floor((level - 0.002) * n), 1), min(math.ceil((level + 0.002) * n) + 1, n)
@@ -62,10 +59,7 @@ def test_delay_quantiles(spark, tables):
 
 
 def test_navigation_rank_equals_the_solved_equations(spark, tables):
-    sql = """SELECT product_id, lag(product_id) OVER (PARTITION BY user_id, session_id ORDER BY event_time, product_id)
-        FROM event_history
-        WHERE event_type = 'view' AND session_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL"""
-    views = sql_rows(sql, tables)
+    views = sql_rows(CONSECUTIVE_VIEWS, tables)
     index = {product: n for n, product in enumerate({product for product, _ in views})}
     moves = np.zeros((len(index), len(index)))
     for product, previous in views:

@@ -11,6 +11,7 @@ from tests.crashing import crash_after_move
 from tillflow.layers import event_folder, strict_event_routes
 from tillflow.maintenance.raw_orders import repair_reloads
 from tillflow.maintenance.silver import backfill_days, compact_silver, merge_bronze, repair_quarantine
+from tillflow.maintenance.sketches import estimate_users, store_user_sketches
 from tillflow.maintenance.users import load_user_totals, read_user_totals
 from tillflow.schemas import RAW_ORDER, SILVER_EVENT
 from tillflow.sources.scratch import Scratch
@@ -130,6 +131,15 @@ def test_an_increment_counts_once(spark, path, silver):
     assert_rows(totals, [(1, 1, 10.0, "unchanged"), (2, 2, 0.01, "updated"), (3, 1, 10.0, "inserted")])
 
 
+def test_recent_sketches_are_renewed_and_older_ones_kept(spark, path, silver):
+    store(silver, silver_row("view", 0, user=1), silver_row("view", DAY, user=1))
+    store_user_sketches(spark, silver.path, path("sketches"))
+    store(silver, silver_row("view", 0, user=2), silver_row("view", DAY, user=3), silver_row("view", 2 * DAY, user=4))
+    store_user_sketches(spark, silver.path, path("sketches"), since=TUESDAY)
+    assert_rows(spark.read.parquet(path("sketches")).drop("users"), [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 1)])
+    assert_rows(estimate_users(spark, path("sketches"), MONDAY, TUESDAY), [(2,)])
+
+
 def test_a_raw_table_is_repaired_in_place(spark):
     first, resent = raw_rows(order(), order())
     reloaded = (*first[:-2], "2025-03-04 00:00:00", "raw-9")

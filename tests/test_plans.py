@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tillflow.plans import events, models, orders, orders_sql
+from tillflow.plans import events, events_sql, models, orders, orders_sql
 from tillflow.plans.catalog import PLANS
 
 SQL = {
@@ -50,15 +50,12 @@ def test_valid_orders_match_their_sql_apart_from_the_load_time(spark, tables):
 
 def test_published_orders_read_back_exactly(spark, tables):
     sent = orders.orders_publish(spark, tables).drop("msg_value")
-    assert_matches_sql(sent, "SELECT 'orders' AS topic, order_id AS msg_key, * FROM order_outbox", tables)
+    assert_matches_sql(sent, orders_sql.PUBLISHED_ORDER_FIELDS, tables)
 
 
 def test_republished_events_read_back_exactly(spark, tables):
-    complete = """
-        SELECT DISTINCT * EXCLUDE (event_date)
-            REPLACE (strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS event_time)
-        FROM event_history WHERE session_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL"""
-    assert_matches_sql(events.events_republish(spark, tables).drop("msg_value"), complete, tables)
+    sent = events.events_republish(spark, tables).drop("msg_value")
+    assert_matches_sql(sent, events_sql.REPUBLISHED_EVENT_FIELDS, tables)
 
 
 def test_progress_is_reported_while_running_and_after_the_stop(spark, odd_rows, awkward_tables):

@@ -13,7 +13,7 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.maintenance import publish, raw_orders, silver, users
+from tillflow.maintenance import publish, raw_orders, silver, sketches, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.streams import progress_report
 from tillflow.plans.catalog import PLANS
@@ -60,6 +60,8 @@ JOBS = {
     "repair-reloads": raw_orders.repair_reloads,
     "change-type": raw_orders.change_column_type,
     "user-totals": users.load_user_totals,
+    "user-sketches": sketches.store_user_sketches,
+    "estimate-users": sketches.estimate_users,
     "describe": layers.describe_layer,
     "show": layers.show_layer,
 }

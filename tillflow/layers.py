@@ -24,7 +24,7 @@ from tillflow.sources.folders import Folder
 
 Routes = Mapping[str, Folder]
 
-EVENT_REFERENCE = record(POSITION, event_id=TEXT, event_time=TIMESTAMP)
+EVENT_POINTER = record(POSITION, event_id=TEXT, event_time=TIMESTAMP)
 LOADED_POSITION = record(POSITION, load_time=TEXT)
 
 
@@ -47,8 +47,8 @@ def strict_event_routes(spark: SparkSession, target: str) -> Routes:
     """The folders below ``target`` of the event split that loses no row."""
     return {
         "silver": Folder(spark, f"{target}/silver", record(POSITION, SILVER_EVENT), "event_date"),
-        "duplicate": Folder(spark, f"{target}/duplicate", EVENT_REFERENCE),
-        "quarantine": Folder(spark, f"{target}/quarantine", record(EVENT_REFERENCE, reason=TEXT, raw_event=TEXT)),
+        "duplicate": Folder(spark, f"{target}/duplicate", EVENT_POINTER),
+        "quarantine": Folder(spark, f"{target}/quarantine", record(EVENT_POINTER, reason=TEXT, raw_event=TEXT)),
     }
 
 

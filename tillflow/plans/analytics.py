@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.analytics import baskets, orders, products, revenue, sketches, users
 from tillflow.feeds.orders import faultless_orders
+from tillflow.maintenance.sketches import store_user_sketches
 from tillflow.plans import inputs
 from tillflow.plans.inputs import Tables
+from tillflow.schemas import USER_SKETCHES
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 
@@ -27,8 +29,9 @@ def user_rfm_scores(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def active_users_approx(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily and rolling weekly active users, estimated from one stored sketch per day."""
-    daily = sketches.daily_user_sketches(inputs.history(spark, tables))
-    return sketches.active_users(_stored(daily, "user_sketches"))
+    target = Scratch(spark).path("user_sketches")
+    store_user_sketches(spark, inputs.location(tables, "event_history"), target)
+    return sketches.active_users(Folder(spark, target, USER_SKETCHES).read())
 
 
 def heavy_hitter_keys(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -69,7 +72,9 @@ def product_bundle_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 def orders_region_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """A gold table of order sales by region and product category, with subtotals."""
     sales = orders.region_rollup(inputs.good_orders(spark, tables), inputs.master(spark, tables))
-    return _stored(sales, "region_sales")
+    gold = Folder(spark, Scratch(spark).path("region_sales"), sales.schema)
+    gold.replace(sales)
+    return gold.read()
 
 
 def product_cross_feed(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -92,9 +97,3 @@ def orders_version_history(spark: SparkSession, tables: Tables) -> DataFrame:
 def daily_revenue_overcount(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of each day's gold revenue comes from purchases that were retried or written twice."""
     return revenue.overcounted_revenue(inputs.history(spark, tables))
-
-
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    gold = Folder(rows.sparkSession, Scratch(rows.sparkSession).path(f"gold/{name}"), rows.schema)
-    gold.replace(rows)
-    return gold.read()

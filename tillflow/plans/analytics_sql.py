@@ -181,3 +181,10 @@ SELECT event_date, count(*) AS orders, count(*) FILTER (WHERE is_repeat) AS exce
     coalesce({money(where="is_repeat")}, 0) AS excess_revenue
 FROM purchases GROUP BY event_date
 """
+
+# The moves from which the navigation rank can be solved exactly.
+CONSECUTIVE_VIEWS = """
+SELECT product_id, lag(product_id) OVER (PARTITION BY user_id, session_id ORDER BY event_time, product_id) AS previous
+FROM event_history
+WHERE event_type = 'view' AND session_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL
+"""

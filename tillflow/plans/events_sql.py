@@ -39,3 +39,11 @@ QUALIFY coalesce(
         OVER (PARTITION BY msg_partition),
     true)
 """
+
+# The spacing of a payload is the job's own choice, so only what is read back from it is stated.
+REPUBLISHED_EVENT_FIELDS = """
+SELECT DISTINCT event_id, user_id, session_id,
+    strftime(make_timestamp(epoch_us(event_time)), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS event_time,
+    event_type, product_id, amount
+FROM event_history WHERE session_id IS NOT NULL AND event_time IS NOT NULL AND product_id IS NOT NULL
+"""

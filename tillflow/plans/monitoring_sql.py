@@ -266,3 +266,11 @@ SELECT *, CASE WHEN events >= 10 AND events > 3 * usual THEN 'surge'
     WHEN usual >= 10 AND usual > 3 * events THEN 'drop' END AS alert
 FROM compared WHERE events + usual > 0
 """
+
+# The exact values that the estimated quantiles are held against.
+SORTED_DELAYS_PER_DAY = f"""
+WITH {PARSED_EVENTS}
+SELECT CAST(msg_timestamp AS DATE) AS sent_date,
+    list_sort(list((epoch_us(msg_timestamp) - epoch_us(event_time)) / 1e6)) AS delays
+FROM parsed_events WHERE event_time IS NOT NULL GROUP BY ALL
+"""

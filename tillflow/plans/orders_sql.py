@@ -66,3 +66,6 @@ FROM sorted_orders WHERE outcome <> 'quarantine'
 QUALIFY row_number() OVER (
     PARTITION BY order_id ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC, load_time DESC) = 1
 """
+
+# The spacing of a payload is the job's own choice, so only what is read back from it is stated.
+PUBLISHED_ORDER_FIELDS = "SELECT 'orders' AS topic, order_id AS msg_key, * FROM order_outbox"

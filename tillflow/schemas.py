@@ -57,6 +57,7 @@ PRODUCT_MASTER = record(product_id=TEXT, product_name=TEXT, category=TEXT, liste
 DAILY_REVENUE = record(event_date=DATE, orders=LONG, revenue=DOUBLE)
 PRODUCT_METRICS = record(product_id=TEXT, total_events=LONG, views=LONG, carts=LONG, purchases=LONG, revenue=DOUBLE)
 USER_METRICS = record(user_id=LONG, total_events=LONG, total_sessions=LONG, total_spend=DOUBLE)
+USER_SKETCHES = record(event_date=DATE, total_events=LONG, users=BINARY)
 REVENUE_WINDOWS = record(
     window_start=TIMESTAMP, window_end=TIMESTAMP, total_events=LONG, purchases=LONG, revenue=DOUBLE
 )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, layer, parse_events, rejection_reason
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.functions.times import MICROS, MINUTE, utc_date
-from tillflow.layers import EVENT_REFERENCE, repaired_events, silver_routes, strict_event_routes
+from tillflow.layers import EVENT_POINTER, repaired_events, silver_routes, strict_event_routes
 from tillflow.operators.columns import cached
 from tillflow.operators.dedup import Watermark, settle_claims, with_claims
 from tillflow.schemas import BRONZE, DATE, INT, LONG, SILVER_EVENT, TEXT, TIMESTAMP, record
@@ -22,7 +22,7 @@ from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, ONLY_BATCHE
 LATENESS_SECONDS = 2 * MINUTE
 AUDITED_OUTCOMES = ("late", "duplicate", "silver", "quarantine", "unrouted")
 
-LATE_EVENT = record(EVENT_REFERENCE, batch_date=DATE, cutoff_time=TIMESTAMP, raw_event=TEXT)
+LATE_EVENT = record(EVENT_POINTER, batch_date=DATE, cutoff_time=TIMESTAMP, raw_event=TEXT)
 BATCH_AUDIT = record(
     record(batch_no=LONG, batch_date=DATE, msg_partition=INT, min_offset=LONG, max_offset=LONG, input_rows=LONG),
     **{f"{outcome}_rows": LONG for outcome in AUDITED_OUTCOMES},
@@ -125,7 +125,7 @@ def start_late_capture(
             newest.advance(batch, _newest_time(marked))
             append_routes(marked, routes, batch, log_write)
 
-    stream = _parsed_stream(spark, topic).select(*EVENT_REFERENCE.names, "raw_event", _batch_date())
+    stream = _parsed_stream(spark, topic).select(*EVENT_POINTER.names, "raw_event", _batch_date())
     return start_stream(stream, capture, checkpoint, interval)
 
 
