@@ -1,6 +1,6 @@
 """The event jobs, batch by batch. Payloads are made up, and some are corrupted on purpose."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -162,6 +162,14 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, path):
     assert_rows(sessions_after(0), [(7, at(MIDNIGHT - 30), at(MIDNIGHT + 30), 3, 3, 30.0)])
 
 
+def test_sessions_grow_at_both_ends_of_the_calendar(spark, path):
+    for minute in (0, 1):
+        times = datetime(1, 1, 1, 0, minute), datetime(9999, 12, 31, 23, 58 + minute)
+        write_rows(path("silver"), SILVER_EVENT, [("e", 7, 70, time, "view", "P1", 1.0, None) for time in times])
+        wait(shoppers.start_sessions(spark, path("silver"), path("sessions"), path("checkpoint")))
+    assert values(shoppers.read_sessions(spark, path("sessions")), "total_events") == [2, 2]
+
+
 def test_a_cart_is_undecided_then_abandoned_then_taken_back(spark, path):
     def abandoned_after(event_type, minutes):
         write_rows(path("silver"), SILVER_EVENT, [silver_row(event_type, MIDNIGHT + minutes)])

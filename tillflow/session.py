@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a small cached micro-batch shrink to a few partitions instead of writing one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Compressing a micro-batch that is cached for a few seconds costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python call site of every column expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams of a flow share their compiled code, and keep it from one micro-batch to the next.

@@ -113,7 +113,8 @@ def read_abandoned_carts(spark: SparkSession, target: str) -> DataFrame:
 
 def _partitions_overlapping(sessions: Folder, days: set[date]) -> list[date]:
     """The end days of stored sessions that may reach into ``days``. A session can last any number of them."""
-    later = sessions.read().where(F.col("end_day") >= min(days))
+    # As text, because PySpark cannot pass a date before the year 1000, which an unset clock may report.
+    later = sessions.read().where(F.col("end_day") >= min(days).isoformat())
     spans = later.groupBy("end_day").agg(utc_date(F.min("session_start"))).collect()
     return [last for last, first in spans if any(first <= day <= last for day in days)]
 
