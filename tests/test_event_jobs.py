@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -74,6 +75,14 @@ def test_a_batch_whose_cached_rows_are_lost_is_computed_again_alike(spark, path,
     assert (ids(spark, path("silver")), ids(spark, path("quarantine"))) == (["a", "b"], ["bad"])
 
 
+def test_a_failed_task_fails_the_stream_and_writes_nothing(spark, path, start_silver):
+    land(path("bronze"), event())
+    Path(path("bronze"), "damaged.parquet").write_text("made up, and no Parquet on purpose")
+    with pytest.raises(StreamingQueryException, match="damaged.parquet"):
+        wait(start_silver())
+    assert event_folder(spark, path("silver")).is_bare()
+
+
 def test_no_stream_outlives_one_that_fails_to_start(spark, path, start_silver):
     land(path("bronze"), event())
     doomed = partial(gold.start_daily_revenue, spark, path("mistyped"), path("gold"), path("progress"))

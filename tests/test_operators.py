@@ -72,6 +72,14 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, dice, widths):
     assert_rows(result, [(key, place, x, *folded(key, place)) for key, place, x in rows])
 
 
+def test_a_burst_of_one_key_is_scanned_by_all_tasks(spark):
+    rows = spark.range(4000).select(F.lit(0).alias("key"), F.lit(0).alias("time"), "id")
+    scanned = with_preceding_balanced(rows, ["key"], ["time", "id"], earlier=total(F.lit(1)))
+    found = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.earlier == row.id for row in found)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
 @pytest.mark.parametrize("skip_ties", [False, True])
 def test_look_ahead_equals_an_interval_join(spark, dice, skip_ties):
     def moment():
@@ -120,7 +128,8 @@ def test_repeated_pairs_equal_all_pairs_counted(spark, dice):
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     contents = frame(spark, "id int, product int", [(n, item) for n, items in enumerate(baskets) for item in items])
     result = repeated_pairs(contents, ["id"], "product", shard_size=4)
-    assert_rows(result, [(*pair, count) for pair, count in together.items() if count >= 2])
+    held = Counter(item for items in baskets for item in items)
+    assert_rows(result, [(a, b, count, held[a], held[b]) for (a, b), count in together.items() if count >= 2])
 
 
 def test_components_of_a_long_chain_and_a_star(spark, dice):

@@ -17,7 +17,7 @@ def bought_together(events: DataFrame) -> DataFrame:
     contents = _contents(events)
     baskets = contents.select(*_BASKET).distinct().count()
     lift = F.col("together").cast("double") * baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return _pairs(contents, _popularity(contents)).withColumn("lift", lift)
+    return _pairs(contents).withColumn("lift", lift)
 
 
 def bundle_groups(events: DataFrame, min_percent: int = 5) -> DataFrame:
@@ -26,19 +26,14 @@ def bundle_groups(events: DataFrame, min_percent: int = 5) -> DataFrame:
     Two products are linked if they share at least two baskets and ``min_percent`` of those holding either.
     """
     contents = _contents(events)
-    products = _popularity(contents)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    strong = _pairs(contents, products).where(F.col("together") * 100 >= either * min_percent)
+    strong = _pairs(contents).where(F.col("together") * 100 >= either * min_percent)
     links = materialize(strong.select(F.col("product_a").alias("a"), F.col("product_b").alias("b")))
 
-    facts = [
-        connected_components(links).toDF("product_id", "group_id"),
-        links.select(F.explode(F.array("a", "b")).alias("product_id"), F.lit(1).alias("link")),
-    ]
-    members = products.select("product_id", F.col("product_id").alias("group_id"))
-    for fact in facts:
-        members = members.unionByName(fact, allowMissingColumns=True)
-    members = members.groupBy("product_id").agg(F.min("group_id").alias("group_id"), F.count("link").alias("links"))
+    alone = contents.select("product_id", F.col("product_id").alias("group_id"))
+    link_ends = links.select(F.explode(F.array("a", "b")).alias("product_id"), F.lit(1).alias("link"))
+    facts = alone.union(connected_components(links)).unionByName(link_ends, allowMissingColumns=True)
+    members = facts.groupBy("product_id").agg(F.min("group_id").alias("group_id"), F.count("link").alias("links"))
     members = materialize(members)
     sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select("product_id", "group_id", "group_size", "links")
@@ -49,12 +44,5 @@ def _contents(events: DataFrame) -> DataFrame:
     return materialize(purchases.select(*_BASKET, "product_id").distinct())
 
 
-def _popularity(contents: DataFrame) -> DataFrame:
-    return materialize(contents.groupBy("product_id").agg(F.count("*").alias("baskets")))
-
-
-def _pairs(contents: DataFrame, popularity: DataFrame) -> DataFrame:
-    pairs = repeated_pairs(contents, _BASKET, "product_id").toDF("product_a", "product_b", "together")
-    for side in "ab":
-        pairs = pairs.join(popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b")
+def _pairs(contents: DataFrame) -> DataFrame:
+    return repeated_pairs(contents, _BASKET, "product_id").withColumnsRenamed({"a": "product_a", "b": "product_b"})

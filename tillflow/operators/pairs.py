@@ -13,21 +13,23 @@ _ITEMS_PER_SHARD = 64
 def repeated_pairs(
     contents: DataFrame, basket: Sequence[str], item: str, shard_size: int = _ITEMS_PER_SHARD
 ) -> DataFrame:
-    """``(a, b, together)`` for all items ``a < b`` that share at least two baskets. ``contents`` must be distinct.
+    """``(a, b, together, baskets_a, baskets_b)`` for all items ``a < b`` that share at least two baskets.
+
+    ``contents`` must be distinct. The last two columns count all baskets that hold each item.
 
     This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). With baskets
     ordered by size, all but the last basket that two items share come before the largest basket of either.
     So no item needs to be paired in its largest basket: a basket of the whole catalogue yields no candidate,
     nor does an item that was bought once. One lookup per candidate then adds the basket that was left out.
     """
-    sizes = materialize(contents.groupBy(*basket).agg(F.count("*").alias("size")).where("size > 1"))
+    sizes = materialize(contents.groupBy(*basket).agg(F.count("*").alias("size")))
     sized = contents.join(sizes, list(basket))
     held = materialize(sized.select(F.struct("size", *basket).alias("basket"), F.col(item).alias("item")))
-    largest = materialize(held.groupBy("item").agg(F.max("basket").alias("largest")))
-    prefixes = held.join(largest, "item").where(F.col("basket") < F.col("largest"))
+    items = materialize(held.groupBy("item").agg(F.max("basket").alias("largest"), F.count("*").alias("baskets")))
+    prefixes = held.where(F.col("basket.size") > 1).join(items, "item").where(F.col("basket") < F.col("largest"))
 
     # A large basket is cut into shards, each of which meets the basket's other items in a task of its own.
-    shards, partner = F.ceil(F.col("basket.size") / shard_size), F.struct("largest", "item")
+    shards, partner = F.ceil(F.col("basket.size") / shard_size), F.struct("largest", "item", "baskets")
     left = prefixes.select("basket", F.pmod(F.xxhash64("item"), shards).alias("shard"), partner.alias("a"))
     right = prefixes.select("basket", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), partner.alias("b"))
     met = left.join(right.hint("merge"), ["basket", "shard"]).where(F.col("a.item") < F.col("b.item"))
@@ -36,5 +38,9 @@ def repeated_pairs(
     # Only the earlier of the two largest baskets can hold both items.
     lookups = candidates.withColumns({"basket": F.least("a", "b")["largest"], "item": F.greatest("a", "b")["item"]})
     counted = lookups.join(held.withColumn("left_out", F.lit(1)), ["basket", "item"], "left")
-    together = (F.col("count") + F.coalesce("left_out", F.lit(0))).alias("together")
-    return counted.select(F.col("a.item").alias("a"), F.col("b.item").alias("b"), together).where("together >= 2")
+    pairs = counted.select(
+        *[F.col(side)["item"].alias(side) for side in "ab"],
+        (F.col("count") + F.coalesce("left_out", F.lit(0))).alias("together"),
+        *[F.col(side)["baskets"].alias(f"baskets_{side}") for side in "ab"],
+    )
+    return pairs.where(F.col("together") >= 2)
