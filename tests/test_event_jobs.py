@@ -154,6 +154,12 @@ def test_the_strict_split_reads_every_message_once(spark, path):
     assert ids(spark, path("events/silver")) == ["a"]
 
 
+def test_a_small_batch_leaves_one_file_per_folder(spark, path):
+    send(path("topic"), *[event(f"e{n % 20}") for n in range(40)], *["{"] * 20)
+    wait(events.start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))
+    assert [len(folder.file_sizes()) for folder in strict_event_routes(spark, path("events")).values()] == [1, 1, 1]
+
+
 def test_bronze_can_be_replayed_even_if_a_message_was_landed_twice(spark, path):
     write_rows(path("bronze"), BRONZE, bronze_rows(event("a"), "{") * 2)
     wait(events.start_strict_events(spark, path("bronze"), path("events"), path("checkpoint"), DRAIN))

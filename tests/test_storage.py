@@ -9,7 +9,7 @@ from tests.building import frame
 from tests.comparing import assert_rows, values
 from tests.crashing import crash_after_move
 from tillflow.schemas import INT, record
-from tillflow.sources import scratch
+from tillflow.sources import files, scratch
 from tillflow.sources.files import Files
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
@@ -80,6 +80,15 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, open_folder):
     assert values(spark.read.parquet(*set_aside), "x") == [1, 2, 3]
 
 
+def test_a_long_run_keeps_only_its_latest_notes(spark, open_folder, monkeypatch):
+    monkeypatch.setattr(files, "KEPT_NOTES", 2)
+    open_folder().append(frame(spark, SCHEMA, ROWS), "earlier-run")
+    folder = open_folder()
+    for write_id in "abc":
+        folder.append(frame(spark, SCHEMA, ROWS), write_id)
+    assert [folder.has_write(write_id) for write_id in ("earlier-run", *"abc")] == [True, False, True, True]
+
+
 def test_mistakes_in_locations_are_refused(spark, path, open_folder):
     with pytest.raises(FileNotFoundError):
         open_rows(spark, path("mistyped"), SCHEMA)

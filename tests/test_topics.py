@@ -33,7 +33,7 @@ def test_a_broker_location_becomes_connector_options(spark):
         "subscribe": "orders",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
-        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "maxRecordsPerPartition": "1000000",
         "maxOffsetsPerTrigger": "500",
     }
 

@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -11,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# As many batches as Spark's own checkpoints keep by default.
+KEPT_NOTES = 100
 _MAX_THREADS = 32
 _CALLS_PER_THREAD = 8
 
@@ -21,6 +24,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_notes: deque[str] = deque()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -62,6 +66,12 @@ class Files:
         """Remove files or folders. Callers pass only what they created themselves during this run."""
         _side_by_side(lambda path: self._system.delete(self._path(path), True), paths)
 
+    def rotate_own(self, note: str) -> None:
+        """Take on a file that the caller has just made for a batch, and remove those taken on many batches ago."""
+        self._own_notes.append(note)
+        if len(self._own_notes) > KEPT_NOTES:
+            self.remove_own(self._own_notes.popleft())
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -164,6 +164,7 @@ class Folder:
         self._files.create_json(self._note("pending", write_id), {"staged": staged, "replaced": replaced})
         added = self._publish(write_id)
         self._files.remove_own(f"{self.path}/{staged}")
+        self._files.rotate_own(self._note("done", write_id))
         return added
 
     def _publish(self, write_id: str) -> set[str]:

@@ -77,7 +77,7 @@ class KafkaTopic:
             # Offsets that retention has removed are passed over; the offset gap report finds them afterwards.
             "failOnDataLoss": "false",
             # Cuts large offset ranges into several tasks, so that a crowded partition does not set the pace.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": "1000000",
         }
         return options | self.connection_options()
 

@@ -27,6 +27,7 @@ class HighWaterMark:
         mark = max((seen for seen in (self.before(batch), value) if seen is not None), default=None)
         if not self._files.exists(note := f"{self._folder}/{batch.number}"):
             self._files.create_json(note, mark)
+            self._files.rotate_own(note)
         return mark
 
 

@@ -27,7 +27,8 @@ def append_routes(rows: DataFrame, routes: Routes, batch: Batch, on_written: Wri
     counts = dict(rows.groupBy("outcome").count().collect())
     for outcome, folder in routes.items():
         if outcome in counts:
-            folder.append(rows.where(F.col("outcome") == outcome), batch.write_id)
+            # Otherwise every state partition would leave a tiny file in every folder, batch after batch.
+            folder.append(rows.where(F.col("outcome") == outcome).hint("rebalance"), batch.write_id)
         if on_written:
             on_written(outcome, batch, counts.get(outcome, 0))
     return sum(counts.values())
