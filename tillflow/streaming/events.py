@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, layer, parse_events, rejection_reason
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.functions.times import MICROS, MINUTE, utc_date
-from tillflow.layers import EVENT_POINTER, repaired_events, silver_routes, strict_event_routes
+from tillflow.layers import EVENT_POINTER, Routes, repaired_events, silver_routes, strict_event_routes
 from tillflow.operators.columns import cached
 from tillflow.operators.dedup import Watermark, settle_claims, with_claims
 from tillflow.schemas import BRONZE, DATE, INT, LONG, SILVER_EVENT, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
 from tillflow.streaming.marks import HighWaterMark
-from tillflow.streaming.routing import WriteListener, append_routes, start_lossless_split
+from tillflow.streaming.routing import WriteListener, append_routes, count_outcomes, start_lossless_split
 from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, ONLY_BATCHES_WITH_DATA, Batch, start_stream
 
 LATENESS_SECONDS = 2 * MINUTE
@@ -58,7 +58,7 @@ def start_silver(
 
     def split(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            append_routes(rows, routes, batch, on_written)
+            append_routes(rows, count_outcomes(rows), routes, batch, on_written)
 
     routed = first_deliveries(events, watermark).select(*SILVER_EVENT.names, layer().alias("outcome"))
     return start_stream(routed, split, checkpoint, interval, "update", LARGE_STATE)
@@ -95,8 +95,7 @@ def start_audited_silver(
         late = F.col("event_time") <= _cutoff(newest.before(batch), lateness_seconds)
         outcome = F.when(late, "late").when(~F.col("first_copy"), "duplicate").otherwise(layer())
         with cached(settle_claims(claimed, SEND_ORDER).withColumn("outcome", outcome)) as routed:
-            newest.advance(batch, _newest_time(routed))
-            if append_routes(routed, routes, batch, log_write):
+            if _advance_and_append(newest, routed, routes, batch):
                 audit_table.append(_audit_rows(routed, batch), batch.write_id)
 
     # Spark's watermark, which never runs ahead of the cutoff, only serves to clear out old keys.
@@ -122,8 +121,7 @@ def start_late_capture(
         late = F.col("event_time") <= cutoff
         marks = {"cutoff_time": cutoff, "outcome": F.when(late, "late"), "raw_event": F.when(late, F.col("raw_event"))}
         with cached(events.withColumns(marks)) as marked:
-            newest.advance(batch, _newest_time(marked))
-            append_routes(marked, routes, batch, log_write)
+            _advance_and_append(newest, marked, routes, batch)
 
     stream = _parsed_stream(spark, topic).select(*EVENT_POINTER.names, "raw_event", _batch_date())
     return start_stream(stream, capture, checkpoint, interval)
@@ -140,8 +138,12 @@ def _cutoff(newest_micros: int | None, lateness_seconds: int) -> Column:
     return F.timestamp_micros(F.lit(newest_micros // 1000 * 1000 - lateness_seconds * MICROS))
 
 
-def _newest_time(events: DataFrame) -> int | None:
-    return events.agg(F.max(F.unix_micros("event_time"))).first()[0]
+def _advance_and_append(newest: HighWaterMark, events: DataFrame, routes: Routes, batch: Batch) -> bool:
+    """Note the newest time of a cached batch and write its routes. Returns whether it has any rows, routed or not."""
+    outcomes = events.groupBy("outcome").agg(F.count("*"), F.max(F.unix_micros("event_time"))).collect()
+    newest.advance(batch, *[time for *_, time in outcomes])
+    append_routes(events, {outcome: count for outcome, count, _ in outcomes}, routes, batch, log_write)
+    return bool(outcomes)
 
 
 def _batch_date() -> Column:

@@ -22,9 +22,9 @@ class HighWaterMark:
                 return self._files.read_json(f"{self._folder}/{number}")
         return None
 
-    def advance(self, batch: Batch, value: int | None) -> int | None:
-        """Note the greatest ``value`` of this batch and return the mark after it."""
-        mark = max((seen for seen in (self.before(batch), value) if seen is not None), default=None)
+    def advance(self, batch: Batch, *values: int | None) -> int | None:
+        """Note the greatest of this batch's ``values`` and return the mark after it."""
+        mark = max((seen for seen in (self.before(batch), *values) if seen is not None), default=None)
         if not self._files.exists(note := f"{self._folder}/{batch.number}"):
             self._files.create_json(note, mark)
             self._files.rotate_own(note)

@@ -1,6 +1,6 @@
 """Sending the rows of one stream to several folders."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,20 +18,23 @@ from tillflow.streaming.runner import LARGE_STATE, Batch, start_stream
 WriteListener = Callable[[str, Batch, int], None]
 
 
-def append_routes(rows: DataFrame, routes: Routes, batch: Batch, on_written: WriteListener | None = None) -> int:
-    """Append every row of a cached batch to the folder named by its ``outcome``; one without rows gets no file.
+def count_outcomes(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy("outcome").count().collect())
+
+
+def append_routes(
+    rows: DataFrame, counts: Mapping[str, int], routes: Routes, batch: Batch, on_written: WriteListener | None = None
+) -> None:
+    """Append every row of a cached batch to the folder named by its ``outcome``; one without ``counts`` gets no file.
 
     The folders are served in order. After each, ``on_written`` is told its name, the batch and the row count.
-    Returns the number of rows in the batch, routed or not.
     """
-    counts = dict(rows.groupBy("outcome").count().collect())
     for outcome, folder in routes.items():
         if outcome in counts:
             # Otherwise every state partition would leave a tiny file in every folder, batch after batch.
             folder.append(rows.where(F.col("outcome") == outcome).hint("rebalance"), batch.write_id)
         if on_written:
             on_written(outcome, batch, counts.get(outcome, 0))
-    return sum(counts.values())
 
 
 def read_routes(routes: Routes) -> DataFrame:
@@ -66,7 +69,7 @@ def start_lossless_split(
     def split(claimed: DataFrame, batch: Batch) -> None:
         arrived = settle_claims(claimed, order).where(F.isnotnull("faulty"))
         with cached(arrived.withColumn("outcome", outcome)) as routed:
-            append_routes(routed, routes, batch)
+            append_routes(routed, count_outcomes(routed), routes, batch)
 
     handle = unless_rewritten(source, checkpoint, split) if source else split
     return start_stream(with_claims(rows, comparable, keys, order), handle, checkpoint, interval, "update", LARGE_STATE)
