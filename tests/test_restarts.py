@@ -1,4 +1,4 @@
-"""Streaming jobs give the same result when their input comes in three runs, of which the second dies midway."""
+"""Streaming jobs give the same result however their input is cut into batches, and if a run dies midway."""
 
 import random
 from collections.abc import Callable
@@ -11,8 +11,9 @@ from tests.comparing import assert_matches_sql
 from tests.crashing import crash_after_move
 from tillflow import layers, schemas
 from tillflow.plans import events_sql, gold_sql, monitoring_sql, orders_sql, payments_sql
+from tillflow.plans.catalog import PLANS
 from tillflow.plans.inputs import TABLES, location
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import BATCH_BYTES_SETTING, Folder
 from tillflow.streaming import bronze, events, gold, orders, payments, shoppers
 from tillflow.streaming.routing import read_routes
 from tillflow.streaming.runner import DRAIN, wait
@@ -103,3 +104,47 @@ def test_batches_and_crashes_leave_no_trace(spark, path, odd_rows, awkward_table
         else:
             drain()
     assert_matches_sql(job.read(spark, path("target")), job.sql, awkward_tables, ignore_other_columns=True)
+
+
+@pytest.fixture
+def disordered_backlog(spark, path, odd_rows):
+    """Every table as files of which the oldest holds the newest rows, under a bound that a single file exceeds."""
+    for table in {table for job in JOBS for table in job.inputs} - {"product_master"}:
+        for run in reversed(range(RUNS)):
+            write_rows(location(path("tables"), table), TABLES[table], instalment(table, odd_rows[table], run))
+    write_rows(location(path("tables"), "product_master"), TABLES["product_master"], odd_rows["product_master"])
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    yield path("tables")
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
+def test_a_bound_on_batches_changes_no_result(spark, path, disordered_backlog, awkward_tables, job):
+    sources = [location(disordered_backlog, table) for table in job.inputs]
+    wait(job.start(spark, *sources, path("target"), path("checkpoint"), interval=DRAIN))
+    assert_matches_sql(job.read(spark, path("target")), job.sql, awkward_tables, ignore_other_columns=True)
+
+
+FLOWS = {
+    "events_silver_and_quarantine": events_sql.EVENTS_SILVER_AND_QUARANTINE,
+    "events_topic_to_gold": events_sql.EVENTS_TOPIC_TO_GOLD,
+    "events_tail_from_latest": events_sql.EVENTS_TAIL_FROM_LATEST,
+    "orders_raw_ingest": orders_sql.RAW_ORDERS_UNSTAMPED,
+    "orders_silver_valid": orders_sql.VALID_ORDERS_UNSTAMPED,
+    "orders_silver_invalid": orders_sql.ORDERS_SILVER_INVALID,
+}
+
+
+@pytest.mark.parametrize("name", FLOWS)
+def test_a_bound_on_batches_makes_no_row_late_or_first(spark, disordered_backlog, awkward_tables, name):
+    assert_matches_sql(PLANS[name](spark, disordered_backlog), FLOWS[name], awkward_tables, ignore_other_columns=True)
+
+
+def test_the_jobs_that_account_for_late_rows_find_none_in_a_backlog(spark, path, disordered_backlog):
+    topic, audited = location(disordered_backlog, "event_topic"), map(path, ("silver", "quarantine", "audit", "one"))
+    wait(
+        events.start_audited_silver(spark, topic, *audited, interval=DRAIN),
+        events.start_late_capture(spark, topic, path("late"), path("two"), interval=DRAIN),
+    )
+    assert spark.read.parquet(path("audit")).where("late_rows > 0").isEmpty()
+    assert Folder(spark, path("late")).is_bare()

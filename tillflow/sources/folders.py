@@ -16,9 +16,13 @@ BATCH_BYTES_SETTING = "spark.tillflow.maxBytesPerBatch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader whose micro-batches take all waiting files, or ``spark.tillflow.maxBytesPerBatch`` bytes of them."""
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)
+def file_stream_reader(spark: SparkSession, in_parts: bool) -> DataStreamReader:
+    """A reader whose micro-batches take all waiting files or, ``in_parts``, ``spark.tillflow.maxBytesPerBatch``.
+
+    Parts follow the order of the files and not that of their rows. Only a job whose result is the same for any
+    order of batches may ask for them; one that keeps first copies or drops late rows must see its backlog whole.
+    """
+    batch_bytes = in_parts and spark.conf.get(BATCH_BYTES_SETTING, None)
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
 
 
@@ -48,9 +52,9 @@ class Folder:
             return self._read([f"{self.path}/{name}" for name in self._partition_folders(partitions)])
         return self._read([self.path] if self.schema is None or self._files.exists(self.path) else [])
 
-    def stream(self) -> DataFrame:
-        """The rows of every present and future file."""
-        reader = file_stream_reader(self.spark).schema(self.schema)
+    def stream(self, in_parts: bool = False) -> DataFrame:
+        """The rows of every present and future file, read as by :func:`file_stream_reader`."""
+        reader = file_stream_reader(self.spark, in_parts).schema(self.schema)
         # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
         return reader.parquet(re.sub(r"(.)$", r"{\1}", self.path) if self._files.is_file(self.path) else self.path)
 

@@ -48,9 +48,9 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_parts: bool = False) -> DataFrame:
         self._find()
-        return file_stream_reader(self.spark).table(self.name)
+        return file_stream_reader(self.spark, in_parts).table(self.name)
 
     def rewrites(self) -> list[str]:
         """The ids of the writes that have replaced stored rows."""

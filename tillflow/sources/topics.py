@@ -43,8 +43,8 @@ class KafkaTopic:
         if not self._url.netloc or not self.name or "@" in self._url.netloc:
             raise ValueError("a broker location has the form kafka://host:port/topic and holds no credentials")
 
-    def stream(self) -> DataFrame:
-        """Every message that the broker still holds, and all later ones."""
+    def stream(self, in_parts: bool = False) -> DataFrame:
+        """Every message that the broker still holds, and all later ones. Only connector options cut it in parts."""
         return self._stream("earliest")
 
     def stream_from_end(self, checkpoint: str, as_of: datetime | None = None) -> DataFrame:
@@ -96,9 +96,9 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return _as_messages(self._folder.existing().read())
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_parts: bool = False) -> DataFrame:
         """Every stored message, and all later ones."""
-        return _as_messages(self._folder.stream())
+        return _as_messages(self._folder.stream(in_parts))
 
     def stream_from_end(self, checkpoint: str, as_of: datetime | None = None) -> DataFrame:
         """The messages beyond each partition's end, as it stood at the first start or at ``as_of``."""
@@ -106,7 +106,7 @@ class FolderTopic:
         if not files.exists(note):
             files.create_json(note, list(self.end_offsets(as_of).items()))
         skipped = look_up(dict(files.read_json(note)), F.col("msg_partition"))
-        return self.stream().where(F.coalesce(F.col("msg_offset") > skipped, F.lit(True)))
+        return self.stream(in_parts=True).where(F.coalesce(F.col("msg_offset") > skipped, F.lit(True)))
 
     def end_offsets(self, as_of: datetime | None = None) -> dict[int, int]:
         """Each partition's greatest offset, optionally among the messages sent before ``as_of``."""

@@ -27,7 +27,11 @@ log = logging.getLogger(__name__)
 def start_bronze(
     spark: SparkSession, topic: str, target: str, checkpoint: str, interval: str = BACK_TO_BACK
 ) -> StreamingQuery:
-    """Land a topic unchanged in a bronze folder, from its earliest offsets, and log a preview of each batch."""
+    """Land a topic unchanged in a bronze folder, from its earliest offsets, and log a preview of each batch.
+
+    A backlog is landed in parts only when draining. Otherwise a silver job is likely to run alongside, and would
+    find the rows of later parts late.
+    """
     bronze = Folder(spark, target, BRONZE).create()
 
     def land(messages: DataFrame, batch: Batch) -> None:
@@ -37,7 +41,8 @@ def start_bronze(
             log.info("batch %d for %s begins with\n%s", batch.number, target, "\n".join(lines))
             bronze.append(messages, batch.write_id)
 
-    return start_stream(to_bronze(open_topic(spark, topic).stream()), land, checkpoint, interval)
+    messages = open_topic(spark, topic).stream(in_parts=interval == DRAIN)
+    return start_stream(to_bronze(messages), land, checkpoint, interval)
 
 
 def start_tail(

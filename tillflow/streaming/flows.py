@@ -21,18 +21,19 @@ _GOLD_JOBS = {
 def run_event_flow(spark: SparkSession, topic: str, lake: str, interval: str = DEFAULT_INTERVAL) -> None:
     """Run events from the topic through bronze and silver to the three gold tables, all below the folder ``lake``.
 
-    With a batch interval the five streams run side by side until one fails. When draining, each stage
-    finishes before the next starts, so that it finds all of its input waiting.
+    With a batch interval the topic's backlog is landed, and then the five streams run side by side until one
+    fails. When draining, each stage finishes before the next starts, so that it finds all of its input waiting.
     """
     bronze, silver, quarantine = f"{lake}/bronze", f"{lake}/silver", f"{lake}/quarantine"
     checkpoints = f"{lake}/checkpoints"
-    land = partial(start_bronze, spark, topic, bronze, f"{checkpoints}/bronze", interval)
+    land = partial(start_bronze, spark, topic, bronze, f"{checkpoints}/bronze")
     clean = partial(start_silver, spark, bronze, silver, quarantine, f"{checkpoints}/silver", interval=interval)
     totals = [
         partial(job, spark, silver, f"{lake}/gold/{name}", f"{checkpoints}/{name}", interval)
         for name, job in _GOLD_JOBS.items()
     ]
-    stages = [[land], [clean], totals] if interval == DRAIN else [[land, clean, *totals]]
+    wait(land(DRAIN))
+    stages = [[clean], totals] if interval == DRAIN else [[partial(land, interval), clean, *totals]]
     for stage in stages:
         run_together(*stage)
 

@@ -29,7 +29,7 @@ def start_daily_revenue(
     """Keep purchases and revenue per day current."""
     events, table = event_folder(spark, silver), Folder(spark, target, schemas.DAILY_REVENUE)
     store = unless_rewritten(events, checkpoint, _replacing(table))
-    return start_stream(daily_revenue(events.stream()), store, checkpoint, interval, "complete")
+    return start_stream(daily_revenue(events.stream(in_parts=True)), store, checkpoint, interval, "complete")
 
 
 def start_product_metrics(
@@ -38,7 +38,7 @@ def start_product_metrics(
     """Keep views, carts, purchases and amounts per product current."""
     events, table = event_folder(spark, silver), Folder(spark, target, schemas.PRODUCT_METRICS)
     store = unless_rewritten(events, checkpoint, _replacing(table))
-    return start_stream(product_metrics(events.stream()), store, checkpoint, interval, "complete")
+    return start_stream(product_metrics(events.stream(in_parts=True)), store, checkpoint, interval, "complete")
 
 
 def start_user_metrics(
@@ -47,7 +47,8 @@ def start_user_metrics(
     """Keep events, estimated sessions and spend per user current."""
     events, table = event_folder(spark, silver), Folder(spark, target, schemas.USER_METRICS)
     store = unless_rewritten(events, checkpoint, _replacing(table))
-    return start_stream(approximate_user_metrics(events.stream()), store, checkpoint, interval, "complete", LARGE_STATE)
+    totals = approximate_user_metrics(events.stream(in_parts=True))
+    return start_stream(totals, store, checkpoint, interval, "complete", LARGE_STATE)
 
 
 def start_revenue_windows(
@@ -56,7 +57,7 @@ def start_revenue_windows(
     """Keep traffic and revenue current for the hour that starts at every quarter hour."""
     events, table = event_folder(spark, silver), Folder(spark, target, schemas.REVENUE_WINDOWS)
     store = unless_rewritten(events, checkpoint, _replacing(table, sliding_hours))
-    return start_stream(quarter_hour_totals(events.stream()), store, checkpoint, interval, "complete")
+    return start_stream(quarter_hour_totals(events.stream(in_parts=True)), store, checkpoint, interval, "complete")
 
 
 def start_payment_methods(
@@ -65,14 +66,14 @@ def start_payment_methods(
     """Keep attempts, success rate and amounts per day and payment method current, from silver payments."""
     payments, table = payment_folder(spark, silver), Folder(spark, target, schemas.PAYMENT_METHOD_METRICS)
     store = unless_rewritten(payments, checkpoint, _replacing(table))
-    return start_stream(method_metrics(payments.stream()), store, checkpoint, interval, "complete")
+    return start_stream(method_metrics(payments.stream(in_parts=True)), store, checkpoint, interval, "complete")
 
 
 def start_reject_alerts(
     spark: SparkSession, topic: str, target: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a table of the hours in which too many event messages failed validation."""
-    events = parse_events(to_bronze(open_topic(spark, topic).stream()))
+    events = parse_events(to_bronze(open_topic(spark, topic).stream(in_parts=True)))
     store = _replacing(Folder(spark, target, schemas.REJECT_ALERTS))
     return start_stream(reject_alerts(events), store, checkpoint, interval, "complete")
 

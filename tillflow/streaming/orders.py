@@ -59,7 +59,7 @@ def start_raw_orders(
         if not messages.isEmpty():
             target.append(to_raw(messages, job_id), batch.write_id)
 
-    return start_stream(open_topic(spark, topic).stream(), load, target.checkpoint(checkpoints), interval)
+    return start_stream(open_topic(spark, topic).stream(in_parts=True), load, target.checkpoint(checkpoints), interval)
 
 
 def start_valid_orders(
@@ -86,7 +86,7 @@ def start_invalid_orders(
         target.append(orders.to_invalid(rows, _master(spark, master)), batch.write_id)
 
     source, checkpoint = _raw(spark, raw), target.checkpoint(checkpoints)
-    stream = source.stream().select("msg_value", "load_time", "job_id")
+    stream = source.stream(in_parts=True).select("msg_value", "load_time", "job_id")
     return start_stream(stream, unless_rewritten(source, checkpoint, store), checkpoint, interval)
 
 
@@ -121,7 +121,7 @@ def start_current_orders(
         versions = orders.faultless_orders(rows, _master(spark, master)).withColumns(times)
         upsert(table, versions, _latest_versions, batch.write_id)
 
-    return start_stream(_raw(spark, raw).stream(), apply_corrections, checkpoint, interval)
+    return start_stream(_raw(spark, raw).stream(in_parts=True), apply_corrections, checkpoint, interval)
 
 
 def start_product_check(
@@ -141,7 +141,8 @@ def start_product_check(
         routes["unmatched"].append(rows.join(products, "product_id", "left_anti"), batch.write_id)
 
     source = _raw(spark, raw)
-    stream = orders.parse_order_texts(source.stream()).select(*LOADED_POSITION.names, *ORDER_PAYLOAD.names)
+    texts = orders.parse_order_texts(source.stream(in_parts=True))
+    stream = texts.select(*LOADED_POSITION.names, *ORDER_PAYLOAD.names)
     return start_stream(stream, unless_rewritten(source, checkpoint, check), checkpoint, interval)
 
 

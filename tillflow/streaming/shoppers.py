@@ -62,7 +62,7 @@ def start_sessions(
                 sessions.rewrite(merged, _partitions_overlapping(sessions, days), batch.write_id)
 
     source = event_folder(spark, silver)
-    events = source.stream().select("user_id", "event_time", "event_type", "amount")
+    events = source.stream(in_parts=True).select("user_id", "event_time", "event_type", "amount")
     return start_stream(events, unless_rewritten(source, checkpoint, absorb), checkpoint, interval)
 
 
@@ -101,7 +101,7 @@ def start_abandoned_carts(
                 purchases.append(actions.where(is_type(PURCHASE)).withColumn("day", day), batch.write_id)
                 carts.rewrite(decided, days, batch.write_id)
 
-    events = event_folder(spark, silver).stream().where(present("event_time", "product_id"))
+    events = event_folder(spark, silver).stream(in_parts=True).where(present("event_time", "product_id"))
     return start_stream(events.select(*_CART.names, "event_type"), decide, checkpoint, interval)
 
 
