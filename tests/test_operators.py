@@ -139,8 +139,14 @@ def test_components_of_a_long_chain_and_a_star(spark, dice):
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
-@pytest.mark.parametrize("block_rows", [150, 10_000])
-def test_page_rank_equals_the_solved_equations(spark, block_rows):
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast joins", "shuffled joins"])
+def either_join(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_page_rank_equals_the_solved_equations(spark, either_join):
     size, dead_ends, tolerance = 24, 4, 1e-6
     weights = np.random.default_rng(0).integers(0, 4, (size, size)).astype(float)
     weights[:dead_ends], weights[:, 0] = 0, 0
@@ -149,5 +155,5 @@ def test_page_rank_equals_the_solved_equations(spark, block_rows):
 
     nodes = frame(spark, "node long, dead_end boolean", [(node, node < dead_ends) for node in range(size)])
     edges = frame(spark, "source long, target long, share double", [(*e, shares[e]) for e in zip(*shares.nonzero())])
-    scores = dict(page_rank(nodes, edges, tolerance=tolerance, block_rows=block_rows).collect())
+    scores = dict(page_rank(nodes, edges, tolerance=tolerance).collect())
     assert sum(abs(scores[node] - solution[node] / solution.sum()) for node in range(size)) <= tolerance

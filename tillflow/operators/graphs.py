@@ -1,16 +1,12 @@
 """Graph algorithms as repeated joins. Lineage is cut with tables in the shared scratch space."""
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import cached
 from tillflow.sources.scratch import Scratch, materialize
 
-_ROWS_PER_BLOCK = 2_000_000
+_PASSES_PER_TABLE = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,70 +45,48 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where("is_high = 1 AND degree > 1").isEmpty()
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    block_rows: int = _ROWS_PER_BLOCK,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, score)`` for distinct ``nodes`` under directed edges ``(source, target, share)``; scores add up to 1.
 
     The shares of a source add up to 1, and ``nodes`` flags as ``dead_end`` those that are no source. A walker
     follows an edge with probability ``damping`` and otherwise, or from a dead end, jumps to any node. The
     result is within ``tolerance`` of the limit, summed over all nodes.
 
-    This is a block Jacobi iteration. Nodes are hashed into as many blocks as it takes to keep each near
-    ``block_rows`` nodes and edges. In every pass a join carries score along the edges between blocks, and
-    then each block settles along its own edges within its task.
+    This is a power iteration. The edges are partitioned and sorted once, so a pass shuffles only the partial
+    sums per target. Scores are stored, and tested for convergence, every few passes.
     """
     node_count, dead_ends = nodes.agg(F.count("*"), F.count_if("dead_end")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    with Scratch(nodes.sparkSession) as scratch:
-        edges = scratch.keep(edges)
-        blocks = math.ceil((node_count + edges.count()) / block_rows)
-
-        def block_of(node: str) -> Column:
-            return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-        within = block_of("source") == block_of("target")
-        own_edges, crossing = edges.where(within).groupBy(block_of("target")), edges.where(~within)
+    # A loop without weight keeps a node that no edge leads to, and carries what is known of it from pass to pass.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_source = edges.unionByName(loops).repartition(tasks, "source").sortWithinPartitions("source")
+    shrinkage = damping**_PASSES_PER_TABLE
+    with Scratch(nodes.sparkSession) as scratch, cached(by_source):
         scores = nodes.select("node", "dead_end", F.lit(1.0).alias("score"))
         mass, stranded = node_count, dead_ends
         while True:
             # Jumps bring every node 1. Scaling to the total that loses just as much speeds up the settling.
-            scale = node_count / ((1 - damping) * mass + damping * stranded)
-            before = scores.select("node", "dead_end", (F.col("score") * scale).alias("before"))
-            fed = _with_inflow(before, crossing)
-            settled = fed.groupBy(block_of("node")).cogroup(own_edges)
-            schema = fed.withColumn("score", F.col("before")).schema
-            scores = scratch.keep(settled.applyInPandas(_block_solver(damping, tolerance / 100), schema))
+            scaled = F.col("score") * (node_count / ((1 - damping) * mass + damping * stranded))
+            scores = scores.withColumns({"score": scaled, "before": scaled})
+            for _ in range(_PASSES_PER_TABLE):
+                scores = _walked(scores, by_source, damping)
+            scores = scratch.keep(scores)
             mass, stranded, change = scores.agg(
                 F.sum("score"),
                 F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
                 F.sum(F.abs(F.col("score") - F.col("before"))),
             ).first()
-            if blocks == 1 or 2 * change / (1 - damping) <= tolerance * mass:
+            if 2 * change * shrinkage / (1 - shrinkage) <= tolerance * mass:
                 return materialize(scores.select("node", (F.col("score") / mass).alias("score")))
 
 
-def _with_inflow(scores: DataFrame, edges: DataFrame) -> DataFrame:
-    sent = edges.join(scores.withColumnRenamed("node", "source"), "source").groupBy(F.col("target").alias("node"))
-    inflow = sent.agg(F.sum(F.col("before") * F.col("share")).alias("inflow"))
-    return scores.join(inflow, "node", "left").fillna(0.0, ["inflow"])
-
-
-def _block_solver(damping: float, tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        names = pd.Index(nodes["node"])
-        source, target = names.get_indexer(edges["source"]), names.get_indexer(edges["target"])
-        share, inflow, score = edges["share"].to_numpy(), nodes["inflow"].to_numpy(), nodes["before"].to_numpy()
-        while True:
-            previous = score
-            score = 1 + damping * (inflow + np.bincount(target, previous[source] * share, len(names)))
-            if np.abs(score - previous).sum() <= tolerance * score.sum():
-                return nodes.assign(score=score)
-
-    return settle
+def _walked(scores: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    arrivals = edges.join(scores.withColumnRenamed("node", "source"), "source").groupBy(F.col("target").alias("node"))
+    on_loop = F.col("source") == F.col("target")
+    return arrivals.agg(
+        (1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
+        *[F.max(F.when(on_loop, F.col(name))).alias(name) for name in ("dead_end", "before")],
+    )
