@@ -98,8 +98,7 @@ def test_look_ahead_equals_an_interval_join(spark, dice, skip_ties):
     assert_rows(result.select("key", "t", "followers", "picked.*"), [(*row, *summary(*row)) for row in set(rows)])
 
 
-@pytest.mark.parametrize("fold_limit", [20, 10_000])
-def test_throttle_equals_a_walk_in_order(spark, dice, fold_limit):
+def test_throttle_equals_a_walk_in_order(spark, dice):
     moments = sorted({(busy_key(dice), dice.randrange(-300, 300)) for _ in range(300)})
     passed, reopens = [], {}
     for key, moment in moments:
@@ -107,7 +106,7 @@ def test_throttle_equals_a_walk_in_order(spark, dice, fold_limit):
             passed.append((key, moment))
             reopens[key] = moment + 60
     with Scratch(spark) as scratch:
-        assert_rows(throttle(frame(spark, "key int, at long", moments), 60, scratch, fold_limit), passed)
+        assert_rows(throttle(frame(spark, "key int, at long", moments), 60, scratch), passed)
 
 
 def test_ranks_cover_every_kind_of_number(spark):

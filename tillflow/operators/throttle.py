@@ -1,41 +1,20 @@
 """Letting each key through at most once per quiet period."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.running import least, with_preceding
 from tillflow.sources.scratch import Scratch
 
-_FOLD_LIMIT = 10_000
 _BLOCKS_PER_PERIOD = 60
 
 
-def throttle(moments: DataFrame, period: int, scratch: Scratch, fold_limit: int = _FOLD_LIMIT) -> DataFrame:
+def throttle(moments: DataFrame, period: int, scratch: Scratch) -> DataFrame:
     """Of distinct ``(key, at)`` rows, each key's first and then every first that is ``period`` or more after the last.
 
-    ``at`` and ``period`` are integers. Each choice depends on the one before, so a key of up to
-    ``fold_limit`` moments is walked in order. Busier keys get the same answer from all tasks together.
-    """
-    busy_keys = scratch.keep(moments.groupBy("key").count().where(F.col("count") > fold_limit).select("key"))
-    if busy_keys.isEmpty():
-        return _walk(moments, period)
-    quiet = _walk(moments.join(busy_keys, "key", "left_anti"), period)
-    return quiet.unionByName(_leap(scratch.keep(moments.join(busy_keys, "key", "left_semi")), period, scratch))
-
-
-def _walk(moments: DataFrame, period: int) -> DataFrame:
-    def step(passed: Column, at: Column) -> Column:
-        return F.when(at >= F.element_at(passed, -1) + period, F.array_append(passed, at)).otherwise(passed)
-
-    ordered = moments.groupBy("key").agg(F.sort_array(F.collect_list("at")).alias("all"))
-    first = F.slice("all", 1, 1).cast("array<bigint>")
-    return ordered.select("key", F.explode(F.aggregate("all", first, step)).alias("at"))
-
-
-def _leap(moments: DataFrame, period: int, scratch: Scratch) -> DataFrame:
-    """Pointer jumping: link each moment to the one that would pass after it, then double the links' length.
-
-    Every pass doubles the known part of each key's chain, so a chain of n moments takes log2(n) passes.
+    ``at`` and ``period`` are integers. Each choice depends on the one before, yet no task walks through a key:
+    every moment is linked to the one that would pass after it, and each pass doubles the length of the links and
+    with it the known part of every chain. A chain of n moments takes log2(n) passes.
     """
     passed = scratch.keep(moments.groupBy("key").agg(F.min("at").alias("at")))
     links = scratch.keep(_links(moments, period))

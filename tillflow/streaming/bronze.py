@@ -15,7 +15,7 @@ from tillflow.schemas import BINARY, BRONZE, INT, LONG, POSITION, TEXT, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.runner import BACK_TO_BACK, DEFAULT_INTERVAL, Batch, start_stream, start_writer
+from tillflow.streaming.runner import BACK_TO_BACK, DEFAULT_INTERVAL, Batch, on_whole_batch, start_stream, start_writer
 
 PREVIEW_ROWS = 20
 TAILED_MESSAGE = record(msg_partition=INT, msg_offset=LONG, message=TEXT)
@@ -78,10 +78,11 @@ def start_resend_filter(
     kept = Folder(spark, target, KEPT_MESSAGE)
     waiting = Folder(spark, f"{checkpoint}/waiting_keys", record(waiting_key=BINARY, until=LONG))
 
+    @on_whole_batch
     def filter_batch(messages: DataFrame, batch: Batch) -> None:
-        now = messages.agg(F.max("at")).first()[0]
-        if now is None or waiting.has_write(batch.write_id):
+        if waiting.has_write(batch.write_id):
             return
+        now = messages.agg(F.max("at")).first()[0]
         with Scratch(spark) as scratch:
             too_soon = (F.col("key") == F.col("waiting_key")) & (F.col("at") < F.col("until"))
             due = messages.where(F.isnotnull("key")).join(waiting.read(), too_soon, "left_anti")
