@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillflow.sources.scratch import Scratch
 
+# MLlib insists on a number of rounds. With this one, only the tolerance ends a fit.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def fit_clusters(points: DataFrame, clusters: int, restarts: int = 1, **options: Any) -> KMeansModel | None:
     """The tightest of ``restarts`` k-means fits to the vectors in ``features``, or None if no two of them differ.
@@ -20,5 +23,6 @@ def fit_clusters(points: DataFrame, clusters: int, restarts: int = 1, **options:
         clusters = min(clusters, weighted.count())
         if clusters < 2:
             return None
-        fits = [KMeans(k=clusters, weightCol="weight", seed=seed, **options).fit(weighted) for seed in range(restarts)]
+        k_means = KMeans(k=clusters, weightCol="weight", maxIter=_UNTIL_SETTLED, **options)
+        fits = [k_means.setSeed(seed).fit(weighted) for seed in range(restarts)]
         return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.payments import PAYMENT_METHODS, succeeded
+from tillflow.functions.numbers import is_finite
 from tillflow.functions.times import HOUR, MICROS, midnight, time_slot
 from tillflow.models.classifier import predict_held_out
 from tillflow.operators.running import greatest, total, with_preceding_balanced
 from tillflow.sources.scratch import materialize
 
-# Keeps NaN and Infinity, which count as valid amounts, out of the optimizer.
-_MAX_LOG_AMOUNT = 25.0
-
 
 def failure_risk(payments: DataFrame, train_before: date) -> DataFrame:
     """A probability of failure for every silver payment from ``train_before`` on, learned from the earlier ones.
@@ -46,10 +44,13 @@ def failure_risk(payments: DataFrame, train_before: date) -> DataFrame:
 def _features() -> list[Column]:
     hour = F.pmod(time_slot("msg_timestamp", HOUR), F.lit(24))
     just_failed = F.col("previous.failed") & (F.col("at") - F.col("previous.at") < HOUR * MICROS)
+    # NaN and Infinity count as valid amounts, but must stay out of the optimizer.
+    finite = is_finite(F.col("amount"))
     return [
         *[F.col("payment_method") == method for method in PAYMENT_METHODS[1:]],
         *[hour == each for each in range(1, 24)],
-        F.round(F.least(F.log1p("amount"), F.lit(_MAX_LOG_AMOUNT)), 1),
+        F.when(finite, F.round(F.log1p("amount"), 1)).otherwise(0.0),
+        ~finite,
         F.round((F.col("earlier_failures") + 1) / (F.col("earlier_attempts") + 5), 1),
         (just_failed & (F.col("previous.amount") == F.col("amount"))).eqNullSafe(True),
     ]

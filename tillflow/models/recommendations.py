@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +11,8 @@ from tillflow.models.clustering import fit_clusters
 from tillflow.operators.running import total, with_preceding_balanced
 from tillflow.sources.scratch import Scratch, materialize
 
-# A user's profile has at most this many entries, however large the catalogue or busy the account.
-_PROFILE_SLOTS = 8192
+# Every user asks for the top of a chart, so that much is broadcast. The few who go deeper are joined by a shuffle.
+_CHART_TOP = 1000
 # Keeps a profile of only universally known products away from zero, where it would have no direction.
 _MIN_WEIGHT = 0.01
 
@@ -29,7 +29,8 @@ def recommend_products(events: DataFrame, train_before: date, places: int = 10,
     users = _with_taste(known, tastes)
 
     wanted = users.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("products") + places - 1)))
-    offers = wanted.join(_charts(known, users, tastes), ["taste", "place"])
+    charts, entry, at_top = _charts(known, users, tastes), ["taste", "place"], F.col("place") < _CHART_TOP
+    offers = wanted.join(F.broadcast(charts.where(at_top)), entry).union(wanted.where(~at_top).join(charts, entry))
     novel = offers.join(known, ["user_id", "product_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     return novel.select("user_id", rank.alias("rank_no"), "product_id", "score").where(F.col("rank_no") <= places)
@@ -37,16 +38,17 @@ def recommend_products(events: DataFrame, train_before: date, places: int = 10,
 
 def _with_taste(known: DataFrame, tastes: int) -> DataFrame:
     """Every user's number of ``products`` and their ``taste``, by cosine k-means in which rare products weigh most."""
-    slot = F.pmod(F.xxhash64("product_id"), F.lit(_PROFILE_SLOTS))
+    catalogue_size = known.select("product_id").distinct().count()
     with Scratch(known.sparkSession) as scratch:
-        users = known.groupBy("user_id").agg(F.count("*").alias("products"), F.collect_set(slot).alias("slots"))
-        if known.isEmpty():
+        users = known.groupBy("user_id").agg(F.count("*").alias("products"), F.collect_list("product_id").alias("ids"))
+        if not catalogue_size:
             return users.select("user_id", "products", F.lit(0).alias("taste"))
-        hasher = HashingTF(inputCol="slots", outputCol="met", numFeatures=_PROFILE_SLOTS, binary=True)
-        profiles = hasher.transform(scratch.keep(users))
+        users = scratch.keep(users)
+        indexer = CountVectorizer(inputCol="ids", outputCol="met", vocabSize=catalogue_size)
+        profiles = indexer.fit(users).transform(users)
         rarity = IDF(inputCol="met").fit(profiles).idf + _MIN_WEIGHT
         profiles = ElementwiseProduct(inputCol="met", outputCol="features", scalingVec=rarity).transform(profiles)
-        model = fit_clusters(profiles, tastes, distanceMeasure="cosine", initMode="random", maxIter=8)
+        model = fit_clusters(profiles, tastes, distanceMeasure="cosine", initMode="random", tol=1e-3)
         assigned = model.transform(profiles) if model else profiles.withColumn("prediction", F.lit(0))
         return materialize(assigned.select("user_id", "products", F.col("prediction").alias("taste")))
 
