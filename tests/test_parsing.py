@@ -26,6 +26,27 @@ def test_only_a_single_whole_object_is_readable(spark):
     assert_read(spark, "event_id", dict.fromkeys(broken + trailed))
 
 
+def test_a_payload_cannot_continue_or_close_what_it_is_parsed_in(spark):
+    tails = [',"x":1', ',"closed":true} junk', "] junk", ',{"seal":true}]} junk', '],"x":[1', ",{}", ',"']
+    damaged_inside = ['{"event_id":"a\\x,"user_id":7}', '{"event_id":"a","product_id":[1,,"user_id":7}']
+    broken = [*(event() + tail for tail in tails), f'1,"body":{event()}', f'1],"body":[{event()}', *damaged_inside]
+    assert_read(spark, "readable", dict.fromkeys(broken, False))
+    assert_read(spark, "user_id", dict.fromkeys(broken))
+    bronze = frame(spark, BRONZE, bronze_rows(*broken))
+    assert {row.unreadable for row in contract_violations(bronze).collect()} == {len(broken)}
+    assert schema_drift(bronze.withColumn("feed", F.lit("events"))).collect() == []
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    sent = ["12.50", "1e1", "12345678.90", "10000000.0", "-0", "1E400", "NaN", '[1.10,{"a":-2e0},"3.50"]']
+    payloads = {f'{{"note": "a\\": 1.50", "amount": -Infinity, "product_id": {value}}}': value for value in sent}
+    assert_read(spark, "product_id", payloads | {'{"product_id": "2.50", "amount": 2.50}': "2.50"})
+    raw = frame(spark, RAW_ORDER, raw_rows('{"order_id": 7, "quantity": 1e1, "amount": 12345678.90, "region": "US"}'))
+    parsed = orders.parse_orders(raw).select("order_id", "quantity", "amount", "region", "quantity_num", "amount_num")
+    assert_rows(parsed, [("7", "1e1", "12345678.90", "US", None, 12345678.9)])
+    assert peek_user(frame(spark, BRONZE, bronze_rows('{"user_id":10000000.0}'))).first().user_id_text == "10000000.0"
+
+
 def test_a_mistyped_member_spoils_only_its_own_field(spark):
     mistyped = [event(user_id=value) for value in ("7", "", 7.0, 2**31, 10**30, True, [7], {"user_id": 7})]
     assert_read(spark, "user_id", dict.fromkeys(mistyped) | {event(user_id=-(2**31)): -(2**31)})

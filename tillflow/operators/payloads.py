@@ -1,16 +1,27 @@
 """Reading JSON payloads that may be null, cut off, mistyped or no JSON at all, without ever failing."""
 
+import secrets
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tillflow.functions.numbers import is_finite
-from tillflow.operators.columns import look_up, with_computed_once
+from tillflow.operators.columns import all_of, any_of, look_up, with_computed_once
 from tillflow.schemas import BOOLEAN, DOUBLE, TEXT, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+# A word that no sender can know, and so cannot forge.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+# From where the last match ended: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
+# A number that Spark would spell anew, and the texts that it may make of a value that is or holds one.
+_RESPELLABLE = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_RESPELLED = r'^(?:-?\d++\.\d|0\z|[\[{"])'
 # How the schema of a variant begins, and the JSON type that stands for. All others are numbers.
 _JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
 # How a value begins in a map of tagged texts, and JSON of the same type. Spark puts NaN and Infinity in quotes.
@@ -21,15 +32,26 @@ def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     """Add the fields of ``schema``, read from the text column ``payload``, and the flag ``readable``.
 
     A payload is readable if it is exactly one JSON object; otherwise all fields are null. A missing or
-    mistyped member nulls its own field only, and text fields take other values as their JSON text.
+    mistyped member nulls its own field only, and text fields take other values as their JSON text, with numbers
+    spelled as they were sent. Most rows are parsed once; only doubtful ones are parsed again.
     """
-    body = _body_of(F.col("_frame"))
-    fields = {field.name: body[field.name] for field in schema}
-    for field in schema:
-        if field.dataType == DOUBLE:
-            fields[field.name] = _unless_quoted(fields[field.name], payload, field.name)
-    parsed = with_computed_once(rows, _frame=F.from_json(_framed(F.col(payload)), _frame(schema), _STRICT_JSON))
-    return parsed.withColumns(fields | {"readable": body.isNotNull()}).drop("_frame")
+    text, body = F.col(payload), F.col("_body")
+    framed = F.concat(F.lit('{"body":'), _sealed(text), F.lit("}"))
+    items = F.from_json(framed, record(body=ArrayType(record(schema, **{_SEAL: BOOLEAN}))), _STRICT_JSON)["body"]
+    first, second = (F.get("_items", place) for place in range(2))
+    # Spark also passes over bad syntax inside a member's value, so a null field calls for a second look.
+    intact = all_of(first[name].isNotNull() for name in schema.names) | _is_one_object(text)
+    parsed = with_computed_once(with_computed_once(rows, _items=items), _body=F.when(second[_SEAL] & intact, first))
+
+    fields = {field.name: _unless_quoted(body[field.name], field.dataType, text, [field.name]) for field in schema}
+    if texts := {field.name: TEXT for field in schema if field.dataType == TEXT}:
+        doubtful = any_of(body[name].rlike(_RESPELLED) for name in texts) & text.rlike(_RESPELLABLE)
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+        parsed = with_computed_once(parsed, _as_sent=F.when(doubtful, F.from_json(quoted, record(**texts))))
+        for name in texts:
+            unquoted = F.regexp_replace(F.col("_as_sent")[name], f'^{_SEAL}|"{_SEAL}([^"]*)"', "$1")
+            fields[name] = F.coalesce(unquoted, fields[name])
+    return parsed.withColumns(fields | {"readable": body.isNotNull()}).drop("_items", "_body", "_as_sent")
 
 
 def with_members(rows: DataFrame, payload: str) -> DataFrame:
@@ -37,10 +59,11 @@ def with_members(rows: DataFrame, payload: str) -> DataFrame:
 
     It maps each name to a variant of the member's JSON type; a repeated name counts with its last value.
     """
-    as_variant = F.try_parse_json(_framed(F.col(payload)))
-    frame = F.try_variant_get(as_variant, "$", _frame(MapType(TEXT, VariantType())).simpleString())
-    members = F.coalesce(_body_of(F.col("_frame")), _irregular_members(payload))
-    return with_computed_once(with_computed_once(rows, _frame=frame), members=members).drop("_frame")
+    text, alone = F.col(payload), F.try_variant_get("_items", f"$[1].{_SEAL}", "boolean")
+    regular = F.when(alone, F.try_variant_get("_items", "$[0]", "map<string, variant>"))
+    members = F.coalesce(regular, F.when(_is_one_object(text), _irregular_members(payload)))
+    parsed = with_computed_once(rows, _items=F.try_parse_json(_sealed(text)))
+    return with_computed_once(parsed, members=members).drop("_items")
 
 
 def json_type(value: Column) -> Column:
@@ -48,17 +71,15 @@ def json_type(value: Column) -> Column:
     return F.coalesce(look_up(_JSON_TYPES, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
 
 
-def _framed(text: Column) -> Column:
-    """Spark's parsers stop after the first value. The member added here is reached only if nothing else follows."""
-    return F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-
-
-def _frame(body: DataType) -> StructType:
-    return record(body=body, closed=BOOLEAN)
+def _sealed(text: Column) -> Column:
+    """Spark's parsers stop after the first value. In this list the seal comes second only if the text is just one."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
 
 
-def _body_of(frame: Column) -> Column:
-    return F.when(frame["closed"], frame["body"])
+def _is_one_object(text: Column) -> Column:
+    """No member is converted here, so any bad syntax ends the parsing."""
+    items = F.from_json(_sealed(text), ArrayType(record(**{_SEAL: BOOLEAN})), _STRICT_JSON)
+    return F.to_json(items, {"ignoreNullFields": "true"}).eqNullSafe(f'[{{}},{{"{_SEAL}":true}}]')
 
 
 def _irregular_members(payload: str) -> Column:
@@ -67,7 +88,7 @@ def _irregular_members(payload: str) -> Column:
     A map of texts reads those but cannot tell "7" from 7, so every string gets a tag first.
     """
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_STRING_TAG}$1')
-    texts = _body_of(F.from_json(_framed(tagged), _frame(MapType(TEXT, TEXT)), _STRICT_JSON))
+    texts = F.from_json(tagged, MapType(TEXT, TEXT), _STRICT_JSON)
 
     def put(members: Column, entry: Column) -> Column:
         name, text = F.substr(entry.key, F.lit(len(_STRING_TAG) + 1)), F.coalesce(entry.value, F.lit("null"))
@@ -77,7 +98,13 @@ def _irregular_members(payload: str) -> Column:
     return F.aggregate(F.map_entries(texts), F.create_map().cast("map<string, variant>"), put)
 
 
-def _unless_quoted(number: Column, payload: str, name: str) -> Column:
+def _unless_quoted(value: Column, kind: DataType, text: Column, path: list[str]) -> Column:
     """Spark refuses quoted numbers except "NaN" and "Infinity"; only those rare rows are parsed a second time."""
-    as_sent = F.from_json(payload, record(**{name: VariantType()}), _STRICT_JSON)[name]
-    return F.when(number.isNull() | is_finite(number), number).when(F.schema_of_variant(as_sent) != "STRING", number)
+    if isinstance(kind, StructType):
+        inner = [_unless_quoted(value[f.name], f.dataType, text, [*path, f.name]).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*inner))
+    if kind != DOUBLE:
+        return value
+    only_this = reduce(lambda inner, name: record(**{name: inner}), reversed(path), VariantType())
+    as_sent = reduce(getitem, path, F.from_json(text, only_this, _STRICT_JSON))
+    return F.when(value.isNull() | is_finite(value), value).when(F.schema_of_variant(as_sent) != "STRING", value)
