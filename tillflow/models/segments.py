@@ -29,7 +29,7 @@ def segment_users(events: DataFrame, segments: int = 4, restarts: int = 2) -> Da
     moments = users.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = users.select(array_to_vector(F.array(*scaled)).alias("features"))
-    model = fit_clusters(points, segments, restarts, initSteps=segments - 1, maxIter=40, tol=5e-3)
+    model = fit_clusters(points, segments, restarts, initSteps=segments - 1, tol=5e-3)
     if model is None:
         return users.withColumn("segment", F.lit(0))
 
