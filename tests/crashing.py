@@ -1,5 +1,6 @@
 """Making a job die at a chosen point of its writes."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -12,8 +13,8 @@ _MESSAGE = "crash staged by a test"
 
 
 @contextmanager
-def crash_after_move(target_contains: str, occurrence: int = 1) -> Iterator[None]:
-    """Expect the block to die right after a file has been moved to a path that contains this text.
+def crash_after_move(target_pattern: str, occurrence: int = 1) -> Iterator[None]:
+    """Expect the block to die right after a file has been moved to a path in which this pattern is found.
 
     ``_writes/pending`` stops a write once it is staged, ``.parquet`` halfway into view, ``_writes/done`` at its end.
     """
@@ -21,7 +22,7 @@ def crash_after_move(target_contains: str, occurrence: int = 1) -> Iterator[None
 
     def move_and_die(files: Files, source: str, target: str) -> None:
         move(files, source, target)
-        if target_contains in target and next(seen) >= occurrence:
+        if re.search(target_pattern, target) and next(seen) >= occurrence:
             raise RuntimeError(_MESSAGE)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):

@@ -1,9 +1,12 @@
 """Upkeep jobs can be repeated and interrupted. Payloads are made up, and some are corrupted on purpose."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.building import event, frame, land, order, raw_rows, send, silver_row
 from tests.comparing import assert_rows, values
@@ -45,6 +48,60 @@ def test_a_backfill_replaces_only_its_days(spark, path, silver):
     assert silver.file_sizes([MONDAY, None]) == untouched
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The paths that have been given to Spark's readers."""
+    paths, load = [], DataFrameReader.load
+
+    def recording(reader, given, *options):
+        paths.extend(given)
+        return load(reader, given, *options)
+
+    monkeypatch.setattr(DataFrameReader, "load", recording)
+    return paths
+
+
+def test_a_backfill_reads_only_the_bronze_files_of_its_days_and_new_ones(spark, path, silver, opened):
+    def landed(*payloads) -> set[str]:
+        before = set(Path(path("bronze")).glob("*"))
+        land(path("bronze"), *payloads)
+        return set(map(str, set(Path(path("bronze")).glob("*")) - before))
+
+    landed(event("monday"))
+    with_tuesday = landed(event("late", DAY), event("wednesday", 2 * DAY))
+    backfill_days(spark, path("bronze"), silver.path, MONDAY, MONDAY)
+    new = landed(event("later", DAY)) | landed(event("thursday", 3 * DAY))
+    opened.clear()
+    backfill_days(spark, path("bronze"), silver.path, TUESDAY, TUESDAY)
+    assert {file for file in opened if file.startswith(path("bronze"))} == with_tuesday | new
+    assert values(silver.read(), "event_id") == ["late", "later", "monday"]
+
+
+def test_a_merge_reads_only_its_own_dates_and_misdated_ones(spark, path, silver, opened):
+    misdated = (*silver_row("view", 5)[:-1], WEDNESDAY)
+    store(silver, UNTIMED, silver_row("view", 0), silver_row("view", DAY), misdated)
+    land(path("bronze"), event("view-7-5", 5), event("new"))
+    merge_bronze(spark, path("bronze"), silver.path)
+    opened.clear()
+    merge_bronze(spark, path("bronze"), silver.path)
+    read = {Path(folder).name for folder in opened if folder.startswith(silver.path)}
+    assert read == {f"event_date={MONDAY}", f"event_date={WEDNESDAY}"}
+    assert silver.read().count() == 5
+
+
+def test_compaction_commits_each_date_and_passes_over_unchanged_ones(spark, silver):
+    for _ in range(2):
+        store(silver, silver_row("view", 0), silver_row("view", DAY))
+    compact_silver(spark, silver.path)
+    compacted = silver.file_sizes()
+    compact_silver(spark, silver.path)
+    assert (silver.file_sizes(), len(silver.rewrites())) == (compacted, 2)
+    store(silver, silver_row("view", DAY + 1))
+    compact_silver(spark, silver.path)
+    assert silver.file_sizes().keys() & compacted.keys() == silver.file_sizes([MONDAY]).keys()
+    assert (len(silver.file_sizes()), silver.read().count()) == (2, 3)
+
+
 def test_a_backfill_from_a_mistyped_folder_empties_nothing(spark, path, silver):
     store(silver, silver_row("view", 0))
     with pytest.raises(FileNotFoundError):
@@ -83,6 +140,8 @@ def test_gold_stops_rather_than_count_compacted_rows_again(spark, path, silver):
     store(silver, silver_row("purchase", 0), silver_row("purchase", 0))
     assert_rows(revenue("old"), [(MONDAY, 2, 20.0)])
     compact_silver(spark, silver.path)
+    (expired,) = silver.superseded()
+    shutil.rmtree(expired)
     with pytest.raises(StreamingQueryException, match="input was rewritten"):
         revenue("old")
     assert_rows(spark.read.parquet(path("gold")), [(MONDAY, 2, 20.0)])

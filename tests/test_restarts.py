@@ -99,7 +99,7 @@ def test_batches_and_crashes_leave_no_trace(spark, path, odd_rows, awkward_table
         for table in streamed:
             write_rows(path(table), TABLES[table], instalment(table, odd_rows[table], run))
         if run == 1:
-            with crash_after_move(".parquet"):
+            with crash_after_move(".parquet|replacement/_superseded/"):
                 drain()
         else:
             drain()

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.building import frame
@@ -54,6 +55,21 @@ def test_an_interrupted_rewrite_loses_nothing_and_applies_once(spark, open_folde
     assert_rows(open_folder().read(), [(10, 1), (2, 2), (30, None)])
 
 
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_an_interrupted_replacement_shows_old_rows_or_new_ones_but_no_mix(spark, open_folder, moves):
+    open_folder().append(frame(spark, SCHEMA, ROWS), "batch-1")
+    new = tenfold(frame(spark, SCHEMA, ROWS))
+    with crash_after_move("", moves):
+        open_folder().replace(new)
+    if Path(open_folder().path).exists():
+        assert values(spark.read.parquet(open_folder().path), "x") in ([1, 2, 3], [10, 20, 30])
+    else:
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            open_folder().read()
+    assert open_folder().has_write("batch-1") and len(open_folder().rewrites()) == 1
+    assert values(open_folder().read(), "x") == [10, 20, 30]
+
+
 def test_a_write_to_many_partitions_is_finished_after_a_crash(spark, open_folder):
     rows = [(n, n) for n in range(30)]
     open_folder().append(frame(spark, SCHEMA, rows))

@@ -6,40 +6,53 @@ rows twice; start them again from fresh checkpoints.
 
 import hashlib
 import math
-from collections import Counter
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, parse_events, repair_events, silver_events, verdict
 from tillflow.feeds.messages import MESSAGE_ID
-from tillflow.functions.times import DAY, time_slot
+from tillflow.functions.times import utc_date
 from tillflow.layers import event_folder, repaired_events, strict_event_routes
-from tillflow.operators.columns import absent_from, any_of, look_up
-from tillflow.schemas import BRONZE
+from tillflow.operators.columns import absent_from
+from tillflow.schemas import BRONZE, DATE, TEXT, record
+from tillflow.sources.files import Files
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch, materialize
 
 FILE_BYTES = 128 * 1024 * 1024
-_MAX_TIME_RANGES = 32
+_DATES_AT_ONCE = 8
 
 
 def backfill_days(spark: SparkSession, bronze: str, silver: str, first: date, last: date) -> None:
-    """Rebuild the event dates from ``first`` to ``last`` out of bronze, leaving the files of all others alone."""
-    days = _days_between(first, last)
+    """Rebuild the event dates from ``first`` to ``last`` out of bronze, leaving the files of all others alone.
+
+    An event may be sent any time after its date, so a table inside the silver folder remembers which bronze files
+    hold which dates. A backfill reads those of its dates, and the files that are new since the last one.
+    """
+    days, chosen = _days_between(first, last), F.col("event_date").between(first, last)
+    landed = Folder(spark, bronze, BRONZE).existing()
+    index = Folder(spark, f"{silver}/_bronze_dates/{_digest([landed.path])}", record(file=TEXT, event_date=DATE))
+    index.finish_interrupted()
+    if unindexed := landed.file_sizes().keys() - _distinct(index.read().select("file")):
+        messages = landed.read_files(unindexed).select(landed.file_of_row().alias("file"), "raw_event")
+        index.append(parse_events(messages).select("file", "event_date").distinct())
     # All copies of an event share its time, so other days can go before the shuffle that drops re-deliveries.
-    events = _parsed_bronze(spark, bronze).where(F.col("event_date").between(first, last))
+    events = parse_events(landed.read_files(_distinct(index.read().where(chosen).select("file")))).where(chosen)
     event_folder(spark, silver).rewrite(lambda _: silver_events(events), days)
 
 
 def merge_bronze(spark: SparkSession, bronze: str, silver: str) -> None:
     """Add to silver those valid events of a bronze folder that it does not hold yet."""
-    insert_absent(event_folder(spark, silver), silver_events(_parsed_bronze(spark, bronze)))
+    events = parse_events(Folder(spark, bronze, BRONZE).existing().read())
+    insert_absent(event_folder(spark, silver), silver_events(events))
 
 
 def insert_absent(silver: Folder, events: DataFrame) -> None:
-    """Append the ``events`` whose id and time the folder lacks. Stored rows never change."""
+    """Append the ``events`` whose id and time the folder lacks, reading only their dates."""
     with Scratch(silver.spark) as scratch:
         silver.append(_not_yet_stored(scratch.keep(events), silver))
 
@@ -53,25 +66,26 @@ def compact_silver(
 ) -> None:
     """Rewrite all dates, or those from ``first`` to ``last``, as few files of about ``file_bytes``.
 
-    Rows that are equal in all columns are kept once. Columns beyond the silver layout are preserved.
+    Rows that are equal in all columns are kept once. Columns beyond the silver layout are preserved. Each date
+    is committed by itself, and one whose files are those that its last compaction left is passed over.
     """
     if (first is None) != (last is None):
         raise ValueError("give both the first and the last date, or neither")
-    days = _days_between(first, last) if first else None
-    folder = event_folder(spark, silver).existing()
+    folder, notes = event_folder(spark, silver).existing(), Files(spark, silver)
     folder.finish_interrupted()
-    day_bytes = Counter()
-    for file, size in folder.file_sizes(days).items():
-        day_bytes[folder.partition_of(file)] += size
-    if not day_bytes:
-        return
 
-    day_files = {day: math.ceil(size / file_bytes) for day, size in day_bytes.items()}
-    stored = Folder(spark, silver, partition_by="event_date").read(days)
-    schema = stored.withColumn("event_date", F.col("event_date").cast("date")).schema
-    Folder(spark, silver, schema, "event_date").rewrite(
-        lambda rows: _one_task_per_file(rows.distinct(), day_files), days, cluster=False
-    )
+    def note_of(files: Iterable[str]) -> str:
+        return f"{folder.path}/_compacted/{file_bytes}-{_digest(files)}"
+
+    def compact(day: date | str | None) -> None:
+        sizes = folder.file_sizes([day])
+        if sizes and not notes.exists(note_of(sizes)):
+            wanted = math.ceil(sum(sizes.values()) / file_bytes)
+            files = folder.as_stored(sizes).rewrite_files(list(sizes), lambda rows: rows.distinct().repartition(wanted))
+            notes.make_folder(note_of(files))
+
+    with ThreadPoolExecutor(_DATES_AT_ONCE) as pool:
+        list(pool.map(compact, _days_between(first, last) if first else folder.partitions()))
 
 
 def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
@@ -83,7 +97,7 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
     silver, duplicate, quarantine = strict_event_routes(spark, target).values()
     quarantine.finish_interrupted()
     # The quarantine is rewritten last, so a run that follows a crash finds the same files and the same id.
-    write_id = "repair-" + hashlib.sha256(" ".join(sorted(quarantine.file_sizes())).encode()).hexdigest()
+    write_id = f"repair-{_digest(quarantine.file_sizes())}"
     with Scratch(spark) as scratch:
         mended = scratch.keep(repair_events(parse_events(quarantine.read())).where(verdict()).drop("raw_event"))
         added = materialize(_not_yet_stored(first_deliveries(mended), silver))
@@ -95,47 +109,35 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return added
 
 
-def _parsed_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    return parse_events(Folder(spark, bronze, BRONZE).existing().read())
-
-
 def _days_between(first: date, last: date) -> list[date]:
     if last < first:
         raise ValueError(f"the last date {last} is before the first, {first}")
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _one_task_per_file(rows: DataFrame, day_files: dict[str | None, int]) -> DataFrame:
-    """Give every date a run of as many tasks as it is to have files, and spread its rows evenly over them."""
-    runs, tasks = {}, 0
-    for day, files in day_files.items():
-        runs[day or ""] = [tasks, files]
-        tasks += files
-    run = look_up(runs, F.coalesce(F.col("event_date").cast("string"), F.lit("")))
-    first_task, files = run[0], run[1]
-    return rows.repartitionById(tasks, (first_task + F.pmod(F.hash(*rows.columns), files)).cast("int"))
-
-
 def _not_yet_stored(events: DataFrame, silver: Folder) -> DataFrame:
     silver.finish_interrupted()
-    nearby = silver.read().where(_timed_like(events))
-    return absent_from(events, nearby.select(*EVENT_KEY).distinct(), EVENT_KEY)
+    days = _distinct(events.select(utc_date("event_time").cast("string"))) | _misdated_partitions(silver)
+    return absent_from(events, silver.read(days).select(*EVENT_KEY).distinct(), EVENT_KEY)
 
 
-def _timed_like(events: DataFrame) -> Column:
-    """A filter, simple enough for Parquet statistics to answer, that covers the days of all ``events``.
+def _misdated_partitions(silver: Folder) -> set[str | None]:
+    """The partitions with rows whose time is of another date.
 
-    It looks at ``event_time`` because a stored ``event_date`` need not agree with it.
+    No job of this library writes such rows, but a folder taken over from elsewhere may have them. It is searched
+    once. Remove the note ``_misdated.json`` from it after adding more such rows.
     """
-    time = F.col("event_time")
-    days = {row[0] for row in events.select(time_slot(time, DAY)).distinct().collect()}
-    starts = sorted(day for day in days - {None} if day - 1 not in days)
-    ends = sorted(day + 1 for day in days - {None} if day + 1 not in days)
-    if len(starts) > _MAX_TIME_RANGES:
-        starts, ends = starts[:1], ends[-1:]
-
-    def midnight(day: int) -> Column:
-        return F.timestamp_seconds(F.lit(day * DAY))
-
-    ranges = [(time >= midnight(start)) & (time < midnight(end)) for start, end in zip(starts, ends)]
-    return any_of([time.isNull() if None in days else F.lit(False), *ranges])
+    files, note = Files(silver.spark, silver.path), f"{silver.path}/_misdated.json"
+    if not files.exists(note):
+        misdated = silver.read().where(~F.col("event_date").eqNullSafe(utc_date("event_time")))
+        files.create_json(note, list(_distinct(misdated.select(F.col("event_date").cast("string")))))
+    return set(files.read_json(note))
+
+
+def _distinct(column: DataFrame) -> set:
+    """The values of a single column of dates or file names."""
+    return {value for (value,) in column.distinct().collect()}
+
+
+def _digest(names: Iterable[str]) -> str:
+    return hashlib.sha256(" ".join(sorted(names)).encode()).hexdigest()

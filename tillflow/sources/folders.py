@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillflow.operators.columns import conform, no_rows
+from tillflow.schemas import record
 from tillflow.sources.files import Files
 
 BATCH_BYTES_SETTING = "spark.tillflow.maxBytesPerBatch"
@@ -27,36 +29,59 @@ def file_stream_reader(spark: SparkSession, in_parts: bool) -> DataStreamReader:
 
 
 class Folder:
-    """A plain Parquet folder, optionally partitioned by one date, integer or boolean column.
+    """A plain folder of Parquet or other files, optionally partitioned by one date, integer or boolean column.
 
     Spark first writes new rows to a hidden staging folder. Only then is the write noted under its
     ``write_id`` and are its files moved into view. Repeating a write id finishes that move or does nothing,
     so a replayed micro-batch lands once and streams reading the folder see each row in exactly one file.
 
     Replaced files are removed only if this very object wrote them. All others are kept under
-    ``_superseded`` until whoever owns the storage expires them.
+    ``_superseded``, which nothing depends on, until whoever owns the storage expires them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.file_format = file_format
         self._own_files: set[str] = set()
+        self._made_directory = False
+        self._successor = f"{self.path}.replacement"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partition values. With a declared schema, a missing folder reads as empty."""
         if partitions is not None:
             return self._read([f"{self.path}/{name}" for name in self._partition_folders(partitions)])
-        return self._read([self.path] if self.schema is None or self._files.exists(self.path) else [])
+        return self._read([self.path] if self.schema is None or self._exists() else [])
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the files that :meth:`file_sizes` names."""
+        return self._read([f"{self.path}/{file}" for file in files])
+
+    def file_of_row(self) -> Column:
+        """For rows just read from here, their file as :meth:`file_sizes` names it."""
+        tail = F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
+        return F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))
+
+    def as_stored(self, files: Iterable[str]) -> "Folder":
+        """This folder under the columns that ``files`` really have, so that rewriting them loses none."""
+        found = Folder(self.spark, self.path, None, self.partition_by, self.file_format).read_files(files).schema
+        partition = {self.partition_by: self.schema[self.partition_by].dataType} if self.partition_by else {}
+        return Folder(self.spark, self.path, record(found, **partition), self.partition_by, self.file_format)
 
     def stream(self, in_parts: bool = False) -> DataFrame:
         """The rows of every present and future file, read as by :func:`file_stream_reader`."""
-        reader = file_stream_reader(self.spark, in_parts).schema(self.schema)
+        reader = file_stream_reader(self.spark, in_parts).format(self.file_format).schema(self.schema)
         # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
-        return reader.parquet(re.sub(r"(.)$", r"{\1}", self.path) if self._files.is_file(self.path) else self.path)
+        return reader.load(re.sub(r"(.)$", r"{\1}", self.path) if self._files.is_file(self.path) else self.path)
 
     def create(self) -> "Folder":
         """Make sure that the folder exists, so that a stream can wait for its first rows."""
@@ -73,10 +98,10 @@ class Folder:
         """Whether no data file has ever been put here, so that there is not even a schema to find."""
         return not self._files.names(self.path)
 
-    def partition_of(self, file: str) -> str | None:
-        """The partition value, as text, of a file named by :meth:`file_sizes`."""
-        value = file.partition("/")[0].removeprefix(f"{self.partition_by}=")
-        return None if value == _NULL_PARTITION else value
+    def partitions(self) -> list[str | None]:
+        """The partition values, as text."""
+        values = [name.removeprefix(f"{self.partition_by}=") for name in self._files.names(self.path)]
+        return [None if value == _NULL_PARTITION else value for value in values]
 
     def file_sizes(self, partitions: Iterable | None = None) -> dict[str, int]:
         """The size in bytes of every data file, or of those of some partition values, by relative path."""
@@ -95,43 +120,66 @@ class Folder:
             self._write(self._clustered(rows), [], write_id)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folder."""
+        """Make ``rows`` the whole content, by putting a new directory in the place of the old one.
+
+        A reader finds the old rows or the new ones, never a mix. Between the two renames it finds no folder.
+        """
         self.finish_interrupted()
-        self._own_files |= self._write(self._clustered(rows), list(self.file_sizes()), uuid.uuid4().hex)
+        staged = self._stage(self._clustered(rows))
+        replaced, added = set(self.file_sizes()), set(self._files.sizes(f"{self.path}/{staged}"))
+        if replaced - self._own_files:
+            self._files.make_folder(self._note("rewrites", uuid.uuid4().hex))
+        self._files.move(f"{self.path}/{staged}", self._successor)
+        old_directory = self._swap()
+        if self._made_directory and replaced <= self._own_files:
+            self._files.remove_own(old_directory)
+        self._own_files, self._made_directory = added, True
 
     def rewrite(
         self,
         transform: Callable[[DataFrame], DataFrame],
         partitions: Iterable | None = None,
         write_id: str | None = None,
-        cluster: bool = True,
     ) -> None:
         """Replace the rows of some partition values, or all rows, with what ``transform`` makes of them.
 
         Returned rows that belong to other partitions are added to those. New files appear before the old ones
-        go, so no row is ever missing. Only one job may rewrite a folder at a time. Without ``cluster``, the
-        rows are written as ``transform`` has spread them over tasks.
+        go, so no row is ever missing. Only one job may rewrite a folder at a time.
         """
         self.finish_interrupted()
         write_id = write_id or uuid.uuid4().hex
         if self.has_write(write_id):
             return
         replaced = list(self.file_sizes(partitions))
-        rows = transform(self._read([f"{self.path}/{file}" for file in replaced]))
-        self._own_files |= self._write(self._clustered(rows) if cluster else self._shaped(rows), replaced, write_id)
+        self._own_files |= self._write(self._clustered(transform(self.read_files(replaced))), replaced, write_id)
+
+    def rewrite_files(self, files: list[str], transform: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """:meth:`rewrite` for single files, written as ``transform`` spreads them over tasks. Returns the new files.
+
+        Call :meth:`finish_interrupted` before choosing the files. Calls for different files may run side by side.
+        """
+        return self._write(self._shaped(transform(self.read_files(files))), files, uuid.uuid4().hex)
 
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id has been made. One that a crash interrupted is finished first."""
+        if self._files.exists(self._successor):
+            self._swap()
         if self._files.exists(self._note("pending", write_id)):
             self._publish(write_id)
         return self._files.exists(self._note("done", write_id))
 
     def rewrites(self) -> list[str]:
-        """The ids of the writes that have replaced files of another job, unless those files have been expired."""
-        return self._files.names(f"{self.path}/_superseded")
+        """The ids of the writes that have replaced files of another job, whether or not those still exist."""
+        return self._files.names(f"{self.path}/_writes/rewrites")
+
+    def superseded(self) -> list[str]:
+        """The folders that hold replaced files."""
+        return [f"{self.path}/_superseded/{name}" for name in self._files.names(f"{self.path}/_superseded")]
 
     def finish_interrupted(self) -> None:
         """Finish every write whose rows were staged in full before its job stopped."""
+        if self._files.exists(self._successor):
+            self._swap()
         for write_id in self._files.names(f"{self.path}/_writes/pending"):
             self._publish(write_id)
 
@@ -139,6 +187,10 @@ class Folder:
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
+    def _exists(self) -> bool:
+        """A folder in the middle of being replaced must fail a reader, and not pass for an empty one."""
+        return any(map(self._files.exists, (self.path, self._successor, self.path)))
+
     def _note(self, stage: str, write_id: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", write_id):
             raise ValueError(f"a write id consists of letters, digits, '.', '_' and '-', not {write_id!r}")
@@ -152,7 +204,7 @@ class Folder:
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read.option("mergeSchema", "true")
-        return (reader if paths == [self.path] else reader.option("basePath", self.path)).parquet(*paths)
+        return (reader if paths == [self.path] else reader.option("basePath", self.path)).load(paths, self.file_format)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema) if self.schema else rows
@@ -162,9 +214,24 @@ class Folder:
         rows = self._shaped(rows)
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, replaced: list[str], write_id: str) -> set[str]:
+    def _stage(self, rows: DataFrame) -> str:
         staged = f"_writes/staged/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{staged}", partitionBy=self.partition_by)
+        rows.write.save(f"{self.path}/{staged}", self.file_format, partitionBy=self.partition_by)
+        return staged
+
+    def _swap(self) -> str:
+        """Put the successor in place, from wherever an earlier attempt stopped. Returns where the old directory is."""
+        set_aside = f"_superseded/{uuid.uuid4().hex}"
+        if self._files.exists(self.path):
+            records = self._files.still_in(self.path, ["_writes", "_superseded"])
+            self._files.move_all(records, self.path, self._successor)
+            self._files.make_folder(f"{self._successor}/_superseded")
+            self._files.move(self.path, f"{self._successor}/{set_aside}")
+        self._files.move(self._successor, self.path)
+        return f"{self.path}/{set_aside}"
+
+    def _write(self, rows: DataFrame, replaced: list[str], write_id: str) -> set[str]:
+        staged = self._stage(rows)
         self._files.create_json(self._note("pending", write_id), {"staged": staged, "replaced": replaced})
         added = self._publish(write_id)
         self._files.remove_own(f"{self.path}/{staged}")
@@ -177,7 +244,7 @@ class Folder:
         added, replaced = set(self._files.sizes(staged)), self._files.still_in(self.path, note["replaced"])
         if replaced - self._own_files:
             # Streams must be able to learn of a rewrite before they can see its files.
-            self._files.make_folder(superseded)
+            self._files.make_folder(self._note("rewrites", write_id))
 
         self._files.move_all(added, staged, self.path)
         self._files.move_all(replaced - self._own_files, self.path, superseded)
