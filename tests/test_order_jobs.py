@@ -7,7 +7,9 @@ from tests.building import frame, order, raw_rows, send, write_rows
 from tests.comparing import assert_rows
 from tests.crashing import crash_after_move
 from tillflow.layers import product_check_routes
+from tillflow.maintenance.expiry import reset_table
 from tillflow.maintenance.raw_orders import repair_reloads
+from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
 from tillflow.schemas import PRODUCT_MASTER, RAW_ORDER
 from tillflow.sources.folders import Folder
@@ -73,6 +75,26 @@ def test_a_rebuild_forgets_rows_progress_and_ids(spark, path, tables, run_flow,
     assert [Table(spark, name).read().count() for name in tables.values()] == [3, 1, 1]
 
 
+def test_the_flow_creates_tables_in_the_chosen_format_and_lists_the_valid_one(spark, path, tables, list_products):
+    for job_id, ids in (("one", "9x2"), ("two", "12")):
+        send(path("topic"), *map(order, ids))
+        flows.run_order_flow(spark, path("topic"), path("master"), path("state"), job_id, **tables, file_format="orc")
+    assert all(file.endswith(".orc") for name in tables.values() for file in spark.table(name).inputFiles())
+    listing = list_valid_orders(spark, tables["valid"]).select("row_no", "order_id").collect()
+    assert listing == [(1, None), (2, 2), (3, 9), (4, 1)]
+
+
+def test_a_reset_raw_table_is_loaded_from_the_start_and_its_leftovers_are_listed(spark, path, tables, run_flow):
+    assert reset_table(spark, tables["raw"], path("checkpoints")).isEmpty()
+    run_flow("one", order("1"))
+    old = Table(spark, tables["raw"])
+    expired = reset_table(spark, tables["raw"], path("checkpoints"))
+    assert_rows(expired, [(old.location,), (old.checkpoint(path("checkpoints")),)])
+    wait(orders.start_raw_orders(spark, path("topic"), tables["raw"], path("checkpoints"), "two"))
+    assert_rows(stored(spark, tables["raw"], "job_id"), [("two",)])
+    assert_rows(stored(spark, tables["valid"], "raw_job_id"), [("one",)])
+
+
 def test_a_repaired_raw_table_calls_for_a_rebuild(spark, path, tables, run_flow):
     run_flow("one", order("1"), "{")
     repair_reloads(spark, tables["raw"], tables["raw"])

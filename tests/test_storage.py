@@ -147,6 +147,26 @@ def test_a_reset_lets_go_of_rows_and_checkpoint_together(spark, table):
     assert fresh.checkpoint("/progress") != table.checkpoint("/progress")
 
 
+def test_two_tables_change_generation_in_one_step(spark, table):
+    names = table.name, f"{table.name}_too"
+    for name in names:
+        Table(spark, name).append(frame(spark, SCHEMA, ROWS))
+    with crash_after_move("_resets"):
+        Table(spark, names[0]).reset(together_with=[Table(spark, names[1])])
+    for name in names:
+        assert Table(spark, name).accept(SCHEMA).read().isEmpty()
+        assert Table(spark, name).checkpoint("/progress").endswith("/v2")
+
+
+@pytest.mark.parametrize(("layout", "copies"), [("USING orc", 1), ("USING parquet PARTITIONED BY (part)", 2)])
+def test_a_foreign_table_is_appended_to_in_its_own_format(spark, table, layout, copies):
+    spark.sql(f"CREATE TABLE {table.name} (note string, X int, part int) {layout}")
+    spark.sql(f"INSERT INTO {table.name} VALUES ('theirs', 0, 0)")
+    for _ in range(2):
+        table.append(frame(spark, SCHEMA, ROWS), "batch-1")
+    assert_rows(spark.table(table.name), [("theirs", 0, 0), *[(None, *row) for row in ROWS] * copies])
+
+
 def test_a_foreign_table_is_read_but_never_dropped(spark, table):
     frame(spark, SCHEMA, ROWS).write.saveAsTable(table.name)
     with pytest.raises(ValueError, match="does not keep its files"):

@@ -13,8 +13,9 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.maintenance import publish, raw_orders, silver, sketches, users
+from tillflow.maintenance import expiry, publish, raw_orders, silver, sketches, users
 from tillflow.monitoring import layers
+from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
 from tillflow.plans.catalog import PLANS
 from tillflow.plans.inputs import TABLES, Tables
@@ -49,6 +50,8 @@ JOBS = {
     "valid-orders": orders.start_valid_orders,
     "invalid-orders": orders.start_invalid_orders,
     "rebuild-orders": flows.rebuild_silver_orders,
+    "list-valid-orders": list_valid_orders,
+    "reset-table": expiry.reset_table,
     "strict-orders": orders.start_strict_orders,
     "current-orders": orders.start_current_orders,
     "check-products": orders.start_product_check,
@@ -62,6 +65,7 @@ JOBS = {
     "user-totals": users.load_user_totals,
     "user-sketches": sketches.store_user_sketches,
     "estimate-users": sketches.estimate_users,
+    "list-expired": expiry.list_expired,
     "describe": layers.describe_layer,
     "show": layers.show_layer,
 }

@@ -1,6 +1,6 @@
 """Looking at the order feed: listings, a profile, and its defects."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds.orders import (
@@ -17,7 +17,8 @@ from tillflow.feeds.orders import (
 from tillflow.functions.times import utc_date
 from tillflow.operators.columns import with_computed_once
 from tillflow.operators.running import total, with_preceding
-from tillflow.schemas import ORDER_PAYLOAD
+from tillflow.schemas import ORDER_PAYLOAD, VALID_ORDER
+from tillflow.sources.tables import open_rows
 
 _ID_BLOCK_BITS = 16
 
@@ -29,13 +30,18 @@ def latest_loaded(raw: DataFrame, rows: int = 50) -> DataFrame:
     return latest.select(F.row_number().over(Window.orderBy(*newest_first)).alias("row_no"), "*")
 
 
-def numbered_by_load(valid: DataFrame) -> DataFrame:
+def numbered_by_load(valid: DataFrame, loaded_at: str = "load_time") -> DataFrame:
     """All rows of a stored valid table with ``row_no``, their place by load time and then by order id."""
     id_block = F.coalesce(F.shiftright("order_id", _ID_BLOCK_BITS), F.lit(-(2**31)))
-    numbered = with_preceding(valid, [], [F.col("load_time"), id_block], ["order_id"], earlier=total(F.lit(1)))
+    numbered = with_preceding(valid, [], [F.col(loaded_at), id_block], ["order_id"], earlier=total(F.lit(1)))
     return numbered.select((F.col("earlier") + 1).alias("row_no"), *valid.columns)
 
 
+def list_valid_orders(spark: SparkSession, table: str = "orders_valid") -> DataFrame:
+    """List a stored valid table, numbered by the time each order reached it and then by order id."""
+    return numbered_by_load(open_rows(spark, table, VALID_ORDER).read(), "silver_load_time").orderBy("row_no")
+
+
 def text_profile(rows: DataFrame) -> DataFrame:
     """Nulls, empty texts, distinct values and repeats in every column of a table of texts."""
     values = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()

@@ -1,6 +1,8 @@
-"""Named Parquet tables in the session's catalog."""
+"""Named tables in the session's catalog."""
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,18 @@ from tillflow.sources.folders import Folder, file_stream_reader
 
 _NAME = re.compile(r"(?:((?:\w+\.)?\w+)\.)?(\w+)", re.ASCII)
 _GENERATION = re.compile(r"v(\d+)")
+# Formats in which a table is just its files, and each file names its own columns.
+_FILE_FORMATS = ("parquet", "orc", "avro")
 
 
 class Table:
-    """An external table, named ``[[catalog.]database.]name``, that accepts added columns.
+    """A table, named ``[[catalog.]database.]name``, that accepts added columns.
 
-    Its files lie in ``<database location>/<name>/v<generation>`` and the checkpoint of the stream that fills
-    it carries the same generation. Starting a new generation therefore lets go of rows and progress in one
-    step, without deleting anything. A table that the catalog has forgotten is found again by its files.
+    One that is created here keeps its files in ``<database location>/<name>/v<generation>``, and the checkpoint of
+    the stream that fills it carries the same generation. Starting a new generation therefore lets go of rows and
+    progress in one step, without deleting anything. If the catalog forgets it, it is found again by its files.
+
+    A table that somebody else created is read and appended to in its own format, but never dropped or rewritten.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -30,10 +36,12 @@ class Table:
         database = spark.catalog.getDatabase(parts[1] or spark.catalog.currentDatabase())
         self.spark = spark
         self.name = f"{database.catalog}.{database.name}.{parts[2]}".lower()
+        self._resets = f"{database.locationUri.rstrip('/')}/_resets"
         self._root = f"{database.locationUri.rstrip('/')}/{parts[2].lower()}"
         self._files = Files(spark, self._root)
-        generations = filter(None, map(_GENERATION.fullmatch, self._files.names(self._root)))
-        self._generation = max((int(found[1]) for found in generations), default=1)
+        stored = [int(found[1]) for found in map(_GENERATION.fullmatch, self._files.names(self._root)) if found]
+        notes = [self._files.read_json(f"{self._resets}/{note}") for note in self._files.names(self._resets)]
+        self._generation = max([1, *stored, *(note.get(self.name, 1) for note in notes)])
 
     @property
     def location(self) -> str:
@@ -52,38 +60,61 @@ class Table:
         self._find()
         return file_stream_reader(self.spark, in_parts).table(self.name)
 
+    def folder(self) -> Folder | None:
+        """The table's files, unless it is partitioned or bucketed or has a format with a log of its own."""
+        self._find()
+        facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        file_format = facts.get("Provider", "").lower()
+        if file_format not in _FILE_FORMATS or facts.keys() & {"# Partition Information", "Num Buckets"}:
+            return None
+        return Folder(self.spark, facts["Location"], file_format=file_format)
+
     def rewrites(self) -> list[str]:
         """The ids of the writes that have replaced stored rows."""
-        return Folder(self.spark, self.location).rewrites()
+        return folder.rewrites() if (folder := self.folder()) else []
+
+    def superseded(self, checkpoints: str | None = None) -> list[str]:
+        """The folders that hold replaced files, earlier generations and, below ``checkpoints``, their progress."""
+        roots = [self._root, *([self.checkpoint(checkpoints).rpartition("/")[0]] if checkpoints else [])]
+        earlier = [f"{root}/v{generation}" for root in roots for generation in range(1, self._generation)]
+        replaced = Folder(self.spark, self.location).superseded()
+        return [path for path in earlier if Files(self.spark, path).exists(path)] + replaced
 
-    def accept(self, schema: StructType) -> "Table":
-        """Create the table, or add the columns of ``schema`` that it lacks. Older rows read as null in those."""
+    def accept(self, schema: StructType, file_format: str = "parquet") -> "Table":
+        """Create the table in ``file_format``, or add the columns that it lacks. Older rows read as null in those."""
         if not self._find():
-            self._register(schema)
+            self._register(schema, file_format)
             return self
-        stored = {field.name: field.dataType for field in self._own_schema()}
+        stored = {field.name.lower(): field.dataType for field in self.spark.table(self.name).schema}
         for field in schema:
-            if field.name not in stored:
+            if field.name.lower() not in stored:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS (`{field.name}` {field.dataType.simpleString()})")
-            elif field.dataType != stored[field.name]:
-                found, wanted = stored[field.name].simpleString(), field.dataType.simpleString()
+            elif field.dataType != stored[field.name.lower()]:
+                found, wanted = stored[field.name.lower()].simpleString(), field.dataType.simpleString()
                 raise TypeError(f"{self.name}.{field.name} is {found}, not {wanted}; change its type first")
         return self
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Add ``rows`` by column name, once per ``write_id``."""
-        self.accept(rows.schema)
-        Folder(self.spark, self.location).append(rows, write_id)
+        """Add ``rows`` by column name, once per ``write_id``.
+
+        A table without a :meth:`folder` is left to Spark's own writer. The id is passed on as Delta Lake expects
+        it; with other such formats, a write that is repeated after a crash lands twice.
+        """
+        if folder := self.accept(rows.schema).folder():
+            folder.append(rows, write_id)
+        else:
+            in_order = no_rows(self.spark, self.read().schema).unionByName(rows, allowMissingColumns=True)
+            in_order.write.options(txnAppId=write_id or uuid.uuid4().hex, txnVersion=0).insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self.accept(rows.schema)
-        Folder(self.spark, self.location).replace(rows)
+        self._insist_own()
+        self.accept(rows.schema)._own_folder().replace(rows)
         self.spark.catalog.refreshTable(self.name)
 
     def change_type(self, column: str, data_type: str) -> None:
-        """Give a column another type. Parquet files carry their types, so they are written again.
+        """Give a column another type. The files carry their types, so they are written again.
 
         If this is interrupted, running it again completes it.
         """
@@ -91,40 +122,61 @@ class Table:
         def retyped(rows: DataFrame) -> DataFrame:
             return rows.withColumn(column, F.col(column).cast(data_type)) if column in rows.columns else rows
 
-        self._find()
-        declared = self._own_schema()
+        self._insist_own()
+        folder, declared = self._own_folder(), self.spark.table(self.name).schema
         if column not in declared.names:
             raise KeyError(f"{self.name} has no column {column!r}")
-        if self._files.names(self.location):
-            Folder(self.spark, self.location).rewrite(retyped)
+        if not folder.is_bare():
+            folder.rewrite(retyped)
         self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(retyped(no_rows(self.spark, declared)).schema)
+        self._register(retyped(no_rows(self.spark, declared)).schema, folder.file_format)
 
-    def reset(self) -> None:
-        """Drop the table and let go of its checkpoint, whether or not they exist. Old generations stay on storage."""
-        if self.spark.catalog.tableExists(self.name):
-            self._own_schema()
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._generation += 1
-        self._files.make_folder(self.location)
+    def reset(self, together_with: Sequence["Table"] = ()) -> None:
+        """Drop the table and let go of its checkpoint, whether or not they exist. Old generations stay on storage.
+
+        One note starts the next generation, so other tables of the database can be reset in the same step.
+        """
+        tables = [self, *together_with]
+        if any(table._resets != self._resets for table in tables):
+            raise ValueError("only tables of one database can be reset together")
+        for table in tables:
+            table._insist_own()
+        generations = {table.name: table._generation + 1 for table in tables}
+        self._files.create_json(f"{self._resets}/{uuid.uuid4().hex}", generations)
+        for table in tables:
+            table._generation += 1
+            table._find()
 
     def _find(self) -> bool:
+        """Bring the catalog in line with the present generation, and tell whether the table exists."""
         if self.spark.catalog.tableExists(self.name):
-            return True
-        if not self._files.names(self.location):
+            registered = self._registered_generation()
+            if registered is None or registered >= self._generation:
+                return True
+            self.spark.sql(f"DROP TABLE {self.name}")
+        if not (files := self._files.names(self.location)):
             return False
-        self._register(Folder(self.spark, self.location).read().schema)
+        file_format = files[0].rpartition(".")[2]
+        self._register(Folder(self.spark, self.location, file_format=file_format).read().schema, file_format)
         return True
 
-    def _register(self, schema: StructType) -> None:
+    def _register(self, schema: StructType, file_format: str) -> None:
         self._files.make_folder(self.location)
-        self.spark.catalog.createTable(self.name, self.location, "parquet", record(schema), description=self.location)
+        self.spark.catalog.createTable(self.name, self.location, file_format, record(schema), description=self.location)
+
+    def _registered_generation(self) -> int | None:
+        """None for somebody else's table."""
+        root, _, generation = (self.spark.catalog.getTable(self.name).description or "").rpartition("/v")
+        return int(generation) if root == self._root else None
 
-    def _own_schema(self) -> StructType:
-        """The declared schema, after making sure that the name does not belong to somebody else's table."""
-        if self.spark.catalog.getTable(self.name).description != self.location:
+    def _insist_own(self) -> None:
+        if self._find() and self._registered_generation() is None:
             raise ValueError(f"{self.name} exists but does not keep its files in {self.location}")
-        return self.spark.table(self.name).schema
+
+    def _own_folder(self) -> Folder:
+        if not (folder := self.folder()):
+            raise ValueError(f"{self.name} has a format that must be rewritten with its own tools")
+        return folder
 
 
 def open_rows(spark: SparkSession, source: str, schema: StructType) -> Folder | Table:

@@ -47,10 +47,11 @@ def run_order_flow(
     raw: str = "orders_raw",
     valid: str = "orders_valid",
     invalid: str = "orders_invalid",
+    file_format: str = "parquet",
 ) -> None:
     """Load the new order messages into the raw table, then carry them on to the valid and invalid tables."""
-    wait(start_raw_orders(spark, topic, raw, checkpoints, job_id))
-    run_silver_orders(spark, master, checkpoints, job_id, raw, valid, invalid)
+    wait(start_raw_orders(spark, topic, raw, checkpoints, job_id, DRAIN, file_format))
+    run_silver_orders(spark, master, checkpoints, job_id, raw, valid, invalid, file_format)
 
 
 def run_silver_orders(
@@ -61,11 +62,12 @@ def run_silver_orders(
     raw: str = "orders_raw",
     valid: str = "orders_valid",
     invalid: str = "orders_invalid",
+    file_format: str = "parquet",
 ) -> None:
     """Bring the valid and invalid tables up to date with the raw table."""
     run_together(
-        partial(start_valid_orders, spark, raw, master, valid, checkpoints, job_id),
-        partial(start_invalid_orders, spark, raw, master, invalid, checkpoints),
+        partial(start_valid_orders, spark, raw, master, valid, checkpoints, job_id, DRAIN, file_format),
+        partial(start_invalid_orders, spark, raw, master, invalid, checkpoints, DRAIN, file_format),
     )
 
 
@@ -77,8 +79,8 @@ def rebuild_silver_orders(
     raw: str = "orders_raw",
     valid: str = "orders_valid",
     invalid: str = "orders_invalid",
+    file_format: str = "parquet",
 ) -> None:
     """Drop the valid and invalid tables with their progress and remembered ids, and refill them from all raw rows."""
-    for name in (valid, invalid):
-        Table(spark, name).reset()
-    run_silver_orders(spark, master, checkpoints, job_id, raw, valid, invalid)
+    Table(spark, valid).reset(together_with=[Table(spark, invalid)])
+    run_silver_orders(spark, master, checkpoints, job_id, raw, valid, invalid, file_format)

@@ -1,6 +1,7 @@
 """Jobs of the order flow. They are meant to be scheduled, so by default they process what is waiting and stop.
 
-``raw`` and ``master`` are table names or, if they contain a slash, Parquet locations.
+``raw`` and ``master`` are table names or, if they contain a slash, Parquet locations. A target ``table`` that
+exists is appended to in its own format, and one that does not is created in ``file_format``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,16 @@ def current_orders(spark: SparkSession, target: str) -> Folder:
 
 
 def start_raw_orders(
-    spark: SparkSession, topic: str, table: str, checkpoints: str, job_id: str, interval: str = DRAIN
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoints: str,
+    job_id: str,
+    interval: str = DRAIN,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Append the order topic to a raw table, stamping each message with the load time and the job id."""
-    target = Table(spark, table).accept(RAW_ORDER)
+    target = Table(spark, table).accept(RAW_ORDER, file_format)
 
     def load(messages: DataFrame, batch: Batch) -> None:
         if not messages.isEmpty():
@@ -63,10 +70,17 @@ def start_raw_orders(
 
 
 def start_valid_orders(
-    spark: SparkSession, raw: str, master: str, table: str, checkpoints: str, job_id: str, interval: str = DRAIN
+    spark: SparkSession,
+    raw: str,
+    master: str,
+    table: str,
+    checkpoints: str,
+    job_id: str,
+    interval: str = DRAIN,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Append the first acceptable copy of every order to the valid table, if the master lists its product."""
-    target = Table(spark, table).accept(VALID_ORDER)
+    target = Table(spark, table).accept(VALID_ORDER, file_format)
 
     @on_whole_batch
     def store(firsts: DataFrame, batch: Batch) -> None:
@@ -77,10 +91,16 @@ def start_valid_orders(
 
 
 def start_invalid_orders(
-    spark: SparkSession, raw: str, master: str, table: str, checkpoints: str, interval: str = DRAIN
+    spark: SparkSession,
+    raw: str,
+    master: str,
+    table: str,
+    checkpoints: str,
+    interval: str = DRAIN,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Append the raw orders that fail a check and have no known product to the invalid table."""
-    target = Table(spark, table).accept(INVALID_ORDER)
+    target = Table(spark, table).accept(INVALID_ORDER, file_format)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         target.append(orders.to_invalid(rows, _master(spark, master)), batch.write_id)
