@@ -1,6 +1,7 @@
 """Upkeep jobs can be repeated and interrupted. Payloads are made up, and some are corrupted on purpose."""
 
 import shutil
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -8,21 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
-from tests.building import event, frame, land, order, raw_rows, send, silver_row
-from tests.comparing import assert_rows, values
+from tests.building import event, frame, land, order, payment, raw_rows, send, silver_row
+from tests.comparing import assert_rows, rows_of, values
 from tests.crashing import crash_after_move
 from tillflow.layers import event_folder, strict_event_routes
 from tillflow.maintenance.raw_orders import repair_reloads
 from tillflow.maintenance.silver import backfill_days, compact_silver, merge_bronze, repair_quarantine
 from tillflow.maintenance.sketches import estimate_users, store_user_sketches
-from tillflow.maintenance.users import load_user_totals, read_user_totals
+from tillflow.maintenance.users import USER_TOTALS, compact_user_totals, load_user_totals, read_user_totals
 from tillflow.schemas import RAW_ORDER, SILVER_EVENT
+from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.tables import Table
+from tillflow.streaming import payments
 from tillflow.streaming.events import start_strict_events
 from tillflow.streaming.gold import start_daily_revenue
 from tillflow.streaming.routing import read_routes
 from tillflow.streaming.runner import DRAIN, wait
+from tillflow.streaming.shoppers import read_sessions, start_sessions
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
 DAY = 24 * 60
@@ -190,6 +194,50 @@ def test_an_increment_counts_once(spark, path, silver):
     assert_rows(totals, [(1, 1, 10.0, "unchanged"), (2, 2, 0.01, "updated"), (3, 1, 10.0, "inserted")])
 
 
+def test_an_increment_writes_only_its_own_users_and_compaction_keeps_totals_and_loads(spark, path, silver):
+    table = Folder(spark, path("totals"), USER_TOTALS)
+    store(silver, *[silver_row("view", 0, user=user) for user in range(100)], silver_row("view", DAY, user=5))
+    load_user_totals(spark, silver.path, table.path, MONDAY, MONDAY, 1)
+    first = table.file_sizes().keys()
+    load_user_totals(spark, silver.path, table.path, TUESDAY, TUESDAY, 2)
+    assert first < table.file_sizes().keys()
+    assert values(table.read_files(table.file_sizes().keys() - first), "user_id") == [5]
+
+    totals = rows_of(read_user_totals(spark, table.path, since_load=2))
+    compact_user_totals(spark, table.path)
+    load_user_totals(spark, silver.path, table.path, TUESDAY, TUESDAY, 2)
+    assert table.read().count() == 100
+    assert_rows(read_user_totals(spark, table.path, since_load=2), totals)
+
+
+def test_one_reset_clock_does_not_make_the_session_job_read_all_days(spark, path, silver, opened):
+    store(silver, *[silver_row("view", days * DAY) for days in range(5)])
+    wait(start_sessions(spark, silver.path, path("sessions"), path("checkpoint")))
+    store(silver, silver_row("view", -2000 * DAY), silver_row("view", 4 * DAY + 1))
+    opened.clear()
+    wait(start_sessions(spark, silver.path, path("sessions"), path("checkpoint")))
+    read = {file.removeprefix(path("sessions"))[:19] for file in opened if file.startswith(path("sessions"))}
+    assert {name for name in read if "_spans" not in name} == {"/end_day=2019-09-11", "/end_day=2025-03-07"}
+    assert values(read_sessions(spark, path("sessions")), "total_events") == [1] * 5 + [2]
+
+
+def test_a_batch_writes_only_the_streaks_of_its_own_users(spark, path, monkeypatch):
+    def written_for(*attempts: tuple[int, str]) -> set[int]:
+        before = table.file_sizes().keys()
+        sent = [payment(uuid.uuid4().hex, user_id=user, payment_status=status) for user, status in attempts]
+        send(path("topic"), *sent)
+        wait(payments.start_failure_streaks(spark, path("topic"), table.path, path("checkpoint"), DRAIN))
+        return set(values(table.read_files(table.file_sizes().keys() - before), "user_id"))
+
+    monkeypatch.setattr(payments, "_BATCHES_PER_CLEARING", 3)
+    table = Folder(spark, path("streaks"), payments.STREAK, "recovered")
+    written_for(*[(user, "FAILED") for user in (1, 2, 3)] * 3)
+    assert written_for((1, "SUCCESS"), (2, "SUCCESS"), (2, "FAILED")) == {1, 2}
+    written_for((1, "FAILED"), (2, "FAILED"), (2, "FAILED"))
+    streaks = payments.read_failure_streaks(spark, table.path).select("user_id", "failures", "recovered")
+    assert_rows(streaks, [(1, 3, True), (2, 3, True), (2, 3, False), (3, 3, False)])
+
+
 def test_recent_sketches_are_renewed_and_older_ones_kept(spark, path, silver):
     store(silver, silver_row("view", 0, user=1), silver_row("view", DAY, user=1))
     store_user_sketches(spark, silver.path, path("sketches"))

@@ -15,6 +15,7 @@ from tillflow.sources.files import Files
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.tables import Table, open_rows
+from tillflow.sources.upsert import days_of
 
 SCHEMA = record(x=INT, part=INT)
 ROWS = [(1, 1), (2, 2), (3, None)]
@@ -188,3 +189,8 @@ def test_a_cluster_gets_no_scratch_space_on_a_local_disk(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(ValueError, match="all executors share"):
         Scratch(spark)
+
+
+def test_a_time_beyond_the_calendar_is_refused_and_not_left_out(spark):
+    with pytest.raises(Exception, match="outside the years 1 to 9999"):
+        days_of(spark.range(1).select(F.timestamp_seconds(F.lit(10**12)).alias("time")), time=[0])

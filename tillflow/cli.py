@@ -63,6 +63,8 @@ JOBS = {
     "repair-reloads": raw_orders.repair_reloads,
     "change-type": raw_orders.change_column_type,
     "user-totals": users.load_user_totals,
+    "compact-user-totals": users.compact_user_totals,
+    "show-user-totals": users.read_user_totals,
     "user-sketches": sketches.store_user_sketches,
     "estimate-users": sketches.estimate_users,
     "list-expired": expiry.list_expired,

@@ -1,4 +1,8 @@
-"""A per-user gold table that is refreshed by upserts instead of being recomputed from all history."""
+"""A per-user gold table that is refreshed by upserts instead of being recomputed from all history.
+
+A load appends one row of changes per user it has, so it costs what the increment costs. Reading adds up a user's
+rows, and an occasional compaction leaves one row per user again.
+"""
 
 from datetime import date
 
@@ -7,12 +11,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents, from_cents
 from tillflow.layers import event_folder
-from tillflow.schemas import DOUBLE, INT, LONG, TIMESTAMP, record
+from tillflow.schemas import DOUBLE, LONG, TIMESTAMP, record
 from tillflow.sources.folders import Folder
-from tillflow.sources.upsert import upsert
 
-# Part of the stored layout: a table has to be rebuilt if this changes.
-_BUCKETS = 16
 USER_TOTALS = record(
     user_id=LONG,
     total_events=LONG,
@@ -21,7 +22,6 @@ USER_TOTALS = record(
     last_seen=TIMESTAMP,
     first_load=LONG,
     last_load=LONG,
-    bucket=INT,
 )
 
 
@@ -36,7 +36,7 @@ def upsert_user_totals(events: DataFrame, target: str, load_no: int) -> None:
         F.lit(load_no).alias("first_load"),
         F.lit(load_no).alias("last_load"),
     )
-    upsert(Folder(events.sparkSession, target, USER_TOTALS, "bucket"), changes, _combine, f"load-{load_no}")
+    Folder(events.sparkSession, target, USER_TOTALS).append(_combine(changes), f"load-{load_no}")
 
 
 def load_user_totals(spark: SparkSession, silver: str, target: str, first: date, last: date, load_no: int) -> None:
@@ -45,10 +45,17 @@ def load_user_totals(spark: SparkSession, silver: str, target: str, first: date,
     upsert_user_totals(increment, target, load_no)
 
 
+def compact_user_totals(spark: SparkSession, target: str) -> None:
+    """Fold the changes of all loads into one row per user. Run it between two loads."""
+    table = Folder(spark, target, USER_TOTALS)
+    table.finish_interrupted()
+    table.replace(_combine(table.existing().read()))
+
+
 def read_user_totals(spark: SparkSession, target: str, since_load: int) -> DataFrame:
-    """The users' totals, with what the loads from ``since_load`` on did to each as ``change_kind``."""
+    """Read the users' totals, with what the loads from ``since_load`` on did to each as ``change_kind``."""
     kind = F.when(F.col("first_load") >= since_load, "inserted").when(F.col("last_load") >= since_load, "updated")
-    totals = Folder(spark, target, USER_TOTALS).read()
+    totals = _combine(Folder(spark, target, USER_TOTALS).read())
     return totals.select(
         "user_id",
         "total_events",
@@ -60,9 +67,8 @@ def read_user_totals(spark: SparkSession, target: str, since_load: int) -> DataF
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    totals = parts.groupBy("user_id").agg(
+    return parts.groupBy("user_id").agg(
         *[F.sum(name).alias(name) for name in ("total_events", "spend_cents")],
         *[F.min(name).alias(name) for name in ("first_seen", "first_load")],
         *[F.max(name).alias(name) for name in ("last_seen", "last_load")],
     )
-    return totals.withColumn("bucket", F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(_BUCKETS)))

@@ -6,7 +6,7 @@ from datetime import MAXYEAR, MINYEAR, date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import utc_date
+from tillflow.functions.times import plus_seconds, utc_date
 from tillflow.operators.columns import cached
 from tillflow.sources.folders import Folder
 
@@ -24,12 +24,25 @@ def upsert(table: Folder, changes: DataFrame, combine: Callable[[DataFrame], Dat
             table.rewrite(lambda stored: combine(stored.unionByName(combined)), touched, write_id)
 
 
-def days_of(rows: DataFrame, *instants: Column) -> set[date]:
-    """The UTC dates, within the years 1 to 9999, on which any of the ``instants`` of any row falls."""
-    days = rows.select(F.explode(F.array(*map(utc_date, instants))).alias("day")).distinct()
-    return {row.day for row in days.where(F.year("day").between(MINYEAR, MAXYEAR)).collect()}
+def days_of(rows: DataFrame, **shifts: list[int]) -> set[date]:
+    """The UTC dates on which any of the named time columns falls when moved by any of its numbers of seconds.
+
+    A time outside the years 1 to 9999 has no partition to go to, and is an error.
+    """
+
+    def day(name: str, seconds: int) -> Column:
+        own, moved = utc_date(name), utc_date(plus_seconds(name, seconds))
+        refusal = F.raise_error(F.concat(F.lit(f"{name} is outside the years 1 to 9999: "), own.cast("string")))
+        return F.when(_off_calendar(own), refusal).when(_off_calendar(moved), own).otherwise(moved)
+
+    days = F.array(*[day(name, seconds) for name, moves in shifts.items() for seconds in moves])
+    return {found for (found,) in rows.select(F.explode(days)).dropna().distinct().collect()}
 
 
 def with_next_days(days: set[date]) -> set[date]:
     """``days`` and the day after each."""
     return days | {day + timedelta(days=1) for day in days if day < date.max}
+
+
+def _off_calendar(day: Column) -> Column:
+    return ~F.year(day).between(MINYEAR, MAXYEAR)

@@ -1,6 +1,6 @@
 """Jobs over the payment topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from tillflow.feeds.events import PURCHASE, is_type
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.feeds.payments import PAYMENT_KEY, parse_payments, rejection_reason, silver_payments
 from tillflow.functions.money import from_cents
-from tillflow.functions.times import plus_seconds, utc_date
+from tillflow.functions.times import utc_date
 from tillflow.layers import event_folder, payment_routes
 from tillflow.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
@@ -19,6 +19,7 @@ from tillflow.streaming.routing import start_lossless_split
 from tillflow.streaming.runner import DEFAULT_INTERVAL, DRAIN, LARGE_STATE, Batch, on_whole_batch, start_stream
 
 MIN_STREAK = 3
+_BATCHES_PER_CLEARING = 100
 
 _PURCHASE = record(event_id=TEXT, user_id=LONG, event_time=TIMESTAMP, amount=DOUBLE)
 _ATTEMPT = record(payment_id=TEXT, payment_status=TEXT, user_id=LONG, event_time=TIMESTAMP, amount=DOUBLE)
@@ -32,6 +33,7 @@ STREAK = record(
     failed_cents=DOUBLE,
     recovered=BOOLEAN,
 )
+_STREAK_VERSION = record(record(version=LONG), STREAK)
 
 
 def start_silver_payments(
@@ -61,7 +63,7 @@ def start_purchase_match(
 
     @on_whole_batch
     def decide(rows: DataFrame, batch: Batch) -> None:
-        days = days_of(rows, F.col("event_time"), plus_seconds("event_time", -PAYMENT_WINDOW_SECONDS))
+        days = days_of(rows, event_time=[0, -PAYMENT_WINDOW_SECONDS])
         attempts.append(rows.where(F.isnotnull("payment_id")).withColumn("day", day), batch.write_id)
 
         def decided(stored: DataFrame) -> DataFrame:
@@ -87,15 +89,23 @@ def start_failure_streaks(
 ) -> StreamingQuery:
     """Keep a table of runs of failed payments per user, from a topic whose batches arrive in time order.
 
-    The partition of open streaks, of any length, is the job's state and is replaced in every batch. Streaks
-    that a success has ended move to the other partition in the same write, if they are long enough.
+    A batch extends the streaks of its own users and appends the outcome in one write: those that a success has
+    ended, if they are long enough, and a new version of each open one. Outdated versions are cleared out now and then.
     """
-    streaks = Folder(spark, target, STREAK, "recovered")
+    streaks = Folder(spark, target, _STREAK_VERSION, "recovered")
     worth_keeping = ~F.col("recovered") | (F.col("failures") >= MIN_STREAK)
 
     @on_whole_batch
     def extend(payments: DataFrame, batch: Batch) -> None:
-        streaks.rewrite(lambda unended: extend_streaks(unended, payments).where(worth_keeping), [False], batch.write_id)
+        if streaks.has_write(batch.write_id):
+            return
+        if batch.number % _BATCHES_PER_CLEARING == _BATCHES_PER_CLEARING - 1:
+            streaks.rewrite(_open_streaks, [False])
+        carried = _open_streaks(streaks.read([False]).join(payments.select("user_id").distinct(), "user_id"))
+        extended = extend_streaks(carried.drop("version"), payments).where(worth_keeping)
+        cleared = carried.select("user_id", F.lit(0).alias("failures"), "recovered")
+        changes = extended.unionByName(cleared, allowMissingColumns=True)
+        streaks.append(changes.withColumn("version", F.lit(batch.number)), batch.write_id)
 
     stream = silver_payments(open_topic(spark, topic).stream())
     return start_stream(stream, extend, checkpoint, interval, "update", LARGE_STATE)
@@ -103,6 +113,13 @@ def start_failure_streaks(
 
 def read_failure_streaks(spark: SparkSession, target: str) -> DataFrame:
     """The stored streaks of three or more failures, ended or not."""
-    streaks = Folder(spark, target, STREAK).read().where(F.col("failures") >= MIN_STREAK)
-    streaks = streaks.withColumnRenamed("failed_cents", "failed_amount")
+    stored = Folder(spark, target, _STREAK_VERSION, "recovered")
+    streaks = stored.read([True]).unionByName(_open_streaks(stored.read([False]))).drop("version")
+    streaks = streaks.where(F.col("failures") >= MIN_STREAK).withColumnRenamed("failed_cents", "failed_amount")
     return streaks.withColumn("failed_amount", from_cents(F.col("failed_amount")))
+
+
+def _open_streaks(versions: DataFrame) -> DataFrame:
+    """Each user's latest version. One without failures ends a streak, unless its batch left a new one open."""
+    age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("version"), F.desc("failures")))
+    return versions.withColumn("age", age).where("age = 1 AND failures > 0").drop("age")

@@ -19,7 +19,7 @@ from tillflow.analytics.shoppers import (
 )
 from tillflow.feeds.events import CART, PURCHASE, is_type
 from tillflow.functions.money import from_cents
-from tillflow.functions.times import MICROS, plus_seconds, utc_date
+from tillflow.functions.times import MICROS, utc_date
 from tillflow.layers import event_folder
 from tillflow.operators.columns import cached, present
 from tillflow.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, record
@@ -47,10 +47,11 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of each user's sessions, cut at pauses of more than 30 minutes; a late event may join two."""
     sessions = Folder(spark, target, SESSION, "end_day")
-    reach = plus_seconds("session_start", -SESSION_GAP_SECONDS), plus_seconds("session_end", SESSION_GAP_SECONDS)
+    # A session can last any number of days, so this tells for each partition how far back its sessions go.
+    spans = Folder(spark, f"{target}/_spans/days", record(end_day=TEXT, first_day=TEXT))
 
     def absorb(events: DataFrame, batch: Batch) -> None:
-        if sessions.has_write(batch.write_id):
+        if spans.has_write(batch.write_id):
             return
         with cached(session_fragments(events)) as fragments:
 
@@ -58,8 +59,13 @@ def start_sessions(
                 joined = merge_sessions(stored.drop("end_day").unionByName(fragments))
                 return joined.withColumn("end_day", utc_date("session_end"))
 
-            if days := days_of(fragments, *reach):
-                sessions.rewrite(merged, _partitions_overlapping(sessions, days), batch.write_id)
+            reached = days_of(fragments, session_start=[-SESSION_GAP_SECONDS], session_end=[SESSION_GAP_SECONDS])
+            if days := {day.isoformat() for day in reached}:
+                known = _spans_of(sessions.read()) if spans.is_bare() else spans.read()
+                touched = days | {last for last, first in known.collect() if any(first <= day <= last for day in days)}
+                sessions.rewrite(merged, touched, batch.write_id)
+                updated = known.where(~F.col("end_day").isin(touched)).union(_spans_of(sessions.read(touched)))
+                spans.rewrite(lambda _: updated.repartition(1), write_id=batch.write_id)
 
     source = event_folder(spark, silver)
     events = source.stream(in_parts=True).select("user_id", "event_time", "event_type", "amount")
@@ -88,7 +94,7 @@ def start_abandoned_carts(
     def decide(events: DataFrame, batch: Batch) -> None:
         now = newest.advance(batch, events.agg(F.max(F.unix_micros("event_time"))).first()[0])
         with cached(events.where(is_type(CART) | is_type(PURCHASE))) as actions:
-            days = days_of(actions, F.col("event_time"), plus_seconds("event_time", -CART_WAIT_SECONDS))
+            days = days_of(actions, event_time=[0, -CART_WAIT_SECONDS])
             days |= _days_with_open_carts(newest.before(batch))
 
             def decided(stored: DataFrame) -> DataFrame:
@@ -111,12 +117,10 @@ def read_abandoned_carts(spark: SparkSession, target: str) -> DataFrame:
     return abandoned.select(*_CART.names).withColumnRenamed("event_time", "carted_at")
 
 
-def _partitions_overlapping(sessions: Folder, days: set[date]) -> list[date]:
-    """The end days of stored sessions that may reach into ``days``. A session can last any number of them."""
-    # As text, because PySpark cannot pass a date before the year 1000, which an unset clock may report.
-    later = sessions.read().where(F.col("end_day") >= min(days).isoformat())
-    spans = later.groupBy("end_day").agg(utc_date(F.min("session_start"))).collect()
-    return [last for last, first in spans if any(first <= day <= last for day in days)]
+def _spans_of(sessions: DataFrame) -> DataFrame:
+    """Days are given as text, because PySpark cannot pass a date before the year 1000, which an unset clock reports."""
+    by_end = sessions.groupBy(F.col("end_day").cast("string").alias("end_day"))
+    return by_end.agg(utc_date(F.min("session_start")).cast("string").alias("first_day"))
 
 
 def _days_with_open_carts(newest_micros: int | None) -> set[date]:
