@@ -1,5 +1,7 @@
 """Cases that the supplied tables hardly ever hold, worked out by hand."""
 
+from datetime import timezone
+
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, silver_row
@@ -62,3 +64,11 @@ def test_a_silent_hour_and_a_flood_raise_alerts(spark):
     ]
     alerts = hourly_traffic(frame(spark, SILVER_EVENT, rows)).where(F.isnotnull("alert"))
     assert_rows(alerts, [(at(2 * WEEK), 0, 12.0, "drop"), (at(2 * WEEK + 60), 10, 0.5, "surge")])
+
+
+def test_a_feed_that_stopped_hours_ago_raises_drops_and_a_reset_clock_raises_nothing(spark):
+    steady = [silver_row("view", minutes) for minutes in range(0, 2 * WEEK + 180, 5)]
+    events = frame(spark, SILVER_EVENT, [*steady, *[silver_row("view", -300 * WEEK)] * 50])
+    assert hourly_traffic(events).where(F.isnotnull("alert")).isEmpty()
+    stalled = hourly_traffic(events, at(2 * WEEK, hours=9.5).replace(tzinfo=timezone.utc)).where(F.isnotnull("alert"))
+    assert_rows(stalled, [(at(2 * WEEK, hours=hours), 0, 12.0, "drop") for hours in range(3, 9)])

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from tests.building import at, bronze_rows, event, land, send, silver_row, write_rows
 from tests.comparing import assert_rows, values
 from tillflow.layers import event_folder, strict_event_routes
+from tillflow.monitoring.streams import progress_report
 from tillflow.schemas import BRONZE, SILVER_EVENT
 from tillflow.sources.folders import BATCH_BYTES_SETTING, Folder
 from tillflow.streaming import events, gold, shoppers
@@ -48,6 +49,19 @@ def test_silver_drops_repeats_and_late_events_across_restarts(spark, path, start
     assert event_folder(spark, path("quarantine")).is_bare()
 
 
+@pytest.mark.parametrize(("counting", "state_rows"), [(None, 2), ("false", None)])
+def test_state_size_is_counted_or_unknown_but_never_a_false_zero(spark, path, start_silver, counting, state_rows):
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    land(path("bronze"), event("a"), event("a"), event("b"))
+    if counting:
+        spark.conf.set(setting, counting)
+    try:
+        wait(query := start_silver())
+        assert progress_report(spark, query).first().state_rows == state_rows
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_the_first_copy_decides_even_if_it_is_bad(spark, path, start_silver):
     land(path("bronze"), event("a", amount=-1), event("a"), event("b", amount=None), event("b"), "{", None)
     wait(start_silver())

@@ -149,7 +149,7 @@ def _converter(annotation: Any) -> Callable[[str], Any]:
 
 
 def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
+    moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP, record
 
+_COUNTING_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 PROGRESS = record(
     stream_id=TEXT,
     is_active=BOOLEAN,
@@ -39,7 +40,8 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     # An idle stream also reports progress, without having run a batch.
     batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
     if batches:
-        last = batches[-1]
+        # With counting turned off Spark reports 0, which must not pass for an empty state.
+        last, counted = batches[-1], spark.conf.get(_COUNTING_SETTING, "true").lower() == "true"
         facts |= {
             "batch_no": last.batchId,
             "batch_started_at": last.timestamp,
@@ -49,7 +51,7 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
             "batch_ms": last.batchDuration,
             "planning_ms": last.durationMs.get("queryPlanning"),
             "writing_ms": last.durationMs["addBatch"],
-            "state_rows": sum(state.numRowsTotal for state in last.stateOperators),
+            "state_rows": sum(state.numRowsTotal for state in last.stateOperators) if counted else None,
             "state_bytes": sum(state.memoryUsedBytes for state in last.stateOperators),
             "rows_dropped_as_late": sum(state.numRowsDroppedByWatermark for state in last.stateOperators),
         }

@@ -1,5 +1,7 @@
 """Whether as many events arrive as usual. A stalled producer sends nothing, so no check on payloads notices it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +11,29 @@ from tillflow.sources.scratch import materialize
 _HOURS_PER_WEEK = 7 * 24
 
 
-def hourly_traffic(events: DataFrame, weeks: int = 2, factor: float = 3.0, min_events: int = 10) -> DataFrame:
+def hourly_traffic(
+    events: DataFrame, as_of: datetime | None = None, weeks: int = 2, factor: float = 3.0, min_events: int = 10
+) -> DataFrame:
     """Each hour's ``events`` and the ``usual`` number, which is the mean of the same hour in the ``weeks`` before.
 
     ``alert`` is ``drop`` or ``surge`` where one of the two is at least ``min_events`` and more than ``factor``
-    times the other. A silent hour has a row unless it is usually silent. The first ``weeks`` have no rows.
+    times the other. The report ends with the last full hour before ``as_of``, so a feed that has stopped shows as
+    drops; without it, with the hour of the last event. An hour has a row only if the feed was running in each of
+    the compared ones, which takes ``min_events`` in the day up to it, and if it is not silent in all weeks alike.
     """
     timed = events.where(F.isnotnull("event_time"))
-    hours = materialize(timed.groupBy(time_slot("event_time", HOUR).alias("hour")).count())
-    first, last = hours.agg(F.min("hour") + weeks * _HOURS_PER_WEEK, F.max("hour")).first()
-
-    age, count = F.col("age"), F.col("count")
-    echoes = hours.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-    echoes = echoes.withColumn("hour", F.col("hour") + age * _HOURS_PER_WEEK).where(F.col("hour").between(first, last))
-    compared = echoes.groupBy(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")).agg(
-        F.sum(F.when(age == 0, count).otherwise(0)).alias("events"),
-        (F.sum(F.when(age > 0, count).otherwise(0)) / weeks).alias("usual"),
-    )
-    seen, usual = F.col("events"), F.col("usual")
+    hours = materialize(timed.groupBy(time_slot("event_time", HOUR).alias("hour")).agg(F.count("*").alias("events")))
+    last = time_slot(F.lit(as_of), HOUR) - 1 if as_of else F.lit(hours.agg(F.max("hour")).first()[0])
+
+    hour, seen, usual = F.col("hour"), F.col("events"), F.col("usual")
+    trailing = hours.withColumn("end", F.explode(F.sequence(hour, hour + 23))).groupBy("end")
+    own = F.sum(F.when(hour == F.col("end"), seen).otherwise(0))
+    running = trailing.agg(F.sum(seen).alias("in_day"), own.alias("own")).where(F.col("in_day") >= min_events)
+    later = F.array(*[F.col("end") + age * _HOURS_PER_WEEK for age in range(1, weeks + 1)])
+    history = running.withColumn("hour", F.explode(later)).groupBy("hour")
+    expected = history.agg(F.count("*").alias("weeks"), F.avg("own").alias("usual")).where(F.col("weeks") == weeks)
+
+    compared = expected.where(hour <= last).join(hours, "hour", "left").fillna(0, "events").where(seen + usual > 0)
     alert = F.when(seen > usual * factor, "surge").when(usual > seen * factor, "drop")
-    return compared.withColumn("alert", F.when(F.greatest(seen, usual) >= min_events, alert))
+    alert = F.when(F.greatest(seen, usual) >= min_events, alert)
+    return compared.select(F.timestamp_seconds(hour * HOUR).alias("hour_start"), seen, usual, alert.alias("alert"))

@@ -1,5 +1,6 @@
 """Reports on the health of the three feeds."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,9 @@ def topic_resend_horizon(spark: SparkSession, tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def hourly_traffic_check(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each hour's silver events beside those of the same hour in earlier weeks, with drops and surges marked."""
-    return traffic.hourly_traffic(inputs.history(spark, tables))
+def hourly_traffic_check(spark: SparkSession, tables: Tables, as_of: datetime | None = None) -> DataFrame:
+    """Each hour's silver events beside those of the same hour in earlier weeks, with drops and surges marked.
+
+    For a live feed give ``as_of``, on the command line as ``now``, so that a stall that still lasts is reported.
+    """
+    return traffic.hourly_traffic(inputs.history(spark, tables), as_of)

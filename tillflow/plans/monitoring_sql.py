@@ -258,9 +258,13 @@ calendar AS (
     SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM hours
 ),
 filled AS (SELECT hour_start, coalesce(counted, 0) AS events FROM calendar LEFT JOIN hours USING (hour_start)),
+running AS (
+    SELECT *, CASE WHEN sum(events) OVER (ORDER BY hour_start ROWS 23 PRECEDING) >= 10 THEN events END AS known
+    FROM filled
+),
 compared AS (
-    SELECT *, (lag(events, 168) OVER in_order + lag(events, 336) OVER in_order) / 2 AS usual
-    FROM filled WINDOW in_order AS (ORDER BY hour_start)
+    SELECT hour_start, events, (lag(known, 168) OVER in_order + lag(known, 336) OVER in_order) / 2 AS usual
+    FROM running WINDOW in_order AS (ORDER BY hour_start)
 )
 SELECT *, CASE WHEN events >= 10 AND events > 3 * usual THEN 'surge'
     WHEN usual >= 10 AND usual > 3 * events THEN 'drop' END AS alert

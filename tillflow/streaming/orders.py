@@ -30,7 +30,7 @@ from tillflow.sources.topics import open_topic
 from tillflow.sources.upsert import upsert
 from tillflow.streaming.marks import unless_rewritten
 from tillflow.streaming.routing import start_lossless_split
-from tillflow.streaming.runner import COUNTED_LARGE_STATE, DRAIN, Batch, on_whole_batch, start_stream
+from tillflow.streaming.runner import DRAIN, LARGE_STATE, Batch, on_whole_batch, start_stream
 
 _VERSION_ORDER = ("updated_at", *MESSAGE_ID, "load_time")
 # Order ids rise with time, so a batch touches few of the 1,024 ranges that 32 bits are cut into.
@@ -87,7 +87,7 @@ def start_valid_orders(
         target.append(orders.to_valid(firsts, _master(spark, master), job_id), batch.write_id)
 
     firsts = orders.first_acceptable_orders(_raw(spark, raw).stream())
-    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", COUNTED_LARGE_STATE)
+    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", LARGE_STATE)
 
 
 def start_invalid_orders(

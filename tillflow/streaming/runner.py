@@ -22,15 +22,13 @@ BACK_TO_BACK = "0 seconds"
 DEFAULT_INTERVAL = "20 seconds"
 
 # Settings that single jobs ask for. State per id or per user outgrows any heap, so it is kept on disk and only
-# its changes are uploaded per batch. Counting its rows costs one more lookup per write.
+# its changes are uploaded per batch.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-COUNTED_LARGE_STATE = LARGE_STATE | {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _starting = threading.Lock()
