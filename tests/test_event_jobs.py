@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.building import at, bronze_rows, event, land, send, silver_row, write_rows
 from tests.comparing import assert_rows, values
-from tillflow.layers import event_folder, strict_event_routes
+from tillflow.feeds.events import SECOND_SCHEMA
+from tillflow.layers import event_folder, read_events, strict_event_routes
 from tillflow.monitoring.streams import progress_report
 from tillflow.schemas import BRONZE, SILVER_EVENT
 from tillflow.sources.folders import BATCH_BYTES_SETTING, Folder
@@ -62,6 +63,34 @@ def test_state_size_is_counted_or_unknown_but_never_a_false_zero(spark, path, st
         spark.conf.unset(setting)
 
 
+def test_silver_resumes_under_a_newer_schema_with_its_keys_and_files(spark, path, start_silver):
+    added = {"channel": "app", "gift": True, "coupons": ["A", "B"], "referrer": {"user_id": 9, "amount": 1.5}}
+    land(path("bronze"), event("old", **added))
+    wait(start_silver(lateness_seconds=None))
+    old_files = event_folder(spark, path("silver")).file_sizes()
+    later = [
+        event("old", **added),
+        event("new", **added),
+        event("plain"),
+        event("mistyped", channel=7, gift="true", coupons=["A", 1], referrer=[9]),
+        event("partly", coupons=[], referrer={"user_id": "9", "amount": 2}),
+        event("quoted", coupons="A", referrer={"user_id": 9, "amount": "NaN"}),
+    ]
+    land(path("bronze"), *later)
+    wait(start_silver(lateness_seconds=None, schema=SECOND_SCHEMA))
+    expected = [
+        ("old", 1, None, None, None, None),
+        ("new", 2, *added.values()),
+        ("plain", 2, None, None, None, None),
+        ("mistyped", 2, "7", None, None, None),
+        ("partly", 2, None, None, [], {"user_id": None, "amount": 2.0}),
+        ("quoted", 2, None, None, None, {"user_id": 9, "amount": None}),
+    ]
+    stored = read_events(spark, path("silver"), SECOND_SCHEMA)
+    assert_rows(stored.select("event_id", "schema_version", *added), expected)
+    assert old_files.items() < event_folder(spark, path("silver")).file_sizes().items()
+
+
 def test_the_first_copy_decides_even_if_it_is_bad(spark, path, start_silver):
     land(path("bronze"), event("a", amount=-1), event("a"), event("b", amount=None), event("b"), "{", None)
     wait(start_silver())

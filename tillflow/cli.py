@@ -13,6 +13,8 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.feeds.events import EventSchema
+from tillflow.layers import read_events
 from tillflow.maintenance import expiry, publish, raw_orders, silver, sketches, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.orders import list_valid_orders
@@ -70,6 +72,7 @@ JOBS = {
     "list-expired": expiry.list_expired,
     "describe": layers.describe_layer,
     "show": layers.show_layer,
+    "show-events": read_events,
 }
 
 
@@ -140,7 +143,7 @@ def _converter(annotation: Any) -> Callable[[str], Any]:
     if annotation is Tables:
         return _tables
     kind, *optional = get_args(annotation) or [annotation]
-    convert = {date: date.fromisoformat, datetime: _instant}.get(kind, kind)
+    convert = {date: date.fromisoformat, datetime: _instant, EventSchema: EventSchema.parse}.get(kind, kind)
 
     def option(text: str) -> Any:
         return None if optional and text == "none" else convert(text)

@@ -1,14 +1,18 @@
 """Shopper events: views, cart additions and purchases."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.feeds.messages import SEND_ORDER
 from tillflow.functions.times import parse_iso_time, utc_date
 from tillflow.operators.columns import all_of, conform, with_computed_once
 from tillflow.operators.dedup import Watermark, first_per_key
 from tillflow.operators.payloads import with_fields
-from tillflow.schemas import EVENT_PAYLOAD, SILVER_EVENT, TEXT, record
+from tillflow.schemas import EVENT_PAYLOAD, INT, SILVER_EVENT, TEXT, record
 
 # The event types that the shop sends.
 VIEW, CART, PURCHASE = EVENT_TYPES = ("view", "add_to_cart", "purchase")
@@ -16,13 +20,44 @@ VIEW, CART, PURCHASE = EVENT_TYPES = ("view", "add_to_cart", "purchase")
 EVENT_KEY = ("event_id", "event_time")
 
 
+class EventSchema(NamedTuple):
+    """A version of the event payload: the optional members, in Spark's DDL, that it has beyond the first seven."""
+
+    version: int
+    added: str = ""
+
+    @staticmethod
+    def parse(text: str) -> "EventSchema":
+        """A known version such as ``2``, or any other spelled out, such as ``3:channel string, rating int``."""
+        version, _, added = text.partition(":")
+        known = {schema.version: schema for schema in (FIRST_SCHEMA, SECOND_SCHEMA)}
+        if not added and int(version) not in known:
+            raise ValueError(f"name the members of version {version}")
+        return EventSchema(int(version), added) if added else known[int(version)]
+
+    def added_fields(self) -> StructType:
+        return StructType.fromDDL(self.added) if self.added else record()
+
+    def silver_layout(self) -> StructType:
+        """Rows of the first version have no ``schema_version``, and so read as null in it."""
+        if self == FIRST_SCHEMA:
+            return SILVER_EVENT
+        return record(SILVER_EVENT[:-1], record(schema_version=INT), self.added_fields(), SILVER_EVENT[-1:])
+
+
+FIRST_SCHEMA = EventSchema(1)
+SECOND_SCHEMA = EventSchema(
+    2, "channel string, gift boolean, coupons array<string>, referrer struct<user_id: int, amount: double>"
+)
+
+
 def is_type(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
-def parse_events(bronze: DataFrame) -> DataFrame:
-    """Add the seven typed event fields, ``event_date`` and ``readable``, from the text in ``raw_event``."""
-    fields = with_fields(bronze, "raw_event", EVENT_PAYLOAD)
+def parse_events(bronze: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
+    """Add the typed event fields, ``event_date`` and ``readable``, from the text in ``raw_event``."""
+    fields = with_fields(bronze, "raw_event", record(EVENT_PAYLOAD, schema.added_fields()))
     timed = with_computed_once(fields, event_time=parse_iso_time(F.col("event_time")))
     return timed.withColumn("event_date", utc_date("event_time"))
 
@@ -53,9 +88,9 @@ def rejection_reason() -> Column:
     return F.coalesce(*[F.when(fault, reason) for reason, fault in faults.items()])
 
 
-def first_deliveries(events: DataFrame, watermark: Watermark | None = None) -> DataFrame:
-    """The earliest message of every parsed event, valid or not."""
-    firsts = first_per_key(events.select(*EVENT_PAYLOAD.names, *SEND_ORDER), EVENT_KEY, SEND_ORDER, watermark)
+def first_deliveries(events: DataFrame, watermark: Watermark | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """The earliest message of every parsed event, valid or not: its position, seven fields and ``more`` columns."""
+    firsts = first_per_key(events.select(*EVENT_PAYLOAD.names, *SEND_ORDER, *more), EVENT_KEY, SEND_ORDER, watermark)
     return firsts.withColumn("event_date", utc_date("event_time"))
 
 

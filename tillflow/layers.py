@@ -5,8 +5,9 @@ A split has one folder per outcome. Those that lose no row list theirs as accept
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.feeds.events import FIRST_SCHEMA, EventSchema
 from tillflow.schemas import (
     INT,
     LONG,
@@ -26,11 +27,19 @@ Routes = Mapping[str, Folder]
 
 EVENT_POINTER = record(POSITION, event_id=TEXT, event_time=TIMESTAMP)
 LOADED_POSITION = record(POSITION, load_time=TEXT)
+STRICT_ORDER = record(LOADED_POSITION, TYPED_ORDER)
+QUARANTINED_ORDER = record(STRICT_ORDER, reasons=TEXT, msg_value=TEXT)
 
 
-def event_folder(spark: SparkSession, path: str) -> Folder:
+def event_folder(spark: SparkSession, path: str, schema: EventSchema = FIRST_SCHEMA) -> Folder:
     """Typed events, partitioned by date."""
-    return Folder(spark, path, SILVER_EVENT, "event_date")
+    return Folder(spark, path, schema.silver_layout(), "event_date")
+
+
+def read_events(spark: SparkSession, silver: str, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
+    """Read the events of all versions under one schema. Members that a row's own version lacked are null."""
+    rows = event_folder(spark, silver, schema).existing().read()
+    return rows if schema == FIRST_SCHEMA else rows.fillna(FIRST_SCHEMA.version, "schema_version")
 
 
 def payment_folder(spark: SparkSession, path: str) -> Folder:
@@ -38,9 +47,9 @@ def payment_folder(spark: SparkSession, path: str) -> Folder:
     return Folder(spark, path, SILVER_PAYMENT, "payment_date")
 
 
-def silver_routes(spark: SparkSession, silver: str, quarantine: str) -> Routes:
+def silver_routes(spark: SparkSession, silver: str, quarantine: str, schema: EventSchema = FIRST_SCHEMA) -> Routes:
     """The two folders of the lenient event split, in the order in which a batch writes them."""
-    return {"quarantine": event_folder(spark, quarantine), "silver": event_folder(spark, silver)}
+    return {"quarantine": event_folder(spark, quarantine, schema), "silver": event_folder(spark, silver, schema)}
 
 
 def strict_event_routes(spark: SparkSession, target: str) -> Routes:
@@ -70,14 +79,18 @@ def payment_routes(spark: SparkSession, target: str) -> Routes:
 
 def strict_order_routes(spark: SparkSession, target: str) -> Routes:
     """The folders below ``target`` of the order split that loses no row."""
-    order = record(LOADED_POSITION, TYPED_ORDER)
     return {
-        "valid": Folder(spark, f"{target}/valid", order),
-        "duplicate": Folder(spark, f"{target}/duplicate", order),
-        "quarantine": Folder(spark, f"{target}/quarantine", record(order, reasons=TEXT, msg_value=TEXT)),
+        "valid": Folder(spark, f"{target}/valid", STRICT_ORDER),
+        "duplicate": Folder(spark, f"{target}/duplicate", STRICT_ORDER),
+        "quarantine": Folder(spark, f"{target}/quarantine", QUARANTINED_ORDER),
     }
 
 
+def released_orders(spark: SparkSession, quarantine: str) -> Folder:
+    """The rows that have left an order quarantine, each ``released`` or ``superseded``, in a folder beside it."""
+    return Folder(spark, f"{quarantine.rstrip('/')}_released", record(STRICT_ORDER, outcome=TEXT))
+
+
 def product_check_routes(spark: SparkSession, target: str) -> Routes:
     """The folders below ``target`` for orders whose product the master did and did not hold."""
     order = record(LOADED_POSITION, ORDER_PAYLOAD)

@@ -17,6 +17,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 _SEAL = f"seal{secrets.token_hex(8)}"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+_TEXT_LIST = ArrayType(TEXT)
 # From where the last match ended: all up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
 # A number that Spark would spell anew, and the texts that it may make of a value that is or holds one.
@@ -37,13 +38,14 @@ def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     """
     text, body = F.col(payload), F.col("_body")
     framed = F.concat(F.lit('{"body":'), _sealed(text), F.lit("}"))
-    items = F.from_json(framed, record(body=ArrayType(record(schema, **{_SEAL: BOOLEAN}))), _STRICT_JSON)["body"]
+    lists = {field.name: ArrayType(VariantType()) for field in schema if field.dataType == _TEXT_LIST}
+    items = F.from_json(framed, record(body=ArrayType(record(schema, **lists, **{_SEAL: BOOLEAN}))), _STRICT_JSON).body
     first, second = (F.get("_items", place) for place in range(2))
     # Spark also passes over bad syntax inside a member's value, so a null field calls for a second look.
     intact = all_of(first[name].isNotNull() for name in schema.names) | _is_one_object(text)
     parsed = with_computed_once(with_computed_once(rows, _items=items), _body=F.when(second[_SEAL] & intact, first))
 
-    fields = {field.name: _unless_quoted(body[field.name], field.dataType, text, [field.name]) for field in schema}
+    fields = {field.name: _type_checked(body[field.name], field.dataType, text, [field.name]) for field in schema}
     if texts := {field.name: TEXT for field in schema if field.dataType == TEXT}:
         doubtful = any_of(body[name].rlike(_RESPELLED) for name in texts) & text.rlike(_RESPELLABLE)
         quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
@@ -98,10 +100,12 @@ def _irregular_members(payload: str) -> Column:
     return F.aggregate(F.map_entries(texts), F.create_map().cast("map<string, variant>"), put)
 
 
-def _unless_quoted(value: Column, kind: DataType, text: Column, path: list[str]) -> Column:
-    """Spark refuses quoted numbers except "NaN" and "Infinity"; only those rare rows are parsed a second time."""
+def _type_checked(value: Column, kind: DataType, text: Column, path: list[str]) -> Column:
+    """Null where Spark is too lenient: it takes anything for a text in a list, and "NaN" in quotes for a number."""
+    if kind == _TEXT_LIST and len(path) == 1:
+        return F.when(F.forall(value, lambda item: F.schema_of_variant(item) == "STRING"), value.cast(kind))
     if isinstance(kind, StructType):
-        inner = [_unless_quoted(value[f.name], f.dataType, text, [*path, f.name]).alias(f.name) for f in kind]
+        inner = [_type_checked(value[f.name], f.dataType, text, [*path, f.name]).alias(f.name) for f in kind]
         return F.when(value.isNotNull(), F.struct(*inner))
     if kind != DOUBLE:
         return value

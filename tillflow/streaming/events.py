@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds.events import EVENT_KEY, first_deliveries, layer, parse_events, rejection_reason
+from tillflow.feeds.events import (
+    EVENT_KEY,
+    FIRST_SCHEMA,
+    EventSchema,
+    first_deliveries,
+    layer,
+    parse_events,
+    rejection_reason,
+)
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.functions.times import MICROS, MINUTE, utc_date
 from tillflow.layers import EVENT_POINTER, Routes, repaired_events, silver_routes, strict_event_routes
@@ -43,6 +51,7 @@ def start_silver(
     checkpoint: str,
     lateness_seconds: int | None = LATENESS_SECONDS,
     interval: str = DEFAULT_INTERVAL,
+    schema: EventSchema = FIRST_SCHEMA,
     *,
     on_written: WriteListener = log_write,
 ) -> StreamingQuery:
@@ -50,17 +59,25 @@ def start_silver(
 
     Events that trail the newest by ``lateness_seconds`` or more are dropped, which lets their keys leave
     the state store. Without that limit nothing is late and every key is remembered.
+
+    The job can resume from its checkpoint under a newer ``schema``, which applies to the files written from then on.
     """
-    routes = silver_routes(spark, silver, quarantine)
+    routes = silver_routes(spark, silver, quarantine, schema)
     routes["silver"].create()
-    events = parse_events(Folder(spark, bronze, BRONZE).stream())
+    events = parse_events(Folder(spark, bronze, BRONZE).stream(), schema)
     watermark = None if lateness_seconds is None else Watermark("event_time", lateness_seconds)
 
     def split(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             append_routes(rows, count_outcomes(rows), routes, batch, on_written)
 
-    routed = first_deliveries(events, watermark).select(*SILVER_EVENT.names, layer().alias("outcome"))
+    # A state store's schema is fixed for life, so the added members pass through it as one text.
+    added = schema.added_fields()
+    packed = F.to_json(F.struct(*added.names)) if added.names else F.lit(None).cast("string")
+    unpacked = [F.from_json("added", added)[name].alias(name) for name in added.names]
+    routed = first_deliveries(events.withColumn("added", packed), watermark, ["added"]).select(
+        *SILVER_EVENT.names, F.lit(schema.version).alias("schema_version"), *unpacked, layer().alias("outcome")
+    )
     return start_stream(routed, split, checkpoint, interval, "update", LARGE_STATE)
 
 
