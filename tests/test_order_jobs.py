@@ -6,9 +6,10 @@ from pyspark.errors import StreamingQueryException
 from tests.building import frame, order, raw_rows, send, write_rows
 from tests.comparing import assert_rows
 from tests.crashing import crash_after_move
-from tillflow.layers import product_check_routes
+from tillflow.layers import product_check_routes, strict_order_routes
 from tillflow.maintenance.expiry import reset_table
 from tillflow.maintenance.raw_orders import repair_reloads
+from tillflow.maintenance.release import release_orders
 from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
 from tillflow.schemas import PRODUCT_MASTER, RAW_ORDER
@@ -118,6 +119,27 @@ def test_both_writes_of_a_batch_meet_the_same_master(spark, path, list_products)
     assert_rows(verdicts, [("1", "matched"), ("2", "unmatched"), ("3", "unmatched"), ("4", "matched")])
 
 
+@pytest.mark.parametrize("point", ["_released/_writes/done", "valid/_writes/done", "quarantine/part"])
+def test_a_release_survives_a_crash_and_later_copies_are_duplicates(spark, path, list_products, point):
+    def split(rows):
+        write_rows(path("raw"), RAW_ORDER, rows)
+        wait(orders.start_strict_orders(spark, path("raw"), path("master"), path("orders"), path("checkpoint")))
+
+    def release():
+        return release_orders(spark, path("orders/valid"), path("orders/quarantine"), path("master"))
+
+    waiting = [order("1", product_id="P003"), order("3", product_id="P003", region=""), order("4", product_id="P004")]
+    split([*raw_rows(*waiting, order("1")), *raw_rows(order("2", product_id="P003")) * 2])
+    list_products("P001", "P003")
+    with crash_after_move(point):
+        release()
+    for _ in range(2):
+        assert_rows(release().select("order_id", "outcome"), [(1, "superseded"), (2, "released"), (2, "superseded")])
+    split(raw_rows(order("2")))
+    stored = read_routes(strict_order_routes(spark, path("orders"))).select("order_id", "outcome")
+    assert_rows(stored, [(1, "valid"), (2, "valid"), (2, "duplicate"), (3, "quarantine"), (4, "quarantine")])
+
+
 def test_progress_of_a_running_and_a_stopped_stream(spark, path, tables, list_products):
     write_rows(path("raw"), RAW_ORDER, raw_rows(order("1"), order("1"), order("2")))
     locations = path("raw"), path("master"), tables["valid"], path("checkpoints")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds.events import EventSchema
 from tillflow.layers import read_events
-from tillflow.maintenance import expiry, publish, raw_orders, silver, sketches, users
+from tillflow.maintenance import expiry, publish, raw_orders, release, silver, sketches, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
@@ -62,6 +62,7 @@ JOBS = {
     "merge": silver.merge_bronze,
     "compact": silver.compact_silver,
     "repair-quarantine": silver.repair_quarantine,
+    "release-orders": release.release_orders,
     "repair-reloads": raw_orders.repair_reloads,
     "change-type": raw_orders.change_column_type,
     "user-totals": users.load_user_totals,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds import orders
 from tillflow.feeds.messages import MESSAGE_ID, to_raw
-from tillflow.layers import LOADED_POSITION, product_check_routes, strict_order_routes
+from tillflow.layers import LOADED_POSITION, product_check_routes, released_orders, strict_order_routes
 from tillflow.schemas import (
     INT,
     INVALID_ORDER,
@@ -127,6 +127,9 @@ def start_strict_orders(
         F.when(faulty, F.col("msg_value")).alias("msg_value"),
     )
     routes, order = strict_order_routes(spark, target), [*orders.LOAD_ORDER, "copy"]
+    # Having no load time, a released order comes before all further copies and makes them duplicates.
+    released = released_orders(spark, routes["quarantine"].path).create().stream().select("order_id", *MESSAGE_ID)
+    flagged = flagged.unionByName(released, allowMissingColumns=True)
     return start_lossless_split(flagged, orders.ORDER_KEY, order, routes, checkpoint, interval, source)
 
 
