@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds.events import EventSchema
 from tillflow.layers import read_events
-from tillflow.maintenance import expiry, publish, raw_orders, release, silver, sketches, users
+from tillflow.maintenance import expiry, publish, raw_orders, release, silver, sketches, star, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
@@ -68,6 +68,8 @@ JOBS = {
     "user-totals": users.load_user_totals,
     "compact-user-totals": users.compact_user_totals,
     "show-user-totals": users.read_user_totals,
+    "sales-star": star.load_sales_star,
+    "show-sales": star.read_sales,
     "user-sketches": sketches.store_user_sketches,
     "estimate-users": sketches.estimate_users,
     "list-expired": expiry.list_expired,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
+from tillflow.maintenance.star import add_sales, read_sales
 from tillflow.plans import inputs
 from tillflow.plans.inputs import Tables
 from tillflow.sources.folders import Folder
@@ -44,6 +45,13 @@ def abandoned_carts(spark: SparkSession, tables: Tables) -> DataFrame:
     return shoppers.read_abandoned_carts(spark, _drained(shoppers.start_abandoned_carts, spark, tables))
 
 
+def gold_sales_star(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The purchases and faultless orders as stored facts, joined to their product, customer and date dimensions."""
+    target = Scratch(spark).path("star")
+    add_sales(inputs.history(spark, tables), inputs.good_orders(spark, tables), inputs.master(spark, tables), target)
+    return read_sales(spark, target)
+
+
 def _drained(start: Callable[..., StreamingQuery], spark: SparkSession, tables: Tables) -> str:
     """Run a job over the whole history and return the folder that it wrote."""
     run = Scratch(spark)

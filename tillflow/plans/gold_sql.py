@@ -1,6 +1,6 @@
 """The results of :mod:`tillflow.plans.gold` in DuckDB SQL."""
 
-from tillflow.plans.inputs_sql import HISTORY, money
+from tillflow.plans.inputs_sql import HISTORY, STRICT_ORDERS, money
 
 _BOUGHT = "event_type = 'purchase'"
 _TRAFFIC = f"""count(*) AS total_events, count(*) FILTER (WHERE {_BOUGHT}) AS purchases,
@@ -54,3 +54,26 @@ GROUP BY user_id, product_id, event_time
 
 # The user metrics without their estimated session count.
 USER_TOTALS = f"SELECT user_id, count(*) AS total_events, {money()} AS total_spend FROM event_history GROUP BY user_id"
+
+# The keys of the dimensions are the job's own choice, so they are left out.
+SALES_WITH_ATTRIBUTES = f"""
+WITH {STRICT_ORDERS},
+sales AS (
+    SELECT 'event' AS source, event_id AS sale_id, amount,
+        CASE WHEN regexp_full_match(product_id, ' *[Pp][0-9]+ *')
+            THEN 'P' || regexp_extract('00' || trim(product_id, ' Pp'), '^0*([0-9]{{3,}})$', 1) END AS product_id,
+        user_id AS customer_id, event_date AS sale_date
+    FROM (SELECT DISTINCT * FROM event_history WHERE {_BOUGHT})
+    UNION ALL
+    SELECT 'order', CAST(order_id AS VARCHAR), amount, product_id, customer_id, CAST(msg_timestamp AS DATE)
+    FROM good_orders
+),
+listed AS (SELECT product_id, min(category) AS category, true AS is_listed FROM product_master GROUP BY product_id),
+regions AS (
+    SELECT customer_id, first(region ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) AS region
+    FROM good_orders GROUP BY customer_id
+)
+SELECT source, sale_id, amount, product_id, category, is_listed IS NOT NULL AS in_master, customer_id,
+    region AS customer_region, sale_date, CAST(date_trunc('week', sale_date) AS DATE) AS week_start
+FROM sales LEFT JOIN listed USING (product_id) LEFT JOIN regions USING (customer_id)
+"""
