@@ -9,15 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
-from tests.building import event, frame, land, order, payment, raw_rows, send, silver_row
+from tests.building import event, frame, land, order, payment, raw_rows, send, silver_row, write_rows
 from tests.comparing import assert_rows, rows_of, values
 from tests.crashing import crash_after_move
 from tillflow.layers import event_folder, strict_event_routes
+from tillflow.maintenance.erasure import erase_users, erasure_leftovers
 from tillflow.maintenance.raw_orders import repair_reloads
 from tillflow.maintenance.silver import backfill_days, compact_silver, merge_bronze, repair_quarantine
 from tillflow.maintenance.sketches import estimate_users, store_user_sketches
 from tillflow.maintenance.users import USER_TOTALS, compact_user_totals, load_user_totals, read_user_totals
-from tillflow.schemas import RAW_ORDER, SILVER_EVENT
+from tillflow.schemas import INT, RAW_ORDER, SILVER_EVENT, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.tables import Table
@@ -256,3 +257,30 @@ def test_a_raw_table_is_repaired_in_place(spark):
         for counts in ([(3, 2), (1, 1)], [(1, 1), (1, 1)]):
             repair_reloads(spark, table.name, table.name)
             assert_rows(table.read(), [(*first, *counts[0]), (*resent, *counts[1])])
+
+
+def test_an_erasure_rewrites_only_the_files_of_its_users_and_names_what_is_left(spark, path, silver):
+    others = [event(user_id=8, referrer={"user_id": 7}), event(user_id=7.5), event(user_id="seven"), "{"]
+    land(path("bronze"), event(), event(user_id="007"), event(user_id=7.0, amount=-1), *others)
+    store(silver, UNTIMED, silver_row("view", 0), *[silver_row("view", 0, user=8)] * 2, silver_row("view", DAY, user=8))
+    write_rows(path("users"), record(user_id=INT), [(7,), (7,), (None,), (99,)])
+    untouched, layers = silver.file_sizes([TUESDAY]), {"bronze": path("bronze"), "silver": silver.path}
+
+    with crash_after_move("silver/event_date"):
+        erase_users(spark, path("users"), silver=silver.path)
+    account = erase_users(spark, path("users"), **layers).where("layer = 'bronze'")
+    assert_rows(account, [("bronze", MONDAY, 7, 4, 1, 2)])
+    assert erase_users(spark, path("users"), **layers).where("rows_before > rows_after").isEmpty()
+    assert_rows(spark.read.parquet(path("bronze")).select("raw_event"), [(payload,) for payload in others])
+    assert (values(silver.read(), "user_id"), silver.file_sizes([TUESDAY])) == ([8, 8, 8], untouched)
+    leftovers = erasure_leftovers(spark, path("users"), **layers)
+    assert_rows(leftovers.drop("file"), [("bronze", 3), ("silver", 1), ("silver", 1)])
+
+
+def test_an_erasure_reaches_a_named_raw_table(spark, path):
+    write_rows(path("users"), record(user_id=INT), [(7,)])
+    with Scratch(spark) as space:
+        table = space.table("raw")
+        frame(spark, RAW_ORDER, raw_rows(order(), order(cust_id="8"))).write.saveAsTable(table, "orc")
+        erase_users(spark, path("users"), orders_raw=table)
+        assert values(spark.table(table), "msg_value") == [order(cust_id="8")]

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds.events import EventSchema
 from tillflow.layers import read_events
-from tillflow.maintenance import expiry, publish, raw_orders, release, silver, sketches, star, users
+from tillflow.maintenance import erasure, expiry, publish, raw_orders, release, silver, sketches, star, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
@@ -72,6 +72,8 @@ JOBS = {
     "show-sales": star.read_sales,
     "user-sketches": sketches.store_user_sketches,
     "estimate-users": sketches.estimate_users,
+    "erase-users": erasure.erase_users,
+    "erasure-leftovers": erasure.erasure_leftovers,
     "list-expired": expiry.list_expired,
     "describe": layers.describe_layer,
     "show": layers.show_layer,

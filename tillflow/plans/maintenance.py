@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.analytics.products import product_metrics
+from tillflow.analytics.users import exact_user_metrics
 from tillflow.feeds.events import silver_events
 from tillflow.feeds.messages import to_bronze
 from tillflow.layers import event_folder
+from tillflow.maintenance.erasure import erase_users
 from tillflow.maintenance.raw_orders import repair_reloads
 from tillflow.maintenance.silver import insert_absent, repair_quarantine
 from tillflow.maintenance.users import read_user_totals, upsert_user_totals
@@ -25,6 +27,7 @@ from tillflow.streaming.events import start_strict_events
 from tillflow.streaming.runner import DRAIN, wait
 
 INCREMENT_START = date(2025, 2, 24)
+INACTIVE_SINCE = date(2025, 2, 10)
 
 
 def layer_readback(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -83,3 +86,17 @@ def orders_raw_reload_repair(spark: SparkSession, tables: Tables) -> DataFrame:
     table = Scratch(spark).table("orders_raw")
     repair_reloads(spark, inputs.location(tables, "orders_raw"), table)
     return Table(spark, table).read()
+
+
+def user_erasure(spark: SparkSession, tables: Tables, inactive_since: date = INACTIVE_SINCE) -> DataFrame:
+    """What goes from five stored layers, per date, when the users last seen before ``inactive_since`` are erased."""
+    run, history = Scratch(spark), inputs.history(spark, tables)
+    layers = {name: run.path(name) for name in ("bronze", "payment_bronze", "orders_raw", "silver", "gold_users")}
+    Folder(spark, layers["bronze"]).append(to_bronze(inputs.read(spark, tables, "event_topic")))
+    Folder(spark, layers["payment_bronze"]).append(to_bronze(inputs.read(spark, tables, "payment_topic")))
+    Folder(spark, layers["orders_raw"]).append(inputs.read(spark, tables, "orders_raw"))
+    event_folder(spark, layers["silver"]).append(history)
+    Folder(spark, layers["gold_users"]).append(exact_user_metrics(history))
+    last_seen = history.groupBy("user_id").agg(F.max("event_date").alias("day"))
+    last_seen.where(F.col("day") < inactive_since).write.parquet(run.path("users"))
+    return erase_users(spark, run.path("users"), **layers)

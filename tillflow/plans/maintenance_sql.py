@@ -78,3 +78,25 @@ SELECT {_ENVELOPE}, load_time, job_id, count(*) OVER message AS copies, count(DI
 FROM loaded WINDOW message AS (PARTITION BY msg_partition, msg_offset)
 QUALIFY row_number() OVER (message ORDER BY load_time) = 1
 """
+
+USER_ERASURE = rf"""
+WITH {messages("event_messages", "event_topic")}, {messages("payment_messages", "payment_topic")},
+{messages("order_messages", "orders_raw", "msg_value")},
+inactive AS (SELECT user_id FROM event_history GROUP BY user_id HAVING max(event_date) < DATE '2025-02-10'),
+sent AS (
+    SELECT 'bronze' AS layer, msg_timestamp, body ->> 'user_id' AS sender FROM event_messages
+    UNION ALL SELECT 'payment_bronze', msg_timestamp, body ->> 'user_id' FROM payment_messages
+    UNION ALL SELECT 'orders_raw', msg_timestamp, body ->> 'cust_id' FROM order_messages
+),
+stored AS (
+    SELECT layer, CAST(msg_timestamp AS DATE) AS row_date,
+        CASE WHEN regexp_full_match(sender, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*')
+            THEN TRY_CAST(sender AS DOUBLE) END AS owned_by
+    FROM sent
+    UNION ALL SELECT 'silver', event_date, user_id FROM event_history
+    UNION ALL SELECT DISTINCT 'gold_users', NULL, user_id FROM event_history
+)
+SELECT layer, row_date, count(*) AS rows_before, count(*) - count(user_id) AS rows_after,
+    count(DISTINCT user_id) AS users_erased, count(*) - count(owned_by) AS ownerless_rows
+FROM stored LEFT JOIN inactive ON owned_by = user_id GROUP BY layer, row_date
+"""
