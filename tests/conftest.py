@@ -24,12 +24,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +53,12 @@ def path(tmp_path):
     return lambda name: str(tmp_path / name)
 
 
+def _supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def _stored(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", TABLES[name], rows)

@@ -1,20 +1,25 @@
-"""Reading and publishing topics. No broker is contacted; its options are checked instead."""
+"""Reading and publishing topics. No broker is contacted; a Parquet folder stands in for its connector."""
 
 import json
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.building import at, event, frame, send, silver_row, write_rows
 from tests.comparing import assert_rows, values
 from tillflow.maintenance.publish import publish_orders, republish_events
-from tillflow.schemas import BRONZE, ORDER_PAYLOAD, SILVER_EVENT
+from tillflow.plans.orders import BROKER_SETTING, secured_broker_ingest
+from tillflow.schemas import BINARY, BRONZE, INT, LONG, ORDER_PAYLOAD, SILVER_EVENT, TEXT, TIMESTAMP, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.secrets import SECRET_FOLDER_SETTING
 from tillflow.sources.topics import FolderTopic, from_kafka, open_topic
 from tillflow.streaming.bronze import TAILED_MESSAGE, start_bronze, start_tail
 from tillflow.streaming.runner import DRAIN, wait
 
+KAFKA_RECORD = record(key=BINARY, value=BINARY, topic=TEXT, partition=INT, offset=LONG, timestamp=TIMESTAMP)
+
 
 @pytest.fixture
 def secrets(spark, tmp_path):
@@ -26,6 +31,60 @@ def secrets(spark, tmp_path):
     spark.conf.unset(SECRET_FOLDER_SETTING)
 
 
+@pytest.fixture
+def connector(spark, path, monkeypatch):
+    """Redirects the Kafka source and sink to the folder ``broker``. Gives the options that they were called with."""
+    given = {}
+
+    def stand_in(kind, prepare):
+        with_format, with_options = kind.format, kind.options
+
+        def redirected(builder, name):
+            if name != "kafka":
+                return with_format(builder, name)
+            builder.options = lambda **options: given.update(options) or builder
+            return prepare(with_options(with_format(builder, "parquet"), path=path("broker")))
+
+        monkeypatch.setattr(kind, "format", redirected)
+
+    stand_in(DataStreamReader, lambda reader: reader.schema(KAFKA_RECORD))
+    stand_in(DataFrameWriter, lambda writer: writer)
+    return given
+
+
+def test_the_secured_load_reads_from_the_named_broker(spark, path, secrets, connector):
+    write_rows(path("broker"), KAFKA_RECORD, [(b"1", b"{}", "orders", 2, offset, at()) for offset in (5, 9)])
+    spark.conf.set(BROKER_SETTING, "broker.example:9093")
+    try:
+        assert_rows(secured_broker_ingest(spark, path("no tables")), [("orders", 2, "SASL_SSL", 2, 5, 9)])
+    finally:
+        spark.conf.unset(BROKER_SETTING)
+    wanted = {"kafka.bootstrap.servers": "broker.example:9093", "subscribe": "orders", "startingOffsets": "earliest"}
+    assert connector.items() >= (wanted | {"kafka.security.protocol": "SASL_SSL"}).items()
+    assert "made-up-key" in connector["kafka.sasl.jaas.config"]
+
+
+def test_publishing_to_a_broker_waits_for_all_replicas(spark, path, connector):
+    write_rows(path("outbox"), ORDER_PAYLOAD, [("1", "7", "US", "P001", "2", "9.90")])
+    publish_orders(spark, path("outbox"), "kafka://broker.example:9092/orders")
+    (sent,) = spark.read.parquet(path("broker")).collect()
+    assert (sent.topic, sent.key, json.loads(sent.value)["amount"]) == ("orders", b"1", "9.90")
+    assert connector == {"kafka.acks": "all", "kafka.bootstrap.servers": "broker.example:9092"}
+
+
+def test_a_tail_without_a_target_prints_whole_messages_from_the_latest_offsets(spark, path, connector):
+    write_rows(path("broker"), KAFKA_RECORD, [(None, event().encode(), "events", 0, 3, at())])
+    java = spark._jvm.java
+    printed, console = java.io.ByteArrayOutputStream(), spark._jvm.scala.Console
+    module, before = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$"), console.out()
+    module.setOutDirect(java.io.PrintStream(printed))
+    try:
+        wait(start_tail(spark, "kafka://broker.example:9092/events", path("checkpoint"), interval=DRAIN))
+    finally:
+        module.setOutDirect(before)
+    assert event() in printed.toString() and connector["startingOffsets"] == "latest"
+
+
 def test_a_broker_location_becomes_connector_options(spark):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/orders?maxOffsetsPerTrigger=500")
     assert topic.stream_options("earliest") == {
