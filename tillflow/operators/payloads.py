@@ -19,7 +19,7 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 _TEXT_LIST = ArrayType(TEXT)
 # From where the last match ended: all up to the next number outside a string, and that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dNI+-]++)*+)([\dNI+-][\w.+-]*+)'
 # A number that Spark would spell anew, and the texts that it may make of a value that is or holds one.
 _RESPELLABLE = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 _RESPELLED = r'^(?:-?\d++\.\d|0\z|[\[{"])'
@@ -37,9 +37,10 @@ def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     spelled as they were sent. Most rows are parsed once; only doubtful ones are parsed again.
     """
     text, body = F.col(payload), F.col("_body")
-    framed = F.concat(F.lit('{"body":'), _sealed(text), F.lit("}"))
+    framed = F.concat(F.lit(f'{{"body_{_SEAL}":'), _sealed(text), F.lit("}"))
     lists = {field.name: ArrayType(VariantType()) for field in schema if field.dataType == _TEXT_LIST}
-    items = F.from_json(framed, record(body=ArrayType(record(schema, **lists, **{_SEAL: BOOLEAN}))), _STRICT_JSON).body
+    frame = record(**{f"body_{_SEAL}": ArrayType(record(schema, **lists, **{_SEAL: BOOLEAN}))})
+    items = F.from_json(framed, frame, _STRICT_JSON)[f"body_{_SEAL}"]
     first, second = (F.get("_items", place) for place in range(2))
     # Spark also passes over bad syntax inside a member's value, so a null field calls for a second look.
     intact = all_of(first[name].isNotNull() for name in schema.names) | _is_one_object(text)
