@@ -15,7 +15,15 @@ from tillflow.schemas import BINARY, BRONZE, INT, LONG, POSITION, TEXT, record
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Scratch
 from tillflow.sources.topics import open_topic
-from tillflow.streaming.runner import BACK_TO_BACK, DEFAULT_INTERVAL, Batch, on_whole_batch, start_stream, start_writer
+from tillflow.streaming.runner import (
+    BACK_TO_BACK,
+    DEFAULT_INTERVAL,
+    DRAIN,
+    Batch,
+    on_whole_batch,
+    start_stream,
+    start_writer,
+)
 
 PREVIEW_ROWS = 20
 TAILED_MESSAGE = record(msg_partition=INT, msg_offset=LONG, message=TEXT)
