@@ -128,8 +128,8 @@ def start_strict_orders(
     )
     routes, order = strict_order_routes(spark, target), [*orders.LOAD_ORDER, "copy"]
     # Having no load time, a released order comes before all further copies and makes them duplicates.
-    released = released_orders(spark, routes["quarantine"].path).create().stream().select("order_id", *MESSAGE_ID)
-    flagged = flagged.unionByName(released, allowMissingColumns=True)
+    released = released_orders(spark, routes["quarantine"].path).create().stream().withColumn("copy", F.lit(0))
+    flagged = flagged.unionByName(released.select("order_id", *MESSAGE_ID, "copy"), allowMissingColumns=True)
     return start_lossless_split(flagged, orders.ORDER_KEY, order, routes, checkpoint, interval, source)
 
 
