@@ -27,7 +27,7 @@ def release_orders(spark: SparkSession, valid: str, quarantine: str, master: str
         folder.finish_interrupted()
 
     with Scratch(spark) as scratch:
-        waiting = held.read().where(F.col("reasons") == "unknown_product")
+        waiting = held.create().read().where(F.col("reasons") == "unknown_product")
         place = held.file_of_row().alias("file"), F.col("_metadata.row_index").alias("row")
         waiting = scratch.keep(waiting.select(*STRICT_ORDER.names, *place))
 
