@@ -15,6 +15,8 @@ MAX_RULES = 12
 # of fault, so it is expected to pass nearly all good documents but to catch only some of the bad ones.
 _PRIOR_GOOD_SHARE, _PRIOR_ACCURACY_ON_GOOD, _PRIOR_ACCURACY_ON_BAD = 0.8, 0.995, 0.35
 _PRIOR_WEIGHT = 50
+# A rule that has never been seen to err would otherwise get a veto.
+_MAX_ACCURACY = 0.999
 _TOLERANCE = 1e-7
 
 
@@ -57,9 +59,10 @@ def fit_label_model(voted: DataFrame, rules: int) -> LabelModel:
 
 
 def _improved(model: LabelModel, patterns: Sequence[tuple[tuple[int, ...], int]]) -> LabelModel:
-    """One round. Two constraints keep the classes from swapping, or from splitting a corpus that is all good:
+    """One round of expectation and maximisation.
 
-    at least half of the documents are taken to be good, and no rule may count for the opposite of its vote.
+    Two constraints keep the classes from swapping, or from splitting a corpus that is all good: at least half of
+    the documents are taken to be good, and no rule may count for the opposite of its vote.
     """
     evidence = model.evidence()
     among_good, among_bad = ([dict.fromkeys(weights, 0.0) for weights in evidence] for _ in range(2))
@@ -71,7 +74,7 @@ def _improved(model: LabelModel, patterns: Sequence[tuple[tuple[int, ...], int]]
         for rule, vote in enumerate(votes):
             among_good[rule][vote] += expected_good
             among_bad[rule][vote] += count - expected_good
-    on_good = [_share(cast[GOOD], cast[BAD], _PRIOR_ACCURACY_ON_GOOD) for cast in among_good]
+    on_good = [min(_share(cast[GOOD], cast[BAD], _PRIOR_ACCURACY_ON_GOOD), _MAX_ACCURACY) for cast in among_good]
     on_bad = [_share(cast[BAD], cast[GOOD], _PRIOR_ACCURACY_ON_BAD) for cast in among_bad]
     on_bad = [max(accuracy, 1 - other) for accuracy, other in zip(on_bad, on_good)]
     return LabelModel(max(0.5, _share(good, bad, _PRIOR_GOOD_SHARE)), tuple(on_good), tuple(on_bad))

@@ -1,11 +1,8 @@
 """The parts of the corpus plans that SQL can state, in DuckDB's dialect, over a view named ``documents``."""
 
-_WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
-_LOWER_CASED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-
-QUALITY_COUNTS = rf"""
+QUALITY_COUNTS = r"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, {_WORDS.format("body")} AS words,
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), placed AS (
