@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.llm.plans import packing_layout, read_documents
+from tillflow.llm.plans import packing_layout, read_documents, training_sequences
 from tillflow.llm.quality import keep_good_documents
 from tillflow.llm.repeats import without_repeats
 from tillflow.llm.secret_scan import mask_secrets
@@ -56,23 +56,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the cleaned ``documents`` below ``output``, and the ``sequences`` of token ids that they pack into."""
+    cleaned = _after(STAGES[:-1], spark, sf_dir)
+    cleaned.write.parquet(f"{output}/documents")
+    training_sequences(cleaned).write.parquet(f"{output}/sequences")
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the placement of all pieces")
+    parser.add_argument("output", help="a new folder for the cleaned documents and the sequences")
     arguments = parser.parse_args()
     try:
-        run(cluster_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+        write_training_data(cluster_session("corpus pipeline"), arguments.tables, arguments.output)
     finally:
         clear_scratch()
 
 
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_documents(spark, sf_dir)
+    with releasing_shuffles(spark):
+        for _, stage in stages:
+            docs = materialize(stage(spark, docs, sf_dir))
+    return docs
+
+
 if __name__ == "__main__":
     main()

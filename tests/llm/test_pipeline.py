@@ -88,6 +88,15 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest_alone(spark, tm
     assert sorted(packed) == sorted(plans.packing_layout(docs).select(pieces).collect())
 
 
+def test_the_written_sequences_hold_every_cleaned_document(spark, tmp_path, path):
+    folder = stored(tmp_path, [(number, prose(number % 9, 200)) for number in range(12)], [])
+    corpus_pipeline.write_training_data(spark, folder, path("out"))
+    sequences = spark.read.parquet(path("out/sequences")).collect()
+    assert sorted(number for row in sequences for number in row.doc_ids) == list(range(9))
+    assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in sequences)
+    assert spark.read.parquet(path("out/documents")).count() == 9
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_hands_awkward_rows_on_with_all_their_columns(spark, awkward_corpus, name, stage):
     docs = plans.read_documents(spark, awkward_corpus)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import neighbours, sentence_pieces
 from tillflow.llm.language_model import score_documents
 from tillflow.llm.licences import scan_licences
-from tillflow.llm.packing import pack
+from tillflow.llm.packing import pack, sequences
 from tillflow.llm.quality import assess_quality
 from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.secret_scan import scan_secrets
@@ -104,14 +104,22 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenises and packs ``docs``. A checksum stands for the ids of each piece."""
-    pieces = token_pieces(docs, _vocabulary_file("word_bpe_49k.json", tokenizer_dir), SEQUENCE_LENGTH)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenises and packs ``docs``, and gives the ids of every sequence."""
+    return sequences(pack(_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(docs, _vocabulary_file("word_bpe_49k.json", tokenizer_dir), SEQUENCE_LENGTH)
+
+
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
