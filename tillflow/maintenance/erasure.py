@@ -8,6 +8,7 @@ read a layer first: they would take its new files for new rows.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -46,7 +47,9 @@ def erase_users(
     one stay, and are counted as ``ownerless_rows``. Each layer is read back, and a row that is left is an error.
     """
     layers, erased = _layers(spark, bronze, payment_bronze, orders_raw, silver, gold_users), _owners(spark, users)
-    accounts = [_erase(layer, erased).select(F.lit(name).alias("layer"), "*") for name, layer in layers.items()]
+    with ThreadPoolExecutor(len(layers)) as pool:
+        done = pool.map(lambda layer: _erase(layer, erased), layers.values())
+        accounts = [account.select(F.lit(name).alias("layer"), "*") for name, account in zip(layers, done)]
     if orders_raw and "/" not in orders_raw:
         spark.catalog.refreshTable(orders_raw)
     return reduce(DataFrame.union, accounts)
