@@ -46,6 +46,11 @@ def test_counts_of_odd_and_very_long_texts_match_sql(spark):
     assert_counts_match_sql(assess_quality(docs), docs.toArrow())
 
 
+def test_half_a_million_words_are_measured_whole(spark):
+    text = " ".join(map(str, [*range(500_000), *range(10)]))
+    assert by_id(with_measures(documents(spark, [text])), "n_words", "n_repeat_words") == {0: (500_010, 20)}
+
+
 def test_counts_of_the_supplied_documents_match_sql(spark, small_tables):
     table = pq.read_table(f"{small_tables}/documents.parquet")
     assert_counts_match_sql(plans.quality_report(spark, small_tables), table)

@@ -17,7 +17,8 @@ from tillflow.sources.scratch import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is just that of ASCII.
+_WORD = r"\S+"
 _SYMBOLS = "[#*$%&|<>]+"
 _WINDOW_WORDS = 8
 
@@ -78,32 +79,31 @@ def with_measures(texts: DataFrame) -> DataFrame:
     a word that equal an earlier line, and ``n_repeat_words`` the words in any run of eight that the text has twice.
     Odd words hold something besides letters and the punctuation of prose; short ones are up to three letters.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, marked = F.col("text"), F.col("words"), F.col("lines"), F.col("marked")
 
     def characters(pattern: str) -> Column:
-        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ""))
-
-    def whole_words(pattern: str) -> Column:
-        return F.regexp_count(F.concat(F.lit(" "), text), F.lit(rf"\s{pattern}(?!\S)"))
+        return F.length(F.array_join(F.regexp_extract_all(marked, F.lit(pattern), 0), ""))
 
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": characters(_SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _let(F.transform(words, lambda word: F.xxhash64(word)), _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_non_letters": characters(r"[^\p{L}\s\p{M}]+"),
         "n_capitals": characters(r"\p{Lu}+"),
-        "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-        "n_letterless_words": whole_words(r"[^\p{L}\s]++"),
-        "n_odd_words": F.regexp_count(text, F.lit(r"""[^\p{L}\s.,;:?'"()\p{M}\p{Pd}\p{Pi}\p{Pf}]\S*""")),
-        "n_short_words": whole_words(r"\p{L}{1,3}+"),
+        "n_exclamations": characters("!+"),
+        "n_letterless_words": F.regexp_count(marked, F.lit(r"\s[^\p{L}\s]++(?!\S)")),
+        "n_odd_words": F.regexp_count(marked, F.lit(r"""[^\p{L}\s.,;:?'"()\p{M}\p{Pd}\p{Pi}\p{Pf}]\S*""")),
+        "n_short_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s\p{L}{1,3}+(?!\S)")),
     }
     parts = {
         "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+        # Words of only small letters add to few counts, so the others, each behind its space, are searched instead.
+        "marked": F.array_join(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(r"\s\p{Ll}*+\S++"), 0), ""),
     }
     counts = [count.cast("long").alias(name) for name, count in measures.items()]
     return texts.withColumns(parts).select(*texts.columns, *counts)
@@ -123,10 +123,15 @@ def _judged(measured: DataFrame, threshold: float, rules: dict[str, Column] | No
     return voted.withColumns(verdict).drop("votes")
 
 
-def _words_in_repeats(hashes: Column) -> Column:
+def _words_in_repeats(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Windows are compared by 64-bit hashes, within one text."""
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - _WINDOW_WORDS + 1, F.lit(0)))
-    windows = F.transform(starts, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, _WINDOW_WORDS)))
+
+    def doubled(halves: Column, width: int) -> Column:
+        count = F.greatest(F.size(halves) - width, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    # Taking a slice copies the whole array, so windows are not sliced out one by one but built up from halves.
+    windows = _let(_let(doubled(words, 1), lambda pairs: doubled(pairs, 2)), lambda fours: doubled(fours, 4))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
