@@ -59,10 +59,14 @@ def is_faulty() -> Column:
     return ~(present("product_id", "order_id", "amount_num", "quantity_num") & _within_limits())
 
 
+def acceptable_orders(raw: DataFrame) -> DataFrame:
+    """Every raw row that passes the lenient checks, typed."""
+    return typed(parse_orders(raw).where(is_acceptable())).select(*TYPED_ORDER.names, "job_id", *LOAD_ORDER)
+
+
 def first_acceptable_orders(raw: DataFrame) -> DataFrame:
     """The first row of every order id among those that pass the lenient checks; unreadable ids count as one."""
-    acceptable = typed(parse_orders(raw).where(is_acceptable()))
-    return first_per_key(acceptable.select(*TYPED_ORDER.names, "job_id", *LOAD_ORDER), ORDER_KEY, LOAD_ORDER)
+    return first_per_key(acceptable_orders(raw), ORDER_KEY, LOAD_ORDER)
 
 
 def to_valid(firsts: DataFrame, master: DataFrame, job_id: str) -> DataFrame:

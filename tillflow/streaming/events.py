@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.feeds.events import (
-    EVENT_KEY,
-    FIRST_SCHEMA,
-    EventSchema,
-    first_deliveries,
-    layer,
-    parse_events,
-    rejection_reason,
-)
+from tillflow.feeds.events import EVENT_KEY, FIRST_SCHEMA, EventSchema, layer, parse_events, rejection_reason
 from tillflow.feeds.messages import SEND_ORDER, to_bronze
 from tillflow.functions.times import MICROS, MINUTE, utc_date
 from tillflow.layers import EVENT_POINTER, Routes, repaired_events, silver_routes, strict_event_routes
@@ -24,7 +16,13 @@ from tillflow.schemas import BRONZE, DATE, INT, LONG, SILVER_EVENT, TEXT, TIMEST
 from tillflow.sources.folders import Folder
 from tillflow.sources.topics import open_topic
 from tillflow.streaming.marks import HighWaterMark
-from tillflow.streaming.routing import WriteListener, append_routes, count_outcomes, start_lossless_split
+from tillflow.streaming.routing import (
+    WriteListener,
+    append_routes,
+    count_outcomes,
+    start_first_copies,
+    start_lossless_split,
+)
 from tillflow.streaming.runner import DEFAULT_INTERVAL, LARGE_STATE, ONLY_BATCHES_WITH_DATA, Batch, start_stream
 
 LATENESS_SECONDS = 2 * MINUTE
@@ -71,14 +69,9 @@ def start_silver(
         with cached(rows):
             append_routes(rows, count_outcomes(rows), routes, batch, on_written)
 
-    # A state store's schema is fixed for life, so the added members pass through it as one text.
-    added = schema.added_fields()
-    packed = F.to_json(F.struct(*added.names)) if added.names else F.lit(None).cast("string")
-    unpacked = [F.from_json("added", added)[name].alias(name) for name in added.names]
-    routed = first_deliveries(events.withColumn("added", packed), watermark, ["added"]).select(
-        *SILVER_EVENT.names, F.lit(schema.version).alias("schema_version"), *unpacked, layer().alias("outcome")
-    )
-    return start_stream(routed, split, checkpoint, interval, "update", LARGE_STATE)
+    stamps = F.lit(schema.version).alias("schema_version"), layer().alias("outcome")
+    routed = events.select(*SILVER_EVENT.names, *schema.added_fields().names, *SEND_ORDER, *stamps)
+    return start_first_copies(routed, EVENT_KEY, SEND_ORDER, split, checkpoint, interval, watermark)
 
 
 def start_strict_events(

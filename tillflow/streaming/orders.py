@@ -29,8 +29,8 @@ from tillflow.sources.tables import Table, open_rows
 from tillflow.sources.topics import open_topic
 from tillflow.sources.upsert import upsert
 from tillflow.streaming.marks import unless_rewritten
-from tillflow.streaming.routing import start_lossless_split
-from tillflow.streaming.runner import DRAIN, LARGE_STATE, Batch, on_whole_batch, start_stream
+from tillflow.streaming.routing import start_first_copies, start_lossless_split
+from tillflow.streaming.runner import DRAIN, Batch, on_whole_batch, start_stream
 
 _VERSION_ORDER = ("updated_at", *MESSAGE_ID, "load_time")
 # Order ids rise with time, so a batch touches few of the 1,024 ranges that 32 bits are cut into.
@@ -86,8 +86,8 @@ def start_valid_orders(
     def store(firsts: DataFrame, batch: Batch) -> None:
         target.append(orders.to_valid(firsts, _master(spark, master), job_id), batch.write_id)
 
-    firsts = orders.first_acceptable_orders(_raw(spark, raw).stream())
-    return start_stream(firsts, store, target.checkpoint(checkpoints), interval, "update", LARGE_STATE)
+    acceptable, checkpoint = orders.acceptable_orders(_raw(spark, raw).stream()), target.checkpoint(checkpoints)
+    return start_first_copies(acceptable, orders.ORDER_KEY, orders.LOAD_ORDER, store, checkpoint, interval)
 
 
 def start_invalid_orders(

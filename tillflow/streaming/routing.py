@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.layers import Routes
 from tillflow.operators.columns import cached, present
-from tillflow.operators.dedup import settle_claims, with_claims
+from tillflow.operators.dedup import Watermark, settle_claims, with_claims
 from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table
 from tillflow.streaming.marks import unless_rewritten
-from tillflow.streaming.runner import LARGE_STATE, Batch, start_stream
+from tillflow.streaming.runner import LARGE_STATE, Batch, BatchHandler, start_stream
 
 WriteListener = Callable[[str, Batch, int], None]
 
@@ -43,6 +43,27 @@ def read_routes(routes: Routes) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def start_first_copies(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    handle: BatchHandler,
+    checkpoint: str,
+    interval: str,
+    watermark: Watermark | None = None,
+) -> StreamingQuery:
+    """Call ``handle`` with the first row by ``order`` of every value of ``keys`` that is new in a batch.
+
+    Only keys and positions are remembered, so the state stays small and the other columns may change between runs.
+    """
+
+    def handle_firsts(claimed: DataFrame, batch: Batch) -> None:
+        handle(settle_claims(claimed, order).where("first_copy").drop("first_copy"), batch)
+
+    claims = with_claims(rows, F.lit(True), keys, order, watermark)
+    return start_stream(claims, handle_firsts, checkpoint, interval, "update", LARGE_STATE)
+
+
 def start_lossless_split(
     rows: DataFrame,
     keys: Sequence[str],
