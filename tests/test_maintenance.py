@@ -15,6 +15,7 @@ from tests.crashing import crash_after_move
 from tillflow.layers import event_folder, strict_event_routes
 from tillflow.maintenance.erasure import erase_users, erasure_leftovers
 from tillflow.maintenance.raw_orders import repair_reloads
+from tillflow.maintenance.revenue import refresh_daily_revenue
 from tillflow.maintenance.silver import backfill_days, compact_silver, merge_bronze, repair_quarantine
 from tillflow.maintenance.sketches import estimate_users, store_user_sketches
 from tillflow.maintenance.users import USER_TOTALS, compact_user_totals, load_user_totals, read_user_totals
@@ -155,6 +156,18 @@ def test_gold_stops_rather_than_count_compacted_rows_again(spark, path, silver):
     assert_rows(revenue("new"), [(MONDAY, 2, 20.0)])
 
 
+def test_a_refresh_of_revenue_reads_only_the_dates_that_were_rewritten(spark, path, silver, opened):
+    untimed = (*UNTIMED[:4], "purchase", *UNTIMED[5:])
+    store(silver, untimed, *[silver_row("purchase", 0)] * 2, silver_row("purchase", DAY))
+    refresh_daily_revenue(spark, silver.path, path("gold"))
+    compact_silver(spark, silver.path, MONDAY, MONDAY)
+    opened.clear()
+    refresh_daily_revenue(spark, silver.path, path("gold"))
+    assert [folder for folder in opened if folder.startswith(silver.path)] == [f"{silver.path}/event_date={MONDAY}"]
+    expected = [(MONDAY, 1, 10.0), (TUESDAY, 1, 10.0), (None, 1, 1.0)]
+    assert_rows(spark.read.parquet(path("gold")).drop("silver_files"), expected)
+
+
 def test_a_large_day_is_compacted_into_several_files(spark, silver):
     rows = [silver_row("view", minute) for minute in range(0, DAY, 2)]
     store(silver, *rows)

@@ -1,3 +1,3 @@
 """Bronze, silver and gold layers for a web shop's event, payment and order feeds, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

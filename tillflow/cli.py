@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.feeds.events import EventSchema
 from tillflow.layers import read_events
-from tillflow.maintenance import erasure, expiry, publish, raw_orders, release, silver, sketches, star, users
+from tillflow.maintenance import erasure, expiry, publish, raw_orders, release, revenue, silver, sketches, star, users
 from tillflow.monitoring import layers
 from tillflow.monitoring.orders import list_valid_orders
 from tillflow.monitoring.streams import progress_report
@@ -65,6 +65,7 @@ JOBS = {
     "release-orders": release.release_orders,
     "repair-reloads": raw_orders.repair_reloads,
     "change-type": raw_orders.change_column_type,
+    "refresh-revenue": revenue.refresh_daily_revenue,
     "user-totals": users.load_user_totals,
     "compact-user-totals": users.compact_user_totals,
     "show-user-totals": users.read_user_totals,

@@ -4,7 +4,6 @@ A backfill or a compaction writes existing rows to new files. The gold jobs then
 rows twice; start them again from fresh checkpoints.
 """
 
-import hashlib
 import math
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +19,7 @@ from tillflow.layers import event_folder, repaired_events, strict_event_routes
 from tillflow.operators.columns import absent_from
 from tillflow.schemas import BRONZE, DATE, TEXT, record
 from tillflow.sources.files import Files
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, digest_of
 from tillflow.sources.scratch import Scratch, materialize
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -35,7 +34,7 @@ def backfill_days(spark: SparkSession, bronze: str, silver: str, first: date, la
     """
     days, chosen = _days_between(first, last), F.col("event_date").between(first, last)
     landed = Folder(spark, bronze, BRONZE).existing()
-    index = Folder(spark, f"{silver}/_bronze_dates/{_digest([landed.path])}", record(file=TEXT, event_date=DATE))
+    index = Folder(spark, f"{silver}/_bronze_dates/{digest_of([landed.path])}", record(file=TEXT, event_date=DATE))
     index.finish_interrupted()
     if unindexed := landed.file_sizes().keys() - _distinct(index.read().select("file")):
         messages = landed.read_files(unindexed).select(landed.file_of_row().alias("file"), "raw_event")
@@ -75,7 +74,7 @@ def compact_silver(
     folder.finish_interrupted()
 
     def note_of(files: Iterable[str]) -> str:
-        return f"{folder.path}/_compacted/{file_bytes}-{_digest(files)}"
+        return f"{folder.path}/_compacted/{file_bytes}-{digest_of(files)}"
 
     def compact(day: date | str | None) -> None:
         sizes = folder.file_sizes([day])
@@ -97,7 +96,7 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
     silver, duplicate, quarantine = strict_event_routes(spark, target).values()
     quarantine.finish_interrupted()
     # The quarantine is rewritten last, so a run that follows a crash finds the same files and the same id.
-    write_id = f"repair-{_digest(quarantine.file_sizes())}"
+    write_id = f"repair-{digest_of(quarantine.file_sizes())}"
     with Scratch(spark) as scratch:
         mended = scratch.keep(repair_events(parse_events(quarantine.read())).where(verdict()).drop("raw_event"))
         added = materialize(_not_yet_stored(first_deliveries(mended), silver))
@@ -137,7 +136,3 @@ def _misdated_partitions(silver: Folder) -> set[str | None]:
 def _distinct(column: DataFrame) -> set:
     """The values of a single column of dates or file names."""
     return {value for (value,) in column.distinct().collect()}
-
-
-def _digest(names: Iterable[str]) -> str:
-    return hashlib.sha256(" ".join(sorted(names)).encode()).hexdigest()

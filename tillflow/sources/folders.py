@@ -1,5 +1,6 @@
 """Parquet folders that a job may write to again after a crash without doubling or losing rows."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable
@@ -28,6 +29,11 @@ def file_stream_reader(spark: SparkSession, in_parts: bool) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
 
 
+def digest_of(files: Iterable[str]) -> str:
+    """A short name for a set of files. No file is ever changed in place, so it also stands for their rows."""
+    return hashlib.sha256(" ".join(sorted(files)).encode()).hexdigest()
+
+
 class Folder:
     """A plain folder of Parquet or other files, optionally partitioned by one date, integer or boolean column.
 
