@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.messages import MESSAGE_ID
 from tillflow.schemas import RAW_ORDER
+from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table, open_rows
 
 
@@ -19,7 +20,9 @@ def change_column_type(spark: SparkSession, table: str, column: str, data_type:
 
 def repair_reloads(spark: SparkSession, raw: str, table: str) -> None:
     """Write ``table``, which may be ``raw`` itself, with every message of the raw table only as first loaded."""
-    Table(spark, table).replace(first_loads(open_rows(spark, raw, RAW_ORDER).read()))
+    target = Table(spark, table)
+    Folder(spark, target.location).finish_interrupted()
+    target.replace(first_loads(open_rows(spark, raw, RAW_ORDER).read()))
 
 
 def first_loads(raw: DataFrame) -> DataFrame:

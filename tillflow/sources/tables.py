@@ -122,12 +122,13 @@ class Table:
         def retyped(rows: DataFrame) -> DataFrame:
             return rows.withColumn(column, F.col(column).cast(data_type)) if column in rows.columns else rows
 
+        Folder(self.spark, self.location).finish_interrupted()
         self._insist_own()
         folder, declared = self._own_folder(), self.spark.table(self.name).schema
         if column not in declared.names:
             raise KeyError(f"{self.name} has no column {column!r}")
         if not folder.is_bare():
-            folder.rewrite(retyped)
+            folder.replace(retyped(folder.read()))
         self.spark.sql(f"DROP TABLE {self.name}")
         self._register(retyped(no_rows(self.spark, declared)).schema, folder.file_format)
 
