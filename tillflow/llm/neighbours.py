@@ -78,7 +78,7 @@ def build_index(vectors: DataFrame, sample_size: int = 32_768, shard_size: int =
         sizes = np.zeros(lists, np.int64)
         for list_id, size in listed.groupBy("list_id").count().collect():
             sizes[list_id] = size
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(-(-sizes // shard_size))[F.col("list_id")])
+        shard = F.pmod(F.xxhash64("vec_id"), F.lit(sizes // shard_size + 1)[F.col("list_id")])
         shards = listed.withColumn("shard", shard).groupBy("list_id", "shard").applyInArrow(to_shard, _SHARDS)
         return VectorIndex(quantizer, sizes, materialize(shards))
 
