@@ -37,7 +37,7 @@ def test_a_later_load_keeps_keys_repeats_no_fact_and_survives_a_crash(spark, pat
 
     first, second = silver_row("purchase", 0, product="p5"), silver_row("purchase", 3 * DAY, user=2, product="P1")
     before = rows_of(load([first, first], [order_at(9, "UK")]))
-    with crash_after_move("customer.replacement/_superseded/"):
+    with crash_after_move("customer.*replacement/_superseded/"):
         load([first, second], [order_at(8, "US")])
     after = load([first, second], [order_at(8, "US")])
     assert len(before) == 2 and set(before) < set(rows_of(after))

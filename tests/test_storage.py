@@ -97,6 +97,16 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, open_folder):
     assert values(spark.read.parquet(*set_aside), "x") == [1, 2, 3]
 
 
+def test_a_replacement_removes_its_own_old_directory_unless_somebody_has_put_a_file_in_it(spark, open_folder):
+    folder = open_folder()
+    for _ in range(3):
+        folder.replace(frame(spark, SCHEMA, ROWS))
+    assert len(folder.superseded()) == 1
+    Path(folder.path, "_note").write_text("not the job's")
+    folder.replace(frame(spark, SCHEMA, ROWS))
+    assert [file.name for file in Path(folder.path, "_superseded").rglob("*") if file.is_file()] == ["_note"]
+
+
 def test_a_long_run_keeps_only_its_latest_notes(spark, open_folder, monkeypatch):
     monkeypatch.setattr(files, "KEPT_NOTES", 2)
     open_folder().append(frame(spark, SCHEMA, ROWS), "earlier-run")

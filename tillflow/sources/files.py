@@ -49,6 +49,10 @@ class Files:
             found |= {f"{name}/{file}": size for file, size in inner.items()}
         return found
 
+    def count(self, folder: str) -> int:
+        """The number of files below ``folder``, hidden ones included."""
+        return self._system.getContentSummary(self._path(folder)).getFileCount()
+
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")

@@ -60,7 +60,7 @@ class Folder:
         self.file_format = file_format
         self._own_files: set[str] = set()
         self._made_directory = False
-        self._successor = f"{self.path}.replacement"
+        self._successor = f"{self.path}.tillflow-replacement"
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partition values. With a declared schema, a missing folder reads as empty."""
@@ -138,7 +138,9 @@ class Folder:
         self._files.move(f"{self.path}/{staged}", self._successor)
         old_directory = self._swap()
         if self._made_directory and replaced <= self._own_files:
-            self._files.remove_own(old_directory)
+            self._files.remove_own(*[f"{old_directory}/{file}" for file in (*replaced, "_SUCCESS")])
+            if not self._files.count(old_directory):
+                self._files.remove_own(old_directory)
         self._own_files, self._made_directory = added, True
 
     def rewrite(
@@ -194,7 +196,7 @@ class Folder:
         return Files(self.spark, self.path)
 
     def _exists(self) -> bool:
-        """A folder in the middle of being replaced must fail a reader, and not pass for an empty one."""
+        """A folder that is being replaced must not pass for an empty one. The swap may end between two looks."""
         return any(map(self._files.exists, (self.path, self._successor, self.path)))
 
     def _note(self, stage: str, write_id: str) -> str:
