@@ -131,20 +131,27 @@ def _crowded_routes(named: DataFrame, windows: Windows, anchors: float, buckets:
     fixed share of all anchors, which bounds the routes per round; a range of offsets can be cut eight times at most.
     """
     limit = max(anchors / min(2 * buckets, _MAX_CROWDED_ROUTES), _SAMPLED_PER_CROWDED_ROUTE)
-    crowded = named.sparkSession.sparkContext.broadcast(frozenset())
+    share = named.sparkSession.sparkContext.broadcast
+    earlier = latest = frozenset()
     with Scratch(named.sparkSession) as scratch:
         sample = scratch.keep(named.sample(_SAMPLED_PER_CROWDED_ROUTE / limit, seed=0))
-        while more := _frequent_routes(sample, windows, crowded) - crowded.value:
-            crowded = named.sparkSession.sparkContext.broadcast(crowded.value | more)
-    return crowded
+        while more := _frequent_routes(sample, windows, share((earlier, latest))) - earlier - latest:
+            earlier, latest = earlier | latest, frozenset(more)
+    return share(earlier | latest)
 
 
 def _frequent_routes(sample: DataFrame, windows: Windows, crowded: Broadcast) -> set[int]:
+    """After the first round, only the parts of the anchors on the latest crowded routes have to be counted."""
+
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors = _routed_anchors(batches, windows, crowded.value)
+        earlier, latest = crowded.value
+        anchors = _routed_anchors(batches, windows, earlier)
+        if latest:
+            anchors = windows.avoiding(latest, (anchor for anchor in anchors if windows.route(anchor) in latest))
         while chunk := list(islice(anchors, _ANCHORS_PER_SORT)):
-            digests = [xxh3_64_intdigest(left_side(tag) + suffix, len(suffix)) >> 1 for suffix, tag in chunk]
-            yield pa.record_batch({"route": [windows.route(anchor) for anchor in chunk], "digest": digests})
+            digests = (xxh3_64_intdigest(left_side(tag) + suffix, len(suffix)) >> 1 for suffix, tag in chunk)
+            distinct = np.array(list(set(zip(map(windows.route, chunk), digests))))
+            yield pa.record_batch(list(distinct.T), ["route", "digest"])
 
     counts = sample.mapInArrow(describe, "route long, digest long").distinct().groupBy("route").count()
     frequent = counts.where(F.col("count") > _SAMPLED_PER_CROWDED_ROUTE).orderBy(F.desc("count"), "route")
