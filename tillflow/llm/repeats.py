@@ -25,7 +25,7 @@ from tillflow.llm.suffix_runs import Entry, decode_run, encode_run, merge_runs,
 from tillflow.sources.scratch import Scratch, materialize, releasing_shuffles
 
 # A message holds either a sorted run or spans that are already known to repeat.
-_MESSAGES = "bucket long, sender long, run binary, settled binary"
+_MESSAGES = "bucket int, sender long, run binary, settled binary"
 _SPANS = ["doc", "content", "start", "end"]
 _ANCHORS_PER_SORT = 65_536
 _SPANS_PER_MESSAGE = 256
@@ -90,7 +90,8 @@ def repeated_spans(named: DataFrame, length: int, bucket_bytes: int = 8 << 20, f
     messages = named.mapInArrow(sort_locally, _MESSAGES)
     for level in range(1, levels):
         messages = merged_into_more_buckets(messages, level)
-    return messages.groupBy("bucket").applyInArrow(merge_and_scan, ", ".join(f"{name} long" for name in _SPANS))
+    one_task_each = messages.repartitionById(width**levels, "bucket")
+    return one_task_each.groupBy("bucket").applyInArrow(merge_and_scan, ", ".join(f"{name} long" for name in _SPANS))
 
 
 def _with_spans(texts: DataFrame, length: int, **tuning: int) -> DataFrame:
@@ -175,7 +176,7 @@ def _messages(windows: Windows, ordered: Iterable[Anchor], settled: list[Span],
     packed = [spans[at : at + _SPANS_PER_MESSAGE].tobytes() for at in range(0, len(spans), _SPANS_PER_MESSAGE)]
     senders = [xxh3_64_intdigest(payload) >> 1 for payload in encoded + packed]
     columns = {
-        "bucket": pa.array([*runs, *(sender % buckets for sender in senders[len(runs) :])], pa.int64()),
+        "bucket": pa.array([*runs, *(sender % buckets for sender in senders[len(runs) :])], pa.int32()),
         "sender": pa.array([sender // buckets for sender in senders], pa.int64()),
         "run": pa.array(encoded + [None] * len(packed), pa.binary()),
         "settled": pa.array([None] * len(encoded) + packed, pa.binary()),
