@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NAME = ["doc", "content"]
+
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -26,6 +28,20 @@ def texts_with_rows(docs: DataFrame) -> DataFrame:
     return spread(typed).select(doc_id(), whole_text(), F.struct("*").alias("row"))
 
 
+def with_names(texts: DataFrame) -> DataFrame:
+    """Adds :data:`NAME`: two numbers, never null, that rows share only if they have the same id and text."""
+    return texts.withColumns({"doc": F.coalesce("doc_id", F.lit(0)), "content": F.xxhash64("text", F.isnull("doc_id"))})
+
+
+def joined_by_name(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Brings ``findings``, at most a row per name, to the texts.
+
+    Findings grow with the corpus, so they are never broadcast. Being small beside the texts of the same partition,
+    they make its hash table, which spares sorting the texts.
+    """
+    return with_names(texts).join(findings.hint("shuffle_hash"), NAME, how)
+
+
 def edited_rows(rows: DataFrame, new_text: Column) -> DataFrame:
     """The columns inside ``row``. Where ``new_text`` is not null it replaces the text, and ``n_chars`` follows it."""
     edit = F.col("edit")

@@ -20,13 +20,21 @@ from xxhash import xxh3_64_intdigest
 
 from tillflow.llm.anchors import Anchor, Span, Windows, left_side, without_copies
 from tillflow.llm.batches import by_text_size, from_binary
-from tillflow.llm.documents import edited_rows, shuffle_partitions, texts_of, texts_with_rows
+from tillflow.llm.documents import (
+    NAME,
+    edited_rows,
+    joined_by_name,
+    shuffle_partitions,
+    texts_of,
+    texts_with_rows,
+    with_names,
+)
 from tillflow.llm.suffix_runs import Entry, decode_run, encode_run, merge_runs, with_lcps
 from tillflow.sources.scratch import Scratch, materialize, releasing_shuffles
 
 # A message holds either a sorted run or spans that are already known to repeat.
 _MESSAGES = "bucket int, sender long, run binary, settled binary"
-_SPANS = ["doc", "content", "start", "end"]
+_SPANS = [*NAME, "start", "end"]
 _ANCHORS_PER_SORT = 65_536
 _SPANS_PER_MESSAGE = 256
 _MAX_CROWDED_ROUTES = 1 << 18
@@ -95,18 +103,17 @@ def repeated_spans(named: DataFrame, length: int, bucket_bytes: int = 8 << 20, f
 
 
 def _with_spans(texts: DataFrame, length: int, **tuning: int) -> DataFrame:
-    """Adds ``spans``. Id and hash name a text, and repeated rows, which share a name, have the same spans."""
-    named = texts.withColumns({"doc": F.coalesce("doc_id", F.lit(0)), "content": F.xxhash64("text")})
+    """Adds ``spans``. Repeated rows share a name, and have the same spans."""
     with releasing_shuffles(texts.sparkSession):
-        found = repeated_spans(named.select("doc", "content", "text"), length, **tuning)
-        ranges = found.groupBy("doc", "content").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+        found = repeated_spans(with_names(texts).select(*NAME, "text"), length, **tuning)
+        ranges = found.groupBy(NAME).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
         edges = ranges.withColumns({"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")})
         starts, ends = F.col("starts"), F.col("ends")
         opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
         closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
         spans = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-        per_text = materialize(edges.select("doc", "content", spans.alias("spans")))
-    return named.join(per_text, ["doc", "content"], "left").withColumn("spans", F.coalesce("spans", F.array()))
+        per_text = materialize(edges.select(*NAME, spans.alias("spans")))
+    return joined_by_name(texts, per_text, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _outside(data: Column, starts: Column, ends: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillflow.llm import golay
-from tillflow.llm.documents import texts_of, texts_with_rows
+from tillflow.llm.documents import NAME, joined_by_name, texts_of, texts_with_rows, with_names
 from tillflow.operators.graphs import connected_components
 from tillflow.sources.scratch import Scratch, materialize
 
@@ -41,12 +41,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     It is the one with the least id, null last. Of repeated rows one stays, and so does one of all blank texts.
     """
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-    numbered = ["row", rank.alias("rank"), F.monotonically_increasing_id().alias("number")]
-    marked = materialize(texts_with_rows(docs).select(*numbered, fingerprint(F.col("text"), shingle_words)))
-    groups = _with_groups(marked.drop("row"), max_distance).groupBy("group")
-    chosen = materialize(groups.agg(F.min_by("number", "rank").alias("number")).select("number"))
-    return marked.join(chosen, "number", "left_semi").select("row.*")
+    marks = *NAME, F.isnull("doc_id").alias("without_id"), fingerprint(F.col("text"), shingle_words)
+    marked = with_names(texts_of(docs)).select(*marks)
+    marked = materialize(marked.groupBy(marked.columns).count())
+    first = F.min(F.struct("without_id", *NAME, "count")).alias("first")
+    chosen = materialize(_with_groups(marked, max_distance).groupBy("group").agg(first).select("group", "first.*"))
+
+    rows, repeated = texts_with_rows(docs), chosen.where(F.col("count") > 1)
+    kept = joined_by_name(rows, chosen.where(F.col("count") == 1), "left_semi").select("row.*")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(joined_by_name(rows, repeated, "inner").dropDuplicates(["group"]).select("row.*"))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
