@@ -1,5 +1,7 @@
 """How the operators read a table of documents, and how they give its rows back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def edited_rows(rows: DataFrame, new_text: Column) -> DataFrame:
     return rows.select("row", new_text.alias("edit")).select(row.alias("row")).select("row.*")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, where a lambda would compute or copy it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table too small for Spark to give every core a split, since text work is heavy for its size."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,12 +5,10 @@ and a document is judged by the probability that it is good, so one odd feature
 text is measured within its own row, and nothing is shuffled but the counts of vote patterns.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.documents import texts_of, texts_with_rows
+from tillflow.llm.documents import let, texts_of, texts_with_rows
 from tillflow.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 from tillflow.sources.scratch import materialize
 
@@ -131,7 +129,7 @@ def _words_in_repeats(words: Column) -> Column:
         return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width + 1, count), lambda a, b: F.xxhash64(a, b))
 
     # Taking a slice copies the whole array, so windows are not sliced out one by one but built up from halves.
-    windows = _let(_let(doubled(words, 1), lambda pairs: doubled(pairs, 2)), lambda fours: doubled(fours, 4))
+    windows = let(let(doubled(words, 1), lambda pairs: doubled(pairs, 2)), lambda fours: doubled(fours, 4))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -146,11 +144,6 @@ def _words_in_repeats(words: Column) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), repeated_starts), covered))
-
-    return _let(windows, count)
-
+        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, where a lambda would compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(windows, count)

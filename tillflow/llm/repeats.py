@@ -24,6 +24,7 @@ from tillflow.llm.documents import (
     NAME,
     edited_rows,
     joined_by_name,
+    let,
     shuffle_partitions,
     texts_of,
     texts_with_rows,
@@ -48,9 +49,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, **tuning: int) -> DataFra
     they overlap. ``spans`` are the maximal removed ranges ``(start, end)`` in order, and ``kept`` the other bytes.
     A null text is empty. Every row counts and gets a result whatever its id, so repeated rows remove each other.
     """
-    marked = _with_spans(texts_of(docs), length, **tuning).withColumn("data", F.col("text").cast("binary"))
-    kept = _outside(F.col("data"), F.col("spans.start"), F.col("spans.end"))
-    return marked.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    marked = _with_spans(texts_of(docs), length, **tuning)
+    kept = let(F.col("text").cast("binary"), lambda data: _outside(data, F.col("spans.start"), F.col("spans.end")))
+    return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -58,11 +59,14 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     A character that loses some of its bytes goes entirely. Rows without a repeat are unchanged, null texts included.
     """
-    marked, data = _with_spans(texts_with_rows(docs), length), F.col("data")
-    marked = marked.withColumn("data", F.make_valid_utf8("row.text").cast("binary"))
-    starts = F.transform("spans.start", lambda start: _character_edge(data, start, -1))
-    ends = F.transform("spans.end", lambda end: _character_edge(data, end, 1))
-    return edited_rows(marked, F.when(F.size("spans") > 0, _outside(data, starts, ends).cast("string")))
+
+    def cut(data: Column) -> Column:
+        starts = F.transform("spans.start", lambda start: _character_edge(data, start, -1))
+        ends = F.transform("spans.end", lambda end: _character_edge(data, end, 1))
+        return _outside(data, starts, ends).cast("string")
+
+    remainder = let(F.make_valid_utf8("row.text").cast("binary"), cut)
+    return edited_rows(_with_spans(texts_with_rows(docs), length), F.when(F.size("spans") > 0, remainder))
 
 
 def repeated_spans(named: DataFrame, length: int, bucket_bytes: int = 8 << 20, fan_out: int = 512) -> DataFrame:
