@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillflow.llm import golay
-from tillflow.llm.documents import NAME, joined_by_name, texts_of, texts_with_rows, with_names
+from tillflow.llm.documents import NAME, joined_by_name, shuffle_partitions, texts_of, texts_with_rows, with_names
 from tillflow.operators.graphs import connected_components
 from tillflow.sources.scratch import Scratch, materialize
 
@@ -79,7 +79,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, bucket_siz
         raise ValueError(f"the keys find distances from 0 to {golay.MAX_DISTANCE}, not {max_distance}")
     with Scratch(fingerprints.sparkSession) as scratch:
         distinct = scratch.keep(fingerprints.select("fingerprint").distinct())
-        keyed = distinct.mapInArrow(_keyed, "fingerprint long, bucket long, open_bits long")
+        # A fingerprint has about 50 keys, so splits of the stored table would make far too few tasks.
+        dealt = distinct.repartition(shuffle_partitions(distinct), "fingerprint")
+        keyed = dealt.mapInArrow(_keyed, "fingerprint long, bucket long, open_bits long")
         buckets = _small_buckets(keyed, golay.OPEN_BITS, bucket_size, scratch)
         ordered = buckets.repartition("bucket").sortWithinPartitions("bucket")
         links = ordered.mapInArrow(lambda batches: _verified_links(batches, max_distance), "a long, b long")
