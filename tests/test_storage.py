@@ -1,5 +1,6 @@
 """Folders, named tables and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -193,6 +194,18 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
     assert not Files(spark, shared).exists(space.root)
 
 
+def test_a_block_removes_only_the_scratch_space_that_it_made_itself(spark):
+    def filled() -> Path:
+        folder = Path(Scratch(spark).root.removeprefix("file:"))
+        folder.mkdir()
+        return folder
+
+    earlier = filled()
+    with scratch.transient_scratch(), ThreadPoolExecutor(1) as other_thread:
+        own, foreign = filled(), other_thread.submit(filled).result()
+    assert (earlier.exists(), own.exists(), foreign.exists()) == (True, False, True)
+
+
 def test_a_cluster_gets_no_scratch_space_on_a_local_disk(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.tillflow.neverSet")
     monkeypatch.setattr(scratch, "is_local", lambda _: False)

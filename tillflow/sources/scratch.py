@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _in_use: set["Scratch"] = set()
+_transient: ContextVar[list["Scratch"]] = ContextVar("transient scratch")
 
 
 class Scratch:
@@ -25,6 +27,7 @@ class Scratch:
         self.root = f"{_shared_folder(spark)}/{self.name}"
         self._has_database = False
         _in_use.add(self)
+        _transient.get([]).append(self)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -64,6 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+@contextmanager
+def transient_scratch() -> Iterator[None]:
+    """Removes the scratch folders that this thread makes within the block, once the block has stored its result."""
+    made: list[Scratch] = []
+    token = _transient.set(made)
+    try:
+        yield
+    finally:
+        _transient.reset(token)
+        for scratch in _in_use.intersection(made):
+            scratch.remove()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Has Spark free each step's shuffle files when the step ends, so that a long job needs disk for one at a time."""
