@@ -2,7 +2,8 @@
 
 import os
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,5 +56,19 @@ def by_id(rows: DataFrame, *columns: str) -> dict:
     return found
 
 
+@contextmanager
+def shuffled_joins(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Joins small tables as large ones are: by a shuffle into ``tasks`` partitions, which Spark does not even out."""
+    settings = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": str(tasks)}
+    before = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
 def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

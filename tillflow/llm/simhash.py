@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 
 from tillflow.llm import golay
 from tillflow.llm.documents import NAME, joined_by_name, shuffle_partitions, texts_of, texts_with_rows, with_names
+from tillflow.llm.skew import joined_evenly
 from tillflow.operators.graphs import connected_components
 from tillflow.sources.scratch import Scratch, materialize
 
@@ -31,9 +32,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     links too, but names no component: one that has only such rows has a null ``component_id``.
     """
     marked = materialize(texts_of(docs).select("doc_id", fingerprint(F.col("text"), shingle_words)))
-    grouped = _with_groups(marked, max_distance)
-    names = materialize(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-    return grouped.join(names, "group").select("doc_id", "fingerprint", "component_id")
+    least = F.min("doc_id").alias("doc_id")
+    grouped = materialize(_with_groups(marked.groupBy("fingerprint").agg(least), max_distance))
+    names = grouped.groupBy("group").agg(least.alias("component_id"))
+    named = joined_evenly(grouped, names, "group").select("fingerprint", "component_id")
+    return joined_evenly(marked, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -44,8 +47,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     marks = *NAME, F.isnull("doc_id").alias("without_id"), fingerprint(F.col("text"), shingle_words)
     marked = with_names(texts_of(docs)).select(*marks)
     marked = materialize(marked.groupBy(marked.columns).count())
-    first = F.min(F.struct("without_id", *NAME, "count")).alias("first")
-    chosen = materialize(_with_groups(marked, max_distance).groupBy("group").agg(first).select("group", "first.*"))
+    firsts = marked.groupBy("fingerprint").agg(F.min(F.struct("without_id", *NAME, "count")).alias("first"))
+    by_group = _with_groups(firsts, max_distance).groupBy("group")
+    chosen = materialize(by_group.agg(F.min("first").alias("first")).select("group", "first.*"))
 
     rows, repeated = texts_with_rows(docs), chosen.where(F.col("count") > 1)
     kept = joined_by_name(rows, chosen.where(F.col("count") == 1), "left_semi").select("row.*")
@@ -89,7 +93,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, bucket_siz
 
 
 def _with_groups(marked: DataFrame, max_distance: int) -> DataFrame:
-    """Adds ``group``, the least fingerprint in reach. Both sides are stored tables, so Spark can split a hot key."""
+    """Adds ``group``, the least fingerprint in reach, to a table with one row per fingerprint."""
     components = connected_components(link_fingerprints(marked, max_distance))
     joined = marked.join(components, F.col("fingerprint") == F.col("node"), "left")
     return joined.select(*marked.columns, F.coalesce("component", "fingerprint").alias("group"))
