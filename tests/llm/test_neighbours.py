@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.llm.corpus import shuffled_joins
 from tillflow.llm import plans
 from tillflow.llm.dimension_scan import critical_shares, rotate, survivors
-from tillflow.llm.neighbours import build_index, search
+from tillflow.llm.neighbours import build_index, load_index, save_index, search, with_shards
+from tillflow.sources.scratch import transient_scratch
 
 
 def table_of(spark, vectors, ids=None):
@@ -68,6 +71,23 @@ def test_clusters_of_uneven_length_and_a_hot_vector_are_searched_in_small_shards
     rows = search(index, table.where("vec_id % 25 = 0"), 10).collect()
     assert recall_of(rows, vectors, range(0, 3000, 25), 10) > 0.93
 
+    every_list = spark.range(len(index.list_sizes)).selectExpr("INT(id) AS list_id")
+    with shuffled_joins(spark, 30):
+        met = with_shards(every_list, index).select(F.spark_partition_id(), F.length("ids") / 8).collect()
+    vectors_per_task = np.bincount(*zip(*met))
+    assert vectors_per_task.sum() == 3000 and vectors_per_task.max() < 600
+
+
+def test_a_saved_index_outlives_its_scratch_space_and_finds_the_same(spark, path):
+    table = table_of(spark, list(np.random.default_rng(2).standard_normal((200, 24))))
+    queries = table.where("vec_id < 5")
+    with transient_scratch():
+        index = build_index(table)
+        save_index(index, path("index"))
+        expected = sorted(search(index, queries, 3, probes=6).collect())
+    assert len(expected) == 15
+    assert sorted(search(load_index(spark, path("index")), queries, 3, probes=6).collect()) == expected
+
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0]), (4, [-1.0, 5.0])]

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: inverted lists, scanned a block of dimensions at a time.
 
 Every vector goes to the list of its nearest centroid, and long lists are cut into shards. Blocks of queries are
-joined to the shards of the lists they probe, so neither side is broadcast. The nearest lists are scanned first and
+joined to the shards of the lists they probe, so neither side is broadcast. The shards of a list that is over twice
+the mean length are dealt to several lanes, which different tasks scan. The nearest lists are scanned first and
 give each query a floor, the score to beat. In the other lists most candidates are abandoned early against it.
 
 Tables of vectors have the columns ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its
@@ -9,19 +10,20 @@ vector is null, empty or zero or has a null or non-finite component. Of rows wit
 counts, and a vector shorter than the longest is filled up with zeros.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.dimension_scan import Vectors, critical_shares, rotate, scan, top_per_query
 from tillflow.sources.scratch import Scratch, materialize
 
-_SHARDS = "list_id int, ids binary, values binary, norms binary, directions binary"
+_SHARDS = "list_id int, lane long, ids binary, values binary, norms binary, directions binary"
 _PROBES = "list_id int, query_ids binary, query_values binary, floors binary"
 _FOUND = "query_id long, vec_id long, score double, list_id int"
 _QUERIES_PER_BLOCK = 512
@@ -54,6 +56,7 @@ class Quantizer:
 class VectorIndex:
     quantizer: Quantizer
     list_sizes: np.ndarray
+    list_lanes: np.ndarray
     shards: DataFrame
 
 
@@ -72,15 +75,33 @@ def build_index(vectors: DataFrame, sample_size: int = 32_768, shard_size: int =
 
         def to_shard(rows: pa.Table) -> pa.Table:
             columns = {name: [values.tobytes()] for name, values in quantizer.vectors(rows)._asdict().items()}
-            return pa.table({"list_id": rows["list_id"][:1]} | columns)
+            return pa.table({name: rows[name][:1] for name in ("list_id", "lane")} | columns)
 
         listed = usable.mapInArrow(assign, f"vec_id long, embedding {usable.dtypes[1][1]}, list_id int")
         sizes = np.zeros(lists, np.int64)
         for list_id, size in listed.groupBy("list_id").count().collect():
             sizes[list_id] = size
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(sizes // shard_size + 1)[F.col("list_id")])
-        shards = listed.withColumn("shard", shard).groupBy("list_id", "shard").applyInArrow(to_shard, _SHARDS)
-        return VectorIndex(quantizer, sizes, materialize(shards))
+        shard_counts = sizes // shard_size + 1
+        lanes = np.minimum(shard_counts, sizes * lists // max(2 * count, 1) + 1)
+        dealt = listed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), _of_list(shard_counts)))
+        by_shard = dealt.withColumn("lane", F.col("shard") % _of_list(lanes)).groupBy("list_id", "shard")
+        return VectorIndex(quantizer, sizes, lanes, materialize(by_shard.applyInArrow(to_shard, _SHARDS)))
+
+
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Write ``index`` to a new ``folder``, from which later jobs can search it."""
+    packed = io.BytesIO()
+    np.savez(packed, **vars(index.quantizer), sizes=index.list_sizes, lanes=index.list_lanes)
+    index.shards.write.parquet(f"{folder}/shards")
+    arrays = index.shards.sparkSession.createDataFrame(pa.table({"arrays": [packed.getvalue()]}))
+    arrays.write.parquet(f"{folder}/lists")
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that :func:`save_index` wrote."""
+    arrays = np.load(io.BytesIO(spark.read.parquet(f"{folder}/lists").first().arrays))
+    quantizer = Quantizer(arrays["rotation"], arrays["centroids"])
+    return VectorIndex(quantizer, arrays["sizes"], arrays["lanes"], spark.read.parquet(f"{folder}/shards"))
 
 
 def search(
@@ -103,7 +124,7 @@ def search(
     def scan_lists(floored: DataFrame, nearest: bool) -> DataFrame:
         by_block = floored.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block")
         probing = by_block.applyInArrow(_prober(index, k, probes, nearest), _PROBES)
-        return index.shards.join(probing, "list_id").mapInArrow(_scanner(index.quantizer, shares, k), _FOUND)
+        return with_shards(probing, index).mapInArrow(_scanner(index.quantizer, shares, k), _FOUND)
 
     first = materialize(_ranked(scan_lists(asked.withColumn("floor", F.lit(-math.inf)), True), k))
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
@@ -111,6 +132,12 @@ def search(
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def with_shards(probing: DataFrame, index: VectorIndex) -> DataFrame:
+    """Each row of ``probing`` beside every shard of its ``list_id``. A row is sent to each lane of that list."""
+    lane = F.explode(F.sequence(F.lit(0), _of_list(index.list_lanes) - 1))
+    return index.shards.join(probing.withColumn("lane", lane), ["list_id", "lane"])
+
+
 def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.97) -> int:
     """How many lists hold the share ``recall`` of the true neighbours, measured by brute force over all rows.
 
@@ -130,6 +157,10 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
 
+def _of_list(values: np.ndarray) -> Column:
+    return F.lit(values)[F.col("list_id")]
+
+
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     """Components beyond ``dimensions`` would only meet zeros, and are cut off."""
     single = vectors.select("embedding").dtypes[0][1] == "array<float>"
