@@ -8,16 +8,19 @@ gives an empty one.
 """
 
 import argparse
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.llm.plans import packing_layout, read_documents, training_sequences
 from tillflow.llm.quality import keep_good_documents
 from tillflow.llm.repeats import without_repeats
 from tillflow.llm.secret_scan import mask_secrets
 from tillflow.llm.simhash import drop_near_duplicates
+from tillflow.llm.stored_runs import StoredRun
 from tillflow.session import cluster_session
-from tillflow.sources.scratch import clear_scratch, materialize, releasing_shuffles
+from tillflow.sources.scratch import Scratch, releasing_shuffles, transient_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,34 +58,48 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
-    return _after(STAGES, spark, sf_dir)
+    """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read again.
+
+    A stage's working tables and the result before it are removed as soon as its own result is stored.
+    """
+    docs, spaces = read_documents(spark, sf_dir), [Scratch(spark) for _ in STAGES]
+    with releasing_shuffles(spark):
+        for number, (_, stage) in enumerate(STAGES):
+            with transient_scratch():
+                docs = spaces[number].keep(stage(spark, docs, sf_dir))
+            if number:
+                spaces[number - 1].remove()
+    return docs
 
 
 def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
-    """Write the cleaned ``documents`` below ``output``, and the ``sequences`` of token ids that they pack into."""
-    cleaned = _after(STAGES[:-1], spark, sf_dir)
-    cleaned.write.parquet(f"{output}/documents")
-    training_sequences(cleaned).write.parquet(f"{output}/sequences")
+    """Write the cleaned ``documents`` below ``output``, and the ``sequences`` of token ids that they pack into.
+
+    What the earlier stages kept stays beside them, and ``report`` counts the documents and bytes that each left.
+    Called again with the same folders, a run that died goes on after its last finished stage.
+    """
+    stored, docs = StoredRun(spark, output, sf_dir), read_documents(spark, sf_dir)
+    cleaning, sizes = STAGES[:-1], [_size(docs, 0, "input")]
+    for number, (name, stage) in enumerate(cleaning, 1):
+        table = "documents" if number == len(cleaning) else f"after_{name}"
+        docs = stored.table(table, partial(stage, spark, docs, sf_dir))
+        sizes.append(_size(docs, number, name))
+    stored.table("sequences", partial(training_sequences, docs))
+    stored.table("report", lambda: reduce(DataFrame.union, sizes))
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the cleaned documents and the sequences")
+    parser.add_argument("output", help="a new folder for the results, or that of a run to be continued")
     arguments = parser.parse_args()
-    try:
-        write_training_data(cluster_session("corpus pipeline"), arguments.tables, arguments.output)
-    finally:
-        clear_scratch()
+    write_training_data(cluster_session("corpus pipeline"), arguments.tables, arguments.output)
 
 
-def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_documents(spark, sf_dir)
-    with releasing_shuffles(spark):
-        for _, stage in stages:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def _size(docs: DataFrame, number: int, stage: str) -> DataFrame:
+    text_bytes = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    totals = docs.agg(F.count("*").alias("documents"), text_bytes.alias("text_bytes"))
+    return totals.select(F.lit(number).alias("step"), F.lit(stage).alias("stage"), "*")
 
 
 if __name__ == "__main__":
