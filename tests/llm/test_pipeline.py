@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases, and every stage and plan on awkward and empty tables."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, prose
 from tillflow.llm import plans
-from tillflow.sources.scratch import materialize
+from tillflow.llm.__main__ import main
+from tillflow.sources.scratch import Scratch, materialize
 
 # Names that the operators use for columns of their own.
 CLASHING = ["row", "rank", "number", "fingerprint", "group", "kept", "votes", "words", "spans", "edit", "doc", "a.b"]
@@ -84,19 +86,45 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest_alone(spark, tm
         docs = materialize(stage(spark, docs, folder))
         assert by_id(docs, "text", "n_chars") == {number: (text, len(text)) for number, text in texts.items()}
     pieces = ["doc_id", "piece", "ids_crc32"]
+    shared = Path(Scratch(spark).root.removeprefix("file:")).parent
+    before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, folder).select(pieces).collect()
+    assert len(set(shared.iterdir()) - before) == 1
     assert sorted(packed) == sorted(plans.packing_layout(docs).select(pieces).collect())
 
 
-def test_the_written_sequences_hold_every_cleaned_document(spark, tmp_path, path):
+def test_a_run_that_died_goes_on_and_its_sequences_hold_every_cleaned_document(spark, tmp_path, path, monkeypatch):
     folder = stored(tmp_path, [(number, prose(number % 9, 200)) for number in range(12)], [])
+    stages = corpus_pipeline.STAGES
+    dying = [(name, lambda spark, docs, _: docs.where("raise_error('died') IS NULL")) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + dying[2:])
+    with pytest.raises(Exception, match="died"):
+        corpus_pipeline.write_training_data(spark, folder, path("out"))
+    with pytest.raises(ValueError, match="was begun from"):
+        corpus_pipeline.write_training_data(spark, path("other tables"), path("out"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", dying[:2] + stages[2:])
     corpus_pipeline.write_training_data(spark, folder, path("out"))
+
+    report = sorted(spark.read.parquet(path("out/report")).collect())
+    assert [row.documents for row in report] == [12, 12, 9, 9, 9]
+    assert report[-1].text_bytes == sum(len(prose(number, 200).encode()) for number in range(9))
     sequences = spark.read.parquet(path("out/sequences")).collect()
     assert sorted(number for row in sequences for number in row.doc_ids) == list(range(9))
     assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in sequences)
     assert spark.read.parquet(path("out/documents")).count() == 9
 
 
+def test_a_folder_with_other_files_is_not_taken_for_an_earlier_run(spark, empty_corpus):
+    with pytest.raises(ValueError, match="no earlier run wrote"):
+        corpus_pipeline.write_training_data(spark, empty_corpus, empty_corpus)
+
+
+def test_the_command_line_writes_the_result_of_one_operator(spark, tmp_path, path):
+    folder = stored(tmp_path, [(1, "token=made-up-for-this-test"), (2, None)], [])
+    main(["secret-report", folder, path("found")], spark)
+    assert by_id(spark.read.parquet(path("found")), "n_assign") == {1: 1, 2: 0}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_hands_awkward_rows_on_with_all_their_columns(spark, awkward_corpus, name, stage):
     docs = plans.read_documents(spark, awkward_corpus)
