@@ -44,17 +44,20 @@ def with_fields(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     first, second = (F.get("_items", place) for place in range(2))
     # Spark also passes over bad syntax inside a member's value, so a null field calls for a second look.
     intact = all_of(first[name].isNotNull() for name in schema.names) | _is_one_object(text)
-    parsed = with_computed_once(with_computed_once(rows, _items=items), _body=F.when(second[_SEAL] & intact, first))
+    parsed = rows.withColumn("_items", items).withColumn("_body", F.when(second[_SEAL] & intact, first))
 
     fields = {field.name: _type_checked(body[field.name], field.dataType, text, [field.name]) for field in schema}
     if texts := {field.name: TEXT for field in schema if field.dataType == TEXT}:
         doubtful = any_of(body[name].rlike(_RESPELLED) for name in texts) & text.rlike(_RESPELLABLE)
         quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
-        parsed = with_computed_once(parsed, _as_sent=F.when(doubtful, F.from_json(quoted, record(**texts))))
+        parsed = parsed.withColumn("_as_sent", F.when(doubtful, F.from_json(quoted, record(**texts))))
         for name in texts:
             unquoted = F.regexp_replace(F.col("_as_sent")[name], f'^{_SEAL}|"{_SEAL}([^"]*)"', "$1")
             fields[name] = F.coalesce(unquoted, fields[name])
-    return parsed.withColumns(fields | {"readable": body.isNotNull()}).drop("_items", "_body", "_as_sent")
+    fields["readable"] = body.isNotNull()
+    # A generator that holds a JSON parser is interpreted, so the parsing stays in projections below a single one.
+    parsed = parsed.withColumns(fields).drop("_items", "_body", "_as_sent")
+    return with_computed_once(parsed, **{name: F.col(name) for name in fields})
 
 
 def with_members(rows: DataFrame, payload: str) -> DataFrame:
