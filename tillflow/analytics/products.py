@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.events import CART, PURCHASE, VIEW, is_type
 from tillflow.functions.money import money_sum
-from tillflow.functions.times import MINUTE, time_slot
 from tillflow.operators.columns import present
 from tillflow.operators.graphs import page_rank
-from tillflow.operators.running import greatest, with_preceding
+from tillflow.operators.running import greatest, with_preceding_balanced
 from tillflow.sources.scratch import materialize
 
 _JOURNEY = ["user_id", "session_id", "product_id"]
@@ -76,10 +75,9 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 def navigation_rank(events: DataFrame) -> DataFrame:
     """Every viewed product's moves in and out, and its PageRank over shoppers' moves from page to page."""
     views = events.where(is_type(VIEW) & present("session_id", "event_time", "product_id"))
-    arrivals = with_preceding(
+    arrivals = with_preceding_balanced(
         views.select(*_JOURNEY, "event_time").distinct(),
         keys=["user_id", "session_id"],
-        blocks=[time_slot("event_time", 10 * MINUTE)],
         order=["event_time", "product_id"],
         previous=greatest(F.struct("event_time", "product_id")),
     )
