@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillflow.operators.columns import cached
 from tillflow.session import LOCAL_CHECKPOINT_SETTINGS, is_local
 from tillflow.sources.files import Files
+from tillflow.sources.scratch import transient_scratch
 
 DRAIN = "drain"
 BACK_TO_BACK = "0 seconds"
@@ -52,7 +53,10 @@ def start_stream(
     mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with every micro-batch of ``rows``. It must read all of a batch if the stream keeps state."""
+    """Call ``handle`` with every micro-batch of ``rows``. It must read all of a batch if the stream keeps state.
+
+    The scratch tables that it makes last until the end of their batch.
+    """
     spark = rows.sparkSession
 
     @cache
@@ -61,7 +65,8 @@ def start_stream(
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         write_id = f"{stream_id()}_{number}"
-        handle(_in_session(spark, batch_rows, f"batch_{write_id}"), Batch(number, write_id))
+        with transient_scratch():
+            handle(_in_session(spark, batch_rows, f"batch_{write_id}"), Batch(number, write_id))
 
     with _starting, _defaults(spark, dict(settings or {})):
         return start_writer(rows.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
