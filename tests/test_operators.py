@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_rows
+from tillflow.analytics.payments import extend_streaks
 from tillflow.functions.money import money_sum
-from tillflow.operators.columns import absent_from
+from tillflow.operators.columns import absent_from, no_rows
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.graphs import connected_components, page_rank
 from tillflow.operators.look_ahead import look_ahead
@@ -21,7 +22,8 @@ from tillflow.operators.pairs import repeated_pairs
 from tillflow.operators.ranks import medians, value_ranks
 from tillflow.operators.running import greatest, total, with_preceding, with_preceding_balanced
 from tillflow.operators.throttle import throttle
-from tillflow.sources.scratch import Scratch
+from tillflow.sources.scratch import Scratch, materialize
+from tillflow.streaming.payments import STREAK
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +34,23 @@ def separate_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def fullest_range(monkeypatch):
+    """Tells the greatest share of rows in one range, for the table that was last cut into ranges."""
+    tables = []
+
+    def noted(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    def share() -> float:
+        sizes = Counter(row[-1] for row in tables[-1].collect())
+        return max(sizes.values()) / sizes.total()
+
+    monkeypatch.setattr("tillflow.operators.running.materialize", noted)
+    return share
+
+
 @pytest.fixture
 def dice():
     return random.Random(0)
@@ -98,6 +117,31 @@ def test_look_ahead_equals_an_interval_join(spark, dice, skip_ties):
     assert_rows(result.select("key", "t", "followers", "picked.*"), [(*row, *summary(*row)) for row in set(rows)])
 
 
+@pytest.mark.parametrize("key", [7, None])
+def test_look_ahead_spreads_a_burst_at_one_instant(spark, fullest_range, key):
+    rows = frame(spark, "key int, t timestamp, id int", [(key, at(0), number) for number in range(1000)])
+    moments = [at(0, microseconds=step) for step in range(-100, 900)]
+    followers = frame(spark, "key int, t timestamp", [(key, moment) for moment in moments])
+    result = look_ahead(rows, followers, ["key"], "t", 300)
+    assert_rows(result.select("id", "followers"), [(number, 900) for number in range(1000)])
+    assert fullest_range() < 0.35
+
+
+def test_streaks_of_a_burst_are_found_in_all_ranges(spark, dice, fullest_range):
+    lengths = [dice.choice([0, 1, 2, 5]) for _ in range(200)]
+    lengths.insert(100, 1500)
+    statuses = [status for length in lengths for status in ["FAILED"] * length + ["SUCCESS"]] + ["FAILED"] * 4
+    layout = (
+        "payment_id string, user_id int, amount double, payment_status string, "
+        "msg_timestamp timestamp, msg_partition int, msg_offset long"
+    )
+    payments = frame(spark, layout, [(f"p{n}", 1, 1.0, status, at(0), 0, n) for n, status in enumerate(statuses)])
+    streaks = extend_streaks(no_rows(spark, STREAK), payments).select("first_payment_id", "failures", "recovered")
+    ended = [(f"p{sum(lengths[:n]) + n}", length, True) for n, length in enumerate(lengths) if length]
+    assert_rows(streaks, [*ended, (f"p{len(statuses) - 4}", 4, False)])
+    assert fullest_range() < 0.35
+
+
 def test_throttle_equals_a_walk_in_order(spark, dice):
     moments = sorted({(busy_key(dice), dice.randrange(-300, 300)) for _ in range(300)})
     passed, reopens = [], {}

@@ -7,8 +7,9 @@ from tillflow.feeds.events import PURCHASE, is_type
 from tillflow.feeds.messages import SEND_ORDER
 from tillflow.feeds.payments import succeeded
 from tillflow.functions.money import amount_if, cents, from_cents, money_sum
-from tillflow.functions.times import MINUTE, plus_seconds, time_slot, utc_date
+from tillflow.functions.times import MINUTE, plus_seconds, utc_date
 from tillflow.operators.look_ahead import look_ahead
+from tillflow.operators.running import in_ranges
 
 PAYMENT_WINDOW_SECONDS = 15 * MINUTE
 
@@ -74,15 +75,14 @@ def retry_outcomes(payments: DataFrame) -> DataFrame:
 def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:
     """Every run of failures in ``payments``, where a user's first run continues their row in ``open_streaks``.
 
-    A run is ``recovered`` if a success follows it. Runs are first found within each minute, which spreads a
-    busy account over many tasks. Only the first and last of a minute can go on beyond it, and only those
-    are then brought together per user.
+    A run is ``recovered`` if a success follows it. Runs are first found within ranges of equal size, which
+    spreads a busy account over many tasks however short its burst. Only a user's first and last run of a range can
+    go on beyond it, and only those are then brought together.
     """
     failed = ~succeeded()
     failed_at = F.when(failed, F.col("msg_timestamp"))
     pieces = payments.select(
         "user_id",
-        time_slot("msg_timestamp", MINUTE).alias("block"),
         F.struct(*SEND_ORDER).alias("place"),
         F.col("payment_id").alias("first_payment_id"),
         failed_at.alias("started_at"),
@@ -92,7 +92,8 @@ def extend_streaks(open_streaks: DataFrame, payments: DataFrame) -> DataFrame:
         succeeded().alias("recovered"),
     )
     enclosed = (F.col("run") > 0) & F.col("recovered")
-    runs = _joined_runs(pieces).withColumn("block", F.when(enclosed, F.col("block")))
+    blocked = in_ranges(pieces, ["user_id", "place"], "block")
+    runs = _joined_runs(blocked).withColumn("block", F.when(enclosed, F.col("block")))
     # An open streak has no block and no place, and null sorts first.
     streaks = _joined_runs(runs.unionByName(open_streaks, allowMissingColumns=True))
     return streaks.where(F.col("failures") > 0).drop("block", "place", "run")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import MICROS, time_slot
+from tillflow.functions.times import MICROS
+from tillflow.operators.running import least, total, with_preceding_balanced
 
 
 def look_ahead(
@@ -21,16 +22,14 @@ def look_ahead(
 
     Both ends count, or with ``skip_ties`` only the later one. The added columns are ``followers``, their
     number, and ``picked``, a struct of ``time`` and ``value`` for the earliest one with a non-null ``pick``,
-    ties going to the least value.
+    ties going to the least value. Null keys are equal.
 
-    Time is cut into slots of ``seconds`` and a follower is shown to its own slot and the one before, so a
-    busy key spreads over its slots. Within a slot, one backward scan counts the followers beyond both ends
-    of every row's interval.
+    One backward scan counts the followers beyond both ends of every row's interval. It runs in ranges of equal
+    size, so a busy key spreads over many tasks even if all its rows fall on one instant.
     """
-    span = seconds * MICROS
-    start, slot = F.unix_micros(time), time_slot(time, seconds)
+    start, span = F.unix_micros(time), seconds * MICROS
     bounds = F.array(start + int(skip_ties), start + span + 1)
-    ends = rows.distinct().select("*", slot.alias("_slot"), F.explode(bounds).alias("_at"))
+    ends = rows.distinct().select("*", F.xxhash64(*rows.columns).alias("_tie"), F.explode(bounds).alias("_at"))
 
     pick = F.lit(None).cast("boolean") if pick is None else pick
     moments = followers.groupBy(*keys, time).agg(F.count("*").alias("_count"), F.min(pick).alias("value"))
@@ -39,20 +38,18 @@ def look_ahead(
         "_count",
         F.when(F.col("value").isNotNull(), F.struct(F.col(time).alias("time"), "value")).alias("_pick"),
         start.alias("_at"),
-        F.explode(F.array(slot - 1, slot)).alias("_slot"),
     )
 
-    onward = Window.partitionBy(*keys, "_slot").orderBy(F.desc("_at"))
-    scanned = ends.unionByName(marks, allowMissingColumns=True).withColumns(
-        {"_onward": F.coalesce(F.sum("_count").over(onward), F.lit(0)), "_next": F.min("_pick").over(onward)}
-    )
+    points = ends.unionByName(marks, allowMissingColumns=True).withColumn("_key", F.struct(*keys))
+    # Followers have no tie-breaker, so they come before the ends of the same instant, which thus count them.
+    backward = [F.desc("_at"), F.asc_nulls_first("_tie")]
+    scanned = with_preceding_balanced(points, ["_key"], backward, _onward=total("_count"), _next=least("_pick"))
     in_reach = F.unix_micros("_next.time") <= start + span
     return (
         scanned.where(F.col("_count").isNull())
-        .groupBy(*rows.columns, "_slot")
+        .groupBy(*rows.columns)
         .agg(
             (F.max("_onward") - F.min("_onward")).alias("followers"),
             F.min(F.when(in_reach, F.col("_next"))).alias("picked"),
         )
-        .drop("_slot")
     )

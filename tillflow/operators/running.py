@@ -59,10 +59,9 @@ def with_preceding_balanced(
 ) -> DataFrame:
     """:func:`with_preceding` for an order without natural blocks of bounded size, as a burst can fill any time slot.
 
-    The blocks are the partitions of a range shuffle, which Spark sizes alike by sampling. They are stored,
-    so that every later pass and every repeated task finds the same ones.
+    The blocks are those of :func:`in_ranges`.
     """
-    blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    blocked = in_ranges(rows, [*keys, *order], "_range")
     # Only the first key of a range can have begun in an earlier one, so there is at most one row per range.
     carried = F.broadcast(_carried(blocked, keys, ["_range"], folds))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -70,6 +69,15 @@ def with_preceding_balanced(
     return _scan_blocks(one_task_each, [*keys, "_range"], order, skip_ties, folds).drop("_range")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers stretches of about equally many rows along ``order``.
+
+    They are the partitions of a range shuffle, which Spark sizes alike by sampling. They are stored, so that every
+    later pass and every repeated task finds the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def _with_carried(rows: DataFrame, keys: Sequence[str], levels: list[str], folds: dict[str, Fold]) -> DataFrame:
     if not levels:
         return rows.withColumn("_carried", F.struct(*[F.lit(None).alias(name) for name in folds]))
