@@ -118,3 +118,15 @@ def test_the_supplied_documents_have_the_secrets_of_the_patterns(spark, small_ta
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         assert found[number] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_many_secrets_in_one_long_layer_are_mapped_exactly_and_in_linear_work(monkeypatch):
+    lead, secret, copies = "é 漢 🙂 token=".encode() + b"'", b"made-up-value", 2000
+    line = lead + secret + b"' \xff\n"
+    encoded, to_bytes = [], decoding._to_bytes
+    monkeypatch.setattr(decoding, "_to_bytes", lambda text: encoded.append(len(text)) or to_bytes(text))
+    text = (line * copies).hex().upper()
+    starts = range(2 * len(lead), len(text), 2 * len(line))
+    found = [finding for finding in find_secrets(text) if finding.kind == "assign"]
+    assert found == [("assign", start, start + 2 * len(secret), ["hex"]) for start in starts]
+    assert sum(encoded) < 50 * len(text)

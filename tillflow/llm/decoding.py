@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import zstandard
 from xxhash import xxh3_128_digest
@@ -46,6 +47,7 @@ _COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]
     "zstd": ((b"(\xb5/\xfd",), lambda data, size: zstandard.ZstdDecompressor().stream_reader(data).read(size)),
 }
 _DAMAGED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
+_OFFSET_STRIDE = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -170,16 +172,27 @@ def _bytes_layer(
 ) -> Layer:
     """Bytes that were spelled with ``digit_bits`` bits to a character."""
     text = _to_text(data)
+    offset_of = _byte_offsets(text)
 
     def to_parent(start: int, end: int) -> Range:
-        if len(text) != len(data):
-            start, end = len(_to_bytes(text[:start])), len(_to_bytes(text[:end]))
-        start, end = to_origin(8 * start // digit_bits, -(-8 * end // digit_bits))
+        start, end = to_origin(8 * offset_of(start) // digit_bits, -(-8 * offset_of(end) // digit_bits))
         return origin[0] + start, origin[0] + end
 
     return Layer(text, encoding, parent, origin, to_parent)
 
 
+def _byte_offsets(text: str) -> Callable[[int], int]:
+    """Tells how many bytes precede a position, in a time that does not grow with the text."""
+    strides = (text[at : at + _OFFSET_STRIDE] for at in range(0, len(text), _OFFSET_STRIDE))
+    before = list(accumulate((len(_to_bytes(stride)) for stride in strides), initial=0))
+
+    def offset_of(position: int) -> int:
+        stride, within = divmod(position, _OFFSET_STRIDE)
+        return before[stride] + len(_to_bytes(text[position - within : position]))
+
+    return offset_of
+
+
 def _decompressed(layer: Layer, max_size: int) -> Iterator[Layer]:
     """Every decompressed character stems from the whole stream. A stream that is cut off gives what it has."""
     head, whole = _to_bytes(layer.text[:8]), (0, len(layer.text))
