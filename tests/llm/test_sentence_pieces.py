@@ -4,6 +4,7 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -92,3 +93,12 @@ def test_the_supplied_documents_get_ranked_distinct_segmentations_of_their_whole
         assert scores == sorted(scores, reverse=True)
         assert len(paths) == len(scores) and (len(paths) == 3 or len(text) < 9)
         assert set(library.decode(list(map(list, paths)))) == {text}
+
+
+def test_texts_without_spaces_are_segmented_whole_and_do_not_pile_up_in_the_cache():
+    model, draw = PieceModel(Path(vocabulary_file("piece_bpe_32k.model")).read_bytes()), random.Random(0)
+    texts = ["".join(draw.choices("漢字かな交じり文the", k=1000)) for _ in range(5)]
+    owners, ranks, _, paths = zip(*model.segmentations(texts, 3))
+    assert ranks == (1, 2, 3) * 5
+    assert model.decode(pa.array(paths)).to_pylist() == [texts[owner].encode() for owner in owners]
+    assert model._remembered_search.cache_info().currsize == 0

@@ -98,7 +98,7 @@ class PieceModel:
         self._state_scores = np.array([entry[0] if entry else 0 for entry in self._prefixes.values()])
 
         self._best_of_words = WordMemo(self._forward)
-        self._choices = lru_cache(1 << 14)(self._search)
+        self._remembered_search = lru_cache(1 << 14)(self._search)
 
     def segmentations(self, texts: list[str], n_best: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """The position of a text, and the rank, score and ids of each of its best segmentations."""
@@ -128,6 +128,10 @@ class PieceModel:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return pc.if_else(lists.is_valid(), texts, None)
 
+    def _choices(self, word: str, count: int) -> list[tuple[int, np.ndarray]]:
+        """Only short words are remembered, since in a script without spaces a word is a whole text."""
+        return (self._search if len(word) > _LONG_WORD else self._remembered_search)(word, count)
+
     def _search(self, word: str, count: int) -> list[tuple[int, np.ndarray]]:
         """The scores and ids of a word's best segmentations."""
         lattice: list[list] = [[] for _ in word]
