@@ -37,9 +37,9 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, group: int = 2) -> list[tuple]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assigned, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assigned, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -115,11 +115,21 @@ def test_the_supplied_documents_have_the_secrets_of_the_patterns(spark, small_ta
     report = plans.secret_report(spark, small_tables)
     found = by_id(report, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     for number, text in supplied_texts(small_tables).items():
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text, group=0))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         assert found[number] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_the_report_has_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"🙂 {ASSIGNMENT}", f"ApiKey={ACCESS_KEY} token:{'ab12' * 6}", "token%3Dmade-up", "token=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = plans.secret_report(spark, str(tmp_path))
+    plain = ["assign:2:24", "assign:0:27,access:7:27,assign:28:58,hex:34:58", "", "", ""]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in plain]
+    assert by_id(report, "base_sha256") == dict(enumerate(digests))
+    assert by_id(report, "spans") == dict(enumerate(plain)) | {2: "assign:0:15"}
+
+
 def test_many_secrets_in_one_long_layer_are_mapped_exactly_and_in_linear_work(monkeypatch):
     lead, secret, copies = "é 漢 🙂 token=".encode() + b"'", b"made-up-value", 2000
     line = lead + secret + b"' \xff\n"

@@ -46,7 +46,10 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those in plain sight, and the ranges of all, hidden or not."""
+    """Each document's secrets: counts and a digest of those in plain sight, and the ranges of all, hidden or not.
+
+    A range is that of the whole match, so an assignment's includes the name that the value is assigned to.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -55,7 +58,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     plain = F.filter("spans", lambda span: F.size(span.encodings) == 0)
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *map(count_of, ("assign", "access", "hex")),
         F.sha2(listed(plain), 256).alias("base_sha256"),

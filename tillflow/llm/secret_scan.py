@@ -44,7 +44,7 @@ class Finding(NamedTuple):
     encodings: list[str]
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """``(doc_id, spans)`` with the findings of :func:`find_secrets` for every row, whatever its id.
 
     A null or empty text has no spans.
@@ -52,7 +52,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text) if text else [] for text in _suspects(texts)], pa.list_(_SPAN))
+        found = [find_secrets(text, whole_matches) if text else [] for text in _suspects(texts)]
+        return pa.array(found, pa.list_(_SPAN))
 
     return texts_of(docs).select("doc_id", secrets("text").alias("spans"))
 
@@ -67,12 +68,14 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     return edited_rows(texts_with_rows(docs), masked("text"))
 
 
-def find_secrets(text: str) -> list[Finding]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Finding]:
     """The secrets in a text and in all its layers, by start, then kind as in :data:`KINDS`, then end.
 
     They are values assigned to a password, secret, token or API key, access key ids, and long hexadecimal strings.
     A hidden secret has the range of the characters that encode it, and a range is reported once per kind.
+    The range of an assignment is that of its value. With ``whole_matches`` it starts at the name before the value.
     """
+    group = 0 if whole_matches else 1
     found: dict[tuple[str, int, int], list[str]] = {}
     for layer, opened in unwrap(text, _ALLOWANCE + _ALLOWANCE_PER_CHARACTER * len(text)):
         if not opened:
@@ -81,7 +84,7 @@ def find_secrets(text: str) -> list[Finding]:
         for kind, pattern, least in _PATTERNS:
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least:
-                    found.setdefault((kind, *layer.to_source(*match.span(1))), layer.encodings())
+                    found.setdefault((kind, *layer.to_source(*match.span(group))), layer.encodings())
     findings = [Finding(*span, encodings) for span, encodings in found.items()]
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
