@@ -34,8 +34,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of 400 bytes that occur twice. A document that loses all its text stays, empty."""
-    return without_repeats(docs, length=400)
+    """Cut every occurrence of 400 bytes or 50 words that occur twice. A document left without text stays, empty."""
+    return without_repeats(docs, length=400, words=50)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,6 +93,14 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest_alone(spark, tm
     assert sorted(packed) == sorted(plans.packing_layout(docs).select(pieces).collect())
 
 
+def test_a_repeated_passage_of_many_short_words_is_cut(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    assert len(passage) < 200
+    folder = stored(tmp_path, [(number, f"{prose(number, 60)} {number} {passage} {number}") for number in (1, 2)], [])
+    docs = corpus_pipeline.remove_repeated_passages(spark, plans.read_documents(spark, folder), folder)
+    assert by_id(docs, "text") == {number: f"{prose(number, 60)} {number}  {number}" for number in (1, 2)}
+
+
 def test_a_run_that_died_goes_on_and_its_sequences_hold_every_cleaned_document(spark, tmp_path, path, monkeypatch):
     folder = stored(tmp_path, [(number, prose(number % 9, 200)) for number in range(12)], [])
     stages = corpus_pipeline.STAGES

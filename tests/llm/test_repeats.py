@@ -35,6 +35,38 @@ def plain_removal(texts: list[bytes], length: int) -> list[tuple[list[tuple[int,
     return results
 
 
+def plain_passages(texts: list[bytes], words: int) -> list[list[tuple[int, int]]]:
+    """Per text, the byte ranges of the longest runs of words that lie in repeated windows."""
+    split = [tuple(text.split()) for text in texts]
+    counts = Counter(row[at : at + words] for row in split for at in range(len(row) - words + 1))
+    results = []
+    for text, row in zip(texts, split):
+        places, stays = [word.span() for word in re.finditer(rb"\S+", text)], bytearray([1] * len(row))
+        for at in range(len(row) - words + 1):
+            if counts[row[at : at + words]] > 1:
+                stays[at : at + words] = bytes(words)
+        results.append([(places[run.start()][0], places[run.end() - 1][1]) for run in re.finditer(b"\0+", stays)])
+    return results
+
+
+def texts_with_short_passages() -> list[str | None]:
+    def run(mark: str, words: int, gap: str = " ") -> str:
+        return gap.join(f"{mark}{number}" for number in range(words))
+
+    return [
+        *ODD_TEXTS,
+        *(f"{prose(seed, seed)} {seed} {run('é', 55)} {seed} {prose(seed + 999, 30)}" for seed in range(200)),
+        *(f"{mark} {run('a', 49)} {mark} {run('b', 50)} {mark}" for mark in "12"),
+        *(run("c\xa0\x1c", 50, gap) for gap in (" ", "\r\n", "\t\v\f ")),
+        *(f"{mark}{'x' * 300}{run('d', 60)}{mark} {mark} {run('e', 52)}" for mark in "12"),
+        *(f"{mark} {run('long' * 20, 6)} {mark}" for mark in "12"),
+        f" {run('f', 50)} between {run('f', 50)} ",
+        "g " * 50,
+        "h " * 51,
+        f"{prose(301, 20_000)} {run('b', 50)}",
+    ]
+
+
 def anchors_of(windows: Windows, texts: list[bytes]) -> list:
     names = [(number, 0) for number in range(len(texts))]
     return list(windows.anchors(b"".join(texts), offsets_of([len(text) for text in texts]), names))
@@ -131,3 +163,13 @@ def test_texts_are_cut_at_whole_characters_and_rows_that_share_an_id_stay_apart(
     assert Counter(map(tuple, without_repeats(docs, 20).collect())) == Counter(
         [(7, "12"), (7, "34"), (None, "untouched"), (None, None)]
     )
+
+
+def test_repeated_words_and_repeated_bytes_are_cut_together(spark):
+    texts = texts_with_short_passages()
+    encoded = [(text or "").encode() for text in texts]
+    found = by_id(without_repeats(documents(spark, texts), 400, words=50), "text")
+    for number, ((spans, _), passages) in enumerate(zip(plain_removal(encoded, 400), plain_passages(encoded, 50))):
+        gone = {at for span in spans + passages for at in range(*span)}
+        kept = bytes(byte for at, byte in enumerate(encoded[number]) if at not in gone)
+        assert found[number] == (texts[number] and kept.decode(errors="ignore"))

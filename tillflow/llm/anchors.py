@@ -16,8 +16,10 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from tillflow.llm.batches import from_binary
 from tillflow.llm.suffix_runs import Entry, common_prefix
 
 Anchor = tuple[bytes, bytes]
@@ -45,6 +47,16 @@ class Windows:
         """A longer reach gives fewer suffixes to sort, but a shorter prefix that is known to match."""
         return min(self.length * 4 // 5, self.length - _GRAM + 1)
 
+    @property
+    def shortest_text(self) -> int:
+        """The fewest bytes that a text with a window can have."""
+        return self.length
+
+    def spelled(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The bytes that the windows are taken from, and the offsets of each text among them."""
+        data, offsets = from_binary(texts)
+        return data.tobytes(), offsets
+
     def anchors(self, data: bytes, offsets: np.ndarray, names: list[tuple[int, int]]) -> Iterator[Anchor]:
         """The anchors of all windows of the texts that lie between the ``offsets`` of ``data``."""
         step, starts_end = (1 << _POSITION_BITS) - self.reach, len(data) - self.length + 1

@@ -4,6 +4,7 @@ Each task sorts the anchored suffixes of its texts (see :mod:`anchors`) and send
 A bucket merges its runs in a loser tree (see :mod:`suffix_runs`), which yields its part of the suffix array together
 with the common-prefix lengths, and reads the repeats off those. Buckets are chosen by a hash of the prefix that any
 two matching suffixes must share. With many buckets the exchange takes several levels, so that runs stay long.
+Windows of words take a second pass of the same kind (see :mod:`word_windows`).
 """
 
 import math
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from tillflow.llm.anchors import Anchor, Span, Windows, left_side, without_copies
@@ -31,11 +33,13 @@ from tillflow.llm.documents import (
     with_names,
 )
 from tillflow.llm.suffix_runs import Entry, decode_run, encode_run, merge_runs, with_lcps
+from tillflow.llm.word_windows import CODE_BYTES, WordWindows, byte_ranges
 from tillflow.sources.scratch import Scratch, materialize, releasing_shuffles
 
 # A message holds either a sorted run or spans that are already known to repeat.
 _MESSAGES = "bucket int, sender long, run binary, settled binary"
 _SPANS = [*NAME, "start", "end"]
+_RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _ANCHORS_PER_SORT = 65_536
 _SPANS_PER_MESSAGE = 256
 _MAX_CROWDED_ROUTES = 1 << 18
@@ -54,9 +58,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, **tuning: int) -> DataFra
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """Every row of ``docs``, with the text that :func:`remove_repeats` leaves of it, be that nothing.
 
+    With ``words``, every run of so many words that occurs twice goes as well, however few bytes it has and whatever
+    white space parts them. Both kinds of repeats are judged on the input, not on what the other leaves.
     A character that loses some of its bytes goes entirely. Rows without a repeat are unchanged, null texts included.
     """
 
@@ -65,18 +71,25 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         ends = F.transform("spans.end", lambda end: _character_edge(data, end, 1))
         return _outside(data, starts, ends).cast("string")
 
+    marked = _with_spans(texts_with_rows(docs), length, words)
+    if words is not None:
+        marked = _with_union(marked, F.concat("spans", "passages"))
     remainder = let(F.make_valid_utf8("row.text").cast("binary"), cut)
-    return edited_rows(_with_spans(texts_with_rows(docs), length), F.when(F.size("spans") > 0, remainder))
+    return edited_rows(marked, F.when(F.size("spans") > 0, remainder))
 
 
-def repeated_spans(named: DataFrame, length: int, bucket_bytes: int = 8 << 20, fan_out: int = 512) -> DataFrame:
+def repeated_spans(
+    named: DataFrame, length: int, bucket_bytes: int = 8 << 20, fan_out: int = 512, in_words: bool = False
+) -> DataFrame:
     """``(doc, content, start, end)``: byte ranges, which may overlap, that cover just the repeated windows.
 
     ``named`` has a ``text`` and two numbers ``doc`` and ``content`` that tell different texts apart. A task merges
     the suffixes of about ``bucket_bytes`` of text and writes to about ``fan_out`` buckets at most.
+    With ``in_words``, both ``length`` and the ranges count words instead of bytes.
     """
-    windows = Windows(length)
-    window_count = named.agg(F.sum(F.greatest(F.octet_length("text") - length + 1, F.lit(0)))).first()[0] or 0
+    windows = WordWindows(length * CODE_BYTES) if in_words else Windows(length)
+    window_starts = F.greatest(F.octet_length("text") - windows.shortest_text + 1, F.lit(0))
+    window_count = named.agg(F.sum(window_starts)).first()[0] or 0
     buckets = max(shuffle_partitions(named), math.ceil(window_count / bucket_bytes))
     levels = max(1, math.ceil(math.log(buckets, fan_out)))
     width = math.ceil(buckets ** (1 / levels))
@@ -103,21 +116,43 @@ def repeated_spans(named: DataFrame, length: int, bucket_bytes: int = 8 << 20, f
     for level in range(1, levels):
         messages = merged_into_more_buckets(messages, level)
     one_task_each = messages.repartitionById(width**levels, "bucket")
-    return one_task_each.groupBy("bucket").applyInArrow(merge_and_scan, ", ".join(f"{name} long" for name in _SPANS))
+    found = one_task_each.groupBy("bucket").applyInArrow(merge_and_scan, ", ".join(f"{name} long" for name in _SPANS))
+    whole_words = {"start": F.ceil(F.col("start") / CODE_BYTES), "end": F.floor(F.col("end") / CODE_BYTES)}
+    return found.withColumns(whole_words) if in_words else found
 
 
-def _with_spans(texts: DataFrame, length: int, **tuning: int) -> DataFrame:
-    """Adds ``spans``. Repeated rows share a name, and have the same spans."""
+def _with_spans(texts: DataFrame, length: int, words: int | None = None, **tuning: int) -> DataFrame:
+    """Adds ``spans``, and ``passages`` for windows of ``words``. Repeated rows share a name, and so their ranges."""
+
+    @F.arrow_udf(from_arrow_type(_RANGES))
+    def in_bytes(data: pa.Array, word_ranges: pa.Array) -> pa.Array:
+        rows = enumerate(word_ranges.to_pylist())
+        return pa.array([byte_ranges(data[row].as_py(), ranges) if ranges else [] for row, ranges in rows], _RANGES)
+
+    per_text, columns = _spans_per_text(texts, length, **tuning), {"spans": F.coalesce("spans", F.array())}
+    if words is not None:
+        passages = _spans_per_text(texts, words, in_words=True, **tuning).withColumnRenamed("spans", "passages")
+        per_text = per_text.join(passages, NAME, "full")
+        columns["passages"] = in_bytes(F.when(F.isnotnull("passages"), F.col("text").cast("binary")), "passages")
+    return joined_by_name(texts, per_text, "left").withColumns(columns)
+
+
+def _spans_per_text(texts: DataFrame, length: int, **options: int) -> DataFrame:
+    """``(doc, content, spans)``, stored, so that the shuffle of one pass is freed before the next begins."""
     with releasing_shuffles(texts.sparkSession):
-        found = repeated_spans(with_names(texts).select(*NAME, "text"), length, **tuning)
+        found = repeated_spans(with_names(texts).select(*NAME, "text"), length, **options)
         ranges = found.groupBy(NAME).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        edges = ranges.withColumns({"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")})
-        starts, ends = F.col("starts"), F.col("ends")
-        opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
-        closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
-        spans = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-        per_text = materialize(edges.select(*NAME, spans.alias("spans")))
-    return joined_by_name(texts, per_text, "left").withColumn("spans", F.coalesce("spans", F.array()))
+        return materialize(_with_union(ranges, F.col("ranges")).select(*NAME, "spans"))
+
+
+def _with_union(rows: DataFrame, ranges: Column) -> DataFrame:
+    """Sets ``spans`` to the ``ranges`` in order, with those that touch made one."""
+    edges = rows.withColumns({"starts": F.sort_array(ranges["start"]), "ends": F.sort_array(ranges["end"])})
+    starts, ends = F.col("starts"), F.col("ends")
+    opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+    spans = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return edges.withColumn("spans", spans).drop("starts", "ends")
 
 
 def _outside(data: Column, starts: Column, ends: Column) -> Column:
@@ -172,9 +207,9 @@ def _frequent_routes(sample: DataFrame, windows: Windows, crowded: Broadcast) ->
 
 def _routed_anchors(batches: Iterable[pa.RecordBatch], windows: Windows, crowded: frozenset[int]) -> Iterator[Anchor]:
     for batch in by_text_size(batches):
-        data, offsets = from_binary(batch["text"])
+        data, offsets = windows.spelled(batch["text"])
         names = list(zip(batch["doc"].to_pylist(), batch["content"].to_pylist()))
-        yield from windows.avoiding(crowded, windows.anchors(data.tobytes(), offsets, names))
+        yield from windows.avoiding(crowded, windows.anchors(data, offsets, names))
 
 
 def _messages(windows: Windows, ordered: Iterable[Anchor], settled: list[Span], buckets: int) -> pa.RecordBatch:
