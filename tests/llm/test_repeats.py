@@ -173,3 +173,12 @@ def test_repeated_words_and_repeated_bytes_are_cut_together(spark):
         gone = {at for span in spans + passages for at in range(*span)}
         kept = bytes(byte for at, byte in enumerate(encoded[number]) if at not in gone)
         assert found[number] == (texts[number] and kept.decode(errors="ignore"))
+
+
+def test_the_report_counts_repeated_words_beside_the_removed_bytes(spark, tmp_path):
+    texts = texts_with_short_passages()
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(plans.repeated_passages(spark, str(tmp_path)), "kept_sha256", "n_passage_bytes")
+    encoded = [(text or "").encode() for text in texts]
+    for number, ((_, kept), passages) in enumerate(zip(plain_removal(encoded, 400), plain_passages(encoded, 50))):
+        assert found[number] == (hashlib.sha256(kept).hexdigest(), sum(end - start for start, end in passages))

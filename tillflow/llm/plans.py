@@ -89,13 +89,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400 bytes that occur twice in the corpus, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir), length=400).select(
+    """How much of each document lies in 400 bytes that occur twice in the corpus, and a digest of the rest.
+
+    Fifty words often have fewer bytes than that. ``n_passage_bytes`` counts the bytes that lie in 50 words that occur
+    twice, whether they are among the removed ones or not.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_documents(spark, data_dir), length=400, words=50).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
     )
 
 

@@ -46,16 +46,19 @@ _MAX_CROWDED_ROUTES = 1 << 18
 _SAMPLED_PER_CROWDED_ROUTE = 32
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, **tuning: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None, **tuning: int) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)``: each text as UTF-8, less every byte of a window that occurs twice.
 
     A window is any ``length`` consecutive bytes of one text. All its occurrences go, within a text too and even if
     they overlap. ``spans`` are the maximal removed ranges ``(start, end)`` in order, and ``kept`` the other bytes.
     A null text is empty. Every row counts and gets a result whatever its id, so repeated rows remove each other.
+    With ``words``, a last column ``passages`` has the byte ranges that lie in so many words that occur twice.
+    They are only reported here; :func:`without_repeats` also cuts them.
     """
-    marked = _with_spans(texts_of(docs), length, **tuning)
+    marked = _with_spans(texts_of(docs), length, words, **tuning)
     kept = let(F.col("text").cast("binary"), lambda data: _outside(data, F.col("spans.start"), F.col("spans.end")))
-    return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    n_bytes, passages = F.octet_length("text").cast("long"), [] if words is None else ["passages"]
+    return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"), *passages)
 
 
 def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
