@@ -95,6 +95,17 @@ def test_a_merge_reads_only_its_own_dates_and_misdated_ones(spark, path, silver,
     assert silver.read().count() == 5
 
 
+@pytest.mark.parametrize("also_new", [[], [event("new")]], ids=["nothing added", "one added"])
+@pytest.mark.parametrize("wrong_date", [MONDAY, None])
+def test_misdated_rows_among_the_dates_of_the_first_merge_are_found_later(spark, path, silver, wrong_date, also_new):
+    store(silver, UNTIMED, silver_row("view", 0), (*silver_row("view", DAY)[:-1], wrong_date))
+    land(path("first"), event("untimed", None), event("view-7-0"), *also_new)
+    merge_bronze(spark, path("first"), silver.path)
+    land(path("second"), event(f"view-7-{DAY}", DAY))
+    merge_bronze(spark, path("second"), silver.path)
+    assert silver.read().count() == 3 + len(also_new)
+
+
 def test_compaction_commits_each_date_and_passes_over_unchanged_ones(spark, silver):
     for _ in range(2):
         store(silver, silver_row("view", 0), silver_row("view", DAY))
@@ -190,6 +201,31 @@ def test_a_repair_keeps_every_message_in_exactly_one_folder(spark, path):
     assert_rows(stored, [*settled, ("quarantine", None, "{")])
 
 
+def test_the_first_repair_reads_each_date_of_silver_once(spark, path, opened):
+    send(path("topic"), event("a"), event("b", DAY), event("c", user_id="7"))
+    wait(start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))
+    assert values(repair_quarantine(spark, path("events")), "event_id") == ["c"]
+    read = sorted(Path(folder).name for folder in opened if folder.startswith(path("events/silver")))
+    assert read == [f"event_date={MONDAY}", f"event_date={TUESDAY}"]
+
+
+@pytest.mark.parametrize(
+    ("payloads", "added", "left"),
+    [
+        ([], [], 0),
+        ([event("a"), None, "", event(None, user_id="7")], [], 3),
+        ([*[event("a", None)] * 2, event("a", None, amount="1")], [], 0),
+        ([event("a"), *[event("a", None, amount="1")] * 2], ["a"], 0),
+    ],
+    ids=["no messages", "nothing mendable", "untimed and stored", "untimed and new"],
+)
+def test_a_repair_copes_with_null_and_repeated_keys(spark, path, payloads, added, left):
+    send(path("topic"), *payloads)
+    wait(start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))
+    assert values(repair_quarantine(spark, path("events")), "event_id") == added
+    assert strict_event_routes(spark, path("events"))["quarantine"].read().count() == left
+
+
 def test_a_good_copy_that_follows_a_repair_is_a_duplicate(spark, path):
     for payloads in ([event("a", user_id="7")], [event("a"), event("b")], [event("a")]):
         send(path("topic"), *payloads)

@@ -5,11 +5,13 @@ rows twice; start them again from fresh checkpoints.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.feeds.events import EVENT_KEY, first_deliveries, parse_events, repair_events, silver_events, verdict
@@ -53,7 +55,9 @@ def merge_bronze(spark: SparkSession, bronze: str, silver: str) -> None:
 def insert_absent(silver: Folder, events: DataFrame) -> None:
     """Append the ``events`` whose id and time the folder lacks, reading only their dates."""
     with Scratch(silver.spark) as scratch:
-        silver.append(_not_yet_stored(scratch.keep(events), silver))
+        events = scratch.keep(events)
+        with _stored_keys(silver, _days_of(events)) as stored:
+            silver.append(_not_yet_stored(events, stored))
 
 
 def compact_silver(
@@ -99,8 +103,10 @@ def repair_quarantine(spark: SparkSession, target: str) -> DataFrame:
     write_id = f"repair-{digest_of(quarantine.file_sizes())}"
     with Scratch(spark) as scratch:
         mended = scratch.keep(repair_events(parse_events(quarantine.read())).where(verdict()).drop("raw_event"))
-        added = materialize(_not_yet_stored(first_deliveries(mended), silver))
-        if not mended.isEmpty():
+        days = _days_of(mended)
+        with _stored_keys(silver, days) as stored:
+            added = materialize(_not_yet_stored(first_deliveries(mended), stored))
+        if days:
             duplicate.append(absent_from(mended, added, MESSAGE_ID), write_id)
             repaired_events(spark, target).append(added, write_id)
             silver.append(added, write_id)
@@ -114,23 +120,48 @@ def _days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _not_yet_stored(events: DataFrame, silver: Folder) -> DataFrame:
-    silver.finish_interrupted()
-    days = _distinct(events.select(utc_date("event_time").cast("string"))) | _misdated_partitions(silver)
-    return absent_from(events, silver.read(days).select(*EVENT_KEY).distinct(), EVENT_KEY)
+def _days_of(events: DataFrame) -> set[str | None]:
+    """The dates of ``events`` as text, with None for those that have no time."""
+    return _distinct(events.select(utc_date("event_time").cast("string")))
+
 
+def _not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
+    # Silver may hold any number of copies of a key, which must not all meet in one task of the join.
+    return absent_from(events, stored.distinct(), EVENT_KEY)
 
-def _misdated_partitions(silver: Folder) -> set[str | None]:
-    """The partitions with rows whose time is of another date.
 
-    No job of this library writes such rows, but a folder taken over from elsewhere may have them. It is searched
-    once. Remove the note ``_misdated.json`` from it after adding more such rows.
+@contextmanager
+def _stored_keys(silver: Folder, days: set[str | None]) -> Iterator[DataFrame]:
+    """The keys in all partitions that can hold events of ``days``, for a block that runs one query over them.
+
+    These include the partitions with rows whose time is of another date. No job of this library writes such rows,
+    but a folder taken over from elsewhere may have them. It is searched once, and ``days`` while the block reads
+    them anyway. Remove the note ``_misdated.json`` from it after adding more such rows.
     """
+    silver.finish_interrupted()
     files, note = Files(silver.spark, silver.path), f"{silver.path}/_misdated.json"
-    if not files.exists(note):
-        misdated = silver.read().where(~F.col("event_date").eqNullSafe(utc_date("event_time")))
-        files.create_json(note, list(_distinct(misdated.select(F.col("event_date").cast("string")))))
-    return set(files.read_json(note))
+    if files.exists(note):
+        yield silver.read(days.union(files.read_json(note))).select(*EVENT_KEY)
+        return
+    misdated, observation = _misdated_partitions(silver, set(silver.partitions()) - days), Observation()
+    # A bare null, which is a partition too, would not be collected.
+    found = F.collect_set(F.when(_is_misdated(), F.struct(F.col("event_date").cast("string")))).alias("found")
+    yield silver.read(days | misdated).observe(observation, found).select(*EVENT_KEY)
+    try:
+        misdated |= {day for (day,) in observation.get["found"]}
+    except (KeyError, Py4JJavaError):
+        # Spark drops a join that turns out empty from the plan, and the observation with it.
+        misdated |= _misdated_partitions(silver, days)
+    files.create_json(note, list(misdated))
+
+
+def _misdated_partitions(silver: Folder, partitions: set[str | None]) -> set[str | None]:
+    """Those of ``partitions`` with rows whose time is of another date."""
+    return _distinct(silver.read(partitions).where(_is_misdated()).select(F.col("event_date").cast("string")))
+
+
+def _is_misdated() -> Column:
+    return ~F.col("event_date").eqNullSafe(utc_date("event_time"))
 
 
 def _distinct(column: DataFrame) -> set:
