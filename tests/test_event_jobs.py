@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.building import at, bronze_rows, event, land, send, silver_row, write_rows
 from tests.comparing import assert_rows, values
+from tests.crashing import crash_after_move
 from tillflow.feeds.events import SECOND_SCHEMA
 from tillflow.layers import event_folder, read_events, strict_event_routes
 from tillflow.monitoring.streams import progress_report
@@ -32,6 +33,25 @@ def start_silver(spark, path):
     return start
 
 
+@pytest.fixture
+def start_audited(spark, path):
+    locations = list(map(path, ("topic", "silver", "quarantine", "audit", "checkpoint")))
+    return partial(events.start_audited_silver, spark, *locations, interval=DRAIN)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The optimized plan of the latest write to each folder, by the folder's name."""
+    plans, stage = {}, Folder._stage
+
+    def recording(folder, rows):
+        plans[Path(folder.path).name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return stage(folder, rows)
+
+    monkeypatch.setattr(Folder, "_stage", recording)
+    return plans
+
+
 def ids(spark, folder: str) -> list:
     return values(event_folder(spark, folder).read(), "event_id")
 
@@ -190,6 +210,34 @@ def test_audit_and_late_capture_agree_across_restarts(spark, path):
     assert ids(spark, path("silver")) == ["a", "b", "c"]
 
 
+def test_the_audit_is_written_without_another_pass_over_the_batch(spark, path, start_audited, written):
+    send(path("topic"), event("a"), event("a"))
+    wait(start_audited())
+    assert "InMemoryRelation" in written["silver"] and "InMemoryRelation" not in written["audit"]
+    assert "quarantine" not in written
+    assert_rows(spark.read.parquet(path("audit")).select("input_rows", "duplicate_rows", "silver_rows"), [(2, 1, 1)])
+
+
+@pytest.mark.parametrize("last_move", ["silver/_writes/done", "audit/_writes/pending", "audit/_writes/done"])
+def test_a_replayed_batch_of_odd_messages_is_audited_once(spark, path, start_audited, last_move):
+    untimed, tuesday = event("untimed", None), at(MIDNIGHT)
+    messages = [(untimed, 0, 1, at()), (None, 0, 2, at()), (untimed, 1, 1, at()), ("", 0, 3, tuesday)]
+    messages.append((event("b", None), None, None, None))
+    write_rows(path("topic"), BRONZE, [(payload, "feed", *position) for payload, *position in messages])
+    with crash_after_move(last_move):
+        wait(start_audited())
+    wait(start_audited())
+    expected = [
+        (0, MONDAY, 0, 1, 2, 2, 0, 0, 1, 1, 0),
+        (0, MONDAY, 1, 1, 1, 1, 0, 1, 0, 0, 0),
+        (0, tuesday.date(), 0, 3, 3, 1, 0, 1, 0, 0, 0),
+        (0, None, None, None, None, 1, 0, 0, 1, 0, 0),
+    ]
+    assert_rows(spark.read.parquet(path("audit")), expected)
+    assert len(Folder(spark, path("audit")).file_sizes()) == 1
+    assert (ids(spark, path("silver")), ids(spark, path("quarantine"))) == (["b", "untimed"], [None])
+
+
 def test_the_strict_split_reads_every_message_once(spark, path):
     send(path("topic"), event("a", amount=-1), event("a"), event("a"))
     wait(query := events.start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))

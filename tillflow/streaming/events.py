Count each audited batch in one pass

Symptom: events_batch_audit aggregated every micro-batch twice, once for the route counts and the newest event time and once more for the audit table.
Evidence: On 750,000 messages in seven batches the cached batches were scanned 28 times (256 MB), and 14 of those scans fed aggregations that counted the same outcomes.
Fix: The audit rows, one per day and topic partition, are computed once together with the newest time; they give the route counts and the high-water mark, and are still appended last. The late capture uses the same totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1731 -> 1261 s, shuffle 2.09 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.82 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3892 -> 3024 s, shuffle 11.92 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 16.83 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1776 -> 1421 s, shuffle 2.09 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.82 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,7 +1,9 @@
 """Jobs that turn event messages into silver rows, and that account for what they leave out."""
 
 import logging
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,8 +107,10 @@ def start_audited_silver(
         late = F.col("event_time") <= _cutoff(newest.before(batch), lateness_seconds)
         outcome = F.when(late, "late").when(~F.col("first_copy"), "duplicate").otherwise(layer())
         with cached(settle_claims(claimed, SEND_ORDER).withColumn("outcome", outcome)) as routed:
-            if _advance_and_append(newest, routed, routes, batch):
-                audit_table.append(_audit_rows(routed, batch), batch.write_id)
+            # One row per day and topic partition, however many messages the batch holds.
+            audit_rows = _audit_rows(routed, batch).toArrow()
+            if _advance_and_append(newest, routed, audit_rows, routes, batch):
+                audit_table.append(spark.createDataFrame(audit_rows).coalesce(1), batch.write_id)
 
     # Spark's watermark, which never runs ahead of the cutoff, only serves to clear out old keys.
     watermark = Watermark("event_time", lateness_seconds)
@@ -131,7 +135,7 @@ def start_late_capture(
         late = F.col("event_time") <= cutoff
         marks = {"cutoff_time": cutoff, "outcome": F.when(late, "late"), "raw_event": F.when(late, F.col("raw_event"))}
         with cached(events.withColumns(marks)) as marked:
-            _advance_and_append(newest, marked, routes, batch)
+            _advance_and_append(newest, marked, marked.agg(*_totals(routes)).toArrow(), routes, batch)
 
     stream = _parsed_stream(spark, topic).select(*EVENT_POINTER.names, "raw_event", _batch_date())
     return start_stream(stream, capture, checkpoint, interval)
@@ -148,12 +152,26 @@ def _cutoff(newest_micros: int | None, lateness_seconds: int) -> Column:
     return F.timestamp_micros(F.lit(newest_micros // 1000 * 1000 - lateness_seconds * MICROS))
 
 
-def _advance_and_append(newest: HighWaterMark, events: DataFrame, routes: Routes, batch: Batch) -> bool:
-    """Note the newest time of a cached batch and write its routes. Returns whether it has any rows, routed or not."""
-    outcomes = events.groupBy("outcome").agg(F.count("*"), F.max(F.unix_micros("event_time"))).collect()
-    newest.advance(batch, *[time for *_, time in outcomes])
-    append_routes(events, {outcome: count for outcome, count, _ in outcomes}, routes, batch, log_write)
-    return bool(outcomes)
+def _totals(outcomes: Iterable[str]) -> list[Column]:
+    """Aggregates for the number of rows, in all and of each of ``outcomes``, and for the newest event time."""
+    return [
+        F.count("*").alias("input_rows"),
+        *[F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_rows") for outcome in outcomes],
+        F.max(F.unix_micros("event_time")).alias("newest_micros"),
+    ]
+
+
+def _advance_and_append(
+    newest: HighWaterMark, events: DataFrame, totals: pa.Table, routes: Routes, batch: Batch
+) -> bool:
+    """Note the newest time of a cached batch and write its routes. Returns whether it has any rows, routed or not.
+
+    ``totals`` holds the :func:`_totals` of the batch, in one row or in several.
+    """
+    newest.advance(batch, *totals["newest_micros"].to_pylist())
+    counts = {outcome: rows for outcome in routes if (rows := sum(totals[f"{outcome}_rows"].to_pylist()))}
+    append_routes(events, counts, routes, batch, log_write)
+    return any(totals["input_rows"].to_pylist())
 
 
 def _batch_date() -> Column:
@@ -165,6 +183,5 @@ def _audit_rows(routed: DataFrame, batch: Batch) -> DataFrame:
         F.lit(batch.number).alias("batch_no"),
         F.min("msg_offset").alias("min_offset"),
         F.max("msg_offset").alias("max_offset"),
-        F.count("*").alias("input_rows"),
-        *[F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_rows") for outcome in AUDITED_OUTCOMES],
+        *_totals(AUDITED_OUTCOMES),
     )
