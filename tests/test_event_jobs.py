@@ -17,7 +17,7 @@ from tillflow.schemas import BRONZE, SILVER_EVENT
 from tillflow.sources.folders import BATCH_BYTES_SETTING, Folder
 from tillflow.streaming import events, gold, shoppers
 from tillflow.streaming.flows import run_event_flow
-from tillflow.streaming.routing import read_routes
+from tillflow.streaming.routing import OPEN_FILES_SETTING, read_routes
 from tillflow.streaming.runner import BACK_TO_BACK, DRAIN, run_together, wait
 
 MONDAY = date(2025, 3, 3)
@@ -245,6 +245,43 @@ def test_the_strict_split_reads_every_message_once(spark, path):
     assert ids(spark, path("events/silver")) == ["a"]
 
 
+def test_the_strict_split_shuffles_the_rows_of_each_folder_once(spark, path, written):
+    send(path("topic"), *[event("a"), event("untimed", None), event(None), None] * 2, event("b", MIDNIGHT), "")
+    wait(events.start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))
+    routes = strict_event_routes(spark, path("events"))
+    expected = [
+        ("silver", "a", MONDAY),
+        ("silver", "b", at(MIDNIGHT).date()),
+        *[("silver", "untimed", None)] * 2,
+        ("duplicate", "a", None),
+        *[("quarantine", None, None)] * 5,
+    ]
+    assert_rows(read_routes(routes).select("outcome", "event_id", "event_date"), expected)
+    assert len(routes["silver"].file_sizes()) == 3
+    assert [written[outcome].count("RebalancePartitions") for outcome in routes] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "8"), ("0", "0")])
+def test_mixed_dates_leave_one_file_each_and_the_session_as_it_was(spark, path, monkeypatch, chosen, used):
+    seen, stage = [], Folder._stage
+
+    def recording(folder, rows):
+        seen.append(spark.conf.get(OPEN_FILES_SETTING))
+        return stage(folder, rows)
+
+    monkeypatch.setattr(Folder, "_stage", recording)
+    send(path("topic"), *[event(f"e{n}", n % 20 * 24 * 60) for n in range(100)])
+    if chosen:
+        spark.conf.set(OPEN_FILES_SETTING, chosen)
+    try:
+        wait(events.start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))
+        assert (seen, spark.conf.get(OPEN_FILES_SETTING, None)) == ([used], chosen)
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+    silver = strict_event_routes(spark, path("events"))["silver"]
+    assert (silver.read().count(), len(silver.file_sizes())) == (100, 20)
+
+
 def test_a_small_batch_leaves_one_file_per_folder(spark, path):
     send(path("topic"), *[event(f"e{n % 20}") for n in range(40)], *["{"] * 20)
     wait(events.start_strict_events(spark, path("topic"), path("events"), path("checkpoint"), DRAIN))

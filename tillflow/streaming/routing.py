@@ -1,9 +1,10 @@
 """Sending the rows of one stream to several folders."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +16,9 @@ from tillflow.sources.tables import Table
 from tillflow.streaming.marks import unless_rewritten
 from tillflow.streaming.runner import LARGE_STATE, Batch, BatchHandler, start_stream
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_PER_TASK = 8
+
 WriteListener = Callable[[str, Batch, int], None]
 
 
@@ -31,8 +35,11 @@ def append_routes(
     """
     for outcome, folder in routes.items():
         if outcome in counts:
-            # Otherwise every state partition would leave a tiny file in every folder, batch after batch.
-            folder.append(rows.where(F.col("outcome") == outcome).hint("rebalance"), batch.write_id)
+            routed = rows.where(F.col("outcome") == outcome)
+            # Without a rebalance, every state partition would leave a tiny file in every folder, batch after batch.
+            # A partitioned folder does its own.
+            with _unsorted_writes(rows.sparkSession):
+                folder.append(routed if folder.partition_by else routed.hint("rebalance"), batch.write_id)
         if on_written:
             on_written(outcome, batch, counts.get(outcome, 0))
 
@@ -94,3 +101,20 @@ def start_lossless_split(
 
     handle = unless_rewritten(source, checkpoint, split) if source else split
     return start_stream(with_claims(rows, comparable, keys, order), handle, checkpoint, interval, "update", LARGE_STATE)
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Has a task keep a file open per date instead of sorting its rows by date, unless the session says otherwise.
+
+    After a rebalance a task holds few dates, but very many rows if they compress well. One that meets more
+    dates than it may open files sorts the rest.
+    """
+    undecided = spark.conf.get(OPEN_FILES_SETTING, None) is None
+    if undecided:
+        spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(OPEN_FILES_SETTING)
